@@ -1,0 +1,149 @@
+"""A language model of missions: interpolated Kneser-Ney n-grams (Chen and Goodman, 1999).
+
+It is trained by counting and lives in tables, so neither the missions nor the model have to fit
+on one machine. The ids before a position form its ``context``, one number with the ids as its
+digits in base ``n_ids``. The last ``depth`` ids are then the context modulo ``n_ids ** depth``.
+Padding never precedes a word, so its id also stands for "before the start".
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.operators.joins import salted_lookup
+from almoner.operators.vocabulary import FIRST_WORD_ID, PADDING_ID
+from almoner.storage import materialize
+
+# What every seen continuation gives up for the unseen ones.
+DISCOUNT = 0.75
+
+
+def next_id_examples(encoded: DataFrame, n_ids: int, depth: int) -> DataFrame:
+    """One row per ``ein`` and ``pos`` that follows a word, with its ``context`` and id ``dst``."""
+    digits = [f"coalesce(get(ids, place - {back}), 0) * {n_ids**back}L" for back in range(depth)]
+    n_inputs = f"least(size(array_remove(ids, {PADDING_ID})), size(ids) - 1)"
+    return encoded.selectExpr(
+        "ein", "ids", f"posexplode(slice(ids, 2, {n_inputs})) AS (place, dst)"
+    ).selectExpr("ein", "place + 1 AS pos", f"{' + '.join(digits)} AS context", "dst")
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """One table per depth of context, from 0 up, with a row per ``context`` and ``dst`` seen.
+
+    A row has its count ``n``, its discounted ``share`` and its full probability ``p``, which is
+    ``share`` plus ``backoff`` times the probability one level down. It also repeats what holds
+    for its whole context: ``backoff``, the ``best`` id with its probability, and ``word_mass``,
+    the chance that a real word comes next.
+    """
+
+    n_ids: int
+    levels: tuple[DataFrame, ...]
+
+    @classmethod
+    def fit(cls, encoded: DataFrame, n_ids: int, depth: int = 2) -> "NgramModel":
+        """Learn from rows of padded ``ids``, looking back ``depth`` ids."""
+        if depth < 1 or n_ids**depth > 2**53:
+            raise ValueError(f"cannot look back {depth} ids with a vocabulary of {n_ids}")
+        examples = next_id_examples(encoded, n_ids, depth)
+        counts = [materialize(examples.groupBy("context", "dst").agg(F.count("*").alias("n")))]
+        # A shorter context counts an id once for each longer context in which it was seen.
+        for shorter in reversed(range(depth)):
+            context = (F.col("context") % n_ids**shorter).alias("context")
+            counts.insert(0, counts[0].groupBy(context, "dst").agg(F.count("*").alias("n")))
+
+        levels = [materialize(_base_level(counts[0], n_ids))]
+        for shorter, counted in enumerate(counts[1:]):
+            levels.append(materialize(_next_level(counted, levels[-1], n_ids**shorter)))
+        return cls(n_ids, tuple(levels))
+
+    def training_metrics(self) -> DataFrame:
+        """One row: cross-entropy and top-1 accuracy on the training rows, from their counts."""
+        return self.levels[-1].selectExpr(
+            "sum(n) AS n_positions",
+            "-sum(n * ln(p)) / sum(n) AS cross_entropy",
+            "sum(IF(dst = best.id, n, 0)) / sum(n) AS accuracy",
+        )
+
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """Per position: its ``target_id``, that id's ``p_target`` and the ``predicted_id``."""
+        examples = next_id_examples(encoded, self.n_ids, len(self.levels) - 1)
+        scored = salted_lookup(examples, ["context", "dst"], ["ein"], self._look_up)
+        return scored.selectExpr("ein", "pos", "dst AS target_id", "predicted_id", "p_target")
+
+    def word_choices(self) -> dict[int, DataFrame]:
+        """The model restricted to real words, in the form that ``generation`` takes."""
+        return {
+            depth: level.where(F.col("dst") >= FIRST_WORD_ID).selectExpr(
+                "context", "dst", "share AS weight", "word_backoff AS fallback"
+            )
+            for depth, level in enumerate(self.levels)
+        }
+
+    def _look_up(self, wanted: DataFrame) -> DataFrame:
+        """Climb from the shortest context to the longest; an unseen one changes nothing."""
+        answers = wanted.withColumns({"p_target": F.lit(0.0), "predicted_id": F.lit(PADDING_ID)})
+        for depth, level in enumerate(self.levels):
+            grams = level.selectExpr("context AS recent", "dst", "p")
+            contexts = level.where("is_first").selectExpr("context AS recent", "backoff", "best")
+            if depth <= 1:
+                # One row per id at most.
+                contexts = F.broadcast(contexts)
+            answers = (
+                answers.withColumn("recent", F.col("context") % self.n_ids**depth)
+                .join(grams, ["recent", "dst"], "left")
+                .join(contexts, "recent", "left")
+                .selectExpr(
+                    *wanted.columns,
+                    "coalesce(p, backoff * p_target, p_target) AS p_target",
+                    "coalesce(best.id, predicted_id) AS predicted_id",
+                )
+            )
+        return answers
+
+
+def _base_level(counts: DataFrame, n_ids: int) -> DataFrame:
+    """Without context every id gets one extra count, so that none is impossible."""
+    every_id = counts.sparkSession.range(n_ids, numPartitions=1)
+    raised = (
+        counts.unionByName(every_id.selectExpr("0L AS context", "int(id) AS dst", "1L AS n"))
+        .groupBy("context", "dst")
+        .agg(F.sum("n").alias("n"))
+    )
+    nothing_below = "named_struct('p', 0D, 'word_mass', 0D, 'best', named_struct('p', 0D, 'id', 0))"
+    return _interpolate(raised.withColumn("below", F.expr(nothing_below)), discount=0.0)
+
+
+def _next_level(counts: DataFrame, shorter: DataFrame, n_shorter_contexts: int) -> DataFrame:
+    below = shorter.selectExpr("context AS recent", "dst", "struct(p, word_mass, best) AS below")
+    keyed = counts.withColumn("recent", F.col("context") % n_shorter_contexts)
+    return _interpolate(keyed.join(below, ["recent", "dst"]), DISCOUNT)
+
+
+def _interpolate(counts: DataFrame, discount: float) -> DataFrame:
+    """Mix counts with the level ``below``. The windows see one row per id at most."""
+    context = Window.partitionBy("context")
+    is_word = F.col("dst") >= FIRST_WORD_ID
+    total = F.sum("n").over(context)
+    shares = counts.withColumns(
+        {
+            "share": (F.col("n") - discount) / total,
+            "word_share": F.sum(F.when(is_word, F.col("n") - discount)).over(context) / total,
+            "backoff": discount * F.count("*").over(context) / total,
+            "is_first": F.col("dst") == F.min("dst").over(context),
+        }
+    ).selectExpr("*", "share + backoff * below.p AS p", "backoff * below.word_mass AS word_backoff")
+
+    # No unseen id can beat the one that is best a level down.
+    inherited = _candidate(F.expr("backoff * below.best.p"), F.col("below.best.id"))
+    seen = F.max(_candidate(F.col("p"), F.col("dst"))).over(context)
+    return shares.select(
+        *("context", "dst", "n", "share", "p", "is_first", "backoff", "word_backoff"),
+        F.greatest(seen, inherited).alias("best"),
+        F.expr("coalesce(word_share, 0) + word_backoff AS word_mass"),
+    )
+
+
+def _candidate(probability: Column, token_id: Column) -> Column:
+    return F.struct(probability.alias("p"), token_id.alias("id"))

@@ -1,0 +1,14 @@
+"""Returns as they are published: one XML file each."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty XML file in or below a folder, with its unparsed text."""
+    reader = spark.read.format("binaryFile")
+    files = reader.options(pathGlobFilter="*.xml", recursiveFileLookup=True).load(folder)
+    return files.where("length > 0").selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "length AS n_bytes",
+        "string(content) AS body",
+    )
