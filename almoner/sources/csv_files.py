@@ -99,7 +99,7 @@ def read_batches(batches: DataFrame) -> DataFrame:
     padded = F.when(is_short, F.lpad(ein, _EIN_DIGITS, "0")).otherwise(ein)
     return typed.withColumn("ein", padded).selectExpr(
         "index_year",
-        "row_no",
+        "n_before + place AS row_no",
         "batch_id",
         "record",
         "is_whole AND unfit_column IS NULL AS is_valid",
