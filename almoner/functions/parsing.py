@@ -30,5 +30,5 @@ def finite_double(text: Column) -> Column:
 
 
 def flag(text: Column) -> Column:
-    """1 for a ticked box, which the form spells exactly "1" or "true"; otherwise 0."""
-    return F.when(text.isin("1", "true"), 1).otherwise(0)
+    """1 for a ticked box, which the form spells exactly "1" or "true"; 0 for other text."""
+    return text.isin("1", "true").cast("int")

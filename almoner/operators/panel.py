@@ -94,14 +94,16 @@ def longest_missions(panel: DataFrame) -> DataFrame:
     return one_per_organization(panel, -F.length("mission"))
 
 
-def pack_components(rows: DataFrame) -> DataFrame:
+def pack_components(rows: DataFrame, has_values: str = "true") -> DataFrame:
     """Fold the 37 revenue, expense, asset and liability columns into the array ``components``.
 
-    Stored tables keep one column per value; jobs return this narrower form. Rows that do not
-    have the whole balance sheet are left as they are.
+    Stored tables keep one column per value; jobs return this narrower form. The array is null
+    where the condition ``has_values`` fails. A table that lacks some of those columns is left
+    as it is.
     """
     if not {*COMPONENTS, "net_assets"} <= set(rows.columns):
         return rows
     shown = [name for name in rows.columns if name not in COMPONENTS]
-    shown.insert(shown.index("net_assets") + 1, f"array({', '.join(COMPONENTS)}) AS components")
+    packed = f"IF({has_values}, array({', '.join(COMPONENTS)}), NULL) AS components"
+    shown.insert(shown.index("net_assets") + 1, packed)
     return rows.selectExpr(*shown)

@@ -28,7 +28,7 @@ def extract_filings(
 ) -> DataFrame:
     """Extract the dictionary's fields and the five highest officer salaries from every return."""
     extracted = extraction.extract_values(Inputs(spark, data_dir).documents(), fields)
-    return pack_components(extracted.drop("detail"))
+    return pack_components(extracted.drop("detail"), has_values="status = 'ok'")
 
 
 def extract_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def bundle_batches(spark: SparkSession, data_dir: str, *, output: str | None = N
         bundles.replace(_in_order(records.drop("record"), "index_year", "row_no"), n_records)
         invalid.replace(records.where("NOT is_valid"), covering=n_records)
         _confirm(bundles.read(n_records), n_records)
-    return pack_components(bundles.read())
+    return pack_components(bundles.read(), has_values="is_valid")
 
 
 def union_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tests.support import PLACEHOLDER, DataFolder, board, document, entry, filin
 
 _WORDS = (
     *("Youth", "youth,", "CHILDREN", "women's", "elderly", "non-profit", "the", "and", "2019"),
-    *("École", "école", "İstanbul", "ſtraße", "no break", "😀", "�", "a\tb", "c\r\nd", "--"),
+    *("École", "école", "İstanbul", "ſtraße", "no\N{NO-BREAK SPACE}break", "😀", "\uffee", "a\tb", "c\r\nd", "--"),
     *('"quoted"', "back\\slash", "families", "adults"),
 )
 _MISSIONS = (None, "", "0", "N/A", "None", " N/A", "...", "x" * 39, "😀" * 39, "y" * 40, "!" * 45)

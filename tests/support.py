@@ -1,7 +1,9 @@
 """Builders of small tables and ways to compare results. All organizations here are made up."""
 
+import itertools
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,30 @@ def board(size: object) -> str:
     return f"<VotingMembersGoverningBodyCnt>{size}</VotingMembersGoverningBodyCnt>"
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Make one call of a function or method raise ``Stopped`` instead of running."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments: object, **options: object) -> object:
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stopping)
+        yield
+
+
+def files_in(folder: str, table: str) -> set[Path]:
+    """The data files of a table. Every write gives its files new names."""
+    return set(Path(folder, table).rglob("part-*"))
+
+
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
