@@ -62,6 +62,11 @@ def cleaned_mission() -> Column:
     return F.when(~mission.isin(*MISSING_MISSION_MARKERS), mission).otherwise("")
 
 
+def mission_length() -> Column:
+    """The number of characters in the cleaned mission."""
+    return F.length(cleaned_mission())
+
+
 def highest_pay() -> Column:
     """The largest officer salary."""
     return F.greatest(*OFFICERS)

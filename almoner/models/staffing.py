@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from almoner.catalog import AMOUNTS, OFFICERS, VALUES
 from almoner.models.least_squares import LinearModel, Moments
 from almoner.models.word_model import word_vectors
-from almoner.operators.sampling import assign_splits, draw_year
+from almoner.operators.panel import one_per_organization
+from almoner.operators.sampling import assign_splits, year_draw
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
 from almoner.session import concurrently
@@ -55,7 +56,7 @@ def build_examples(scaled: DataFrame, label_range: tuple[float, float] = LABEL_R
     """
     in_range = scaled.where(F.col(LABEL).between(*label_range)).drop("organization_name")
     numbers = [f"coalesce(double({name}), 0D) AS {name}" for name in NUMERIC_INPUTS]
-    examples = assign_splits(draw_year(in_range), VALIDATION_SHARE)
+    examples = assign_splits(one_per_organization(in_range, year_draw()), VALIDATION_SHARE)
     return examples.selectExpr("ein", "split", LABEL, "mission", *numbers)
 
 

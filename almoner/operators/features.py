@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.catalog import AMOUNTS, COMPONENT_GROUPS, OFFICERS, VALUE_TYPES, in_group
+from almoner.catalog import AMOUNTS, COMPONENT_GROUPS, OFFICERS, in_group
 from almoner.functions.scaling import clipped_ratio, signed_log, z_score
 
 # Founding years outside these bounds are typing errors. Scaled years count centuries from the
@@ -26,8 +26,6 @@ RATIO_WHOLES = {
 
 GROWTH_MEASURES = ("net_assets", "total_revenue", "n_employees", "program_expense")
 
-SCALED_TYPES = VALUE_TYPES | dict.fromkeys(("founded_year", *AMOUNTS), "double")
-
 
 def with_founding_consensus(panel: DataFrame) -> DataFrame:
     """Add ``is_usual_year`` and ``consensus_year``, the mean of an EIN's usual founding years.

@@ -11,15 +11,16 @@ from almoner.catalog import FLAGS
 MIN_MISSION_LENGTH = 40
 
 
-def check_flags(flags: Sequence[str]) -> None:
-    """Refuse a name that is not one of the form's flags."""
-    if unknown := set(flags) - set(FLAGS):
-        raise ValueError(f"unknown flags {sorted(unknown)}; choose from {', '.join(FLAGS)}")
+def known_flag(name: str) -> str:
+    """Pass on the name of one of the form's flags, and refuse any other."""
+    if name not in FLAGS:
+        raise ValueError(f"unknown flag {name!r}; choose from {', '.join(FLAGS)}")
+    return name
 
 
 def is_informative() -> Column:
-    """Whether a mission is long enough to classify."""
-    return F.length("mission") >= MIN_MISSION_LENGTH
+    """Whether a mission is long enough to classify, going by ``mission_length``."""
+    return F.col("mission_length") >= MIN_MISSION_LENGTH
 
 
 def count_classes(examples: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
@@ -54,19 +55,23 @@ def with_weights(counts: DataFrame) -> DataFrame:
 
 
 def flag_histories(panel: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
-    """Per EIN: its longest ``mission``, ``n_years``, and two maps by flag name.
+    """Each EIN's row with the greatest ``mission_length``, and what its other years say.
 
-    ``chosen`` has the flags of the year with that mission, and ``n_ticked`` counts the years in
-    which each flag was set.
+    That row's flags become the map ``chosen``. ``n_years`` counts the EIN's rows, and the map
+    ``n_ticked`` those in which each flag was set.
     """
-    longest = "struct(-length(mission), tax_year)"
     names = f"array({', '.join(repr(flag) for flag in flags)})"
-    ticks = ", ".join(f"sum({flag})" for flag in flags)
-    return panel.groupBy("ein").agg(
-        F.expr(f"min_by(mission, {longest}) AS mission"),
-        F.expr("count(*) AS n_years"),
-        F.expr(f"map_from_arrays({names}, min_by(array({', '.join(flags)}), {longest})) AS chosen"),
-        F.expr(f"map_from_arrays({names}, array({ticks})) AS n_ticked"),
+    ticks = ", ".join(f"sum(year.{flag})" for flag in flags)
+    return (
+        panel.selectExpr("ein", "struct(*) AS year")
+        .groupBy("ein")
+        .agg(
+            F.expr("min_by(year, struct(-year.mission_length, year.tax_year)) AS longest"),
+            F.expr("count(*) AS n_years"),
+            F.expr(f"map_from_arrays({names}, array({ticks})) AS n_ticked"),
+        )
+        .selectExpr("longest.*", "n_years", "n_ticked")
+        .withColumn("chosen", F.expr(f"map_from_arrays({names}, array({', '.join(flags)}))"))
     )
 
 
@@ -84,6 +89,6 @@ def with_error_chance(labelled: DataFrame) -> DataFrame:
 def doubt_labels(histories: DataFrame) -> DataFrame:
     """One row per flag of each history with an informative mission, with its error chance."""
     labelled = histories.where(is_informative()).selectExpr(
-        "ein", "mission", "n_years", "n_ticked", "explode_outer(chosen) AS (category, actual)"
+        "*", "explode_outer(chosen) AS (category, actual)"
     )
     return with_error_chance(labelled)

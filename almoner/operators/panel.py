@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import COMPONENTS, PERCENTAGES, VALUES
 from almoner.functions.filings import cleaned_mission, is_placeholder
+from almoner.operators.ranking import first_per_key
 
 KEY = ("ein", "tax_year")
 LOAD_ORDER = ("index_year", "entry_id")
@@ -42,7 +43,7 @@ def build_panel(
     values = [name for name in columns if name not in KEY]
     sparse = [name for name in values if name in nullable]
     merged = merge_stamped(stamp_filings(filings, values, sparse, order), values, sparse)
-    return merged.selectExpr(*(name for name in KEY if name not in columns), *columns)
+    return _with_key(merged, columns)
 
 
 def stamp_types(nullable: Sequence[str]) -> dict[str, str]:
@@ -58,7 +59,7 @@ def stamp_filings(
     order: Sequence[str] = LOAD_ORDER,
 ) -> DataFrame:
     """Clean filings and note the place in load order of each row and of each nullable value."""
-    place = f"struct({', '.join(order)})"
+    place = _struct(*order)
     stamps = [f"IF({name} IS NULL, NULL, {place}) AS {name}_at" for name in nullable]
     return clean_filings(filings.selectExpr(*KEY, *values, f"{place} AS loaded_at", *stamps))
 
@@ -70,12 +71,43 @@ def merge_stamped(
 
     The result is stamped too and can be merged again, in any order and with repeats.
     """
-    together = ", ".join(["loaded_at", *(name for name in values if name not in nullable)])
-    latest = {"_last": f"max_by(struct({together}), loaded_at)"}
-    latest |= {f"_{name}": f"max_by(struct({name}, {name}_at), {name}_at)" for name in nullable}
-    aggregates = [F.expr(f"{aggregate} AS {alias}") for alias, aggregate in latest.items()]
-    merged = stamped.groupBy(*KEY).agg(*aggregates, *extra)
-    return merged.selectExpr("*", *(f"{alias}.*" for alias in latest)).drop(*latest)
+    parcels = {"loaded_at": [name for name in values if name not in nullable]}
+    parcels |= {f"{name}_at": [name] for name in nullable}
+    # Packed ahead of the aggregate, a struct is copied as bytes instead of field by field.
+    packed = stamped.selectExpr(
+        "*", *(f"{_struct(stamp, *names)} AS _{stamp}" for stamp, names in parcels.items())
+    )
+    latest = [F.expr(f"max_by(_{stamp}, _{stamp}.{stamp}) AS _{stamp}") for stamp in parcels]
+    merged = packed.groupBy(*KEY).agg(*latest, *extra)
+    names = [f"_{stamp}" for stamp in parcels]
+    return merged.selectExpr("*", *(f"{name}.*" for name in names)).drop(*names)
+
+
+def build_one_year_panel(
+    filings: DataFrame,
+    preference: Column,
+    columns: Sequence[str] = VALUES,
+    nullable: Collection[str] = NULLABLE,
+) -> DataFrame:
+    """``one_per_organization`` of the panel, for a ``preference`` that depends on the key alone.
+
+    The year can then be chosen in the same shuffle that applies its amendments.
+    """
+    sparse = [name for name in columns if name in nullable]
+    together = dict.fromkeys(name for name in ("tax_year", *columns) if name not in ("ein", *sparse))
+    newest_first = [f"~{name}" for name in LOAD_ORDER]
+    ranked = (
+        clean_filings(filings)
+        .withColumn("_year", F.struct(preference, "tax_year"))
+        .selectExpr("ein", "_year", *LOAD_ORDER, *sparse, f"{_struct(*together)} AS _values")
+    )
+    chosen = ranked.groupBy("ein").agg(
+        *(
+            F.expr(f"min_by({name}, {_struct('_year', f'{name} IS NULL', *newest_first)}) AS {name}")
+            for name in ("_values", *sparse)
+        )
+    )
+    return _with_key(chosen.selectExpr("*", "_values.*"), columns)
 
 
 def sorted_by_year(panel: DataFrame) -> DataFrame:
@@ -85,13 +117,12 @@ def sorted_by_year(panel: DataFrame) -> DataFrame:
 
 def one_per_organization(panel: DataFrame, preference: Column) -> DataFrame:
     """Each EIN's row with the smallest ``preference``; ties go to the earliest tax year."""
-    chosen = F.min_by(F.struct("*"), F.struct(preference, "tax_year"))
-    return panel.groupBy("ein").agg(chosen.alias("chosen")).select("chosen.*")
+    return first_per_key(panel, ["ein"], F.struct(preference, "tax_year"))
 
 
 def longest_missions(panel: DataFrame) -> DataFrame:
-    """Each organization's year with the longest mission, which tells the most about it."""
-    return one_per_organization(panel, -F.length("mission"))
+    """Each organization's year with the greatest ``mission_length``, which tells most about it."""
+    return one_per_organization(panel, -F.col("mission_length"))
 
 
 def pack_components(rows: DataFrame, has_values: str = "true") -> DataFrame:
@@ -107,3 +138,11 @@ def pack_components(rows: DataFrame, has_values: str = "true") -> DataFrame:
     packed = f"IF({has_values}, array({', '.join(COMPONENTS)}), NULL) AS components"
     shown.insert(shown.index("net_assets") + 1, packed)
     return rows.selectExpr(*shown)
+
+
+def _struct(*expressions: str) -> str:
+    return f"struct({', '.join(expressions)})"
+
+
+def _with_key(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return panel.selectExpr(*(name for name in KEY if name not in columns), *columns)

@@ -82,7 +82,6 @@ def compare_amendments(filings: DataFrame) -> DataFrame:
     The last return is compared with the first; those in between are only counted.
     """
     returns = filings.where(~is_placeholder())
-    loaded_at = F.struct(*LOAD_ORDER)
     amended = (
         returns.select(*KEY, *LOAD_ORDER)
         .distinct()
@@ -91,9 +90,11 @@ def compare_amendments(filings: DataFrame) -> DataFrame:
         .where("n_filings > 1")
     )
     compared = sorted(set(VALUES) - set(KEY))
-    values = F.expr(f"struct(index_year, {', '.join(compared)})")
-    ends = returns.groupBy(*KEY).agg(
-        F.min_by(values, loaded_at).alias("original"), F.max_by(values, loaded_at).alias("latest")
+    # Structs compare field by field, so the load order at the front decides.
+    ends = (
+        returns.selectExpr(*KEY, f"struct({', '.join([*LOAD_ORDER, *compared])}) AS filing")
+        .groupBy(*KEY)
+        .agg(F.min("filing").alias("original"), F.max("filing").alias("latest"))
     )
     changed = [f"IF(original.{name} <=> latest.{name}, NULL, '{name}')" for name in compared]
     return ends.join(amended, list(KEY)).selectExpr(

@@ -4,7 +4,9 @@ A window sends a whole group to one task. Here the sort order is first cut into
 range is windowed on its own, and only the totals of the ranges meet in one place.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +112,48 @@ def digest_positions(
     return positions(digested, ["_digest", *key], ranges, first=first).drop("_digest")
 
 
+def digest_cuts(
+    rows: DataFrame, digest: Column, key: str, sizes: Callable[[int], Sequence[int]]
+) -> list[Column]:
+    """Conditions that each hold for exactly the first so many rows in the order of a digest.
+
+    ``sizes`` gives those numbers for a row count. Only the ranges in which a cut falls are
+    sorted, and no other row moves. The unique ``key`` of ``rows`` is read twice.
+    """
+    keyed = rows.select(digest.alias("digest"), key).withColumn(
+        "range", F.substring("digest", 1, _DIGEST_RANGE_DIGITS)
+    )
+    counted = keyed.groupBy("range").count().toArrow().sort_by("range").to_pydict()
+    starts = list(accumulate(counted["count"], initial=0))
+    last_places = []
+    for size in sizes(starts[-1]):
+        holder = bisect_left(starts, size) - 1
+        last_places.append(f"{counted['range'][holder]}:{size - starts[holder]}" if size else "")
+
+    within = Window.partitionBy("range").orderBy("digest", key)
+    last_rows = (
+        keyed.where(F.col("range").isin([place[:_DIGEST_RANGE_DIGITS] for place in last_places]))
+        .withColumn("place", F.concat_ws(":", "range", F.row_number().over(within)))
+        .where(F.col("place").isin(last_places))
+    )
+    up_to = {
+        row.place: F.array(digest, key) <= F.lit([row.digest, row[key]])
+        for row in last_rows.collect()
+    }
+    return [up_to.get(place, F.lit(False)) for place in last_places]
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | None = None) -> DataFrame:
+    """Each key's row with the smallest ``order``, or any of its rows if they are all alike.
+
+    This is an aggregate, so a frequent key sends one row per task into the shuffle.
+    """
+    packed = rows.select(
+        *key, F.struct("*").alias("_row"), (F.lit(0) if order is None else order).alias("_order")
+    )
+    return packed.groupBy(*key).agg(F.min_by("_row", "_order").alias("_row")).select("_row.*")
+
+
 def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str], rank: str) -> DataFrame:
     """The first ``n`` rows in an order, numbered from 1. Tasks pass on ``n`` rows at most."""
     first = rows.orderBy(*order).limit(n)

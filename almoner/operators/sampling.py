@@ -3,6 +3,7 @@
 The same seed gives the same result however the input is ordered or divided.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import draws
-from almoner.operators.panel import KEY, one_per_organization
-from almoner.operators.ranking import digest_positions
+from almoner.operators.panel import KEY
+from almoner.operators.ranking import digest_cuts, digest_positions
+from almoner.storage import materialize
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -19,9 +21,12 @@ TEST_SHARE = Fraction(1, 5)
 _COPIES_PER_BLOCK = 10_000
 
 
-def draw_year(panel: DataFrame, seed: str = "year") -> DataFrame:
-    """One random tax year per organization, so that none is on both sides of a split."""
-    return one_per_organization(panel, draws.digest(seed, *KEY))
+def year_draw(seed: str = "year") -> Column:
+    """A random preference among an organization's tax years.
+
+    Keeping one year each puts no organization on both sides of a split.
+    """
+    return draws.digest(seed, *KEY)
 
 
 def sample_share(rows: DataFrame, share: float, key: Sequence[str], seed: str) -> DataFrame:
@@ -46,22 +51,19 @@ def assign_splits(
 
     Exactly the ``test`` share of the rows is "test", and the ``validation`` share of the rest is
     "validation", each taken up to a whole row. The others are "train".
+
+    The rows are stored once, the two cuts are found on their EINs alone, and the result is cheap
+    to read many times.
     """
-    n_rows, position = F.col("n_rows"), F.col("position")
-    n_test = _share_of(n_rows, test)
-    split = (
-        F.when(position < n_test, "test")
-        .when(position < n_test + _share_of(n_rows - n_test, validation), "validation")
-        .otherwise("train")
-    )
-    shuffled = digest_positions(organizations, draws.digest(seed, "ein"), ["ein"])
-    return shuffled.withColumn("split", split).drop("position", "n_rows")
 
+    def held_out(n_rows: int) -> tuple[int, int]:
+        n_test = math.ceil(n_rows * test)
+        return n_test, n_test + math.ceil((n_rows - n_test) * validation)
 
-def _share_of(count: Column, share: Fraction) -> Column:
-    """The ceiling of ``count * share`` in exact integer arithmetic."""
-    raised = count * share.numerator + (share.denominator - 1)
-    return F.call_function("div", raised, F.lit(share.denominator))
+    stored = materialize(organizations)
+    is_test, is_held_out = digest_cuts(stored, draws.digest(seed, "ein"), "ein", held_out)
+    split = F.when(~is_held_out, "train").when(is_test, "test").otherwise("validation")
+    return stored.withColumn("split", split)
 
 
 def shuffled_batches(rows: DataFrame, size: int, key: Sequence[str], seed: str) -> DataFrame:

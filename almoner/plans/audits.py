@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.catalog import AMOUNTS, PERCENTAGES
 from almoner.errors import CountMismatchError
 from almoner.operators import quality, validation
+from almoner.plans.index import numbered_entries
 from almoner.plans.inputs import Inputs
 
 
@@ -18,7 +19,7 @@ def ein_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the otherwise valid returns whose EIN is not the one in their index entry."""
     inputs = Inputs(spark, data_dir)
     filings = validation.validated_filings(
-        inputs.published_entries(), inputs.documents(), keep_missing=False
+        numbered_entries(inputs.index_files()), inputs.documents(), keep_missing=False
     )
     return filings.where("status = 'ein_mismatch'").select(
         "index_year", "index_pos", "file_name", "index_ein", "document_ein"

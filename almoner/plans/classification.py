@@ -25,12 +25,11 @@ def mission_classifier(
     output folder gets the class balance, the test metrics and ROC curve, the metrics per epoch,
     and the most mistaken and least certain cases with their missions.
     """
-    labels.check_flags([flag])
-    histories = labels.flag_histories(Inputs(spark, data_dir).panel("mission", flag), [flag])
-    doubted = labels.doubt_labels(histories).selectExpr(
-        "ein", "mission", "p_error", f"actual AS {flag}"
+    panel = Inputs(spark, data_dir).panel("mission", "mission_length", labels.known_flag(flag))
+    doubted = labels.doubt_labels(labels.flag_histories(panel, [flag]))
+    examples = assign_splits(
+        doubted.select("ein", "mission", flag, "p_error"), CLASSIFIER_VALIDATION_SHARE
     )
-    examples = materialize(assign_splits(doubted, CLASSIFIER_VALIDATION_SHARE))
     models = classifier.train(examples, classifier.every_epoch(flag))
     pred = models[Training(flag)].probability()
     test = materialize(
@@ -62,7 +61,7 @@ def flag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The test metrics of each flag are logged.
     """
-    examples = materialize(Inputs(spark, data_dir).classifier_examples())
+    examples = Inputs(spark, data_dir).classifier_examples("mission", *FLAGS)
     models = classifier.train(examples, [Training(flag) for flag in FLAGS])
     test = classifier.score(examples.where("split = 'test'"), models)
     scores = materialize(test.select("category", "ein", "actual", "pred"))
@@ -72,7 +71,7 @@ def flag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_curve(spark: SparkSession, data_dir: str, flag: str = "is_school") -> DataFrame:
     """Track a classifier's train and validation metrics by epoch, beside its final test values."""
-    examples = materialize(Inputs(spark, data_dir).classifier_examples([flag]))
+    examples = Inputs(spark, data_dir).classifier_examples("mission", labels.known_flag(flag))
     models = classifier.train(examples, classifier.every_epoch(flag))
     return _curve(classifier.score(examples, models))
 
@@ -90,9 +89,9 @@ def score_panel(
 
 def saved_classifier(inputs: Inputs, flag: str, folder: str) -> WordModel:
     """Load a flag's classifier from a folder, training and saving it first if it is not there."""
-    path = table_path(folder, f"{flag}_classifier")
+    path = table_path(folder, f"{labels.known_flag(flag)}_classifier")
     if not WordModel.is_saved(inputs.spark, path):
-        examples = materialize(inputs.classifier_examples([flag]))
+        examples = inputs.classifier_examples("mission", flag)
         (model,) = classifier.train(examples, [Training(flag)]).values()
         model.save(inputs.spark, path)
     return WordModel.load(inputs.spark, path)

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.catalog import FLAGS
 from almoner.functions.scaling import signed_log
 from almoner.models import staffing
 from almoner.operators import features, labels, sampling
 from almoner.operators.panel import pack_components
 from almoner.plans.inputs import Inputs
 from almoner.reporting import report_rows
-from almoner.storage import materialize
 
 MISSION_SAMPLE_SIZES = (5, 10, 30_000)
 
 
 def random_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one tax year per organization, repeatably, so that all jobs share the same rows."""
-    return pack_components(sampling.draw_year(Inputs(spark, data_dir).panel()))
+    return pack_components(Inputs(spark, data_dir).drawn_years())
 
 
 def mission_sample(spark: SparkSession, data_dir: str, *, seed: str = "sample") -> DataFrame:
     """Draw samples of exactly 5, 10 and 30,000 missions, for reading and for word clouds."""
-    missions = Inputs(spark, data_dir).drawn_missions().select("ein", "mission")
+    missions = Inputs(spark, data_dir).drawn_missions()
     return sampling.sample_sizes(missions, MISSION_SAMPLE_SIZES, ["ein"], seed)
 
 
@@ -31,28 +31,30 @@ def longest_mission(spark: SparkSession, data_dir: str) -> DataFrame:
     Organizations whose longest mission is under 40 characters are dropped and counted in the log.
     """
     inputs = Inputs(spark, data_dir)
-    organizations = (
-        inputs.panel("is_informative").groupBy("ein").agg(F.bool_or("is_informative").alias("kept"))
+    longest = (
+        inputs.panel("mission_length")
+        .groupBy("ein")
+        .agg(F.bool_or(labels.is_informative()).alias("kept"))
     )
-    counts = organizations.selectExpr("count_if(kept) AS n_kept", "count_if(NOT kept) AS n_dropped")
+    counts = longest.selectExpr("count_if(kept) AS n_kept", "count_if(NOT kept) AS n_dropped")
     report_rows("organizations with an informative mission", counts)
-    return inputs.labelled_missions()
+    return inputs.informative_years("mission", *FLAGS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the organizations to classify into train, validation and test sets of exact sizes."""
-    return Inputs(spark, data_dir).classifier_examples(flags=()).select("ein", "split")
+    return Inputs(spark, data_dir).classifier_examples().select("ein", "split")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unbalanced each flag is in the classification data."""
-    counts = labels.count_classes(Inputs(spark, data_dir).labelled_missions())
+    counts = labels.count_classes(Inputs(spark, data_dir).informative_years(*FLAGS))
     return labels.with_percentages(counts)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each flag's class weights and starting log-odds from the train rows."""
-    train = Inputs(spark, data_dir).classifier_examples().where("split = 'train'")
+    train = Inputs(spark, data_dir).classifier_examples(*FLAGS).where("split = 'train'")
     return labels.with_weights(labels.count_classes(train))
 
 
@@ -60,7 +62,7 @@ def oversample_training(
     spark: SparkSession, data_dir: str, flag: str = "is_school", *, seed: str = "oversample"
 ) -> DataFrame:
     """Balance the train rows by redrawing the rarer class, and deliver them shuffled."""
-    examples = materialize(Inputs(spark, data_dir).classifier_examples([flag]))
+    examples = Inputs(spark, data_dir).classifier_examples("mission", labels.known_flag(flag))
     balanced = sampling.oversample(examples, flag, seed)
     return balanced.select("ein", "copy_no", "split", "mission", flag)
 
@@ -79,6 +81,6 @@ def regression_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize the staff-size inputs with means and deviations learned without test rows."""
     examples = staffing.build_examples(features.scale_features(Inputs(spark, data_dir).panel()))
-    numeric = materialize(examples.drop(staffing.LABEL, "mission"))
+    numeric = examples.drop(staffing.LABEL, "mission")
     scores = features.standardize(numeric, staffing.NUMERIC_INPUTS, F.col("split") != "test")
     return pack_components(scores)

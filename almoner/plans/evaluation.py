@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.catalog import FLAGS
+from almoner.functions.filings import mission_length
 from almoner.operators import evaluation, labels
 from almoner.operators.joins import broadcast_if_few
 from almoner.operators.panel import build_panel
@@ -41,7 +42,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, *, n_thresholds: int = 20
 
 def label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every organization and flag how likely its label is a wrongly ticked box."""
-    histories = labels.flag_histories(Inputs(spark, data_dir).panel("mission", *FLAGS))
+    histories = labels.flag_histories(Inputs(spark, data_dir).panel("mission_length", *FLAGS))
     return labels.doubt_labels(histories).select(
         "ein", "category", "actual", "n_years", "n_agree", "p_error"
     )
@@ -66,5 +67,6 @@ def _with_background(cases: DataFrame, inputs: Inputs) -> DataFrame:
     cases = materialize(cases)
     eins = broadcast_if_few(cases.select("ein"), cases.count())
     panel = build_panel(inputs.table("filings").join(eins, "ein", "left_semi"), ["mission", *FLAGS])
-    explained = labels.with_error_chance(cases.join(labels.flag_histories(panel), "ein", "left"))
+    histories = labels.flag_histories(panel.withColumn("mission_length", mission_length()))
+    explained = labels.with_error_chance(cases.join(histories, "ein", "left"))
     return explained.select(*cases.columns, "p_error", "mission")

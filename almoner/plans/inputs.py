@@ -1,16 +1,16 @@
 """The intermediate tables that several jobs start from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.catalog import FLAGS, VALUES
-from almoner.functions.filings import category, highest_pay
-from almoner.operators.labels import check_flags, is_informative
-from almoner.operators.panel import build_panel, longest_missions
-from almoner.operators.sampling import assign_splits, draw_year
+from almoner.catalog import VALUES
+from almoner.functions.filings import category, highest_pay, mission_length
+from almoner.operators.joins import broadcast_if_few
+from almoner.operators.labels import is_informative
+from almoner.operators.panel import build_one_year_panel, build_panel, longest_missions
+from almoner.operators.sampling import assign_splits, year_draw
 from almoner.sources import index_json
 from almoner.sources.tables import read_table, spread
 
@@ -18,7 +18,7 @@ CLASSIFIER_VALIDATION_SHARE = Fraction(1, 10)
 
 # Columns that a panel can be asked for besides the stored values. They depend on one filing
 # only, so they are computed ahead of the shuffle, in place of the many columns behind them.
-_DERIVED = {"highest_comp": highest_pay, "category": category, "is_informative": is_informative}
+_DERIVED = {"highest_comp": highest_pay, "category": category, "mission_length": mission_length}
 
 
 @dataclass(frozen=True)
@@ -31,37 +31,50 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def documents(self, named_by: DataFrame | None = None) -> DataFrame:
-        """The XML returns, or only those whose ``file_name`` occurs in ``named_by``."""
-        documents = spread(self.table("filing_xml"), "file_name")
-        if named_by is None:
-            return documents
-        return documents.join(named_by.select("file_name").distinct(), "file_name", "left_semi")
+    def documents(self) -> DataFrame:
+        """The XML returns."""
+        return spread(self.table("filing_xml"), "file_name")
+
+    def documents_of(self, entries: DataFrame, n_entries: int) -> DataFrame:
+        """Only the returns that some entries name, so that no other has to be parsed.
+
+        If there are too many names to broadcast, the bodies are shuffled. That still costs a
+        fraction of parsing them.
+        """
+        names = broadcast_if_few(entries.select("file_name").distinct(), n_entries)
+        return self.documents().join(names, "file_name", "left_semi")
 
     def index_files(self, year: int | None = None) -> DataFrame:
         """The published index files, of all years or one."""
         files = self.table("index_files")
         return files if year is None else files.where(index_json.index_year() == year)
 
+    def parsed_index(self) -> DataFrame:
+        """The published index files with their entries."""
+        return index_json.parse_index_files(self.index_files())
+
     def published_entries(self) -> DataFrame:
-        """The form 990 entries of the published index files, numbered in list order."""
-        files = self.index_files()
-        return index_json.numbered_entries(index_json.parse_index_files(files), files)
+        """The form 990 entries of the published index files."""
+        entries = index_json.list_entries(self.parsed_index())
+        return entries.where(entries["form_type"] == index_json.FULL_RETURN)
 
     def panel(self, *columns: str) -> DataFrame:
         """The panel with its key and the given columns, or with all values."""
         derived = {name: _DERIVED[name]() for name in columns if name in _DERIVED}
         return build_panel(self.table("filings").withColumns(derived), columns or VALUES)
 
+    def drawn_years(self, *columns: str) -> DataFrame:
+        """One randomly chosen panel row per organization."""
+        return build_one_year_panel(self.table("filings"), year_draw(), columns or VALUES)
+
     def drawn_missions(self) -> DataFrame:
-        """One randomly chosen mission per organization."""
-        return draw_year(self.panel("mission"))
+        return self.drawn_years("mission").drop("tax_year")
 
-    def labelled_missions(self, flags: Sequence[str] = FLAGS) -> DataFrame:
-        """Each organization's longest mission, if informative, with that year's flags."""
-        check_flags(flags)
-        return longest_missions(self.panel("mission", *flags)).where(is_informative())
+    def informative_years(self, *columns: str) -> DataFrame:
+        """Each organization's panel row with the longest mission, if that is informative."""
+        longest = longest_missions(self.panel("mission_length", *columns))
+        return longest.where(is_informative()).drop("mission_length")
 
-    def classifier_examples(self, flags: Sequence[str] = FLAGS) -> DataFrame:
-        """``labelled_missions`` with the ``split`` that all classifiers share."""
-        return assign_splits(self.labelled_missions(flags), CLASSIFIER_VALIDATION_SHARE)
+    def classifier_examples(self, *columns: str) -> DataFrame:
+        """``informative_years`` with the ``split`` that all classifiers share."""
+        return assign_splits(self.informative_years(*columns), CLASSIFIER_VALIDATION_SHARE)

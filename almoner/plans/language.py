@@ -31,8 +31,7 @@ def word_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_word_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well word transitions predict their own missions and held-out ones."""
-    missions, encoder = _corpus(Inputs(spark, data_dir))
-    return markov.evaluate(_encoded(_hold_out(missions), encoder))
+    return markov.evaluate(_encoded(*_split_corpus(Inputs(spark, data_dir))))
 
 
 def markov_missions(
@@ -50,8 +49,8 @@ def next_word_model(spark: SparkSession, data_dir: str, *, depth: int = 2) -> Da
 
     Its cross-entropy and accuracy on the training missions are logged.
     """
-    missions, encoder = _corpus(Inputs(spark, data_dir))
-    encoded = materialize(_encoded(_hold_out(missions), encoder))
+    missions, encoder = _split_corpus(Inputs(spark, data_dir))
+    encoded = _encoded(missions, encoder)
     model = NgramModel.fit(encoded.where("split = 'train'"), encoder.n_ids, depth)
     report_rows("language model on its training missions", model.training_metrics())
     return model.score(encoded.where("split = 'test'"))
@@ -72,13 +71,14 @@ def learned_mission_texts(
 
 
 def _corpus(inputs: Inputs) -> tuple[DataFrame, Encoder]:
-    missions = materialize(inputs.drawn_missions().select("ein", "mission"))
+    missions = materialize(inputs.drawn_missions())
     return missions, shared_encoder(missions)
 
 
-def _encoded(missions: DataFrame, encoder: Encoder) -> DataFrame:
-    return missions.withColumn("ids", encoder.encode()).drop("mission")
+def _split_corpus(inputs: Inputs) -> tuple[DataFrame, Encoder]:
+    missions = sampling.assign_splits(inputs.drawn_missions(), validation=Fraction(0))
+    return missions, shared_encoder(missions)
 
 
-def _hold_out(missions: DataFrame) -> DataFrame:
-    return sampling.assign_splits(missions, validation=Fraction(0))
+def _encoded(missions: DataFrame, encoder: Encoder) -> DataFrame:
+    return missions.withColumn("ids", encoder.encode()).drop("mission")

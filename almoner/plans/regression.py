@@ -18,7 +18,7 @@ from almoner.storage import materialize, output_folder
 def employee_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit log staff size on the numeric inputs, predict it for all, and log the test errors."""
     scaled = scale_features(Inputs(spark, data_dir).panel())
-    examples = materialize(staffing.build_examples(scaled).drop("mission"))
+    examples = staffing.build_examples(scaled)
     pred = staffing.fit_baseline(examples).predict()
     scores = examples.select("ein", "split", *_outcome(staffing.LABEL, pred))
     report_rows("linear model", regression_errors(scores.where("split = 'test'"), ["split"]))
@@ -35,7 +35,7 @@ def employee_model_comparison(
     """
     folder = output_folder(spark, output, "employee_model_comparison")
     scaled = store_scaled_features(Inputs(spark, data_dir), folder)
-    examples = materialize(staffing.build_examples(scaled))
+    examples = staffing.build_examples(scaled)
     baseline, contenders = concurrently(
         spark, lambda fit: fit(examples), [staffing.fit_baseline, staffing.fit_contenders]
     )

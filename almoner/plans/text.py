@@ -11,7 +11,6 @@ from almoner.operators import vocabulary, word_cloud, word_use
 from almoner.operators.panel import KEY
 from almoner.operators.vocabulary import UNKNOWN_ID, Encoder
 from almoner.plans.inputs import Inputs
-from almoner.storage import materialize
 
 # The word statistics and language models share one vocabulary and sequence length.
 N_IDS = 2_000
@@ -105,6 +104,6 @@ def word_cloud_phrases(spark: SparkSession, data_dir: str, *, n_terms: int = 200
 
 
 def _as_the_classifier_sees(inputs: Inputs) -> tuple[DataFrame, Encoder]:
-    examples = materialize(inputs.classifier_examples(flags=()))
+    examples = inputs.classifier_examples("mission")
     encoder = fit_encoder(examples)
     return examples.select("ein", encoder.encode().alias("ids")), encoder

@@ -8,11 +8,13 @@ from almoner.operators.projection import with_computed
 from almoner.operators.ranking import quantile_range, running_totals
 
 FULL_RETURN = "990"
+LIST_ORDER = ("index_year", "file_id", "place")
 
 # entry_id is the index year followed by the place in that year's list.
 _ENTRY_IDS_PER_YEAR = 10**14
 
-_ENTRIES = "array<struct<EIN: string, TaxPeriod: string, FormType: string, URL: string>>"
+_ENTRY = "struct<EIN: string, TaxPeriod: string, FormType: string, URL: string>"
+_ENCLOSED_FILE = f"file struct<__entries: array<{_ENTRY}>>, ended boolean, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,18 +22,6 @@ _STRICT_JSON = {
 }
 
 
-def _whole_json(text: Column, sql_type: str) -> Column:
-    """Parse a text that is exactly one JSON value of a type; anything else gives null.
-
-    ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken
-    one. Inside an enclosing object both are errors.
-    """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    schema = f"value {sql_type}, ended boolean, broken string"
-    parsed = F.array(F.from_json(enclosed, schema, _STRICT_JSON))
-    return F.get(F.filter(parsed, lambda it: it["ended"] & it["broken"].isNull()), 0)["value"]
-
-
 def index_year() -> Column:
     """The year of a file named exactly index_YYYY.json, and null for any other name."""
     return F.regexp_extract("file_name", r"\Aindex_(\d{4})\.json\z", 1).try_cast("int")
@@ -43,12 +33,19 @@ def parse_index_files(files: DataFrame) -> DataFrame:
     A body is an array of entries, either bare or under the key Filings<year>.
     """
     body, year = F.col("body"), F.col("index_year")
-    members = _whole_json(body, "map<string, string>")
-    listing = F.when(body.rlike(r"\A\s*\["), body).otherwise(
-        F.try_element_at(members, F.format_string("Filings%04d", year))
+    # Both forms are given the same key, so that one declared schema fits every year.
+    keyed = F.when(body.rlike(r"\A\s*\["), F.format_string('{"__entries":%s}', body)).otherwise(
+        F.regexp_replace(body, F.format_string(r'"Filings%04d"\s*:', year), F.lit('"__entries":'))
+    )
+    # from_json ignores whatever follows the first value. Inside another object that is an error.
+    enclosed = F.when(year.isNotNull(), F.format_string('{"file":%s,"ended":true}', keyed))
+    named = files.withColumn("index_year", index_year())
+    return with_computed(named, json=F.from_json(enclosed, _ENCLOSED_FILE, _STRICT_JSON)).selectExpr(
+        "file_id",
+        "file_name",
+        "index_year",
+        "IF(json.ended AND json.broken IS NULL, json.file.__entries, NULL) AS entries",
     )
-    entries = F.when(year.isNotNull(), _whole_json(listing, _ENTRIES))
-    return with_computed(files.withColumn("index_year", index_year()), entries=entries).drop("body")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
@@ -57,35 +54,37 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("entries IS NULL").select("file_id", "file_name", reason.alias("reason"))
 
 
-def all_entries(parsed: DataFrame) -> DataFrame:
-    """Every entry of the parsed files, whatever its form type."""
-    return parsed.select("index_year", F.inline("entries")).selectExpr(
-        "index_year", "coalesce(FormType, '') AS form_type", "URL AS url"
+def of_form_type(parsed: DataFrame, form_type: str = FULL_RETURN) -> DataFrame:
+    """Narrow each parsed file to its entries of one form type, and count them in ``n``."""
+    kept = F.filter("entries", lambda entry: entry["FormType"] == form_type)
+    return parsed.withColumn("entries", kept).withColumn("n", F.array_size("entries"))
+
+
+def list_entries(parsed: DataFrame) -> DataFrame:
+    """One row per entry, with its ``place`` in its file and what else is known of that file."""
+    kept = [name for name in parsed.columns if name not in ("file_name", "entries")]
+    return parsed.select(*kept, F.posexplode("entries").alias("place", "entry")).select(
+        *kept,
+        "place",
+        F.expr("coalesce(entry.FormType, '') AS form_type"),
+        F.expr("entry.EIN AS index_ein"),
+        F.expr("entry.TaxPeriod AS tax_period"),
+        F.expr("entry.URL AS url"),
+        document_name("entry.URL").alias("file_name"),
     )
 
 
-def numbered_entries(
-    parsed: DataFrame, file_ids: DataFrame, form_type: str = FULL_RETURN
-) -> DataFrame:
-    """The entries of one form type, numbered within their year in list order.
+def number_entries(narrowed: DataFrame) -> DataFrame:
+    """``list_entries`` with ``index_pos``, the place in the year's list, and an ``entry_id``.
 
-    Only files are ranked; an entry's ``index_pos`` is its file's offset plus its place in the
-    file. ``file_ids`` is any cheap source of the files' ``file_id``, used to divide that work.
+    Only files are ranked: an entry's position is its file's offset plus its place in the file.
+    ``narrowed`` comes from ``of_form_type`` and is read three times, so it is best stored.
     """
-    kept = F.filter("entries", lambda entry: entry["FormType"] == form_type)
-    readable = parsed.where("entries IS NOT NULL")
-    files = readable.withColumn("entries", kept).withColumn("n", F.size("entries"))
-    placed = running_totals(
-        files, ["n"], ["file_id"], quantile_range(file_ids, "file_id"), ["index_year"]
-    )
-    position = F.col("n_before") + F.col("place")
-    entries = placed.select("index_year", "n_before", F.posexplode("entries").alias("place", "entry"))
-    return entries.select(
-        (F.col("index_year") * _ENTRY_IDS_PER_YEAR + position).alias("entry_id"),
-        "index_year",
-        position.alias("index_pos"),
-        F.col("entry.EIN").alias("index_ein"),
-        F.col("entry.TaxPeriod").alias("tax_period"),
-        F.col("entry.URL").alias("url"),
-        document_name("entry.URL").alias("file_name"),
+    files = narrowed.where("n > 0")
+    ranges = quantile_range(files, "file_id")
+    placed = running_totals(files, ["n"], ["file_id"], ranges, ["index_year"])
+    return list_entries(placed).selectExpr(
+        "*",
+        "n_before + place AS index_pos",
+        f"index_year * {_ENTRY_IDS_PER_YEAR} + n_before + place AS entry_id",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import VALUE_TYPES, VALUES
 from almoner.operators.panel import KEY, NULLABLE, merge_stamped, stamp_filings, stamp_types
+from almoner.operators.ranking import first_per_key
 from almoner.sources.increments import Increments
 
 
@@ -73,8 +74,7 @@ class PanelStore:
         changed = self._changes.read(changes)
         untouched = base.join(changed.select(*KEY), list(KEY), "left_anti")
         if len(changes) > 1:
-            newest = F.max_by(F.struct("*"), "increment").alias("row")
-            changed = changed.groupBy(*KEY).agg(newest).select("row.*")
+            changed = first_per_key(changed, KEY, -F.col("increment"))
         return untouched.unionByName(changed)
 
     def written_by(self, number: int) -> DataFrame:

@@ -38,7 +38,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Tables with enough held-out rows to judge a model by."""
+    """Tables with enough held-out rows to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
