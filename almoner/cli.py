@@ -26,6 +26,7 @@ from almoner.plans import (
     index,
     ingest,
     language,
+    packing,
     panel,
     regression,
     text,
@@ -37,6 +38,7 @@ from almoner.streaming import panel as streamed_panel
 from almoner.streaming import scoring as streamed_scoring
 
 _JOB_MODULES = (
+    packing,
     index,
     documents,
     ingest,
@@ -78,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder to read")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as new Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(option, default=parameter.default, **_how_to_parse(parameter))

@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.catalog import AMOUNTS, OFFICERS, VALUES
+from almoner.catalog import AMOUNTS, OFFICERS, VALUES, of_kind
 from almoner.models.least_squares import LinearModel, Moments
-from almoner.models.word_model import word_vectors
+from almoner.models.word_model import WordModel, WordVectors, word_vectors
 from almoner.operators.panel import one_per_organization
 from almoner.operators.sampling import assign_splits, year_draw
 from almoner.operators.vocabulary import Encoder
@@ -17,9 +20,7 @@ from almoner.reporting import report
 from almoner.session import concurrently
 
 LABEL = "n_employees"
-NUMERIC_INPUTS = tuple(
-    name for name in VALUES if name not in ("organization_name", "ein", "tax_year", "mission", LABEL)
-)
+NUMERIC_INPUTS = tuple(name for name in VALUES if name not in (*of_kind("str"), "tax_year", LABEL))
 
 # On the log scale; that is 7 to 1,095 employees. A third of all organizations have no staff.
 LABEL_RANGE = (2.0, 7.0)
@@ -43,6 +44,12 @@ _ENGINEERED_INPUTS = (
 )
 
 
+class _Trial(NamedTuple):
+    model: str
+    target: str
+    penalty: float
+
+
 def count_in_range(scaled: DataFrame, label_range: tuple[float, float] = LABEL_RANGE) -> DataFrame:
     """One row: how many rows the range of the scaled label keeps and removes."""
     kept = F.col(LABEL).between(*label_range)
@@ -61,7 +68,7 @@ def build_examples(scaled: DataFrame, label_range: tuple[float, float] = LABEL_R
 
 
 def fit_baseline(examples: DataFrame) -> LinearModel:
-    """Ordinary least squares on the numeric inputs. With nothing to tune, it uses validation too."""
+    """Ordinary least squares on the numeric inputs of the train and validation rows."""
     return Moments.measure(examples.where("split != 'test'"), NUMERIC_INPUTS, [LABEL]).fit(LABEL)
 
 
@@ -71,40 +78,51 @@ def fit_contenders(examples: DataFrame) -> dict[str, Column]:
     Each learns from the train rows and takes the penalty that does best on the validation rows.
     The combined model lets the words explain what the numeric model leaves unexplained.
     """
-    spark = examples.sparkSession
     train, validation = examples.where("split = 'train'"), examples.where("split = 'validation'")
     moments = Moments.measure(train, _ENGINEERED_INPUTS, [LABEL])
-    fits = {("numeric", it): moments.fit(LABEL, it).predict() for it in _NUMERIC_PENALTIES}
-    numeric = _choose(validation, fits, {"numeric": LABEL})["numeric"]
+    fits = {_Trial("numeric", LABEL, it): moments.fit(LABEL, it) for it in _NUMERIC_PENALTIES}
+    (best,) = _choose(validation, {trial: fit.predict() for trial, fit in fits.items()})
+    numeric = fits[best].predict()
 
-    targets = {"text": LABEL, "combined": "residual"}
-    residual = (F.col(LABEL) - numeric).alias("residual")
-    trials = [("text", it) for it in _TEXT_PENALTIES]
-    trials += [("combined", it) for it in _RESIDUAL_PENALTIES]
     encoder = Encoder.fit(examples.where("split != 'test'"), N_IDS, SEQUENCE_LENGTH)
-    with word_vectors(train.select("mission", LABEL, residual), encoder) as vectors:
-
-        def fit(trial: tuple[str, float]) -> Column:
-            model, penalty = trial
-            estimator = LinearRegression(
-                solver="l-bfgs", regParam=penalty, standardization=False, maxIter=_TEXT_STEPS
-            )
-            return vectors.fit(estimator, label=F.col(targets[model])).predict()
-
-        fits = dict(zip(trials, concurrently(spark, fit, trials)))
-    best = _choose(validation.select("mission", LABEL, residual), fits, targets)
-    return {"numeric": numeric, "text": best["text"], "combined": numeric + best["combined"]}
-
-
-def _choose(
-    validation: DataFrame, fits: Mapping[tuple[str, float], Column], targets: Mapping[str, str]
-) -> dict[str, Column]:
-    """Of the fits for each model and penalty, pick each model's best and report its error."""
-    squared = [F.avg((fit - F.col(targets[model])) ** 2) for (model, _), fit in fits.items()]
-    errors = dict(zip(fits, validation.agg(F.array(*squared).alias("errors")).first().errors))
-    chosen = {}
-    for model in targets:
-        best = min((trial for trial in fits if trial[0] == model), key=lambda it: errors[it] or 0)
-        report("validation error", model=model, penalty=best[1], mse=errors[best])
-        chosen[model] = fits[best]
+    targets = (LABEL, (F.col(LABEL) - numeric).alias("residual"))
+    trials = [_Trial("text", LABEL, penalty) for penalty in _TEXT_PENALTIES]
+    trials += [_Trial("combined", "residual", penalty) for penalty in _RESIDUAL_PENALTIES]
+    with word_vectors(train.select("mission", *targets), encoder) as vectors:
+        models = concurrently(examples.sparkSession, partial(_fit_words, vectors), trials)
+    fits = dict(zip(trials, models))
+    text, combined = _choose(
+        validation.select(encoder.word_ids().alias("ids"), *targets),
+        {trial: fit.predict(F.col("ids")) for trial, fit in fits.items()},
+    )
+    return {
+        "numeric": numeric,
+        "text": fits[text].predict(),
+        "combined": numeric + fits[combined].predict(),
+    }
+
+
+def _fit_words(vectors: WordVectors, trial: _Trial) -> WordModel:
+    estimator = LinearRegression(
+        solver="l-bfgs", regParam=trial.penalty, standardization=False, maxIter=_TEXT_STEPS
+    )
+    return vectors.fit(estimator, label=F.col(trial.target))
+
+
+def _choose(validation: DataFrame, predictions: Mapping[_Trial, Column]) -> list[_Trial]:
+    """Each model's trial with the least validation error, which is reported."""
+    misses = F.array(*(pred - F.col(trial.target) for trial, pred in predictions.items()))
+    squared = (
+        validation.select(F.posexplode(misses).alias("number", "miss"))
+        .groupBy("number")
+        .agg(F.expr("avg(miss * miss)"))
+    )
+    trials = list(predictions)
+    errors = {trials[number]: mse for number, mse in squared.collect()}
+    chosen = [
+        min(rivals, key=lambda trial: errors.get(trial, 0.0))
+        for _, rivals in groupby(trials, key=lambda trial: trial.model)
+    ]
+    for trial in chosen:
+        report("validation error", model=trial.model, penalty=trial.penalty, mse=errors.get(trial))
     return chosen

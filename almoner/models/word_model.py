@@ -5,14 +5,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner import storage
 from almoner.functions.literals import constant
-from almoner.functions.text import leading_words
-from almoner.operators.vocabulary import UNKNOWN_TOKEN, Encoder
+from almoner.operators.vocabulary import Encoder
 
 _SAVED_MARK = "_SAVED"
 _SAVED_SCHEMA = "tokens array<string>, length int, weights array<double>, intercept double"
@@ -80,12 +80,15 @@ class WordVectors:
 @contextmanager
 def word_vectors(examples: DataFrame, encoder: Encoder) -> Iterator[WordVectors]:
     """Vectorize missions once and keep the vectors cached for the length of the block."""
-    # No word equals the first two entries; they line the vector up with the encoder's ids.
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        ["", UNKNOWN_TOKEN, *encoder.tokens], inputCol="words", outputCol="features", binary=True
+    # No SQL function builds a sparse vector, but Spark reads one from its JSON form.
+    sparse = F.expr(
+        f"""named_struct('vector', named_struct(
+              'type', 0, 'size', {encoder.n_ids},
+              'indices', ids, 'values', array_repeat(1, size(ids))))"""
     )
-    tokenized = examples.withColumn("words", leading_words("mission", encoder.length))
-    rows = vectorizer.transform(tokenized).drop("mission", "words").persist()
+    vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()))["vector"]
+    encoded = examples.withColumn("ids", F.sort_array(F.array_distinct(encoder.word_ids())))
+    rows = encoded.withColumn("features", vector).drop("mission", "ids").persist()
     try:
         yield WordVectors(encoder, rows, rows.count())
     finally:

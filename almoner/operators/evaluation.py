@@ -22,12 +22,13 @@ def regression_errors(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Squared, absolute and percentage error and explained variance over the finite rows."""
     usable = scores.where(is_finite(F.col("actual")) & is_finite(F.col("pred")))
     squared = "avg((actual - pred) * (actual - pred))"
+    variance = "IF(min(actual) < max(actual), var_pop(actual), 0)"
     return usable.groupBy(*by).agg(
         F.expr("count(*) AS n"),
         F.expr(f"{squared} AS mse"),
         F.expr("avg(abs(actual - pred)) AS mae"),
         F.expr("100 * avg(abs(try_divide(actual - pred, actual))) AS mape"),
-        F.expr(f"1 - try_divide({squared}, var_pop(actual)) AS r2"),
+        F.expr(f"1 - try_divide({squared}, {variance}) AS r2"),
     )
 
 

@@ -36,12 +36,14 @@ def with_founding_consensus(panel: DataFrame) -> DataFrame:
     plausible = year.between(EARLIEST_FOUNDING_YEAR, LATEST_FOUNDING_YEAR)
     organization = Window.partitionBy("ein")
     same_year = organization.orderBy(year).rangeBetween(Window.currentRow, Window.currentRow)
-    is_usual = plausible & (F.col("_votes") == F.max("_votes").over(organization))
+    is_usual = plausible & (F.col("votes") == F.max("votes").over(organization))
+    consensus = F.avg(F.when(F.col("is_usual_year"), year)).over(organization)
     return (
-        panel.withColumn("_votes", F.count_if(plausible).over(same_year))
+        panel.select("ein", year, F.struct("*").alias("row"))
+        .withColumn("votes", F.count_if(plausible).over(same_year))
         .withColumn("is_usual_year", is_usual)
-        .withColumn("consensus_year", F.avg(F.when(F.col("is_usual_year"), year)).over(organization))
-        .drop("_votes")
+        .withColumn("consensus_year", consensus)
+        .select("row.*", "is_usual_year", "consensus_year")
     )
 
 
@@ -76,7 +78,8 @@ def with_growth(panel: DataFrame, measures: Sequence[str] = GROWTH_MEASURES) ->
         for name in measures
     }
     is_followed = F.lead("tax_year").over(history) - 1 == F.col("tax_year")
-    return panel.withColumns(growth | {"_followed": is_followed}).where("_followed").drop("_followed")
+    measured = panel.withColumns(growth | {"is_followed": is_followed})
+    return measured.where("is_followed").drop("is_followed")
 
 
 def standardize(rows: DataFrame, columns: Sequence[str], learn_from: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that move as little as they can and stay balanced when one key is very frequent."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,9 +10,27 @@ from almoner.functions import draws
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Broadcast a narrow table whose counted size allows it; otherwise let the join shuffle."""
-    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+def with_keys_of(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int | None = None
+) -> DataFrame:
+    """The rows whose keys occur in ``others``. Give ``n_others`` if that count is known."""
+    return rows.join(_distinct_keys(others, keys, n_others), list(keys), "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``."""
+    return rows.join(_distinct_keys(others, keys, None), list(keys), "left_anti")
+
+
+def _distinct_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None) -> DataFrame:
+    """The keys, broadcast if the row count allows it and otherwise left to a shuffled join.
+
+    Left to itself, Spark often learns that one side of a join is small only after it has
+    shuffled the other.
+    """
+    distinct = rows.select(*keys).distinct()
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(distinct) if n_rows <= MAX_BROADCAST_KEYS else distinct
 
 
 def salted_lookup(

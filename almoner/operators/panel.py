@@ -94,19 +94,18 @@ def build_one_year_panel(
     The year can then be chosen in the same shuffle that applies its amendments.
     """
     sparse = [name for name in columns if name in nullable]
-    together = dict.fromkeys(name for name in ("tax_year", *columns) if name not in ("ein", *sparse))
-    newest_first = [f"~{name}" for name in LOAD_ORDER]
+    together = ["tax_year", *(name for name in columns if name not in (*KEY, *sparse))]
     ranked = (
         clean_filings(filings)
         .withColumn("_year", F.struct(preference, "tax_year"))
         .selectExpr("ein", "_year", *LOAD_ORDER, *sparse, f"{_struct(*together)} AS _values")
     )
-    chosen = ranked.groupBy("ein").agg(
-        *(
-            F.expr(f"min_by({name}, {_struct('_year', f'{name} IS NULL', *newest_first)}) AS {name}")
-            for name in ("_values", *sparse)
-        )
-    )
+
+    def latest_of_preferred_year(name: str) -> Column:
+        order = _struct("_year", f"{name} IS NULL", *(f"~{place}" for place in LOAD_ORDER))
+        return F.expr(f"min_by({name}, {order}) AS {name}")
+
+    chosen = ranked.groupBy("ein").agg(*map(latest_of_preferred_year, ["_values", *sparse]))
     return _with_key(chosen.selectExpr("*", "_values.*"), columns)
 
 

@@ -4,7 +4,7 @@ A window sends a whole group to one task. Here the sort order is first cut into
 range is windowed on its own, and only the totals of the ranges meet in one place.
 """
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -118,29 +118,26 @@ def digest_cuts(
     """Conditions that each hold for exactly the first so many rows in the order of a digest.
 
     ``sizes`` gives those numbers for a row count. Only the ranges in which a cut falls are
-    sorted, and no other row moves. The unique ``key`` of ``rows`` is read twice.
+    sorted, and no other row moves. Of ``rows``, only the unique ``key`` is read.
     """
     keyed = rows.select(digest.alias("digest"), key).withColumn(
         "range", F.substring("digest", 1, _DIGEST_RANGE_DIGITS)
     )
-    counted = keyed.groupBy("range").count().toArrow().sort_by("range").to_pydict()
-    starts = list(accumulate(counted["count"], initial=0))
-    last_places = []
-    for size in sizes(starts[-1]):
-        holder = bisect_left(starts, size) - 1
-        last_places.append(f"{counted['range'][holder]}:{size - starts[holder]}" if size else "")
-
-    within = Window.partitionBy("range").orderBy("digest", key)
-    last_rows = (
-        keyed.where(F.col("range").isin([place[:_DIGEST_RANGE_DIGITS] for place in last_places]))
-        .withColumn("place", F.concat_ws(":", "range", F.row_number().over(within)))
-        .where(F.col("place").isin(last_places))
-    )
-    up_to = {
-        row.place: F.array(digest, key) <= F.lit([row.digest, row[key]])
-        for row in last_rows.collect()
-    }
-    return [up_to.get(place, F.lit(False)) for place in last_places]
+    ranges, counts = keyed.groupBy("range").count().toArrow().sort_by("range").to_pydict().values()
+    starts = list(accumulate(counts, initial=0))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("digest", key)) - 1
+
+    def is_among_first(size: int) -> Column:
+        if size >= starts[-1]:
+            return F.lit(True)
+        holder = bisect_right(starts, size) - 1
+        if size == starts[holder]:
+            return digest < ranges[holder]
+        divided = keyed.where(F.col("range") == ranges[holder]).withColumn("place", place)
+        beyond = divided.where(F.col("place") == size - starts[holder]).first()
+        return F.array(digest, key) < F.lit([beyond.digest, beyond[key]])
+
+    return [is_among_first(size) for size in sizes(starts[-1])]
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | None = None) -> DataFrame:

@@ -68,10 +68,9 @@ def assign_splits(
 
 def shuffled_batches(rows: DataFrame, size: int, key: Sequence[str], seed: str) -> DataFrame:
     """Shuffle rows into full batches, adding ``batch_id`` and ``slot``; a remainder is left out."""
-    return (
-        digest_positions(rows, draws.digest(seed, *key), key)
-        .where(f"position < n_rows - n_rows % {size}")
-        .selectExpr(*rows.columns, f"position div {size} AS batch_id", f"int(position % {size}) AS slot")
+    shuffled = digest_positions(rows, draws.digest(seed, *key), key)
+    return shuffled.where(f"position < n_rows - n_rows % {size}").selectExpr(
+        *rows.columns, f"position div {size} AS batch_id", f"int(position % {size}) AS slot"
     )
 
 
@@ -97,10 +96,8 @@ def oversample(examples: DataFrame, label: str, seed: str = "oversample") -> Dat
         .join(drawn, "position")
         .withColumn("block", F.expr(f"explode(sequence(1, n_copies, {_COPIES_PER_BLOCK}))"))
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "ein", "block")
-        .selectExpr(
-            *examples.columns,
-            f"explode(sequence(block, least(block + {_COPIES_PER_BLOCK - 1}, n_copies))) AS copy_no",
-        )
+        .withColumn("block_end", F.least(F.col("block") + (_COPIES_PER_BLOCK - 1), "n_copies"))
+        .selectExpr(*examples.columns, "explode(sequence(block, block_end)) AS copy_no")
     )
     order = draws.uniform(seed, "ein", "copy_no")
     balanced = examples.withColumn("copy_no", F.lit(0)).unionByName(copies)

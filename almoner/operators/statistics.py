@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.filings import COHORT_FLAGS, cohorts
@@ -48,8 +48,14 @@ def cohort_top_salaries(suffix: str = "") -> list[Histogram]:
 
 def founding_medians(panel: DataFrame) -> DataFrame:
     """Per EIN, the exact median of the founding years that it reported, one per tax year."""
-    return panel.groupBy("ein").agg(
-        F.count("*").alias("n_years"), F.median("founded_year").alias("median_year")
+    in_order = Window.partitionBy("ein").orderBy("founded_year")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_centre = 2 * F.row_number().over(in_order) - 1 - F.count("*").over(whole)
+    middle = F.when(F.abs(off_centre) <= 1, F.col("founded_year"))
+    return (
+        panel.select("ein", middle.alias("middle"))
+        .groupBy("ein")
+        .agg(F.count("*").alias("n_years"), F.avg("middle").alias("median_year"))
     )
 
 
@@ -88,38 +94,56 @@ def pay_percentiles(panel: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def line_fits(rows: DataFrame, x: Mapping[str, Column], y: Mapping[str, Column]) -> DataFrame:
-    """The least-squares line and Pearson correlation of every named ``y`` on every named ``x``.
+def log_log_trends(rows: DataFrame, cause: str, measures: Sequence[str]) -> DataFrame:
+    """Per ``measure``, the least-squares line of its base-10 logarithm on that of ``cause``.
 
-    There is always one row per ``x_name`` and ``y_name``. It rests on the ``n`` rows where both
-    are not null, and has nulls where they do not vary. All pairs are measured in one pass.
+    It rests on the ``n`` rows where both are positive, and is null where they do not vary.
     """
-    x_names, y_names = (constant(list(named), "array<string>") for named in (x, y))
-    y_values = [value.alias(f"y{number}") for number, value in enumerate(y.values())]
-    points = rows.select(F.array(*x.values()).alias("xs"), *y_values).select(
-        F.posexplode("xs").alias("x_number", "x"), *(f"y{number}" for number in range(len(y)))
+    fits = [_line_fit(measure, x=f"paired_{measure}", y=measure) for measure in measures]
+    logarithms = rows.where(F.col(cause) > 0).selectExpr(
+        *(f"log10({name}) AS {name}" for name in measures),
+        *(f"IF({measure} > 0, log10({cause}), NULL) AS paired_{measure}" for measure in measures),
+    )
+    return logarithms.selectExpr(f"array({', '.join(fits)}) AS fits").selectExpr("inline(fits)")
+
+
+def correlate(rows: DataFrame, xs: Mapping[str, str], ys: Mapping[str, str]) -> DataFrame:
+    """Pearson's correlation of each of many columns with each of a few, from one pass.
+
+    ``xs`` and ``ys`` map the names to report, as ``x_name`` and ``y_name``, to columns without
+    nulls. Every pair has a row; its correlation is null if either column does not vary.
+    """
+    spread_out = rows.selectExpr(
+        f"posexplode(array({', '.join(xs.values())})) AS (place, x)", *ys.values()
+    )
+    measured = spread_out.groupBy("place").agg(
+        F.count("*").alias("n"), *(F.expr(f"{_correlation('x', y)} AS {y}") for y in ys.values())
     )
-    every_x = rows.sparkSession.range(len(x), numPartitions=1).selectExpr("int(id) AS x_number")
-    fits = F.array(*(_line_fit("x", f"y{number}") for number in range(len(y))))
+    every_x = rows.sparkSession.tvf.posexplode(constant(list(xs), "array<string>"))
+    per_y = [F.col(column).alias(name) for name, column in ys.items()]
     return (
-        points.unionByName(every_x, allowMissingColumns=True)
-        .groupBy("x_number")
-        .agg(fits.alias("fits"))
-        .select("x_number", F.posexplode("fits").alias("y_number", "fit"))
-        .select(
-            x_names[F.col("x_number")].alias("x_name"),
-            y_names[F.col("y_number")].alias("y_name"),
-            "fit.*",
-        )
+        every_x.toDF("place", "x_name")
+        .join(measured, "place", "left")
+        .fillna({"n": 0})
+        .unpivot(["x_name", "n"], per_y, "y_name", "correlation")
     )
 
 
-def _line_fit(x: str, y: str) -> Column:
+def _line_fit(measure: str, x: str, y: str) -> str:
+    return f"""named_struct(
+        'measure', '{measure}',
+        'n', regr_count({y}, {x}),
+        'slope', IF({_varies(x)}, regr_slope({y}, {x}), NULL),
+        'intercept', IF({_varies(x)}, regr_intercept({y}, {x}), NULL),
+        'correlation', {_correlation(x, y)})"""
+
+
+def _correlation(x: str, y: str) -> str:
     # Spark's corr raises an error for a constant column, so the quotient is spelled out.
-    spread = f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
-    return F.expr(
-        f"""named_struct('n', regr_count({y}, {x}),
-                         'slope', regr_slope({y}, {x}),
-                         'intercept', regr_intercept({y}, {x}),
-                         'correlation', try_divide(regr_sxy({y}, {x}), {spread}))"""
-    )
+    quotient = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+    return f"IF({_varies(x)} AND {_varies(y)}, {quotient}, NULL)"
+
+
+def _varies(column: str) -> str:
+    # Merging the moments of several tasks can leave a constant with a variance just above 0.
+    return f"min({column}) < max({column})"

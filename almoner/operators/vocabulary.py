@@ -73,9 +73,9 @@ class Encoder:
 
 def id_shares(encoded: DataFrame, key: str = "ein") -> DataFrame:
     """One row per text and ``token_id`` in its ``ids``, with the share of positions it takes."""
-    return encoded.selectExpr(key, "ids", "explode_outer(array_distinct(ids)) AS token_id").selectExpr(
-        key, "token_id", "(size(ids) - size(array_remove(ids, token_id))) / size(ids) AS token_share"
-    )
+    present = encoded.selectExpr(key, "ids", "explode_outer(array_distinct(ids)) AS token_id")
+    n_positions = "size(ids) - size(array_remove(ids, token_id))"
+    return present.selectExpr(key, "token_id", f"({n_positions}) / size(ids) AS token_share")
 
 
 def with_next_ids(encoded: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def _merge_variants(spellings: DataFrame) -> DataFrame:
         F.expr("array_distinct(array(min(form), max(form))) AS forms"),
         F.expr("min(commonest).term AS term"),
         F.expr("sum(n) AS n"),
-    ).drop("stem")
+    )
 
 
 def _attraction(together: Column, first: Column, second: Column, total: int) -> Column:
@@ -122,7 +122,8 @@ def _attraction(together: Column, first: Column, second: Column, total: int) ->
     def x_log_x(*counts: Column) -> Column:
         return sum(F.coalesce(count * F.log(count), F.lit(0.0)) for count in counts)
 
-    cells = x_log_x(together, first - together, second - together, total - first - second + together)
+    neither = total - first - second + together
+    cells = x_log_x(together, first - together, second - together, neither)
     margins = x_log_x(first, total - first, second, total - second)
     ratio = 2 * (cells - margins + x_log_x(F.lit(total)))
     return F.when(together / first > second / max(total, 1), ratio).otherwise(0.0)

@@ -116,11 +116,9 @@ def frequent_words(texts: DataFrame, min_share: float, max_error: float) -> Data
         texts.select(group.alias("group"), "mission")
         .select("group", F.explode(words("mission")).alias("token"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_accumulate(token, {tracked}) AS top"), F.count("*").alias("n"))
         .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {most})) AS (token, n_estimate)", "n_total"
-        )
+        .agg(F.expr(f"approx_top_k_combine(top, {tracked}) AS top"), F.sum("n").alias("n_total"))
+        .selectExpr(f"inline(approx_top_k_estimate(top, {most})) AS (token, n_estimate)", "n_total")
         .where(F.col("n_estimate") >= F.col("n_total") * threshold)
     )

@@ -18,6 +18,9 @@ from almoner.catalog import LAYOUTS, Field, layout_of
 
 _VERSION = re.compile(r"([0-9]{4})(?:v|\Z)")
 
+# Results leave Python in small portions, so that few objects are alive for its garbage collector.
+_DOCUMENTS_AT_ONCE = 128
+
 # Maps an element name to the fields that end there and to the steps that continue below it.
 _Steps = dict[str, tuple[list[int], dict]]
 
@@ -32,13 +35,15 @@ def matching_texts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     An element that is empty or has child elements has the text "".
     """
-    steps = {layout: _merge_paths([field.path(layout) for field in fields]) for layout in LAYOUTS}
-    n_fields = len(fields)
+    paths = {layout: [field.path(layout) for field in fields] for layout in LAYOUTS}
+    trees = {}
 
     def read(root: Element, version_year: int) -> list[list[str]]:
-        found = [[] for _ in range(n_fields)]
-        namespace = root.tag[: root.tag.rfind("}") + 1]
-        _follow(root, namespace, steps[layout_of(version_year)], found)
+        layout, namespace = layout_of(version_year), root.tag[: root.tag.rfind("}") + 1]
+        if (layout, namespace) not in trees:
+            trees[layout, namespace] = _merge_paths(paths[layout], namespace)
+        found = [[] for _ in paths[layout]]
+        _follow(root, trees[layout, namespace], found)
         return found
 
     return _scan(documents, read, pa.field("matches", pa.list_(pa.list_(pa.string()))))
@@ -49,28 +54,26 @@ def leaf_counts(documents: DataFrame) -> DataFrame:
     return _scan(documents, _count_leaves, pa.field("leaves", pa.map_(pa.string(), pa.int64())))
 
 
-def _merge_paths(paths: Sequence[str | None]) -> _Steps:
+def _merge_paths(paths: Sequence[str | None], namespace: str) -> _Steps:
     """Merge paths into one tree, so that a single walk over a document serves them all."""
     top = {}
     for position, path in enumerate(paths):
         if path:
             steps = top
             for name in path.split("/"):
-                ending_here, steps = steps.setdefault(name, ([], {}))
+                ending_here, steps = steps.setdefault(namespace + name, ([], {}))
             ending_here.append(position)
     return top
 
 
-def _follow(parent: Element, namespace: str, steps: _Steps, found: list[list[str]]) -> None:
+def _follow(parent: Element, steps: _Steps, found: list[list[str]]) -> None:
     for child in parent:
-        tag = child.tag
-        step = tag.startswith(namespace) and steps.get(tag[len(namespace) :])
-        if step:
+        if step := steps.get(child.tag):
             ending_here, below = step
             for position in ending_here:
                 found[position].append("" if len(child) else child.text or "")
             if below:
-                _follow(child, namespace, below, found)
+                _follow(child, below, found)
 
 
 def _count_leaves(root: Element, version_year: int) -> list[tuple[str, int]]:
@@ -105,9 +108,11 @@ def _scan(
         return None, int(version[1]), read(root, int(version[1]))
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parsed = zip(*(parse(body.as_py()) for body in batch["body"]))
-            yield pa.record_batch([batch["file_name"], *map(list, parsed)], schema=schema)
+        for batch in batches:
+            for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                part = batch.slice(start, _DOCUMENTS_AT_ONCE)
+                parsed = zip(*map(parse, part["body"].to_pylist()))
+                yield pa.record_batch([part["file_name"], *map(list, parsed)], schema=schema)
 
     bodies = documents.select("file_name", "body")
     return bodies.mapInArrow(parse_batches, from_arrow_schema(schema))

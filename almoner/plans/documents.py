@@ -1,4 +1,4 @@
-"""Jobs on the XML returns themselves: packing, extraction and audits of their layouts."""
+"""Jobs on the XML returns themselves: extraction, and audits of their layouts."""
 
 from collections.abc import Sequence
 
@@ -9,18 +9,6 @@ from almoner.operators import extraction, layouts
 from almoner.operators.panel import pack_components
 from almoner.plans.inputs import Inputs
 from almoner.sources.tables import read_extra_fields
-from almoner.sources.xml_folder import read_xml_folder
-from almoner.storage import output_folder, save_table
-
-
-def pack_xml_folder(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Pack a folder of single XML files into the table ``filing_xml``, in a few large files.
-
-    Listing and opening millions of small files costs more than parsing them, so it pays to do
-    it once. Nothing is parsed, and malformed documents stay.
-    """
-    documents = read_xml_folder(spark, data_dir).hint("rebalance")
-    return save_table(documents, output_folder(spark, output, "pack_xml_folder"), "filing_xml")
 
 
 def extract_filings(

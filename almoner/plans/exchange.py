@@ -10,7 +10,7 @@ from almoner.reporting import report
 from almoner.sources import csv_files
 from almoner.sources.tables import SCHEMAS
 from almoner.sources.yearly import YearlyTable, count_by_year
-from almoner.storage import output_folder, table_path, working_copy
+from almoner.storage import is_same_path, output_folder, table_path, working_copy
 
 _RECORD_KEY = {"index_year": "int", "row_no": "bigint", "batch_id": "bigint"}
 _BUNDLE_COLUMNS = _RECORD_KEY | {"is_valid": "boolean"} | VALUE_TYPES
@@ -63,6 +63,8 @@ def filings_compact(spark: SparkSession, data_dir: str, *, output: str | None =
     Resumed and streaming ingests leave many small files, which slow every later scan.
     """
     folder = output_folder(spark, output, "filings_compact")
+    if is_same_path(spark, folder, data_dir):
+        raise ValueError("compaction makes a copy; choose an output other than the data folder")
     compacted = YearlyTable(spark, table_path(folder, "filings"), SCHEMAS["filings"])
     filings = Inputs(spark, data_dir).table("filings")
     n_rows = count_by_year(filings)

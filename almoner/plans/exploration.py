@@ -146,9 +146,5 @@ def assets_expense_sample(
 def pay_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the log-log trend of revenue and of endowment on top salary, over positive amounts."""
     measures = ("total_revenue", "current_endowment")
-    fits = statistics.line_fits(
-        Inputs(spark, data_dir).panel("highest_comp", *measures),
-        x={"highest_comp": F.log10("highest_comp")},
-        y={measure: F.log10(measure) for measure in measures},
-    )
-    return fits.selectExpr("y_name AS measure", "n", "slope", "intercept", "correlation")
+    panel = Inputs(spark, data_dir).panel("highest_comp", *measures)
+    return statistics.log_log_trends(panel, "highest_comp", measures)

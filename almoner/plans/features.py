@@ -1,13 +1,12 @@
 """Jobs that derive numeric features and growth labels from the panel."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almoner.catalog import in_group
 from almoner.operators import features
 from almoner.operators.features import GROWTH_MEASURES, RATIO_WHOLES
 from almoner.operators.panel import pack_components
-from almoner.operators.statistics import line_fits
+from almoner.operators.statistics import correlate
 from almoner.plans.inputs import Inputs
 from almoner.storage import output_folder, save_table
 
@@ -46,9 +45,9 @@ def spending_growth_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     expenses = in_group("expense")
     amounts = dict.fromkeys([*features.ratio_inputs(expenses), *GROWTH_MEASURES])
     growth = features.with_growth(Inputs(spark, data_dir).panel(*amounts))
-    fits = line_fits(
+    pairs = correlate(
         features.with_ratios(growth, expenses),
-        x={name: F.col(f"{name}_ratio") for name in expenses},
-        y={name: F.col(f"{name}_growth") for name in GROWTH_MEASURES},
+        xs={name: f"{name}_ratio" for name in expenses},
+        ys={name: f"{name}_growth" for name in GROWTH_MEASURES},
     )
-    return fits.selectExpr("x_name AS expense_field", "y_name AS measure", "n", "correlation")
+    return pairs.selectExpr("x_name AS expense_field", "y_name AS measure", "n", "correlation")

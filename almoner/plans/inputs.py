@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.catalog import VALUES
 from almoner.functions.filings import category, highest_pay, mission_length
-from almoner.operators.joins import broadcast_if_few
+from almoner.operators.joins import with_keys_of
 from almoner.operators.labels import is_informative
 from almoner.operators.panel import build_one_year_panel, build_panel, longest_missions
 from almoner.operators.sampling import assign_splits, year_draw
@@ -41,8 +41,7 @@ class Inputs:
         If there are too many names to broadcast, the bodies are shuffled. That still costs a
         fraction of parsing them.
         """
-        names = broadcast_if_few(entries.select("file_name").distinct(), n_entries)
-        return self.documents().join(names, "file_name", "left_semi")
+        return with_keys_of(self.documents(), entries, ["file_name"], n_entries)
 
     def index_files(self, year: int | None = None) -> DataFrame:
         """The published index files, of all years or one."""

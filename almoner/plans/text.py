@@ -54,7 +54,8 @@ def decode_missions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show missions as the classifier sees them, to tell whether its vocabulary is large enough."""
     encoded, encoder = _as_the_classifier_sees(Inputs(spark, data_dir))
     n_unknown = F.size("ids") - F.size(F.array_remove("ids", UNKNOWN_ID))
-    return encoded.select("ein", encoder.decode("ids").alias("decoded"), n_unknown.alias("n_unknown"))
+    decoded = encoded.withColumns({"decoded": encoder.decode("ids"), "n_unknown": n_unknown})
+    return decoded.drop("ids")
 
 
 def word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def parse_index_files(files: DataFrame) -> DataFrame:
     # from_json ignores whatever follows the first value. Inside another object that is an error.
     enclosed = F.when(year.isNotNull(), F.format_string('{"file":%s,"ended":true}', keyed))
     named = files.withColumn("index_year", index_year())
-    return with_computed(named, json=F.from_json(enclosed, _ENCLOSED_FILE, _STRICT_JSON)).selectExpr(
+    parsed = with_computed(named, json=F.from_json(enclosed, _ENCLOSED_FILE, _STRICT_JSON))
+    return parsed.selectExpr(
         "file_id",
         "file_name",
         "index_year",

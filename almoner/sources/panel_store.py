@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.catalog import VALUE_TYPES, VALUES
+from almoner.operators.joins import with_keys_of, without_keys_of
 from almoner.operators.panel import KEY, NULLABLE, merge_stamped, stamp_filings, stamp_types
 from almoner.operators.ranking import first_per_key
 from almoner.sources.increments import Increments
@@ -52,7 +53,7 @@ class PanelStore:
         rows = stamp_filings(filings, self._values, self._nullable)
         rows = rows.withColumn("merge_action", F.lit("inserted"))
         if done:
-            known = self._versions(number).join(rows.select(*KEY).distinct(), list(KEY), "left_semi")
+            known = with_keys_of(self._versions(number), filings, KEY)
             known = known.selectExpr(*self._stamped_types, "'updated' AS merge_action")
             rows = rows.unionByName(known)
         was_known = F.bool_or(F.col("merge_action") == "updated")
@@ -72,7 +73,7 @@ class PanelStore:
         if not changes:
             return base
         changed = self._changes.read(changes)
-        untouched = base.join(changed.select(*KEY), list(KEY), "left_anti")
+        untouched = without_keys_of(base, changed, KEY)
         if len(changes) > 1:
             changed = first_per_key(changed, KEY, -F.col("increment"))
         return untouched.unionByName(changed)

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same_path(spark: SparkSession, *paths: str) -> bool:
+    """Whether paths agree once they are absolute and name their file system."""
+    located = (_locate(spark, path) for path in paths)
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers n for which ``path`` has a folder named ``column=n``, ascending."""
     file_system, location = _locate(spark, path)

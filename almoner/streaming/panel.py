@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import VALUES
 from almoner.operators.histograms import count_bins
+from almoner.operators.joins import with_keys_of
 from almoner.operators.panel import KEY, LOAD_ORDER, pack_components
 from almoner.operators.statistics import board_sizes
 from almoner.sources.increments import Increments
 from almoner.sources.panel_store import PanelStore
 from almoner.sources.tables import stream_table
 from almoner.storage import output_folder
-from almoner.streaming.runner import FILES_PER_BATCH, catch_up
+from almoner.streaming.runner import FILES_PER_BATCH, run_batches
 
 MERGES_PER_SNAPSHOT = 50
 
@@ -22,6 +23,7 @@ def panel_stream(
     *,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Merge each batch of arriving filings into the stored panel.
 
@@ -35,7 +37,7 @@ def panel_stream(
         panel.compact(MERGES_PER_SNAPSHOT)
 
     filings = stream_table(spark, data_dir, "filings", files_per_batch)
-    catch_up(filings, merge, f"{folder}/progress/panel")
+    run_batches(filings, merge, f"{folder}/progress/panel", poll_seconds)
     return pack_components(panel.read().selectExpr(*VALUES))
 
 
@@ -45,6 +47,7 @@ def board_histogram_stream(
     *,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the board-size histogram current, moving a count when a return is amended.
 
@@ -55,17 +58,20 @@ def board_histogram_stream(
     boards = PanelStore(spark, f"{folder}/board_sizes", ["n_board"])
     histogram = Increments(spark, f"{folder}/board_histogram", {"board_size": "int", "n": "bigint"})
 
-    def counted(panel: DataFrame, sign: int) -> DataFrame:
-        return count_bins(panel, [board_sizes()]).selectExpr("bin AS board_size", f"{sign} * n AS n")
-
     def update(filings: DataFrame, number: int) -> None:
         boards.merge(filings, number)
         touched = boards.written_by(number)
-        former = boards.read(before=number).join(touched.select(*KEY), list(KEY), "left_semi")
-        previous = histogram.latest(before=number)
-        moves = counted(touched, +1).unionByName(counted(former, -1)).unionByName(previous)
-        histogram.commit(number, moves.groupBy("board_size").agg(F.sum("n").alias("n")))
+        former = with_keys_of(boards.read(before=number), touched, KEY)
+        moves = _count_sizes(touched, +1).unionByName(_count_sizes(former, -1))
+        counts = histogram.latest(before=number).unionByName(moves)
+        histogram.commit(number, counts.groupBy("board_size").agg(F.sum("n").alias("n")))
+        boards.compact(MERGES_PER_SNAPSHOT)
 
     filings = stream_table(spark, data_dir, "filings", files_per_batch)
-    catch_up(filings.select(*KEY, *LOAD_ORDER, "n_board"), update, f"{folder}/progress/boards")
-    return histogram.latest() if histogram.numbers() else counted(boards.read(), +1)
+    sizes = filings.select(*KEY, *LOAD_ORDER, "n_board")
+    run_batches(sizes, update, f"{folder}/progress/boards", poll_seconds)
+    return histogram.latest() if histogram.numbers() else _count_sizes(boards.read(), +1)
+
+
+def _count_sizes(panel: DataFrame, sign: int) -> DataFrame:
+    return count_bins(panel, [board_sizes()]).selectExpr("bin AS board_size", f"{sign} * n AS n")

@@ -1,4 +1,4 @@
-"""Run a stream until it has caught up."""
+"""Run a stream in micro-batches."""
 
 from collections.abc import Callable
 
@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame
 FILES_PER_BATCH = 1_000
 
 
-def catch_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str) -> None:
-    """Pass each new micro-batch and its number to ``handle``, saving progress in a folder."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    progress: str,
+    poll_seconds: int | None,
+) -> None:
+    """Pass each new micro-batch and its number to ``handle``, saving progress in a folder.
+
+    This returns once the stream has caught up. With ``poll_seconds`` it keeps looking for new
+    files at that interval instead, until the query is stopped.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    if poll_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     try:
         query.awaitTermination()
     finally:

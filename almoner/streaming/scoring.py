@@ -8,7 +8,7 @@ from almoner.plans.inputs import Inputs
 from almoner.sources.increments import Increments
 from almoner.sources.tables import stream_table
 from almoner.storage import output_folder
-from almoner.streaming.runner import FILES_PER_BATCH, catch_up
+from almoner.streaming.runner import FILES_PER_BATCH, run_batches
 
 _SCORE_COLUMNS = {
     "entry_id": "bigint",
@@ -26,6 +26,7 @@ def score_stream(
     *,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Score each arriving filing once with the saved classifier, to catch wrong ticks early.
 
@@ -36,10 +37,10 @@ def score_stream(
     scores = Increments(spark, f"{folder}/{flag}_scores", _SCORE_COLUMNS)
 
     def score(filings: DataFrame, number: int) -> None:
-        new = scores.unseen(filings.dropDuplicates(["entry_id"]), "entry_id", number)
+        new = scores.unseen(filings, "entry_id", number)
         scores.commit(number, new.withColumn("pred", model.probability()))
 
     filings = stream_table(spark, data_dir, "filings", files_per_batch)
     missions = clean_filings(filings.selectExpr("entry_id", *KEY, "mission", f"{flag} AS actual"))
-    catch_up(missions, score, f"{folder}/progress/{flag}_scores")
+    run_batches(missions, score, f"{folder}/progress/{flag}_scores", poll_seconds)
     return scores.read().drop("increment")

@@ -9,7 +9,15 @@ from collections import Counter
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from almoner.catalog import COMPONENTS, FIELDS, OFFICER_PAY, OFFICERS, VALUE_TYPES, VALUES, layout_of
+from almoner.catalog import (
+    COMPONENTS,
+    FIELDS,
+    OFFICER_PAY,
+    OFFICERS,
+    VALUE_TYPES,
+    VALUES,
+    layout_of,
+)
 from tests.support import PLACEHOLDER, load
 
 
@@ -46,12 +54,13 @@ def children(element: minidom.Element) -> list[minidom.Element]:
 def texts_at(root: minidom.Element, path: str | None) -> list[str]:
     found = [root] if path else []
     for name in (path or "").split("/"):
-        wanted = (root.namespaceURI, name)
-        found = [it for up in found for it in children(up) if (it.namespaceURI, it.localName) == wanted]
-    return [
-        "" if children(it) else "".join(n.data for n in it.childNodes if isinstance(n, minidom.Text))
-        for it in found
-    ]
+        named = [it for parent in found for it in children(parent) if it.localName == name]
+        found = [it for it in named if it.namespaceURI == root.namespaceURI]
+    return ["" if children(element) else text_of(element) for element in found]
+
+
+def text_of(element: minidom.Element) -> str:
+    return "".join(node.data for node in element.childNodes if isinstance(node, minidom.Text))
 
 
 def leaf_paths(element: minidom.Element) -> list[str]:

@@ -7,8 +7,8 @@ from tests.support import PLACEHOLDER, DataFolder, board, document, entry, filin
 
 _WORDS = (
     *("Youth", "youth,", "CHILDREN", "women's", "elderly", "non-profit", "the", "and", "2019"),
-    *("École", "école", "İstanbul", "ſtraße", "no\N{NO-BREAK SPACE}break", "😀", "\uffee", "a\tb", "c\r\nd", "--"),
-    *('"quoted"', "back\\slash", "families", "adults"),
+    *("École", "école", "İstanbul", "ſtraße", "no\N{NO-BREAK SPACE}break", "😀", "\uffee"),
+    *("a\tb", "c\r\nd", "--", '"quoted"', "back\\slash", "families", "adults"),
 )
 _MISSIONS = (None, "", "0", "N/A", "None", " N/A", "...", "x" * 39, "😀" * 39, "y" * 40, "!" * 45)
 _AMOUNTS = (0, 0, 1, -1, 7, -250, 10**6, 3 * 10**17)
@@ -21,7 +21,7 @@ _PREDS = (None, float("nan"), -0.1, 1.5, 0.0, -0.0, 0.25, 0.5, 0.5, 0.75, 1.0)
 def _odd_filing(entry_id: int, chance: random.Random) -> dict:
     pick = chance.choice
     if chance.random() < 0.05:
-        return PLACEHOLDER | {"entry_id": entry_id, "index_year": 2015, "ein": pick(("0", "000", ""))}
+        return filing(entry_id) | PLACEHOLDER | {"ein": pick(("0", "000", ""))}
     text = " ".join(chance.choices(_WORDS, k=pick((3, 20, 49, 50, 51, 130))))
     return filing(
         entry_id,
@@ -53,14 +53,12 @@ def fill_with_odd_rows(data: DataFolder) -> None:
     for part in range(3):
         data.add("filings", stored[part::3])
     urls = (None, "", "1.xml", "https://x.example/", "https://x.example/a/2.xml", "x/9.xml")
-    data.add(
-        "filing_index",
-        [
-            (row["entry_id"], row["index_year"], pick((None, row["ein"])), pick(_PERIODS), pick(urls))
-            for row in filings[:-20]
-        ]
-        + [(10**15, 2001, None, None, None)],
-    )
+    listed = [
+        dict(row, index_ein=pick((None, row["ein"])), tax_period=pick(_PERIODS), url=pick(urls))
+        for row in filings[:-20]
+    ]
+    listed[25]["index_year"] = 2002
+    data.add("filing_index", [*listed, (10**15, 2001, None, None, None)])
 
     data.add("filing_xml", [("1.xml", document(board(7))), ("2.xml", ""), ("3.xml", document())])
     data.add(
@@ -70,7 +68,7 @@ def fill_with_odd_rows(data: DataFolder) -> None:
             index_file(-4, 2021, {"FormType": "990"}, {"formtype": "990"}, {"FormType": None}),
             index_file(2, 2015, entry("2.xml"), entry("8.xml"), entry("8.xml", form="990EZ")),
             (3, "index_2021.json", ' [{"FormType": "990", "URL": "1.xml", "Other": {"EIN": "1"}}]'),
-            (4, "index_2021.json", '{"Count": 1, "Filings2021": [{"FormType": "990", "URL": "x/"}]}'),
+            (4, "index_2021.json", '{"N": 1, "Filings2021": [{"FormType": "990", "URL": "x/"}]}'),
             (5, "index_2020.json", '{"Filings2019": [{"FormType": "990"}]}'),
             (6, "index_2020.json", '[{"FormType": "990"}, {"FormT'),
             (7, "index_2020.json", '[{"FormType": "990"}] and more'),
@@ -83,8 +81,8 @@ def fill_with_odd_rows(data: DataFolder) -> None:
 
     groups = (("a", "is_school"), ("a", "is_school"), ("a", "no_flag"), ("b", "is_hospital"))
     scores = [
-        (number, *pick(groups), pick(filings)["ein"], pick((0, 1)), pick((*_PREDS, chance.random())))
-        for number in range(400)
+        (n, *pick(groups), pick(filings)["ein"], pick((0, 1)), pick((*_PREDS, chance.random())))
+        for n in range(400)
     ]
     lone = [(400, "c", "is_school", "999", 0, 0.3), (401, "d", "is_school", "999", 1, None)]
     data.add("class_scores", scores + lone)

@@ -33,8 +33,9 @@ class DataFolder:
         columns = SCHEMAS[name]
         records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
         folder = Path(self.path, f"{name}.parquet")
-        file = folder / f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, _arrow_schema(name)), file)
+        file, hidden = folder / f"{len(list(folder.iterdir()))}.parquet", folder / "_incomplete"
+        pq.write_table(pa.Table.from_pylist(records, _arrow_schema(name)), hidden)
+        hidden.rename(file)
 
 
 def _arrow_schema(name: str) -> pa.Schema:

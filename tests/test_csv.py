@@ -18,7 +18,8 @@ HEADER = "ein,mission,n_board"
 BODIES = (
     f'{HEADER}\n42,"a, ""b""\r\n\nc\\",7\n\n0, N/A ,\n12-3,"",+07\n',
     f'{HEADER}\r\n1234567890,5" nail,-1\r\n\r\n7,"{"long " * 20_000}",1',
-    '"n_board",unknown,percent_board_endowment,tax_year\n1,x,1e-1,2014\n1,x,NaN,2014\n1,x,,3000000000',
+    '"n_board",unknown,percent_board_endowment,tax_year\n'
+    + "1,x,1e-1,2014\n1,x,NaN,2014\n1,x,,3000000000",
     f"{HEADER}\n1,a\n1,a,2,3\n1,a, 2\n1,a,2.0\n1,a,{2**63}\n \n,,\n",
     f'{HEADER}\n1,a,2\n1,"never closed,2\n3,b,4\n',
     f'{HEADER}\n1,a,2,"extra',
@@ -105,3 +106,8 @@ def test_compaction_puts_rows_in_load_order(spark, odd_dir, output):
     exchange.filings_compact(spark, odd_dir, output=output)
     entry_ids = stored_order(output, "filings.parquet", "entry_id")
     assert entry_ids == sorted(entry_ids) != []
+
+
+def test_compaction_never_writes_over_its_input(spark, data):
+    with pytest.raises(ValueError, match="makes a copy"):
+        exchange.filings_compact(spark, data.path, output=f"file://{data.path}/")

@@ -12,6 +12,8 @@ from almoner.sources.tables import read_table
 from tests import brute_force
 from tests.support import DataFolder, assert_same_rows, board, document, load, records, tuples
 
+BOARD_PATH = "ReturnData/IRS990/VotingMembersGoverningBodyCnt"
+
 
 def officers(*amounts: object) -> str:
     group, pay = "Form990PartVIISectionAGrp", "ReportableCompFromOrgAmt"
@@ -69,7 +71,7 @@ CASES = {
     "year_overflow": (document(f"<FormationYr>{2**31}</FormationYr>"), {"status": "bad_number"}),
     "empty_text": (document(mission("")), {"mission": None}),
     "blank_text": (document(mission(" ")), {"mission": " "}),
-    "markup": (document(mission(" a&amp;<![CDATA[<b>]]>&#233;<!-- c -->d")), {"mission": " a&<b>éd"}),
+    "markup": (document(mission(" &amp;<![CDATA[<b>]]>&#233;<!-- c -->d")), {"mission": " &<b>éd"}),
     "capital_flag": (document("<SchoolOperatingInd>TRUE</SchoolOperatingInd>"), {"is_school": 0}),
     "ticked_flag": (document('<SchoolOperatingInd a="b">1</SchoolOperatingInd>'), {"is_school": 1}),
     "empty_percentage": (with_percentage(""), {"status": "ok", "percent_board_endowment": None}),
@@ -77,7 +79,10 @@ CASES = {
     "blank_percentage": (with_percentage(" "), {"status": "bad_number"}),
     "infinite_percentage": (with_percentage("1e999"), {"status": "bad_number"}),
     "suffixed_percentage": (with_percentage("1d"), {"status": "bad_number"}),
-    "officers": (document(officers(5, 40, 40, 9, 100, 1)), dict(zip(OFFICERS, (100, 40, 40, 9, 5)))),
+    "officers": (
+        document(officers(5, 40, 40, 9, 100, 1)),
+        dict(zip(OFFICERS, (100, 40, 40, 9, 5))),
+    ),
     "negative_pay": (document(officers(-5)), {"officer_0": -5, "officer_1": 0}),
     "last_officer_unpaid": (document(officers(*range(9), "unpaid")), {"status": "bad_number"}),
     "empty_pay": (document(officers("")), {"status": "bad_number"}),
@@ -88,10 +93,9 @@ CASES = {
 def cases_dir(tmp_path_factory):
     data = DataFolder(tmp_path_factory.mktemp("cases"))
     data.add("filing_xml", [(name, body) for name, (body, _) in CASES.items()])
-    count = "ReturnData/IRS990/VotingMembersGoverningBodyCnt"
     data.add(
         "extra_fields",
-        [(f"a `{kind}'", kind, None, count) for kind in ("str", "int", "float", "bool")]
+        [(f"a `{kind}'", kind, None, BOARD_PATH) for kind in ("str", "int", "float", "bool")]
         + [("group", "int", "ReturnHeader/Filer", "ReturnHeader"), ("nowhere", "str", None, None)],
     )
     return data.path
@@ -125,7 +129,7 @@ def test_extraction_matches_brute_force(spark, data_dir):
 
 
 def test_another_dictionary_decides_columns_and_status(spark, cases_dir):
-    fields = [Field("board as text", "str", None, "ReturnData/IRS990/VotingMembersGoverningBodyCnt")]
+    fields = [Field("board as text", "str", None, BOARD_PATH)]
     result = documents.extract_filings(spark, cases_dir, fields=fields)
     assert result.columns == ["file_name", "status", "version_year", "board as text", *OFFICERS]
     assert result.where("file_name = 'decimal_count'").first()[1:4] == ("ok", 2014, "7.0")
@@ -184,19 +188,8 @@ def test_path_census_matches_brute_force(spark, data_dir):
     for _, year, root in brute_force.usable_documents(data_dir):
         for path, n in Counter(brute_force.leaf_paths(root)).items():
             seen[year, path].append(n)
-    expected = [
-        (year, path, len(ns), sum(ns), path in [f.path(layout_of(year)) for f in (*FIELDS, OFFICER_PAY)])
-        for (year, path), ns in sorted(seen.items())
-    ]
+    expected = []
+    for (year, path), counts in sorted(seen.items()):
+        extracted = [field.path(layout_of(year)) for field in (*FIELDS, OFFICER_PAY)]
+        expected.append((year, path, len(counts), sum(counts), path in extracted))
     assert tuples(documents.xml_path_census(spark, data_dir)) == expected
-
-
-def test_packing_keeps_every_byte(spark, tmp_path, output):
-    bodies = {"1.xml": "\N{BOM}<a>é😀</a>\r\n", "2.xml": "<cut", "3.xml": "", "4.txt": "notes"}
-    folder = tmp_path / "returns" / "2015"
-    folder.mkdir(parents=True)
-    for name, body in bodies.items():
-        (folder / name).write_bytes(body.encode())
-    packed = documents.pack_xml_folder(spark, str(folder.parent), output=output)
-    assert tuples(packed) == [("1.xml", 18, bodies["1.xml"]), ("2.xml", 4, "<cut")]
-    assert read_table(spark, output, "filing_xml").count() == 2

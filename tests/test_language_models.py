@@ -19,8 +19,8 @@ ENCODER = Encoder(tuple("abcdef"), length=7)
 
 
 def random_sequences(n, seed):
-    chance = random.Random(seed)
-    texts = [chance.choices(range(1, 7), (2, 9, 5, 3, 1, 1), k=chance.randrange(9)) for _ in range(n)]
+    chance, weights = random.Random(seed), (2, 9, 5, 3, 1, 1)
+    texts = [chance.choices(range(1, 7), weights, k=chance.randrange(9)) for _ in range(n)]
     return [(text + [0] * ENCODER.length)[: ENCODER.length] for text in texts]
 
 

@@ -27,7 +27,7 @@ def smallest_squared_error(inputs: np.ndarray, labels: np.ndarray) -> float:
 
 
 def test_least_squares_copes_with_constant_collinear_and_huge_inputs(spark):
-    rows = spark.range(200).selectExpr("sin(id) AS a", "1e12 + id AS b", "3 * sin(id) - id / 2 AS y")
+    rows = spark.range(200).selectExpr("sin(id) AS a", "1e12 + id AS b", "3 * a - id / 2 AS y")
     model = Moments.measure(rows, ["a", "2 * a", "b", "0.1"], ["y"]).fit("y")
     assert model.weights == pytest.approx((1.5, 0.75, -0.5, 0))
     assert rows.withColumn("pred", model.predict()).where("abs(pred - y) > 1e-3").isEmpty()
@@ -43,7 +43,8 @@ def test_linear_regression_reaches_the_least_squared_error(spark, request, folde
     scores = regression.employee_linear_regression(spark, data_dir).toPandas()
     errors = (scores.actual - scores.pred) ** 2
     assert errors[scores.split != "test"].mean() == pytest.approx(best, abs=1e-8)
-    assert reported()["linear model"][0]["mse"] == pytest.approx(errors[scores.split == "test"].mean())
+    (figures,) = reported()["linear model"]
+    assert figures["mse"] == pytest.approx(errors[scores.split == "test"].mean())
 
 
 def test_staff_models_beat_the_mean_on_held_out_rows(spark, large_dir, reported):
@@ -95,7 +96,8 @@ def test_school_classifier_and_its_reports(spark, large_dir, output):
 
 def test_missions_reveal_schools_and_hospitals(spark, large_dir, reported):
     by_flag = classification.flag_classifiers(spark, large_dir).toPandas().groupby("category")
-    assert set(by_flag.groups) == set(FLAGS) == {row["category"] for row in reported()["test metrics"]}
+    assert set(by_flag.groups) == set(FLAGS)
+    assert {row["category"] for row in reported()["test metrics"]} == set(FLAGS)
     assert area_under_roc(by_flag.get_group("is_school")) >= 0.85
     assert area_under_roc(by_flag.get_group("is_hospital")) >= 0.85
 
@@ -119,7 +121,7 @@ def test_saved_classifier_scores_the_whole_panel(spark, large_dir):
 
 
 def test_model_survives_saving_and_ignores_case_and_late_words(spark, odd_dir, output):
-    examples = Inputs(spark, odd_dir).classifier_examples()
+    examples = Inputs(spark, odd_dir).classifier_examples("mission", *FLAGS)
     trained = classifier.train(examples, [Training("is_liquidated"), Training("is_school")])
     for model in trained.values():
         model.save(spark, output)
@@ -131,9 +133,9 @@ def test_model_survives_saving_and_ignores_case_and_late_words(spark, odd_dir, o
     assert plain == loud != other
 
 
-@pytest.mark.parametrize(("n_organizations", "ticked", "pred"), [(9, 1, 1.0), (9, 0, 0.0), (1, 1, 0.0)])
-def test_flag_with_one_class_or_none(spark, data, n_organizations, ticked, pred):
-    rows = [filing(n, f"{n + 1}", mission="!" * 40, is_school=ticked) for n in range(n_organizations)]
+@pytest.mark.parametrize(("n_rows", "ticked", "pred"), [(9, 1, 1.0), (9, 0, 0.0), (1, 1, 0.0)])
+def test_flag_with_one_class_or_none(spark, data, n_rows, ticked, pred):
+    rows = [filing(n, f"{n + 1}", mission="!" * 40, is_school=ticked) for n in range(n_rows)]
     data.add("filings", rows)
     assert set(tuples(classification.mission_classifier(spark, data.path), "pred")) == {(pred,)}
 

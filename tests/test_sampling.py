@@ -56,7 +56,8 @@ def test_samples_are_exact_even_and_independent_of_partitioning(spark):
     )
     assert first == second != reseeded
     assert Counter(size for size, *_ in set(first)) == {5: 5, 1_000: 1_000, 9_000: 5_000}
-    assert sum(number for size, _, number in first if size == 1_000) == pytest.approx(2.5e6, rel=0.08)
+    mean_id = sum(number for size, _, number in first if size == 1_000) / 1_000
+    assert mean_id == pytest.approx(2_500, rel=0.08)
 
 
 def test_mission_samples_hold_the_drawn_missions(spark, odd_dir):
@@ -111,10 +112,12 @@ def test_oversampled_rows_arrive_shuffled(spark, small_dir):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_batches_are_full_and_targets_follow_inputs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    ids = {(row["ein"], row["tax_year"]): row["ids"] for row in sql_result(data_dir, "encode_missions")}
-    drawn = {row["ein"]: ids[row["ein"], row["tax_year"]] for row in sql_result(data_dir, "random_year")}
+    years = {row["ein"]: row["tax_year"] for row in sql_result(data_dir, "random_year")}
+    encoded = sql_result(data_dir, "encode_missions")
+    drawn = {row["ein"]: row["ids"] for row in encoded if row["tax_year"] == years[row["ein"]]}
     rows = language.training_batches(spark, data_dir).collect()
-    assert sorted(row.batch_id * 64 + row.slot for row in rows) == list(range(len(drawn) // 64 * 64))
+    places = sorted(row.batch_id * 64 + row.slot for row in rows)
+    assert places == list(range(len(drawn) // 64 * 64))
     for row in rows:
         sequence = drawn.pop(row.ein)
         assert (row.input_ids, row.target_ids) == (sequence[:-1], sequence[1:])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.functions.scaling import clipped_ratio, signed_log
-from almoner.operators import quality, statistics, word_use
+from almoner.operators import evaluation, quality, statistics, word_use
 from almoner.operators.histograms import count_bins
 from almoner.operators.labels import with_percentages
 from almoner.plans import audits, datasets, exploration, features, text
@@ -69,8 +69,19 @@ def test_exact_halves_of_a_percentage_go_to_even(spark):
     ]
 
 
+def test_a_constant_spread_over_many_tasks_has_no_trend_or_variance(spark):
+    rows = spark.range(1_000, numPartitions=23).selectExpr(
+        "'a' AS model", "0.1D AS actual", "double(id + 1) AS pred", "7 AS pay"
+    )
+    assert evaluation.regression_errors(rows, ["model"]).first().r2 is None
+    assert tuples(statistics.log_log_trends(rows, "pay", ["pred"])) == [
+        ("pred", 1_000, None, None, None)
+    ]
+    assert statistics.correlate(rows, {"x": "actual"}, {"y": "pred"}).first().correlation is None
+
+
 def test_standardized_features_match_numpy(spark, data_dir):
-    result = sorted(records(datasets.standardized_features(spark, data_dir)), key=lambda r: r["ein"])
+    result = records(datasets.standardized_features(spark, data_dir).orderBy("ein"))
     source = sorted(sql_result(data_dir, "regression_dataset"), key=lambda row: row["ein"])
     names = list(result[0])[2:]
     scores, values = (
@@ -91,8 +102,9 @@ def test_dropped_rows_are_reported(spark, data, reported):
     )
     assert tuples(datasets.regression_dataset(spark, data.path), "ein") == [("2",), ("3",), ("5",)]
     assert tuples(datasets.longest_mission(spark, data.path), "ein") == [("4",), ("5",)]
-    assert reported()["rows within the employee range"] == [{"n_kept": 3, "n_removed": 2}]
-    assert reported()["organizations with an informative mission"] == [{"n_kept": 2, "n_dropped": 3}]
+    figures = reported()
+    assert figures["rows within the employee range"] == [{"n_kept": 3, "n_removed": 2}]
+    assert figures["organizations with an informative mission"] == [{"n_kept": 2, "n_dropped": 3}]
 
 
 def test_pay_percentiles_are_close_in_rank(spark, data_dir):
@@ -134,7 +146,8 @@ def test_large_organization_counts_are_close_and_ignore_repeats(spark):
 
 def assert_frequent(rows, counts):
     total = counts.total()
-    assert {token for token, *_ in rows} >= {word for word, n in counts.items() if n >= total / 1000}
+    frequent = {word for word, n in counts.items() if n >= total / 1000}
+    assert frequent <= {token for token, *_ in rows}
     for token, estimate, n_total in rows:
         assert n_total == total
         assert counts[token] >= total / 2000
@@ -142,7 +155,8 @@ def assert_frequent(rows, counts):
 
 
 def test_frequent_words_of_the_panel(spark, data_dir):
-    counts = Counter(word for row in sql_result(data_dir, "mission_tokens") for word in row["tokens"])
+    missions = sql_result(data_dir, "mission_tokens")
+    counts = Counter(word for row in missions for word in row["tokens"])
     assert_frequent(tuples(text.frequent_words_approx(spark, data_dir)), counts)
 
 

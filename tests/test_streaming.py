@@ -1,6 +1,8 @@
 """Streams give the batch result for any division into batches, and after a stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,11 @@ from almoner.sources.filing_store import FilingStore
 from almoner.sources.yearly import YearlyTable
 from almoner.streaming import ingest, panel, scoring
 from tests import brute_force
-from tests.support import assert_same_rows, load, sql_result, stop_at, tuples
+from tests.support import assert_same_rows, filing, load, sql_result, stop_at, tuples
+
+
+def stream_stopped():
+    return pytest.raises(StreamingQueryException, match="Stopped")
 
 
 def shuffled_parts(data_dir, table, n_parts):
@@ -40,7 +46,7 @@ def test_stopped_stream_ends_at_the_batch_result(
     *early, late = shuffled_parts(odd_dir, "filings", 4)
     for part in early:
         data.add("filings", part)
-    with stop_at(storage, "touch", stopped_commit), pytest.raises(StreamingQueryException):
+    with stop_at(storage, "touch", stopped_commit), stream_stopped():
         job(spark, data.path, output=output, files_per_batch=1)
 
     data.add("filings", late + early[0])
@@ -54,12 +60,28 @@ def test_progress_lists_years_before_anything_arrives(spark, data):
     assert tuples(ingest.ingest_progress_stream(spark, data.path)) == [(2015, 1, 0, 0, False)]
 
 
+def test_polling_stream_picks_up_files_until_it_is_stopped(spark, data, output):
+    data.add("filings", [filing(1, n_board=5)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(panel.panel_stream, spark, data.path, output=output, poll_seconds=1)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data.add("filings", [filing(2, n_board=9)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert tuples(job.result(), "n_board") == [(9,)]
+
+
 def test_stopped_ingest_stores_each_document_once(spark, small_dir, data, output):
     data.add("index_files", load(small_dir, "index_files").to_pylist())
     *early, late = shuffled_parts(small_dir, "filing_xml", 3)
     for part in early:
         data.add("filing_xml", part)
-    with stop_at(YearlyTable, "put_batch", call=4), pytest.raises(StreamingQueryException):
+    with stop_at(YearlyTable, "put_batch", call=4), stream_stopped():
         ingest.ingest_stream(spark, data.path, output=output, files_per_batch=1)
 
     data.add("filing_xml", late)
@@ -67,7 +89,8 @@ def test_stopped_ingest_stores_each_document_once(spark, small_dir, data, output
     expected = brute_force.ingest(brute_force.listed_entries(small_dir), small_dir)
     statuses = [row["status"] for row in expected]
     assert_same_rows(result, [row for row in expected if row["status"] != "missing"])
-    assert spark.read.parquet(f"{output}/awaited_entries.parquet").count() == statuses.count("missing")
+    awaited = spark.read.parquet(f"{output}/awaited_entries.parquet")
+    assert awaited.count() == statuses.count("missing")
     assert tuples(FilingStore(spark, output).quarantine.read(), "reason") == sorted(
         (status,) for status in statuses if status not in ("ok", "missing")
     )
@@ -78,7 +101,7 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, odd_dir, data, outp
     for part in early:
         data.add("filings", part)
     model = saved_classifier(Inputs(spark, data.path), "is_school", output)
-    with stop_at(storage, "touch", call=2), pytest.raises(StreamingQueryException):
+    with stop_at(storage, "touch", call=2), stream_stopped():
         scoring.score_stream(spark, data.path, output=output, files_per_batch=1)
 
     data.add("filings", late + early[0])

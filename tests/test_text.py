@@ -65,7 +65,7 @@ def test_cloud_merges_plurals_keeps_phrases_and_usual_spellings(spark):
         *(f"with the filler{number} of filler{number}b" for number in range(100)),
         *(None, "", "…"),
     )
-    stop_words = spark.createDataFrame([("THE",), ("of a",), (None,), ("in",), ("with",)], "word string")
+    stop_words = missions(spark, "THE", "of a", None, "in", "with").toDF("word")
     assert tuples(weigh_phrases(corpus, stop_words, n_terms=5)) == [
         ("Cross", 1, 1, 1 / 21),
         ("Red Cross", 2, 21, 1.0),
@@ -78,7 +78,8 @@ def test_cloud_merges_plurals_keeps_phrases_and_usual_spellings(spark):
 def test_cloud_of_the_supplied_missions(spark, small_dir):
     rows = text.word_cloud_phrases(spark, small_dir).collect()
     terms = {row.term.lower() for row in rows}
-    stop_words = {word.lower() for word in load(small_dir, "stop_words")["word"].to_pylist() if word}
+    listed = load(small_dir, "stop_words")["word"].drop_null().to_pylist()
+    stop_words = set(map(str.lower, listed))
     assert len(terms) == 200
     assert {row.n_words for row in rows} == {1, 2}
     assert not {word for term in terms for word in term.split()} & stop_words
