@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.literals import constant
+from almoner.operators.projection import with_computed
 
 # Four hexadecimal digits cut a random order into 65,536 even ranges.
 _DIGEST_RANGE_DIGITS = 4
@@ -59,7 +60,9 @@ def running_totals(
     ``as_long_as`` is an upper limit on the ``<w>_before`` columns: only rows within it are
     returned, and ranges that start beyond it are not even sorted.
     """
-    ranged = rows.withColumn("_range", ranges)
+    # As a plain column, the optimizer may copy this expression across the join as a filter, to a
+    # side that lacks its input.
+    ranged = with_computed(rows, _range=ranges)
     keys = [*groups, "_range"]
     group = Window.partitionBy(*groups)
     across = group.orderBy("_range")
