@@ -14,19 +14,27 @@ from pyspark.sql import functions as F
 from almoner.functions.literals import constant
 from almoner.operators.projection import with_computed
 
-# Four hexadecimal digits cut a random order into 65,536 even ranges.
-_DIGEST_RANGE_DIGITS = 4
-
 _RANGES_PER_SHUFFLE_PARTITION = 4
 
 
+def _range_bits(rows: DataFrame) -> int:
+    """There are two to the power of this many ranges: more, the larger the session is sized."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (partitions * _RANGES_PER_SHUFFLE_PARTITION - 1).bit_length()
+
+
+def _digest_range(rows: DataFrame, digest: Column) -> Column:
+    """Digests are spread evenly, so their leading bits make even ranges without measuring."""
+    leading = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.shiftright(leading, 32 - _range_bits(rows))
+
+
 def quantile_range(rows: DataFrame, column: str) -> Column:
     """An expression that cuts a numeric column into ascending ranges with equal shares of rows.
 
     The cut points are measured now and become constants, so a retried task cuts alike.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    halvings = (partitions * _RANGES_PER_SHUFFLE_PARTITION - 1).bit_length()
+    halvings = _range_bits(rows)
     n_ranges = 2**halvings
     shares = constant([cut / n_ranges for cut in range(n_ranges)], "array<double>")
     value = F.col(column)
@@ -110,7 +118,7 @@ def digest_positions(
     rows: DataFrame, digest: Column, key: Sequence[str], *, first: int | None = None
 ) -> DataFrame:
     """``positions`` in the order of a hexadecimal digest, with ties broken by a unique key."""
-    ranges = F.substring("_digest", 1, _DIGEST_RANGE_DIGITS)
+    ranges = _digest_range(rows, F.col("_digest"))
     digested = rows.withColumn("_digest", digest)
     return positions(digested, ["_digest", *key], ranges, first=first).drop("_digest")
 
@@ -123,24 +131,18 @@ def digest_cuts(
     ``sizes`` gives those numbers for a row count. Only the ranges in which a cut falls are
     sorted, and no other row moves. Of ``rows``, only the unique ``key`` is read.
     """
-    keyed = rows.select(digest.alias("digest"), key).withColumn(
-        "range", F.substring("digest", 1, _DIGEST_RANGE_DIGITS)
-    )
-    ranges, counts = keyed.groupBy("range").count().toArrow().sort_by("range").to_pydict().values()
-    starts = list(accumulate(counts, initial=0))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("digest", key)) - 1
-
-    def is_among_first(size: int) -> Column:
-        if size >= starts[-1]:
-            return F.lit(True)
-        holder = bisect_right(starts, size) - 1
-        if size == starts[holder]:
-            return digest < ranges[holder]
-        divided = keyed.where(F.col("range") == ranges[holder]).withColumn("place", place)
-        beyond = divided.where(F.col("place") == size - starts[holder]).first()
-        return F.array(digest, key) < F.lit([beyond.digest, beyond[key]])
-
-    return [is_among_first(size) for size in sizes(starts[-1])]
+    order = F.array(digest, key)
+    keyed = rows.select(order.alias("order"), _digest_range(rows, digest).alias("range"))
+    counts = dict(keyed.groupBy("range").count().collect())
+    starts = list(accumulate((counts.get(n, 0) for n in range(2 ** _range_bits(rows))), initial=0))
+    cuts = list(sizes(starts[-1]))
+
+    start = constant(starts, "array<bigint>")[F.col("range").cast("int")]
+    position = start + F.row_number().over(Window.partitionBy("range").orderBy("order")) - 1
+    divided = keyed.where(F.col("range").isin([bisect_right(starts, cut) - 1 for cut in cuts]))
+    placed = divided.select(position.alias("position"), "order")
+    beyond = dict(placed.where(F.col("position").isin(cuts)).collect())
+    return [order < F.lit(beyond[cut]) if cut in beyond else F.lit(True) for cut in cuts]
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | None = None) -> DataFrame:

@@ -83,11 +83,11 @@ def read_batches(batches: DataFrame) -> DataFrame:
     records = (
         placed.where("n > 0")
         .withColumn("names", names)
-        .withColumn("places", places)
+        .withColumns({"places": places, "n_names": F.size("names")})
         .select("*", F.posexplode("records").alias("place", "record"))
     )
     split = with_computed(records, fields=_split_fields(F.col("record")))
-    is_whole = F.expr("size(fields) = size(names) AND array_join(fields, ',') = record")
+    is_whole = F.expr("size(fields) = n_names AND array_join(fields, ',') = record")
     by_column = F.transform("places", lambda place: _unquote(F.get("fields", place)))
     cells = with_computed(split, is_whole=is_whole).withColumn(
         "cells", F.when(F.col("is_whole"), by_column)

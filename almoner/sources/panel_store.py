@@ -37,29 +37,31 @@ class PanelStore:
 
     def is_new(self) -> bool:
         """Whether nothing has been merged yet."""
-        return not self._snapshots.numbers()
+        return self._snapshots.newest() is None
 
     def merge(self, filings: DataFrame, number: int | None = None) -> int:
         """Apply a delivery of filings and return the number of that merge.
 
         A merge whose ``number`` is committed already is not repeated.
         """
-        done = [*self._snapshots.numbers(), *self._changes.numbers()]
-        if number is None:
-            number = max(done, default=-1) + 1
-        if number in done:
+        snapshot, changes = self._current(None)
+        last = max([*snapshot, *changes], default=-1)
+        number = last + 1 if number is None else number
+        if number <= last:
             return number
 
         rows = stamp_filings(filings, self._values, self._nullable)
         rows = rows.withColumn("merge_action", F.lit("inserted"))
-        if done:
-            known = with_keys_of(self._versions(number), filings, KEY)
+        if snapshot:
+            # Superseded rows among these lose to their successors in the merge.
+            stored = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+            known = with_keys_of(stored, filings, KEY)
             known = known.selectExpr(*self._stamped_types, "'updated' AS merge_action")
             rows = rows.unionByName(known)
         was_known = F.bool_or(F.col("merge_action") == "updated")
         action = F.when(was_known, "updated").otherwise("inserted").alias("merge_action")
         merged = merge_stamped(rows, self._values, self._nullable, action)
-        (self._changes if done else self._snapshots).commit(number, merged)
+        (self._changes if snapshot else self._snapshots).commit(number, merged)
         return number
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -90,11 +92,7 @@ class PanelStore:
 
     def _current(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes made after it."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.numbers(before) if number > since]
-
-    def _versions(self, before: int) -> DataFrame:
-        """Current rows and superseded ones, which do no harm in a merge."""
-        snapshot, changes = self._current(before)
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        snapshot = self._snapshots.newest(before)
+        if snapshot is None:
+            return [], []
+        return [snapshot], [number for number in self._changes.numbers(before) if number > snapshot]
