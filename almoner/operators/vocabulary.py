@@ -15,6 +15,8 @@ UNKNOWN_ID = 1
 FIRST_WORD_ID = 2
 UNKNOWN_TOKEN = "[UNK]"
 
+_WORDS_PER_SLOT = 8
+
 
 def rank_words(texts: DataFrame, n_ids: int, column: str = "mission") -> DataFrame:
     """The commonest words of whole texts with their ``token_id`` and count ``n``.
@@ -50,7 +52,7 @@ class Encoder:
     def id_of(self, word: Column) -> Column:
         """The id of exactly this word, or the unknown id."""
         # Spark searches a map from the start, so the words are hashed into many tiny maps.
-        slots = [{} for _ in range(self.n_ids)]
+        slots = [{} for _ in range(0, self.n_ids, _WORDS_PER_SLOT)]
         for token_id, token in enumerate(self.tokens, FIRST_WORD_ID):
             slots[zlib.crc32(token.encode()) % len(slots)][token] = token_id
         slot = constant(slots, "array<map<string, int>>")[(F.crc32(word) % len(slots)).cast("int")]

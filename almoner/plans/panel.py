@@ -46,7 +46,8 @@ def panel_upsert(spark: SparkSession, data_dir: str, *, output: str | None = Non
     if store.is_new():
         store.merge(filings.where(~is_delivered))
     number = store.merge(filings.where(is_delivered))
-    action = f"IF(increment = {number}, merge_action, 'kept') AS merge_action"
+    action = f"""CASE WHEN increment < {number} THEN 'kept'
+                      WHEN was_stored THEN 'updated' ELSE 'inserted' END AS merge_action"""
     return pack_components(store.read().selectExpr(*VALUES, action))
 
 

@@ -13,11 +13,11 @@ from almoner.sources.increments import Increments
 
 
 class PanelStore:
-    """A full snapshot of the panel, followed by the rows that each later merge changed.
+    """A full snapshot of the panel, followed by the rows that each later write changed.
 
-    A merge writes only the organization-years in its delivery and never alters a committed
-    file, so a reader sees the panel either before or after it. Rows remember which filing each
-    value came from: deliveries may arrive in any order, or twice.
+    A write holds only the organization-years in its delivery and never alters a committed file,
+    so a reader sees the panel either before or after it. Rows remember which filing each value
+    came from: deliveries may arrive in any order, or twice.
     """
 
     def __init__(
@@ -31,43 +31,45 @@ class PanelStore:
         self._nullable = [name for name in self._values if name in nullable]
         types = {name: VALUE_TYPES[name] for name in (*KEY, *self._values)}
         self._stamped_types = types | stamp_types(self._nullable)
-        stored_types = self._stamped_types | {"merge_action": "string"}
+        stored_types = self._stamped_types | {"was_stored": "boolean"}
         self._snapshots = Increments(spark, f"{path}/snapshots", stored_types)
         self._changes = Increments(spark, f"{path}/changes", stored_types)
 
     def is_new(self) -> bool:
-        """Whether nothing has been merged yet."""
+        """Whether nothing has been written yet."""
         return self._snapshots.newest() is None
 
     def merge(self, filings: DataFrame, number: int | None = None) -> int:
-        """Apply a delivery of filings and return the number of that merge.
+        """Combine a delivery with the stored rows that it concerns, and ``put`` the result.
 
-        A merge whose ``number`` is committed already is not repeated.
+        Returns the number of the write. Its rows say in ``was_stored`` if their key was known.
         """
-        snapshot, changes = self._current(None)
-        last = max([*snapshot, *changes], default=-1)
-        number = last + 1 if number is None else number
-        if number <= last:
-            return number
-
-        rows = stamp_filings(filings, self._values, self._nullable)
-        rows = rows.withColumn("merge_action", F.lit("inserted"))
+        snapshot, changes = self._current(number)
+        rows = self._stamp(filings).withColumn("was_stored", F.lit(False))
         if snapshot:
             # Superseded rows among these lose to their successors in the merge.
             stored = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
             known = with_keys_of(stored, filings, KEY)
-            known = known.selectExpr(*self._stamped_types, "'updated' AS merge_action")
-            rows = rows.unionByName(known)
-        was_known = F.bool_or(F.col("merge_action") == "updated")
-        action = F.when(was_known, "updated").otherwise("inserted").alias("merge_action")
-        merged = merge_stamped(rows, self._values, self._nullable, action)
-        (self._changes if snapshot else self._snapshots).commit(number, merged)
+            rows = rows.unionByName(known.selectExpr(*self._stamped_types, "true AS was_stored"))
+        if number is None:
+            number = max([*snapshot, *changes], default=-1) + 1
+        was_stored = F.bool_or("was_stored").alias("was_stored")
+        self.put(merge_stamped(rows, self._values, self._nullable, was_stored), number)
         return number
 
+    def rows_from(self, filings: DataFrame) -> DataFrame:
+        """The rows to ``put`` for keys whose filings are all given, as in a stream's state."""
+        unknown = F.lit(None).cast("boolean").alias("was_stored")
+        return merge_stamped(self._stamp(filings), self._values, self._nullable, unknown)
+
+    def put(self, rows: DataFrame, number: int) -> None:
+        """Make rows the current ones for their keys, unless that write is committed already."""
+        self._table_of(number).commit(number, rows)
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The panel now, or as it stood before a merge.
+        """The panel now, or as it stood before a write.
 
-        ``increment`` is the number of the merge that last wrote a row. Only the changes are
+        ``increment`` is the number of the write that a row comes from. Only the changes are
         deduplicated; the snapshot merely loses the keys that they replace.
         """
         snapshot, changes = self._current(before)
@@ -81,15 +83,25 @@ class PanelStore:
         return untouched.unionByName(changed)
 
     def written_by(self, number: int) -> DataFrame:
-        """The rows that one merge inserted or updated."""
-        return (self._changes if self._changes.has(number) else self._snapshots).read([number])
+        """The rows that one write inserted or updated."""
+        return self._table_of(number).read([number])
 
     def compact(self, min_changes: int = 1) -> None:
-        """Fold the changes into a new snapshot if there are that many, to keep reads cheap."""
+        """Fold the changes into a new snapshot if there are that many, to keep reads cheap.
+
+        Older snapshots and changes stay, since a reader may still be using them.
+        """
         _, changes = self._current(None)
         if len(changes) >= max(min_changes, 1):
             self._snapshots.commit(changes[-1], self.read())
 
+    def _stamp(self, filings: DataFrame) -> DataFrame:
+        return stamp_filings(filings, self._values, self._nullable)
+
+    def _table_of(self, number: int) -> Increments:
+        """The first write is a snapshot, and all later ones are changes."""
+        return self._snapshots if self._snapshots.newest(before=number) is None else self._changes
+
     def _current(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes made after it."""
         snapshot = self._snapshots.newest(before)

@@ -3,7 +3,7 @@
 Each job processes what has arrived, stores its progress in ``output`` and returns; run it again
 with the same ``output`` to continue, or give ``poll_seconds`` to keep it running.
 
-An amendment can come years late, so there is no watermark and nothing may be forgotten. What
-must be remembered lives in tables rather than in executors, and every micro-batch is written
-under its number, so one that is replayed after a stop changes nothing.
+An amendment can come years late, so there is no watermark and nothing may be forgotten. State is
+therefore kept on disk, not in memory. Every micro-batch is written under its number, so one that
+is replayed after a stop changes nothing.
 """

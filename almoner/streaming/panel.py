@@ -27,17 +27,18 @@ def panel_stream(
 ) -> DataFrame:
     """Merge each batch of arriving filings into the stored panel.
 
-    Load order decides which value stands, not the order of arrival.
+    Load order decides which value stands, not the order of arrival. The stream's state holds
+    each organization-year's current row, so a batch reads and writes only the rows it touches.
     """
     folder = output_folder(spark, output, "panel_stream")
     panel = PanelStore(spark, f"{folder}/streamed_panel")
 
-    def merge(filings: DataFrame, number: int) -> None:
-        panel.merge(filings, number)
+    def store(changed: DataFrame, number: int) -> None:
+        panel.put(changed, number)
         panel.compact(MERGES_PER_SNAPSHOT)
 
     filings = stream_table(spark, data_dir, "filings", files_per_batch)
-    run_batches(filings, merge, f"{folder}/progress/panel", poll_seconds)
+    run_batches(panel.rows_from(filings), store, f"{folder}/progress/panel", poll_seconds)
     return pack_components(panel.read().selectExpr(*VALUES))
 
 

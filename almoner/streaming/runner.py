@@ -3,9 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.session import default_settings
 
 FILES_PER_BATCH = 1_000
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run_batches(
     stream: DataFrame,
@@ -13,17 +25,37 @@ def run_batches(
     progress: str,
     poll_seconds: int | None,
 ) -> None:
-    """Pass each new micro-batch and its number to ``handle``, saving progress in a folder.
+    """Pass the rows that each micro-batch adds or changes, and its number, to ``handle``.
+
+    ``handle`` must read all the rows, since that is what advances the stream's state. State and
+    progress are saved in the folder ``progress``.
 
     This returns once the stream has caught up. With ``poll_seconds`` it keeps looking for new
     files at that interval instead, until the query is stopped.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if poll_seconds is None:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
     else:
-        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the micro-batch in which the key first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
+    before the shuffle, and tells a new key by its having been seen at one batch time only.
+    """
+    stamped = stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
+    return (
+        stamped.groupBy(key)
+        .agg(F.first("row").alias("row"), F.expr("min(seen) = max(seen) AS is_new"))
+        .where("is_new")
+        .select("row.*")
+    )

@@ -8,7 +8,7 @@ from almoner.plans.inputs import Inputs
 from almoner.sources.increments import Increments
 from almoner.sources.tables import stream_table
 from almoner.storage import output_folder
-from almoner.streaming.runner import FILES_PER_BATCH, run_batches
+from almoner.streaming.runner import FILES_PER_BATCH, first_arrivals, run_batches
 
 _SCORE_COLUMNS = {
     "entry_id": "bigint",
@@ -36,11 +36,14 @@ def score_stream(
     model = saved_classifier(Inputs(spark, data_dir), flag, folder)
     scores = Increments(spark, f"{folder}/{flag}_scores", _SCORE_COLUMNS)
 
-    def score(filings: DataFrame, number: int) -> None:
-        new = scores.unseen(filings, "entry_id", number)
-        scores.commit(number, new.withColumn("pred", model.probability()))
-
-    filings = stream_table(spark, data_dir, "filings", files_per_batch)
-    missions = clean_filings(filings.selectExpr("entry_id", *KEY, "mission", f"{flag} AS actual"))
-    run_batches(missions, score, f"{folder}/progress/{flag}_scores", poll_seconds)
+    filings = clean_filings(stream_table(spark, data_dir, "filings", files_per_batch))
+    scored = filings.withColumn("pred", model.probability()).selectExpr(
+        "entry_id", *KEY, f"{flag} AS actual", "pred"
+    )
+    run_batches(
+        first_arrivals(scored, "entry_id"),
+        lambda new, number: scores.commit(number, new),
+        f"{folder}/progress/{flag}_scores",
+        poll_seconds,
+    )
     return scores.read().drop("increment")

@@ -77,14 +77,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
-    """Make one call of a function or method raise ``Stopped`` instead of running."""
+def stop_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Make one call of a function or method raise ``Stopped``, instead of running or after it."""
     original, calls = getattr(owner, name), itertools.count(1)
 
     def stopping(*arguments: object, **options: object) -> object:
-        if next(calls) == call:
-            raise Stopped
-        return original(*arguments, **options)
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, stopping)

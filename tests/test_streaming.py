@@ -29,24 +29,26 @@ def shuffled_parts(data_dir, table, n_parts):
 
 
 @pytest.mark.parametrize(
-    ("job", "stopped_commit"),
+    ("job", "stopped_commit", "after"),
     [
-        (panel.panel_stream, 2),
-        (panel.board_histogram_stream, 3),
-        (panel.board_histogram_stream, 4),
-        (ingest.ingest_progress_stream, 3),
-        (ingest.ingest_progress_stream, 4),
+        (panel.panel_stream, 1, True),
+        (panel.panel_stream, 4, False),
+        (panel.board_histogram_stream, 3, False),
+        (panel.board_histogram_stream, 4, False),
+        (panel.board_histogram_stream, 7, True),
+        (ingest.ingest_progress_stream, 2, False),
+        (ingest.ingest_progress_stream, 2, True),
     ],
 )
 def test_stopped_stream_ends_at_the_batch_result(
-    spark, odd_dir, data, output, monkeypatch, job, stopped_commit
+    spark, odd_dir, data, output, monkeypatch, job, stopped_commit, after
 ):
     monkeypatch.setattr(panel, "MERGES_PER_SNAPSHOT", 2)
     data.add("filing_index", load(odd_dir, "filing_index").to_pylist())
     *early, late = shuffled_parts(odd_dir, "filings", 4)
     for part in early:
         data.add("filings", part)
-    with stop_at(storage, "touch", stopped_commit), stream_stopped():
+    with stop_at(storage, "touch", stopped_commit, after=after), stream_stopped():
         job(spark, data.path, output=output, files_per_batch=1)
 
     data.add("filings", late + early[0])
@@ -60,6 +62,12 @@ def test_progress_lists_years_before_anything_arrives(spark, data):
     assert tuples(ingest.ingest_progress_stream(spark, data.path)) == [(2015, 1, 0, 0, False)]
 
 
+def test_streams_leave_the_settings_of_the_session_alone(spark, data):
+    before = spark.conf.getAll
+    panel.panel_stream(spark, data.path)
+    assert spark.conf.getAll == before
+
+
 def test_polling_stream_picks_up_files_until_it_is_stopped(spark, data, output):
     data.add("filings", [filing(1, n_board=5)])
     with ThreadPoolExecutor(1) as pool:
@@ -101,7 +109,7 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, odd_dir, data, outp
     for part in early:
         data.add("filings", part)
     model = saved_classifier(Inputs(spark, data.path), "is_school", output)
-    with stop_at(storage, "touch", call=2), stream_stopped():
+    with stop_at(storage, "touch", call=2, after=True), stream_stopped():
         scoring.score_stream(spark, data.path, output=output, files_per_batch=1)
 
     data.add("filings", late + early[0])
