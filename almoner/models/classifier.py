@@ -16,7 +16,7 @@ from almoner.models.word_model import WordModel, word_vectors
 from almoner.operators import labels
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
-from almoner.session import concurrently
+from almoner.session import concurrently, side_by_side
 
 N_IDS = 3_000
 SEQUENCE_LENGTH = 100
@@ -57,11 +57,12 @@ def train(examples: DataFrame, trainings: Sequence[Training]) -> dict[Training,
     flags = list(dict.fromkeys(training.category for training in trainings))
     rows = examples.where("split = 'train'").select("mission", *flags)
     weighted = labels.with_weights(labels.count_classes(rows, flags))
-    classes = {row.category: row for row in weighted.collect()}
+    encoder, counted = side_by_side(spark, lambda: fit_encoder(examples), weighted.collect)
+    classes = {row.category: row for row in counted}
     for row in classes.values():
         report("class weights", **row.asDict())
 
-    with word_vectors(rows, fit_encoder(examples)) as vectors:
+    with word_vectors(rows, encoder) as vectors:
 
         def fit(training: Training) -> WordModel:
             counts, label = classes[training.category], F.col(training.category)

@@ -17,7 +17,7 @@ from almoner.operators.panel import one_per_organization
 from almoner.operators.sampling import assign_splits, year_draw
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
-from almoner.session import concurrently
+from almoner.session import concurrently, side_by_side
 
 LABEL = "n_employees"
 NUMERIC_INPUTS = tuple(name for name in VALUES if name not in (*of_kind("str"), "tax_year", LABEL))
@@ -78,18 +78,19 @@ def fit_contenders(examples: DataFrame) -> dict[str, Column]:
     Each learns from the train rows and takes the penalty that does best on the validation rows.
     The combined model lets the words explain what the numeric model leaves unexplained.
     """
+    spark = examples.sparkSession
     train, validation = examples.where("split = 'train'"), examples.where("split = 'validation'")
-    moments = Moments.measure(train, _ENGINEERED_INPUTS, [LABEL])
-    fits = {_Trial("numeric", LABEL, it): moments.fit(LABEL, it) for it in _NUMERIC_PENALTIES}
-    (best,) = _choose(validation, {trial: fit.predict() for trial, fit in fits.items()})
-    numeric = fits[best].predict()
+    numeric, encoder = side_by_side(
+        spark,
+        lambda: _fit_numbers(train, validation).predict(),
+        lambda: Encoder.fit(examples.where("split != 'test'"), N_IDS, SEQUENCE_LENGTH),
+    )
 
-    encoder = Encoder.fit(examples.where("split != 'test'"), N_IDS, SEQUENCE_LENGTH)
     targets = (LABEL, (F.col(LABEL) - numeric).alias("residual"))
     trials = [_Trial("text", LABEL, penalty) for penalty in _TEXT_PENALTIES]
     trials += [_Trial("combined", "residual", penalty) for penalty in _RESIDUAL_PENALTIES]
     with word_vectors(train.select("mission", *targets), encoder) as vectors:
-        models = concurrently(examples.sparkSession, partial(_fit_words, vectors), trials)
+        models = concurrently(spark, partial(_fit_words, vectors), trials)
     fits = dict(zip(trials, models))
     text, combined = _choose(
         validation.select(encoder.word_ids().alias("ids"), *targets),
@@ -102,6 +103,13 @@ def fit_contenders(examples: DataFrame) -> dict[str, Column]:
     }
 
 
+def _fit_numbers(train: DataFrame, validation: DataFrame) -> LinearModel:
+    moments = Moments.measure(train, _ENGINEERED_INPUTS, [LABEL])
+    fits = {_Trial("numeric", LABEL, it): moments.fit(LABEL, it) for it in _NUMERIC_PENALTIES}
+    (best,) = _choose(validation, {trial: fit.predict() for trial, fit in fits.items()})
+    return fits[best]
+
+
 def _fit_words(vectors: WordVectors, trial: _Trial) -> WordModel:
     estimator = LinearRegression(
         solver="l-bfgs", regParam=trial.penalty, standardization=False, maxIter=_TEXT_STEPS

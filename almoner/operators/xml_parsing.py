@@ -27,7 +27,7 @@ _Steps = dict[str, tuple[list[int], dict]]
 
 def versions(documents: DataFrame) -> DataFrame:
     """Per document: ``file_name``, the ``parse_error`` if any, and its ``version_year``."""
-    return _scan(documents, lambda root, year: None, pa.field("unused", pa.bool_())).drop("unused")
+    return matching_texts(documents, fields=[]).drop("matches")
 
 
 def matching_texts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:

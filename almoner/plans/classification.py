@@ -43,7 +43,7 @@ def mission_classifier(
         )
     )
     by = ["category"]
-    report_tables(
+    reports = report_tables(
         spark,
         output_folder(spark, output, "mission_classifier"),
         class_balance=labels.with_percentages(labels.count_classes(examples, [flag])),
@@ -53,6 +53,7 @@ def mission_classifier(
         most_mistaken=evaluation.most_mistaken(test, by, "ein"),
         least_certain=evaluation.least_certain(test, by, "ein"),
     )
+    report_rows("test metrics", reports["test_metrics"])
     return test.select("ein", "actual", "pred", "p_error")
 
 

@@ -11,7 +11,7 @@ from almoner.operators.features import scale_features
 from almoner.plans.features import store_scaled_features
 from almoner.plans.inputs import Inputs
 from almoner.reporting import report_rows
-from almoner.session import concurrently
+from almoner.session import side_by_side
 from almoner.storage import materialize, output_folder
 
 
@@ -36,8 +36,8 @@ def employee_model_comparison(
     folder = output_folder(spark, output, "employee_model_comparison")
     scaled = store_scaled_features(Inputs(spark, data_dir), folder)
     examples = staffing.build_examples(scaled)
-    baseline, contenders = concurrently(
-        spark, lambda fit: fit(examples), [staffing.fit_baseline, staffing.fit_contenders]
+    baseline, contenders = side_by_side(
+        spark, lambda: staffing.fit_baseline(examples), lambda: staffing.fit_contenders(examples)
     )
     predictions = {"linear": baseline.predict()} | contenders
     outcomes = {name: _outcome(staffing.LABEL, pred) for name, pred in predictions.items()}

@@ -22,7 +22,8 @@ def report_rows(subject: str, summary: DataFrame) -> None:
         report(subject, **row.asDict())
 
 
-def report_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-    """Store tables under their names in ``folder`` and log where they are."""
-    concurrently(spark, lambda name: save_table(tables[name], folder, name), tables)
+def report_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store tables under their names in ``folder``, log where they are, and read them back."""
+    stored = concurrently(spark, lambda name: save_table(tables[name], folder, name), tables)
     report("stored reports", folder=folder, tables=list(tables))
+    return dict(zip(tables, stored))

@@ -18,9 +18,9 @@ from almoner.sources.tables import SCHEMAS, ddl
 # from_csv cannot handle. The quantifiers are possessive, so matching takes linear time and no
 # stack however long a field is. A quote that is never closed runs to the end of the file.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_RECORD = rf"\G(?:\A\uFEFF)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"\G(?:\A\uFEFF)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\r?(?:\n|\z)"
 _CLOSED_FIELD = rf'\G((?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+),'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 

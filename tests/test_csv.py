@@ -1,6 +1,8 @@
 """CSV batches, the CSV export and compaction."""
 
 import csv
+import io
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -29,11 +31,25 @@ BODIES = (
 )
 
 
+def random_body(chance):
+    """A valid file of awkward fields, as likely as not cut off at a random place."""
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator=chance.choice(("\n", "\r\n")))
+    writer.writerow(("n_board", "mission", "organization_name"))
+    for _ in range(chance.randrange(4)):
+        fields = ("".join(chance.choices('",\n\r\\ aé', k=chance.randrange(5))) for _ in range(2))
+        writer.writerow((chance.choice(("", "7", "-07", "+", "1e3", "٣")), *fields))
+    header, newline, records = text.getvalue().partition("\n")
+    return header + newline + records[: chance.randint(0, 2 * len(records))]
+
+
 @pytest.fixture(scope="module")
 def batches_dir(tmp_path_factory):
     data = DataFolder(tmp_path_factory.mktemp("batches"))
     data.add("csv_batches", [(-n, 2015 + n % 2, body) for n, body in enumerate(BODIES)])
     data.add("csv_batches", [(10**17, 2015, BODIES[0]), (5, 2020, HEADER)])
+    chance = random.Random(4)
+    data.add("csv_batches", [(100 + n, 2017, random_body(chance)) for n in range(500)])
     data.add("filings", [filing(1), filing(1)])
     return data.path
 
