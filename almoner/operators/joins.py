@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import draws
+from almoner.functions.literals import constant
+from almoner.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Any key beyond this many of the most frequent has under half a percent of the rows.
+_FREQUENT_KEYS = 200
+_SALTS_PER_TASK = 4
+_MIN_ROWS_PER_SALT = 1_000
+
 
 def with_keys_of(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int | None = None
@@ -33,6 +40,24 @@ def _distinct_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None) ->
     return F.broadcast(distinct) if n_rows <= MAX_BROADCAST_KEYS else distinct
 
 
+def balanced_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner or left join on a text ``key`` that very many ``rows`` may share, or lack.
+
+    A sketch of ``rows`` finds the frequent keys first. Their rows are salted, and only their
+    partners in ``unique``, which has one row per key, are repeated for each salt.
+    """
+    n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {_FREQUENT_KEYS})").first()
+    per_salt = max(n_rows // n_shares, _MIN_ROWS_PER_SALT)
+    salts = {name: n // per_salt + 1 for name, n in frequent if name is not None and n > per_salt}
+
+    n_salts = F.coalesce(constant(salts, "map<string, int>")[F.col(key)], F.lit(1))
+    salt = F.pmod(F.hash("*"), F.when(F.col(key).isNull(), n_shares).otherwise(n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    partners = unique.withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(partners, [key, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,7 +69,7 @@ def salted_lookup(
     Rows are salted by ``row_key`` and each salted key is looked up once. A frequent key thus
     reaches ``look_up`` only once per salt, and its rows rejoin the answer in many tasks.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", draws.below(n_salts, "salt", *row_key))
     answers = look_up(salted.select(*keys, "_salt").distinct())
     return salted.join(answers, [*keys, "_salt"], "left").drop("_salt")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from almoner.functions.literals import constant
 from almoner.operators.projection import with_computed
+from almoner.session import shuffle_partitions
 
 _RANGES_PER_SHUFFLE_PARTITION = 4
 
 
 def _range_bits(rows: DataFrame) -> int:
     """There are two to the power of this many ranges: more, the larger the session is sized."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (partitions * _RANGES_PER_SHUFFLE_PARTITION - 1).bit_length()
+    return (shuffle_partitions(rows.sparkSession) * _RANGES_PER_SHUFFLE_PARTITION - 1).bit_length()
 
 
 def _digest_range(rows: DataFrame, digest: Column) -> Column:

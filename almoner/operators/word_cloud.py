@@ -86,16 +86,17 @@ def _count_spellings(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
         texts.select(only_words.alias("words"))
         .selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (first, second)")
         .where("first IS NOT NULL")
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("n"))
         .join(unwanted, F.expr("lower(first) = stop_word"), "left_anti")
-        .join(unwanted.distinct(), F.expr("lower(second) = stop_word"), "left")
+        .join(unwanted.distinct(), F.expr("lower(nvl(second, first)) = stop_word"), "left")
     )
+    phrase = "IF(stop_word IS NULL, first || ' ' || second, NULL)"
     return (
-        pairs.selectExpr(
-            "explode(array(first, IF(stop_word IS NULL, first || ' ' || second, NULL))) AS term"
-        )
+        pairs.selectExpr(f"explode(array(first, {phrase})) AS term", "n")
         .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.catalog import AMOUNTS, PERCENTAGES
 from almoner.errors import CountMismatchError
 from almoner.operators import quality, validation
+from almoner.operators.joins import balanced_join
 from almoner.plans.index import numbered_entries
 from almoner.plans.inputs import Inputs
+from almoner.storage import materialize
 
 
 def document_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def pending_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     pending = validation.pending_entries(inputs.table("filing_index"), inputs.table("filings"))
     present = inputs.table("filing_xml").selectExpr("file_name", "true AS is_present")
-    return pending.join(present, "file_name", "left").selectExpr(
+    return balanced_join(materialize(pending), present, "file_name", "left").selectExpr(
         "entry_id", "index_year", "url", "is_present IS NOT NULL AS has_document"
     )
 

@@ -68,7 +68,9 @@ def filings_compact(spark: SparkSession, data_dir: str, *, output: str | None =
     compacted = YearlyTable(spark, table_path(folder, "filings"), SCHEMAS["filings"])
     filings = Inputs(spark, data_dir).table("filings")
     n_rows = count_by_year(filings)
-    compacted.replace(_in_order(filings, *LOAD_ORDER))
+    # The row's place in its file lets even the copies of one entry be divided among tasks.
+    placed = filings.selectExpr("*", "_metadata.row_index AS row_index")
+    compacted.replace(_in_order(placed, *LOAD_ORDER, "row_index"))
     _confirm(compacted.read(n_rows), n_rows)
     return pack_components(compacted.read())
 

@@ -27,6 +27,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("almoner").config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle: a measure of the size it expects."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session has not chosen itself."""

@@ -82,21 +82,21 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
             assert tuples(kept) == [(key,) for key in range(n_keys)]
 
 
-def test_entries_that_share_one_document_are_split_among_tasks(spark):
-    entries = spark.range(6_000, numPartitions=8).selectExpr(
-        "id", "IF(id % 20 = 0, string(id), 'hot.xml') AS file_name", "md5(string(id)) AS tax_period"
+@pytest.mark.parametrize(("name", "status"), [("'hot.xml'", "ok"), ("NULL", "missing")])
+def test_entries_that_share_a_name_are_split_among_tasks(spark, name, status):
+    entries = spark.range(60_000).selectExpr(
+        "id",
+        f"IF(id % 2 = 0, string(id), {name}) AS file_name",
+        "'000000042' AS index_ein",
+        "'201412' AS tax_period",
     )
     documents = spark.createDataFrame([("hot.xml", document())], "file_name string, body string")
-    with settings(
-        spark,
-        autoBroadcastJoinThreshold="-1",
-        adaptive_skewJoin_skewedPartitionThresholdInBytes="10k",
-        adaptive_advisoryPartitionSizeInBytes="10k",
-    ):
-        listed = entries.selectExpr("*", "'000000042' AS index_ein")
-        filings = validated_filings(listed, documents).select("status", "period_warning")
-        assert sum(row.status == "ok" for row in filings.collect()) == 5_700
-        assert "skew=true" in plan_of(filings)
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        filings = validated_filings(entries, documents)
+        rows = filings.selectExpr("id", "status", "spark_partition_id() AS task").toPandas()
+    assert sorted(rows.id) == list(range(60_000))
+    assert set(rows.status[rows.id % 2 == 1]) == {status}
+    assert rows.task.value_counts().max() < 60_000 / 4
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

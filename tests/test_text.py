@@ -66,8 +66,9 @@ def test_cloud_merges_plurals_keeps_phrases_and_usual_spellings(spark):
         *(None, "", "…"),
     )
     stop_words = missions(spark, "THE", "of a", None, "in", "with").toDF("word")
-    assert tuples(weigh_phrases(corpus, stop_words, n_terms=5)) == [
+    assert tuples(weigh_phrases(corpus, stop_words, n_terms=6)) == [
         ("Cross", 1, 1, 1 / 21),
+        ("Red", 1, 1, 1 / 21),
         ("Red Cross", 2, 21, 1.0),
         ("YMCA", 1, 3, 3 / 21),
         ("camps", 1, 3, 3 / 21),
