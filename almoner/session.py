@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_CHANGING_SETTINGS = RLock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the deployment supplies the master."""
@@ -35,14 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session has not chosen itself."""
-    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        open_choices = [name for name in settings if spark.conf.get(name, None) is None]
         for name in open_choices:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in open_choices:
+                spark.conf.unset(name)
 
 
 def concurrently[T, R](

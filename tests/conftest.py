@@ -4,9 +4,11 @@ import logging
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from almoner.session import start_session
@@ -72,3 +74,18 @@ def reported(caplog: pytest.LogCaptureFixture) -> Callable[[], dict[str, list[di
         return figures
 
     return by_subject
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Starts a function for each selected case of a module, and gives the futures by parameters.
+
+    Small Spark jobs mostly wait, so overlapping them shortens a long list of cases severalfold.
+    """
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield lambda work: {
+            frozenset(case.values()): pool.submit(inheritable_thread_target(spark)(work), **case)
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
