@@ -53,14 +53,8 @@ class Field:
 
 def parse_fields(lines: Iterable[str]) -> tuple[Field, ...]:
     """Read a field dictionary in the format of ``fields.csv``."""
-    fields = []
-    for row in csv.DictReader(line for line in lines if not line.startswith("#")):
-        paths = {
-            column: f"{row['section']}/{row[column]}" if row[column] else None
-            for column in ("old_path", "new_path", "transitional_path")
-        }
-        fields.append(Field(row["name"], row["kind"], group=row["group"], **paths))
-    return tuple(fields)
+    rows = csv.DictReader(line for line in lines if not line.startswith("#"))
+    return tuple(Field(**{column: text or None for column, text in row.items()}) for row in rows)
 
 
 FIELDS = parse_fields(files(__package__).joinpath("fields.csv").read_text("utf-8").splitlines())

@@ -1,5 +1,6 @@
 """Folders on shared storage, addressed through the same file systems that Spark uses."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -62,7 +63,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: ``output``, or else a new folder inside the shared folder."""
-    return output or f"{shared_folder(spark)}/almoner/{job}-{uuid.uuid4().hex}"
+    folder = output or _new_path(spark, job)
+    logging.getLogger(__name__).info("%s writes to %s", job, folder)
+    return folder
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/almoner/{label}-{uuid.uuid4().hex}"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -78,7 +85,7 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    path = output_folder(rows.sparkSession, None, "scratch")
+    path = _new_path(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), path
 
