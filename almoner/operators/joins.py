@@ -13,6 +13,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 # Any key beyond this many of the most frequent has under half a percent of the rows.
 _FREQUENT_KEYS = 200
+_TRACKED_KEYS = 750
+
 _SALTS_PER_TASK = 4
 _MIN_ROWS_PER_SALT = 1_000
 
@@ -47,7 +49,8 @@ def balanced_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> Dat
     partners in ``unique``, which has one row per key, are repeated for each salt.
     """
     n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {_FREQUENT_KEYS})").first()
+    sketch = f"approx_top_k({key}, {_FREQUENT_KEYS}, {_TRACKED_KEYS})"
+    n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
     per_salt = max(n_rows // n_shares, _MIN_ROWS_PER_SALT)
     salts = {name: n // per_salt + 1 for name, n in frequent if name is not None and n > per_salt}
 

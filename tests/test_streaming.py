@@ -10,12 +10,23 @@ from pyspark.errors import StreamingQueryException
 from almoner import storage
 from almoner.operators.panel import clean_filings
 from almoner.plans.classification import saved_classifier
+from almoner.plans.ingest import ingest_resume
 from almoner.plans.inputs import Inputs
 from almoner.sources.filing_store import FilingStore
 from almoner.sources.yearly import YearlyTable
 from almoner.streaming import ingest, panel, scoring
 from tests import brute_force
-from tests.support import assert_same_rows, filing, load, sql_result, stop_at, tuples
+from tests.support import (
+    assert_same_rows,
+    document,
+    entry,
+    filing,
+    index_file,
+    load,
+    sql_result,
+    stop_at,
+    tuples,
+)
 
 
 def stream_stopped():
@@ -104,6 +115,14 @@ def test_stopped_ingest_stores_each_document_once(spark, small_dir, data, output
     )
 
 
+def test_document_that_came_before_its_entry_is_picked_up_by_a_resume(spark, data, output):
+    data.add("filing_xml", [("1.xml", document())])
+    ingest.ingest_stream(spark, data.path, output=data.path)
+    data.add("index_files", [index_file(1, 2015, entry("1.xml"))])
+    assert ingest.ingest_stream(spark, data.path, output=data.path).isEmpty()
+    assert tuples(ingest_resume(spark, data.path, output=output), "status") == [("ok",)]
+
+
 def test_streamed_scores_are_those_of_the_saved_model(spark, odd_dir, data, output):
     *early, late = shuffled_parts(odd_dir, "filings", 3)
     for part in early:
