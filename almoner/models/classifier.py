@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.literals import constant
-from almoner.models.word_model import WordModel, word_vectors
+from almoner.models.word_model import WordModel, WordVectors
 from almoner.operators import labels
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
@@ -62,22 +62,22 @@ def train(examples: DataFrame, trainings: Sequence[Training]) -> dict[Training,
     for row in classes.values():
         report("class weights", **row.asDict())
 
-    with word_vectors(rows, encoder) as vectors:
-
-        def fit(training: Training) -> WordModel:
-            counts, label = classes[training.category], F.col(training.category)
-            if not (counts.n_negative and counts.n_positive):
-                return vectors.always(math.inf if counts.n_positive else -math.inf)
-            estimator = LogisticRegression(
-                weightCol="weight",
-                regParam=_PENALTY,
-                standardization=False,
-                maxIter=training.epoch * _STEPS_PER_EPOCH,
-            )
-            weight = F.when(label == 1, counts.weight_positive).otherwise(counts.weight_negative)
-            return vectors.fit(estimator, label=label, weight=weight)
-
-        return dict(zip(trainings, concurrently(spark, fit, trainings)))
+    vectors = WordVectors.of(rows, encoder)
+
+    def fit(training: Training) -> WordModel:
+        counts, label = classes[training.category], F.col(training.category)
+        if not (counts.n_negative and counts.n_positive):
+            return vectors.always(math.inf if counts.n_positive else -math.inf)
+        estimator = LogisticRegression(
+            weightCol="weight",
+            regParam=_PENALTY,
+            standardization=False,
+            maxIter=training.epoch * _STEPS_PER_EPOCH,
+        )
+        weight = F.when(label == 1, counts.weight_positive).otherwise(counts.weight_negative)
+        return vectors.fit(estimator, label=label, weight=weight)
+
+    return dict(zip(trainings, concurrently(spark, fit, trainings)))
 
 
 def score(examples: DataFrame, models: Mapping[Training, WordModel]) -> DataFrame:

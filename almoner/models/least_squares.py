@@ -82,11 +82,11 @@ class Moments:
         variances = np.diag(self.covariances)[:n_inputs]
         scales = np.sqrt(np.where(variances > 0, variances, 1.0))
         correlations = self.covariances[:n_inputs, :n_inputs] / np.outer(scales, scales)
-        standardized, *_ = np.linalg.lstsq(
-            correlations + penalty * np.eye(n_inputs),
-            self.covariances[:n_inputs, column] / scales,
-            rcond=_COLLINEARITY_CUTOFF,
-        )
+        with_target = self.covariances[:n_inputs, column] / scales
+        if penalty:
+            standardized = np.linalg.solve(correlations + penalty * np.eye(n_inputs), with_target)
+        else:
+            standardized = np.linalg.lstsq(correlations, with_target, _COLLINEARITY_CUTOFF)[0]
         weights = np.where(variances > 0, standardized / scales, 0.0)
         intercept = self.means[column] - weights @ self.means[:n_inputs]
         return LinearModel(self.inputs, tuple(weights.tolist()), float(intercept))

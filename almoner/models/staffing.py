@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import AMOUNTS, OFFICERS, VALUES, of_kind
 from almoner.models.least_squares import LinearModel, Moments
-from almoner.models.word_model import WordModel, WordVectors, word_vectors
+from almoner.models.word_model import WordModel, WordVectors
 from almoner.operators.panel import one_per_organization
 from almoner.operators.sampling import assign_splits, year_draw
 from almoner.operators.vocabulary import Encoder
@@ -89,9 +89,8 @@ def fit_contenders(examples: DataFrame) -> dict[str, Column]:
     targets = (LABEL, (F.col(LABEL) - numeric).alias("residual"))
     trials = [_Trial("text", LABEL, penalty) for penalty in _TEXT_PENALTIES]
     trials += [_Trial("combined", "residual", penalty) for penalty in _RESIDUAL_PENALTIES]
-    with word_vectors(train.select("mission", *targets), encoder) as vectors:
-        models = concurrently(spark, partial(_fit_words, vectors), trials)
-    fits = dict(zip(trials, models))
+    vectors = WordVectors.of(train.select("mission", *targets), encoder)
+    fits = dict(zip(trials, concurrently(spark, partial(_fit_words, vectors), trials)))
     text, combined = _choose(
         validation.select(encoder.word_ids().alias("ids"), *targets),
         {trial: fit.predict(F.col("ids")) for trial, fit in fits.items()},

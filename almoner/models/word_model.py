@@ -1,7 +1,5 @@
 """Linear models on the words of a mission: trained by MLlib, applied as a column expression."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -62,11 +60,25 @@ class WordVectors:
 
     encoder: Encoder
     rows: DataFrame
-    n_rows: int
+    is_empty: bool
+
+    @classmethod
+    def of(cls, examples: DataFrame, encoder: Encoder) -> "WordVectors":
+        """Vectorize the missions once, into a stored table."""
+        # No SQL function builds a sparse vector, but Spark reads one from its JSON form.
+        sparse = F.expr(
+            f"""named_struct('vector', named_struct(
+                  'type', 0, 'size', {encoder.n_ids},
+                  'indices', ids, 'values', array_repeat(1, size(ids))))"""
+        )
+        vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()))["vector"]
+        encoded = examples.withColumn("ids", F.sort_array(F.array_distinct(encoder.word_ids())))
+        rows = storage.materialize(encoded.withColumn("features", vector).drop("mission", "ids"))
+        return cls(encoder, rows, rows.isEmpty())
 
     def fit(self, estimator: Estimator, **columns: Column) -> WordModel:
         """Fit a linear MLlib estimator; ``columns`` define its label and any weight."""
-        if not self.n_rows:
+        if self.is_empty:
             return self.always(0.0)
         fitted = estimator.fit(self.rows.withColumns(columns))
         weights = tuple(fitted.coefficients.toArray().tolist())
@@ -75,21 +87,3 @@ class WordVectors:
     def always(self, prediction: float) -> WordModel:
         """The model that ignores the mission."""
         return WordModel(self.encoder, (0.0,) * self.encoder.n_ids, prediction)
-
-
-@contextmanager
-def word_vectors(examples: DataFrame, encoder: Encoder) -> Iterator[WordVectors]:
-    """Vectorize missions once and keep the vectors cached for the length of the block."""
-    # No SQL function builds a sparse vector, but Spark reads one from its JSON form.
-    sparse = F.expr(
-        f"""named_struct('vector', named_struct(
-              'type', 0, 'size', {encoder.n_ids},
-              'indices', ids, 'values', array_repeat(1, size(ids))))"""
-    )
-    vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()))["vector"]
-    encoded = examples.withColumn("ids", F.sort_array(F.array_distinct(encoder.word_ids())))
-    rows = encoded.withColumn("features", vector).drop("mission", "ids").persist()
-    try:
-        yield WordVectors(encoder, rows, rows.count())
-    finally:
-        rows.unpersist()

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.catalog import COMPONENTS, PERCENTAGES, VALUES
+from almoner.catalog import COMPONENTS, VALUES, of_kind
 from almoner.functions.filings import cleaned_mission, is_placeholder
 from almoner.operators.ranking import first_per_key
 
@@ -18,7 +18,7 @@ KEY = ("ein", "tax_year")
 LOAD_ORDER = ("index_year", "entry_id")
 
 # The values that an ingest can leave null, once missions are cleaned.
-NULLABLE = ("organization_name", *PERCENTAGES)
+NULLABLE = tuple(name for name in of_kind("str", "float") if name not in ("ein", "mission"))
 
 
 def clean_filings(filings: DataFrame) -> DataFrame:

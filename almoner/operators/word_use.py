@@ -71,9 +71,8 @@ def compare_years(
     )
     # The yearly totals cancel out of the order. 25 decimals tell any two quotients of counts
     # apart, whereas doubles would also split quotients that are equal.
-    exact_change = F.expr(
-        "try_divide(CAST(n_after AS decimal(24, 12)), CAST(n_before AS decimal(12, 0)))"
-    )
+    quotient = "try_divide(CAST(n_after AS decimal(24, 12)), CAST(n_before AS decimal(12, 0)))"
+    exact_change = F.expr(f"IF(later IS NOT NULL, {quotient}, NULL)")
     by_change = Window.orderBy(exact_change.asc_nulls_last(), "token_id")
     return counts.where(F.col("token_id").between(token_ids.start, token_ids.stop - 1)).select(
         "token_id",

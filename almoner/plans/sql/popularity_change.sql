@@ -14,6 +14,7 @@ WITH counts AS (
 )
 SELECT token_id, token, popularity_2010, popularity_2018,
        (popularity_2018 - popularity_2010) / nullif(popularity_2010, 0) AS relative_change,
-       (row_number() OVER (ORDER BY n_2018 / nullif(n_2010, 0) NULLS LAST, token_id))::INTEGER
-           AS change_rank
+       (row_number() OVER (
+           ORDER BY IF(relative_change IS NULL, NULL, n_2018 / n_2010) NULLS LAST, token_id
+       ))::INTEGER AS change_rank
 FROM shares

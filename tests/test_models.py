@@ -140,6 +140,21 @@ def test_flag_with_one_class_or_none(spark, data, n_rows, ticked, pred):
     assert set(tuples(classification.mission_classifier(spark, data.path), "pred")) == {(pred,)}
 
 
+@pytest.mark.parametrize("n_rows", [3, 12])
+def test_a_handful_of_missions_without_words_still_gives_finite_predictions(spark, data, n_rows):
+    data.add(
+        "filings",
+        [
+            filing(n, f"{n + 1}", mission="!" * 40, is_school=n % 2, n_employees=10 + n)
+            for n in range(n_rows)
+        ],
+    )
+    assert classification.score_panel(spark, data.path).toPandas().pred.between(0, 1).all()
+    staff = regression.employee_model_comparison(spark, data.path).toPandas()
+    assert staff.model.nunique() == 4
+    assert staff.pred.between(*staffing.LABEL_RANGE).all()
+
+
 def test_unknown_flag_is_refused(spark, data):
     with pytest.raises(ValueError, match="is_school"):
         classification.mission_classifier(spark, data.path, "is_zoo")

@@ -50,9 +50,13 @@ def test_awkward_words_keep_their_ids(spark):
 
 
 def test_popularity_is_null_for_a_year_without_rows(spark, data):
-    data.add("filings", [filing(1, tax_year=2010, mission=" ".join("abcdefghij"))])
+    common = " ".join("cdefghij")
+    data.add(
+        "filings",
+        [filing(1, "1", 2010, mission=f"a {common}"), filing(2, "2", 2011, mission=f"b {common}")],
+    )
     assert tuples(text.popularity_change(spark, data.path)) == [
-        (10, "b", 1.0, None, None, 1),
+        (10, "b", 0.0, None, None, 1),
         (11, "a", 1.0, None, None, 2),
     ]
 
