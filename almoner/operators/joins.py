@@ -47,6 +47,9 @@ def balanced_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> Dat
 
     A sketch of ``rows`` finds the frequent keys first. Their rows are salted, and only their
     partners in ``unique``, which has one row per key, are repeated for each salt.
+
+    Neither side is broadcast: Spark's size estimates are far too low for rows that were parsed
+    out of compressed text.
     """
     n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     sketch = f"approx_top_k({key}, {_FREQUENT_KEYS}, {_TRACKED_KEYS})"
@@ -57,7 +60,7 @@ def balanced_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> Dat
     n_salts = F.coalesce(constant(salts, "map<string, int>")[F.col(key)], F.lit(1))
     salt = F.pmod(F.hash("*"), F.when(F.col(key).isNull(), n_shares).otherwise(n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    partners = unique.withColumn("_salt", every_salt)
+    partners = unique.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(partners, [key, "_salt"], how).drop("_salt")
 
 
