@@ -42,22 +42,26 @@ def _distinct_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None) ->
     return F.broadcast(distinct) if n_rows <= MAX_BROADCAST_KEYS else distinct
 
 
-def balanced_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:
-    """An inner or left join on a text ``key`` that very many ``rows`` may share, or lack.
+def balanced_join(
+    rows: DataFrame, unique: DataFrame, key: str, how: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join on a text or integer ``key`` that very many ``rows`` share, or lack.
 
     A sketch of ``rows`` finds the frequent keys first. Their rows are salted, and only their
-    partners in ``unique``, which has one row per key, are repeated for each salt.
+    partners in ``unique``, which has one row per key, are repeated for each salt. If ``keys``
+    holds the key column of ``rows`` in a cheaper form, the sketch reads that.
 
     Neither side is broadcast: Spark's size estimates are far too low for rows that were parsed
     out of compressed text.
     """
     n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     sketch = f"approx_top_k({key}, {_FREQUENT_KEYS}, {_TRACKED_KEYS})"
-    n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
+    n_rows, frequent = (rows if keys is None else keys).selectExpr("count(*)", sketch).first()
     per_salt = max(n_rows // n_shares, _MIN_ROWS_PER_SALT)
     salts = {name: n // per_salt + 1 for name, n in frequent if name is not None and n > per_salt}
 
-    n_salts = F.coalesce(constant(salts, "map<string, int>")[F.col(key)], F.lit(1))
+    listed = constant(salts, "map<string, int>")[F.col(key).cast("string")]
+    n_salts = F.when(F.col(key).isin(list(salts)), listed).otherwise(1)
     salt = F.pmod(F.hash("*"), F.when(F.col(key).isNull(), n_shares).otherwise(n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     partners = unique.withColumn("_salt", every_salt).hint("merge")

@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session, whose executors share one disk, may go without that setting.
+    Only a local session, whose executors share one disk, may go without that setting. It gets
+    a temporary folder, which is removed when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -57,8 +59,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="almoner-"))
-    return context.getCheckpointDir()
+    return _temporary_folder().name
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="almoner-", ignore_cleanup_errors=True)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -102,10 +108,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_space() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` whose tables are removed as soon as the block ends."""
+    made = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored, path = _write_scratch(rows)
+        made.append(_locate(rows.sparkSession, path))
+        return stored
+
+    try:
+        yield keep
+    finally:
+        for file_system, location in made:
+            file_system.delete(location, True)
+
+
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows in a scratch table. It is removed after the block, unless the block fails."""
-    stored, path = _write_scratch(rows)
-    yield stored
-    file_system, location = _locate(rows.sparkSession, path)
-    file_system.delete(location, True)
+    """Hold rows in a scratch table for the length of the block."""
+    with scratch_space() as keep:
+        yield keep(rows)
