@@ -62,6 +62,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
+def elements(array: Column, start: Column, n: Column | int) -> Column:
+    """``n`` elements from position ``start`` on. Inside a loop, ``slice`` copies the whole array."""
+    return F.transform(F.array_repeat(start, n), lambda first, step: array[first + step])
+
+
 def per_text(function: Callable[[bytes], object], result: pa.DataType) -> Column:
     """A Python function of each text's UTF-8 bytes, applied to Arrow batches."""
 

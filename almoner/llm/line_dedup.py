@@ -14,7 +14,7 @@ lack one, are ordered by a hash. Repeated rows count once and get the same resul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.documents import ROW_KEY, doc_id, let, row_key, text
+from almoner.llm.documents import ROW_KEY, doc_id, elements, let, row_key, text
 from almoner.llm.occurrences import with_earlier
 from almoner.operators.joins import balanced_join
 from almoner.storage import materialize, scratch_space
@@ -69,13 +69,16 @@ def _hashed_lines() -> Column:
 
 def _winnow(width: int) -> Column:
     """The ``position`` and ``fingerprint`` of each line that is the first minimum of a window."""
+    lines = F.col("lines")
 
     def minimum(start: Column) -> Column:
-        window = F.slice("lines", start + 1, width)["hash"]
-        position = start + F.array_position(window, F.array_min(window)).cast("int") - 1
-        return F.struct(position.alias("position"), F.array_min(window).alias("fingerprint"))
+        window = elements(lines, start, width)["hash"]
+        return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - width), minimum))
+    minima = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(lines) - width), minimum))
+    return F.transform(
+        minima, lambda at: F.struct(at.alias("position"), lines[at]["hash"].alias("fingerprint"))
+    )
 
 
 def _extend(width: int) -> Column:
@@ -89,7 +92,7 @@ def _extend(width: int) -> Column:
     def window(start: Column) -> Column:
         return F.struct(
             start.alias("start"),
-            F.slice(lines, start + 1, width)["hash"].alias("hashes"),
+            elements(lines, start, width)["hash"].alias("hashes"),
             lines[start]["number"].alias("first_line"),
             lines[start + width - 1]["number"].alias("last_line"),
         )
@@ -117,5 +120,5 @@ def _chain(matches: Column, width: int) -> Column:
 def _without_runs(lines: Column, runs: Column) -> Column:
     starts = F.array_prepend(runs["end"], 0)
     ends = F.array_append(runs["start"], F.size(lines))
-    between = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    between = F.zip_with(starts, ends, lambda start, end: elements(lines, start, end - start))
     return F.array_join(F.flatten(between), "\n")

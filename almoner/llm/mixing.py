@@ -26,6 +26,7 @@ from almoner.llm.documents import (
     SPACE,
     WORD,
     doc_id,
+    elements,
     let,
     one_row_per,
     row_key,
@@ -92,7 +93,7 @@ class Mix:
         rows = documents.select(_stream(), *row_key(), tokens, F.lit(0).alias("tiebreak"))
 
         def fill(span: Column) -> Column:
-            return span.withField("part", F.slice("tokens", span.first_token + 1, span.n_tokens))
+            return span.withField("part", _part_of(F.col("tokens"), span))
 
         fields = ["shard", "slot", "source", "place", "doc_id", "first_token", "n_tokens"]
         parts = self._attach(rows, [], fields).select(F.inline(F.transform("spans", fill)))
@@ -110,7 +111,7 @@ class Mix:
         joined = self._attach(rows, ["epoch", "size"], ["first_token", "n_tokens"])
 
         def taken_words(all_words: Column) -> Column:
-            parts = F.transform("spans", lambda s: F.slice(all_words, s.first_token + 1, s.n_tokens))
+            parts = F.transform("spans", lambda span: _part_of(all_words, span))
             return F.array_join(F.flatten(parts), "")
 
         n_taken = F.aggregate("spans", F.lit(0), lambda total, span: total + span.n_tokens)
@@ -163,6 +164,10 @@ def plan_mix(
         return Mix(materialize(spans.drop("offset", "length")))
 
 
+def _part_of(tokens: Column, span: Column) -> Column:
+    return elements(tokens, span.first_token, span.n_tokens)
+
+
 def _stream() -> Column:
     """A key for the source that is never null."""
     named = F.concat(F.lit("="), F.col("source").cast("string"))
