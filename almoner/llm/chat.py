@@ -70,6 +70,9 @@ class ChatTemplate:
         controls = self.control_strings
         if len(self.escape) != 1 or any(len(it) < 2 or self.escape in it for it in controls):
             raise ValueError("control strings need two characters, none of them the escape")
+        endings = tuple(it[cut:] for it in controls for cut in range(1, len(it)))
+        if any(it.startswith(endings) for it in controls):
+            raise ValueError("no control string may begin the way that one ends")
         parts = _FIELD.split(self.turn_pattern)
         if parts[1::2] != ["role", "text"]:
             raise ValueError("a turn needs {role} and then {text}, once each")
