@@ -3,19 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast would also take "1d", "0x1p3", "NaN" and "Infinity".
+# Spark's own cast would also take "1d", "0x1p3", "NaN", "Infinity" and control characters.
 _DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _BARE_INTEGER = r"\A[+-]?\d+\z"
 
 
 def integer(text: Column, sql_type: str = "bigint") -> Column:
     """Digits with an optional sign and surrounding white space, within the type's range."""
-    return text.try_cast(sql_type)
+    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
 def bare_integer(text: Column, sql_type: str = "bigint") -> Column:
     """Like ``integer``, but without surrounding white space."""
-    return F.when(text.rlike(_BARE_INTEGER), integer(text, sql_type))
+    return F.when(text.rlike(_BARE_INTEGER), text.try_cast(sql_type))
 
 
 def is_finite(number: Column) -> Column:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,13 +34,14 @@ def versions(documents: DataFrame) -> DataFrame:
 def matching_texts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """``versions`` plus ``matches``: for each field, the texts at its path in document order.
 
-    An element that is empty or has child elements has the text "".
+    Paths match in the root's default namespace, or in none if it declares none. An element that
+    is empty or has child elements has the text "".
     """
     paths = {layout: [field.path(layout) for field in fields] for layout in LAYOUTS}
     trees = {}
 
-    def read(root: Element, version_year: int) -> list[list[str]]:
-        layout, namespace = layout_of(version_year), root.tag[: root.tag.rfind("}") + 1]
+    def read(body: str, root: Element, version_year: int) -> list[list[str]]:
+        layout, namespace = layout_of(version_year), _default_namespace(body)
         if (layout, namespace) not in trees:
             trees[layout, namespace] = _merge_paths(paths[layout], namespace)
         found = [[] for _ in paths[layout]]
@@ -54,6 +56,25 @@ def leaf_counts(documents: DataFrame) -> DataFrame:
     return _scan(documents, _count_leaves, pa.field("leaves", pa.map_(pa.string(), pa.int64())))
 
 
+class _RootReached(Exception):
+    """Ends a parse at the first element, and carries that element's attributes."""
+
+
+def _default_namespace(body: str) -> str:
+    """What the root of a well-formed body declares, as it prefixes tags. Trees do not keep this."""
+
+    def stop(name: str, attributes: dict[str, str]) -> None:
+        raise _RootReached(attributes)
+
+    parser, declared = expat.ParserCreate(), None
+    parser.StartElementHandler = stop
+    try:
+        parser.Parse(body, True)
+    except _RootReached as root:
+        declared = root.args[0].get("xmlns")
+    return "{" + declared + "}" if declared else ""
+
+
 def _merge_paths(paths: Sequence[str | None], namespace: str) -> _Steps:
     """Merge paths into one tree, so that a single walk over a document serves them all."""
     top = {}
@@ -76,7 +97,7 @@ def _follow(parent: Element, steps: _Steps, found: list[list[str]]) -> None:
                 _follow(child, below, found)
 
 
-def _count_leaves(root: Element, version_year: int) -> list[tuple[str, int]]:
+def _count_leaves(body: str, root: Element, version_year: int) -> list[tuple[str, int]]:
     leaves, unvisited = [], [("", root)]
     while unvisited:
         prefix, parent = unvisited.pop()
@@ -90,7 +111,7 @@ def _count_leaves(root: Element, version_year: int) -> list[tuple[str, int]]:
 
 
 def _scan(
-    documents: DataFrame, read: Callable[[Element, int], object], content: pa.Field
+    documents: DataFrame, read: Callable[[str, Element, int], object], content: pa.Field
 ) -> DataFrame:
     """Parse each body once and apply ``read`` to those that are well formed and versioned."""
     schema = pa.schema(
@@ -105,7 +126,7 @@ def _scan(
         version = _VERSION.match(root.get("returnVersion", ""))
         if not version:
             return None, None, None
-        return None, int(version[1]), read(root, int(version[1]))
+        return None, int(version[1]), read(body, root, int(version[1]))
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,7 +55,7 @@ def texts_at(root: minidom.Element, path: str | None) -> list[str]:
     found = [root] if path else []
     for name in (path or "").split("/"):
         named = [it for parent in found for it in children(parent) if it.localName == name]
-        found = [it for it in named if it.namespaceURI == root.namespaceURI]
+        found = [it for it in named if (it.namespaceURI or "") == root.getAttribute("xmlns")]
     return ["" if children(element) else text_of(element) for element in found]
 
 

@@ -1,5 +1,6 @@
 """XML extraction and the audits of layouts."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -64,6 +65,17 @@ CASES = {
     "other_case": (document(board(5).lower()), {"n_board": 0}),
     "other_path": (document(f"<Other>{board(5)}</Other>"), {"n_board": 0}),
     "other_namespace": (document('<EmployeeCnt xmlns="urn:x">5</EmployeeCnt>'), {"n_employees": 0}),
+    "prefixed_root": (
+        document(board(7), ein="123")
+        .replace("<Return ", '<e:Return xmlns:e="urn:x" ')
+        .replace("</Return>", "</e:Return>"),
+        {"status": "ok", "ein": "123", "n_board": 7},
+    ),
+    "all_prefixed": (
+        re.sub("<(/?)", r"<\1e:", document(board(7))).replace("xmlns", "xmlns:e"),
+        {"status": "ok", "ein": "0", "n_board": 0},
+    ),
+    "control_character": (document(board("&#127;7")), {"status": "bad_number"}),
     "padded_number": (document(board("\n +007 ")), {"n_board": 7}),
     "empty_number": (document(board("")), {"status": "bad_number", "ein": None}),
     "decimal_count": (document(board("7.0")), {"status": "bad_number"}),
