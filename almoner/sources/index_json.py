@@ -13,8 +13,11 @@ LIST_ORDER = ("index_year", "file_id", "place")
 # entry_id is the index year followed by the place in that year's list.
 _ENTRY_IDS_PER_YEAR = 10**14
 
+# A large file's entries go on in parts of this size, so that many tasks share them.
+ENTRIES_PER_PART = 50_000
+
 _ENTRY = "struct<EIN: string, TaxPeriod: string, FormType: string, URL: string>"
-_ENCLOSED_FILE = f"file struct<__entries: array<{_ENTRY}>>, ended boolean, broken string"
+_ENTRY_LIST = f"entries array<{_ENTRY}>, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,21 +35,33 @@ def parse_index_files(files: DataFrame) -> DataFrame:
 
     A body is an array of entries, either bare or under the key Filings<year>.
     """
-    body, year = F.col("body"), F.col("index_year")
-    # Both forms are given the same key, so that one declared schema fits every year.
-    keyed = F.when(body.rlike(r"\A\s*\["), F.format_string('{"__entries":%s}', body)).otherwise(
-        F.regexp_replace(body, F.format_string(r'"Filings%04d"\s*:', year), F.lit('"__entries":'))
-    )
-    # from_json ignores whatever follows the first value. Inside another object that is an error.
-    enclosed = F.when(year.isNotNull(), F.format_string('{"file":%s,"ended":true}', keyed))
+    body, key = F.col("body"), F.format_string("$.Filings%04d", "index_year")
     named = files.withColumn("index_year", index_year())
-    parsed = with_computed(named, json=F.from_json(enclosed, _ENCLOSED_FILE, _STRICT_JSON))
-    return parsed.selectExpr(
-        "file_id",
-        "file_name",
-        "index_year",
-        "IF(json.ended AND json.broken IS NULL, json.file.__entries, NULL) AS entries",
-    )
+    value = F.when(body.rlike(r"\A\s*\["), body).otherwise(_json_at(body, key))
+    is_readable = F.col("index_year").isNotNull() & _is_one_json_value(body)
+    found = with_computed(named, value=F.when(is_readable, value))
+
+    # A string under the key also comes back as bare text, but it has no first element.
+    has_element = _json_at(body, F.concat(key, F.lit("[0]"))).isNotNull()
+    is_list = (F.col("value") == body) | (F.col("value") == "[]") | has_element
+    enclosed = F.when(is_list, F.format_string('{"entries":%s}', "value"))
+    parsed = with_computed(found, json=F.from_json(enclosed, _ENTRY_LIST, _STRICT_JSON))
+    entries = "IF(json.broken IS NULL, json.entries, NULL) AS entries"
+    return parsed.selectExpr("file_id", "file_name", "index_year", entries)
+
+
+def _json_at(text: Column, path: Column) -> Column:
+    return F.call_function("get_json_object", text, path)
+
+
+def _is_one_json_value(text: Column) -> Column:
+    """Spark's JSON functions ignore whatever follows the first value.
+
+    So the text is read as the start of an array that ends with the text's own digest, which it
+    cannot contain. Only a single whole value makes that digest the second element.
+    """
+    enclosed = F.format_string('[%s,"%s"]', text, F.md5(text))
+    return F.get(F.from_json(enclosed, "array<string>", _STRICT_JSON), 1) == F.md5(text)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
@@ -78,13 +93,17 @@ def list_entries(parsed: DataFrame) -> DataFrame:
 def number_entries(narrowed: DataFrame) -> DataFrame:
     """``list_entries`` with ``index_pos``, the place in the year's list, and an ``entry_id``.
 
-    Only files are ranked: an entry's position is its file's offset plus its place in the file.
-    ``narrowed`` comes from ``of_form_type`` and is read three times, so it is best stored.
+    Only the sizes of files are ranked: an entry's position is its file's offset plus its place in
+    the file. ``narrowed`` comes from ``of_form_type`` and is read repeatedly, so it is best stored.
     """
-    files = narrowed.where("n > 0")
-    ranges = quantile_range(files, "file_id")
-    placed = running_totals(files, ["n"], ["file_id"], ranges, ["index_year"])
-    return list_entries(placed).selectExpr(
+    sizes = narrowed.where("n > 0").select("index_year", "file_id", "n")
+    ranges = quantile_range(sizes, "file_id")
+    offsets = running_totals(sizes, ["n"], ["file_id"], ranges, ["index_year"]).selectExpr(
+        "file_id", "n_before", f"explode(sequence(0L, n div {ENTRIES_PER_PART})) AS part"
+    )
+    entries = list_entries(narrowed).withColumn("part", F.expr(f"place div {ENTRIES_PER_PART}"))
+    placed = entries.repartition("file_id", "part").join(offsets, ["file_id", "part"], "left")
+    return placed.selectExpr(
         "*",
         "n_before + place AS index_pos",
         f"index_year * {_ENTRY_IDS_PER_YEAR} + n_before + place AS entry_id",
