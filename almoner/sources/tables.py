@@ -45,10 +45,6 @@ SCHEMAS = {
     },
 }
 
-# A dictionary is configuration and is sent to every task. The form and all its schedules
-# together have fewer elements than this.
-MAX_DICTIONARY_FIELDS = 20_000
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping of column names to SQL types, as a schema that Spark accepts."""
@@ -86,8 +82,6 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
 
 def read_extra_fields(spark: SparkSession, data_dir: str) -> list[Field]:
-    """The fields that a user has added to the dictionary."""
-    rows = read_table(spark, data_dir, "extra_fields").take(MAX_DICTIONARY_FIELDS + 1)
-    if len(rows) > MAX_DICTIONARY_FIELDS:
-        raise ValueError(f"extra_fields has more than {MAX_DICTIONARY_FIELDS} fields")
+    """The fields that a user has added to the dictionary: configuration, sent to every task."""
+    rows = read_table(spark, data_dir, "extra_fields").collect()
     return [Field(row.field_name, row.data_type, row.old_path, row.new_path) for row in rows]
