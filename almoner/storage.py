@@ -1,11 +1,13 @@
 """Folders on shared storage, addressed through the same file systems that Spark uses."""
 
 import logging
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(path: str) -> str:
+    """A path in a form that means the same on every executor: with a scheme, or absolute."""
+    return path if urlparse(path).scheme else os.path.abspath(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -110,7 +117,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_space() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a ``materialize`` whose tables are removed as soon as the block ends."""
+    """Gives a ``materialize`` whose tables are removed after the block, unless the block fails."""
     made = []
 
     def keep(rows: DataFrame) -> DataFrame:
@@ -118,11 +125,9 @@ def scratch_space() -> Iterator[Callable[[DataFrame], DataFrame]]:
         made.append(_locate(rows.sparkSession, path))
         return stored
 
-    try:
-        yield keep
-    finally:
-        for file_system, location in made:
-            file_system.delete(location, True)
+    yield keep
+    for file_system, location in made:
+        file_system.delete(location, True)
 
 
 @contextmanager
