@@ -1,58 +1,42 @@
-"""Write many texts at once by drawing word after word from a language model.
+"""Write many texts at once by drawing word after word from a language model."""
 
-A model is given as ``choices``: for each depth of context that it uses, a table with a row per
-``context`` and possible next word ``dst``. A row has a ``weight``, and repeats its context's
-``fallback``, the weight of leaving the choice to the next shorter context. A text ends early
-where no context offers a word.
-"""
-
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import draws
-from almoner.operators.joins import salted_lookup
+from almoner.models.next_word import POSITIONS_AT_ONCE, NextWordModel
 from almoner.operators.vocabulary import FIRST_WORD_ID, PADDING_ID, Encoder
-from almoner.session import concurrently
-from almoner.storage import materialize
-
-# About 80 MB in each Python worker. This is enough for all word pairs of 2,000 ids.
-MAX_BROADCAST_CHOICES = 4_000_000
 
 
 def write_texts(
-    requests: DataFrame,
-    choices: Mapping[int, DataFrame],
-    encoder: Encoder,
-    n_words: int,
-    seed: str,
-    max_broadcast: int = MAX_BROADCAST_CHOICES,
+    requests: DataFrame, model: NextWordModel, encoder: Encoder, n_words: int, seed: str
 ) -> DataFrame:
     """Add ``is_known`` and a ``mission_text`` that starts with each request's ``word``.
 
-    A word outside the vocabulary gets no text. A model of up to ``max_broadcast`` rows is sent
-    to the tasks; a larger one stays in tables and is joined at every step. Both ways use the
-    same draws and write the same texts.
+    Only real words are drawn, and a text ends early where the model offers none. A word outside
+    the vocabulary gets no text. The model goes to the tasks, so nothing is shuffled or stored.
     """
-    spark = requests.sparkSession
-    starts = requests.select("request_id", "word", encoder.id_of(F.col("word")).alias("start"))
-    known = starts.where(F.col("start") >= FIRST_WORD_ID)
+    shared = requests.sparkSession.sparkContext.broadcast(model)
 
-    depths = sorted(choices, reverse=True)
-    tables = concurrently(spark, lambda depth: materialize(_bounds(choices[depth])), depths)
-    sizes = concurrently(spark, lambda table: table.count(), tables)
-    if sum(sizes) <= max_broadcast:
-        walked = _walk_in_tasks(known, dict(zip(depths, tables)), encoder.n_ids, n_words, seed)
-    else:
-        menus = {
-            depth: (_menus(table), size <= max_broadcast)
-            for depth, table, size in zip(depths, tables, sizes)
-        }
-        walked = _walk_by_joins(known, menus, encoder.n_ids, n_words, seed)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), POSITIONS_AT_ONCE):
+                part = batch.slice(first, POSITIONS_AT_ONCE)
+                chances = part["draws"].flatten().to_numpy().reshape(len(part), n_words)
+                ids = _continue(shared.value, part["start"].to_numpy(), chances)
+                texts = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, n_words), ids.ravel())
+                yield part.select(["request_id", "word"]).append_column("ids", texts)
 
+    starts = requests.select("request_id", "word", encoder.id_of(F.col("word")).alias("start"))
+    steps = F.sequence(F.lit(0), F.lit(n_words - 1))
+    known = starts.where(F.col("start") >= FIRST_WORD_ID).withColumn(
+        "draws", F.transform(steps, lambda step: draws.uniform(seed, "request_id", step))
+    )
+    walked = known.mapInArrow(walk, "request_id bigint, word string, ids array<int>")
     written = walked.select("request_id", "word", encoder.decode("ids").alias("mission_text"))
     unknown = starts.where(F.col("start") < FIRST_WORD_ID).drop("start")
     return written.unionByName(unknown, allowMissingColumns=True).selectExpr(
@@ -60,100 +44,15 @@ def write_texts(
     )
 
 
-def _bounds(choices: DataFrame) -> DataFrame:
-    """Give each word its stretch of [0, 1), up to ``bound``. The rest of it falls back."""
-    in_order = Window.partitionBy("context").orderBy("dst")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bound = F.sum("weight").over(in_order) / (F.sum("weight").over(whole) + F.col("fallback"))
-    return choices.select("context", "dst", bound.alias("bound"))
-
-
-def _draw(seed: str, step: Column) -> Column:
-    return draws.uniform(seed, "request_id", step)
-
-
-def _walk_in_tasks(
-    starts: DataFrame, levels: Mapping[int, DataFrame], n_ids: int, n_words: int, seed: str
-) -> DataFrame:
-    """Advance a whole batch of texts by one word at a time, with the model in memory."""
-    tables = []
-    for depth, level in levels.items():
-        rows = level.toArrow().sort_by([("context", "ascending"), ("dst", "ascending")])
-        # Complex numbers sort by context and then by bound, so one search finds both.
-        keys = rows["context"].to_numpy() + 1j * rows["bound"].to_numpy()
-        guarded = np.concatenate([[-1], keys, [np.inf]])
-        tables.append((n_ids**depth, guarded, np.pad(rows["dst"].to_numpy(), 1)))
-    model = starts.sparkSession.sparkContext.broadcast(tables)
-    n_older_contexts = n_ids ** (max(levels) - 1)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chance = batch["draws"].flatten().to_numpy().reshape(len(batch), n_words)
-            ids = np.zeros((len(batch), n_words), np.int32)
-            ids[:, 0] = context = batch["start"].to_numpy().astype(np.int64)
-            for step in range(1, n_words):
-                ids[:, step] = _pick(model.value, context, chance[:, step])
-                context = context % n_older_contexts * n_ids + ids[:, step]
-            texts = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, n_words), ids.ravel())
-            yield batch.select(["request_id", "word"]).append_column("ids", texts)
-
-    steps = F.sequence(F.lit(0), F.lit(n_words - 1))
-    drawn = starts.withColumn("draws", F.transform(steps, lambda step: _draw(seed, step)))
-    return drawn.mapInArrow(walk, "request_id bigint, word string, ids array<int>")
-
-
-def _pick(tables: list, context: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    picked = np.full(len(context), PADDING_ID)
-    for n_contexts, keys, next_ids in tables:
-        recent = context % n_contexts
-        found = np.searchsorted(keys, recent + 1j * chance, side="right")
-        is_chosen = (picked == PADDING_ID) & (keys[found].real == recent)
-        picked = np.where(is_chosen, next_ids[found], picked)
-        passed = np.where(keys[found - 1].real == recent, keys[found - 1].imag, 0.0)
-        chance = (chance - passed) / (1 - passed)
-    return picked
-
-
-def _menus(level: DataFrame) -> DataFrame:
-    """One row per context with all its words, of which there is one per id at most."""
-    menu = F.sort_array(F.collect_list(F.struct("dst", "bound")))
-    return materialize(level.groupBy(F.col("context").alias("recent")).agg(menu.alias("menu")))
-
-
-def _walk_by_joins(
-    starts: DataFrame,
-    levels: Mapping[int, tuple[DataFrame, bool]],
-    n_ids: int,
-    n_words: int,
-    seed: str,
-) -> DataFrame:
-    """Advance all texts by one word per Spark job, storing each step to keep the plan short."""
-    n_older_contexts = n_ids ** (max(levels) - 1)
-    texts = starts.selectExpr(
-        "request_id", "word", "array(start) AS ids", "bigint(start) AS context"
-    )
+def _continue(model: NextWordModel, starts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Advance some texts together, each by its own draws from [0, 1)."""
+    n_texts, n_words = chances.shape
+    ids = np.full((n_texts, model.depth + n_words), PADDING_ID, np.int32)
+    ids[:, model.depth] = starts
     for step in range(1, n_words):
-        texts = texts.withColumns({"chance": _draw(seed, F.lit(step)), "picked": F.lit(None)})
-        for depth, (menus, is_small) in levels.items():
-            texts = texts.withColumn("recent", F.col("context") % n_ids**depth)
-            texts = _with_menu(texts, menus, is_small).selectExpr(
-                *("request_id", "word", "ids", "context"),
-                "coalesce(picked, get(filter(menu, it -> it.bound > chance), 0).dst) AS picked",
-                "coalesce(array_max(menu.bound), 0D) AS passed",
-                "try_divide(chance - passed, 1 - passed) AS chance",
-            ).drop("passed")
-        texts = materialize(
-            texts.fillna({"picked": PADDING_ID}).selectExpr(
-                "request_id",
-                "word",
-                "array_append(ids, picked) AS ids",
-                f"context % {n_older_contexts} * {n_ids} + picked AS context",
-            )
-        )
-    return texts
-
-
-def _with_menu(texts: DataFrame, menus: DataFrame, is_small: bool) -> DataFrame:
-    if is_small:
-        return texts.join(F.broadcast(menus), "recent", "left")
-    return salted_lookup(texts, ["recent"], ["request_id"], lambda keys: keys.join(menus, "recent"))
+        recent = ids[:, step : step + model.depth][:, ::-1]
+        bounds = model.weights(recent)[:, FIRST_WORD_ID:].cumsum(axis=1, dtype=float)
+        is_beyond = bounds > chances[:, [step]] * bounds[:, -1:]
+        drawn = FIRST_WORD_ID + is_beyond.argmax(axis=1)
+        ids[:, model.depth + step] = np.where(is_beyond[:, -1], drawn, PADDING_ID)
+    return ids[:, model.depth :]

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.operators.vocabulary import FIRST_WORD_ID, PADDING_ID
+from almoner.models.next_word import NextWordModel
+from almoner.operators.vocabulary import PADDING_ID
 
 
 def count_pairs(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,11 +26,12 @@ def transitions(encoded: DataFrame) -> DataFrame:
     return count_pairs(encoded).withColumn("p", share)
 
 
-def word_choices(pair_counts: DataFrame) -> dict[int, DataFrame]:
-    """The chain restricted to real words, in the form that ``generation`` takes."""
-    words = pair_counts.where(F.col("dst") >= FIRST_WORD_ID)
-    choices = words.selectExpr("bigint(src) AS context", "dst", "n AS weight", "0D AS fallback")
-    return {1: choices}
+def chain(encoded: DataFrame, n_ids: int) -> NextWordModel:
+    """The model in which the next id depends on the last alone, in proportion to their count."""
+    src, dst, n = map(np.asarray, count_pairs(encoded).toArrow().columns)
+    counts = np.zeros((1, n_ids, n_ids), np.float32)
+    counts[0, src, dst] = n
+    return NextWordModel(counts)
 
 
 def evaluate(encoded: DataFrame) -> DataFrame:

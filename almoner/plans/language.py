@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.models import markov
 from almoner.models.generation import write_texts
-from almoner.models.ngram import NgramModel
+from almoner.models.next_word import NextWordModel
 from almoner.operators import sampling
 from almoner.operators.vocabulary import Encoder, with_next_ids
 from almoner.plans.inputs import Inputs
-from almoner.plans.text import shared_encoder
+from almoner.plans.text import N_IDS, SEQUENCE_LENGTH
 from almoner.reporting import report_rows
+from almoner.sources.tables import spread
 from almoner.storage import materialize
 
 
@@ -24,60 +25,96 @@ def training_batches(
     return with_next_ids(_encoded(batches, encoder))
 
 
-def word_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_transitions(
+    spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Estimate the probability of each word id following another, padding and unknown included."""
-    return markov.transitions(_encoded(*_corpus(Inputs(spark, data_dir))))
+    return markov.transitions(_encoded(*_corpus(Inputs(spark, data_dir), n_ids, length)))
 
 
-def next_word_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_word_metrics(
+    spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Measure how well word transitions predict their own missions and held-out ones."""
-    return markov.evaluate(_encoded(*_split_corpus(Inputs(spark, data_dir))))
+    return markov.evaluate(_encoded(*_split_corpus(Inputs(spark, data_dir), n_ids, length)))
 
 
 def markov_missions(
-    spark: SparkSession, data_dir: str, *, n_words: int = 200, seed: str = "markov"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_words: int = 200,
+    seed: str = "markov",
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Write a mission for every row of ``start_words`` by following the word transitions."""
     inputs = Inputs(spark, data_dir)
-    missions, encoder = _corpus(inputs)
-    choices = markov.word_choices(markov.count_pairs(_encoded(missions, encoder)))
-    return write_texts(inputs.table("start_words"), choices, encoder, n_words, seed)
-
-
-def next_word_model(spark: SparkSession, data_dir: str, *, depth: int = 2) -> DataFrame:
+    missions, encoder = _corpus(inputs, n_ids, length)
+    model = markov.chain(_encoded(missions, encoder), encoder.n_ids)
+    return write_texts(_requests(inputs), model, encoder, n_words, seed)
+
+
+def next_word_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    depth: int = 2,
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
     """Train a language model that looks back ``depth`` words, and score held-out missions.
 
-    Its cross-entropy and accuracy on the training missions are logged.
+    The model holds ``depth`` times ``n_ids`` squared numbers. Its cross-entropy and accuracy on
+    the training missions are logged.
     """
-    missions, encoder = _split_corpus(Inputs(spark, data_dir))
-    encoded = _encoded(missions, encoder)
-    model = NgramModel.fit(encoded.where("split = 'train'"), encoder.n_ids, depth)
-    report_rows("language model on its training missions", model.training_metrics())
-    return model.score(encoded.where("split = 'test'"))
+    missions, encoder = _split_corpus(Inputs(spark, data_dir), n_ids, length)
+    encoded = _encoded(spread(missions, "ein"), encoder)
+    model = NextWordModel.fit(encoded.where("split = 'train'"), encoder.n_ids, depth)
+    scores = materialize(model.score(encoded))
+    on_training_rows = scores.where("split = 'train'").selectExpr(
+        "count(*) AS n_positions",
+        "avg(-ln(p_target)) AS cross_entropy",
+        "avg(int(predicted_id = target_id)) AS accuracy",
+    )
+    report_rows("language model on its training missions", on_training_rows)
+    return scores.where("split = 'test'").drop("split")
 
 
 def learned_mission_texts(
-    spark: SparkSession, data_dir: str, *, depth: int = 2, n_words: int = 200, seed: str = "learned"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    depth: int = 2,
+    n_words: int = 200,
+    seed: str = "learned",
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Write a mission for every row of ``start_words`` by drawing from the language model.
 
-    The model learns from all missions here. It sees more context than the word transitions do,
-    so its texts read better.
+    The model learns from all missions here, and sees more context than the word transitions do.
     """
     inputs = Inputs(spark, data_dir)
-    missions, encoder = _corpus(inputs)
-    model = NgramModel.fit(_encoded(missions, encoder), encoder.n_ids, depth)
-    return write_texts(inputs.table("start_words"), model.word_choices(), encoder, n_words, seed)
+    missions, encoder = _corpus(inputs, n_ids, length)
+    model = NextWordModel.fit(_encoded(missions, encoder), encoder.n_ids, depth)
+    return write_texts(_requests(inputs), model, encoder, n_words, seed)
+
+
+def _requests(inputs: Inputs) -> DataFrame:
+    return spread(inputs.table("start_words"), "request_id")
 
 
-def _corpus(inputs: Inputs) -> tuple[DataFrame, Encoder]:
+def _corpus(
+    inputs: Inputs, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> tuple[DataFrame, Encoder]:
     missions = materialize(inputs.drawn_missions())
-    return missions, shared_encoder(missions)
+    return missions, Encoder.fit(missions, n_ids, length)
 
 
-def _split_corpus(inputs: Inputs) -> tuple[DataFrame, Encoder]:
+def _split_corpus(inputs: Inputs, n_ids: int, length: int) -> tuple[DataFrame, Encoder]:
     missions = sampling.assign_splits(inputs.drawn_missions(), validation=Fraction(0))
-    return missions, shared_encoder(missions)
+    return missions, Encoder.fit(missions, n_ids, length)
 
 
 def _encoded(missions: DataFrame, encoder: Encoder) -> DataFrame:

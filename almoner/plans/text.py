@@ -32,15 +32,17 @@ def mission_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.withColumn("n_tokens", F.size("tokens"))
 
 
-def mission_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mission_vocabulary(spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS) -> DataFrame:
     """Rank the commonest words. Each organization counts once, so frequent filers do not rule."""
-    return vocabulary.rank_words(Inputs(spark, data_dir).drawn_missions(), N_IDS)
+    return vocabulary.rank_words(Inputs(spark, data_dir).drawn_missions(), n_ids)
 
 
-def encode_missions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every mission of the panel as 50 word ids: 1 for an unknown word, 0 as padding."""
+def encode_missions(
+    spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Encode every mission of the panel as ``length`` word ids: 1 if unknown, 0 as padding."""
     inputs = Inputs(spark, data_dir)
-    encoder = shared_encoder(inputs.drawn_missions())
+    encoder = Encoder.fit(inputs.drawn_missions(), n_ids, length)
     return inputs.panel("mission").select(*KEY, encoder.encode().alias("ids"))
 
 

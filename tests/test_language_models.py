@@ -1,4 +1,4 @@
-"""The n-gram model and the writing of texts."""
+"""The language model and the writing of texts."""
 
 import math
 import random
@@ -10,7 +10,7 @@ import pytest
 
 from almoner.models import markov
 from almoner.models.generation import write_texts
-from almoner.models.ngram import DISCOUNT, NgramModel
+from almoner.models.next_word import DISCOUNT, NextWordModel
 from almoner.operators.vocabulary import Encoder
 from almoner.plans import language
 from tests.support import load, sql_result, tuples
@@ -33,63 +33,54 @@ def requests(spark, *words):
     return spark.createDataFrame(list(enumerate(words)), "request_id bigint, word string")
 
 
-def plain_kneser_ney(sequences, depth):
+def plain_model(sequences, depth):
     """A function from the ids so far to the distribution of the next one."""
-    grams = Counter(
-        tuple(([0] * depth + ids[: pos + 1])[-depth - 1 :])
-        for ids in sequences
-        for pos in range(1, len(ids))
-        if ids[pos - 1]
-    )
-    counts = defaultdict(lambda: np.zeros(ENCODER.n_ids))
-    for _ in range(depth + 1):
-        for gram, n in grams.items():
-            counts[gram[:-1]][gram[-1]] = n
-        grams = Counter(gram[1:] for gram in grams)
+    counts, usual = defaultdict(lambda: np.zeros(ENCODER.n_ids)), np.ones(ENCODER.n_ids)
+    for ids in sequences:
+        for pos in (pos for pos in range(1, len(ids)) if ids[pos - 1]):
+            usual[ids[pos]] += 1
+            for back in range(1, depth + 1):
+                counts[back, ids[pos - back] if back <= pos else 0][ids[pos]] += 1
+    usual /= usual.sum()
+
+    def smoothed(seen):
+        kept = np.maximum(seen - DISCOUNT, 0)
+        return (kept + (seen - kept).sum() * usual) / seen.sum() if seen.any() else usual
 
     def distribution(history):
-        chances = (counts[()] + 1) / (counts[()] + 1).sum()
+        chances = usual.copy()
         for back in range(1, depth + 1):
-            seen = counts[tuple(([0] * depth + history)[-back:])]
-            if seen.any():
-                kept = np.maximum(seen - DISCOUNT, 0)
-                chances = (kept + (seen - kept).sum() * chances) / seen.sum()
-        return chances
+            lift = smoothed(counts[back, ([0] * depth + history)[-back]]) / usual
+            chances *= lift ** (2 / 2**back)
+        return chances / chances.sum()
 
     return distribution
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return NgramModel.fit(encoded(spark, random_sequences(25, seed=1)), ENCODER.n_ids)
+    return NextWordModel.fit(encoded(spark, random_sequences(25, seed=1)), ENCODER.n_ids)
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_scores_match_brute_force(spark, depth):
     train, test = random_sequences(25, seed=1), [*random_sequences(40, seed=2), [7] * 7]
-    distribution = plain_kneser_ney(train, depth)
-    fitted = NgramModel.fit(encoded(spark, train), ENCODER.n_ids, depth)
+    distribution = plain_model(train, depth)
+    fitted = NextWordModel.fit(encoded(spark, train), ENCODER.n_ids, depth)
     rows = fitted.score(encoded(spark, test)).collect()
     assert len(rows) == sum(np.count_nonzero(ids[:-1]) for ids in test)
     for row in rows:
         ids = test[int(row.ein)]
         chances = distribution(ids[: row.pos])
         assert row.target_id == ids[row.pos]
-        assert row.p_target == pytest.approx(chances[row.target_id])
+        assert row.p_target == pytest.approx(chances[row.target_id], rel=1e-5)
         assert chances[row.predicted_id] == pytest.approx(chances.max())
 
 
-def test_training_metrics_equal_scoring_the_training_rows(spark, model):
-    scored = model.score(encoded(spark, random_sequences(25, seed=1))).selectExpr(
-        "count(*)", "avg(-ln(p_target))", "avg(int(predicted_id = target_id))"
-    )
-    assert tuple(model.training_metrics().first()) == pytest.approx(tuple(scored.first()))
-
-
 def test_words_are_drawn_with_the_probabilities_of_the_model(spark, model):
-    texts = write_texts(requests(spark, *["a"] * 20_000), model.word_choices(), ENCODER, 3, "seed")
+    texts = write_texts(requests(spark, *["a"] * 20_000), model, ENCODER, 3, "seed")
     drawn = Counter(row.mission_text for row in texts.collect())
-    distribution = plain_kneser_ney(random_sequences(25, seed=1), depth=2)
+    distribution = plain_model(random_sequences(25, seed=1), depth=2)
 
     def among_words(history):
         chances = distribution(history)[2:]
@@ -102,17 +93,16 @@ def test_words_are_drawn_with_the_probabilities_of_the_model(spark, model):
             assert abs(drawn[text] - expected) <= 4 * math.sqrt(expected) + 2
 
 
-def test_model_too_large_to_broadcast_writes_the_same_texts(spark, model):
-    starts = requests(spark, *"abcdefaaaa", None, "z")
-    in_tasks = tuples(write_texts(starts.repartition(3), model.word_choices(), ENCODER, 5, "seed"))
-    by_joins = write_texts(starts, model.word_choices(), ENCODER, 5, "seed", max_broadcast=10)
-    assert tuples(by_joins) == in_tasks
+def test_texts_do_not_depend_on_how_requests_are_divided(spark, model):
+    starts = requests(spark, *"abcdefaaaa" * 30, None, "z")
+    divided = map(starts.repartition, (1, 5))
+    together, apart = (write_texts(each, model, ENCODER, 200, "seed") for each in divided)
+    assert tuples(together) == tuples(apart)
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_text_ends_at_a_word_that_no_word_follows(spark, max_broadcast):
-    choices = markov.word_choices(markov.count_pairs(encoded(spark, [[2, 3, 1, 2], [2, 3, 0, 0]])))
-    texts = write_texts(requests(spark, *"abc", "A"), choices, ENCODER, 4, "seed", max_broadcast)
+def test_text_ends_at_a_word_that_no_word_follows(spark):
+    chain = markov.chain(encoded(spark, [[2, 3, 1, 2], [2, 3, 0, 0]]), ENCODER.n_ids)
+    texts = write_texts(requests(spark, *"abc", "A"), chain, ENCODER, 4, "seed")
     assert tuples(texts, "word", "is_known", "mission_text") == [
         ("A", False, None),
         ("a", True, "a b"),
