@@ -61,7 +61,7 @@ def stamp_filings(
     """Clean filings and note the place in load order of each row and of each nullable value."""
     place = _struct(*order)
     stamps = [f"IF({name} IS NULL, NULL, {place}) AS {name}_at" for name in nullable]
-    return clean_filings(filings.selectExpr(*KEY, *values, f"{place} AS loaded_at", *stamps))
+    return clean_filings(filings).selectExpr(*KEY, *values, f"{place} AS loaded_at", *stamps)
 
 
 def merge_stamped(

@@ -8,9 +8,11 @@ from almoner.operators.panel import LOAD_ORDER, pack_components
 from almoner.plans.inputs import Inputs
 from almoner.reporting import report
 from almoner.sources import csv_files
-from almoner.sources.tables import SCHEMAS
+from almoner.sources.tables import SCHEMAS, spread
 from almoner.sources.yearly import YearlyTable, count_by_year
-from almoner.storage import is_same_path, output_folder, table_path, working_copy
+from almoner.storage import is_same_path, materialize, output_folder, scratch_space, table_path
+
+ROWS_PER_FILE = 1_000_000
 
 _RECORD_KEY = {"index_year": "int", "row_no": "bigint", "batch_id": "bigint"}
 _BUNDLE_COLUMNS = _RECORD_KEY | {"is_valid": "boolean"} | VALUE_TYPES
@@ -25,27 +27,38 @@ def bundle_batches(spark: SparkSession, data_dir: str, *, output: str | None = N
     records; the batches themselves are never touched.
     """
     folder = output_folder(spark, output, "bundle_batches")
-    bundles = YearlyTable(spark, table_path(folder, "bundles"), _BUNDLE_COLUMNS)
-    invalid = YearlyTable(spark, table_path(folder, "invalid_records"), _INVALID_COLUMNS)
-
-    batches = Inputs(spark, data_dir).table("csv_batches")
-    n_records = dict(csv_files.split_batches(batches).groupBy("index_year").sum("n").collect())
-    with working_copy(csv_files.read_batches(batches)) as records:
-        bundles.replace(_in_order(records.drop("record"), "index_year", "row_no"), n_records)
+    return pack_components(store_bundles(Inputs(spark, data_dir), folder), has_values="is_valid")
+
+
+def store_bundles(inputs: Inputs, folder: str) -> DataFrame:
+    """Write and confirm the tables ``bundles`` and ``invalid_records``, and read the first back."""
+    bundles = YearlyTable(inputs.spark, table_path(folder, "bundles"), _BUNDLE_COLUMNS)
+    invalid = YearlyTable(inputs.spark, table_path(folder, "invalid_records"), _INVALID_COLUMNS)
+    with scratch_space() as keep:
+        files = keep(_split_files(inputs))
+        n_records = dict(files.groupBy("index_year").sum("n").collect())
+        records = keep(csv_files.read_batches(files))
+        in_order = _in_order(records.drop("record"), n_records, "index_year", "row_no")
+        bundles.replace(in_order, covering=n_records)
         invalid.replace(records.where("NOT is_valid"), covering=n_records)
         _confirm(bundles.read(n_records), n_records)
-    return pack_components(bundles.read(), has_values="is_valid")
+    return bundles.read()
 
 
 def union_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid CSV batch records to the stored filings by column name, cleaning nothing."""
     inputs = Inputs(spark, data_dir)
-    stored = inputs.table("filings").selectExpr(
-        "'stored' AS source", "index_year", "entry_id AS load_pos", *VALUES
+    records = csv_files.read_batches(materialize(_split_files(inputs)))
+    return pack_components(with_batch_records(inputs.table("filings"), records))
+
+
+def with_batch_records(filings: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored filings and valid batch records, each with its ``source`` and ``load_pos`` there."""
+    stored = filings.selectExpr("'stored' AS source", "index_year", "entry_id AS load_pos", *VALUES)
+    batched = records.where("is_valid").selectExpr(
+        "'batch' AS source", "index_year", "row_no AS load_pos", *VALUES
     )
-    records = csv_files.read_batches(inputs.table("csv_batches")).where("is_valid")
-    batched = records.selectExpr("'batch' AS source", "index_year", "row_no AS load_pos", *VALUES)
-    return pack_components(stored.unionByName(batched))
+    return stored.unionByName(batched)
 
 
 def filings_csv_export(
@@ -70,14 +83,19 @@ def filings_compact(spark: SparkSession, data_dir: str, *, output: str | None =
     n_rows = count_by_year(filings)
     # The row's place in its file lets even the copies of one entry be divided among tasks.
     placed = filings.selectExpr("*", "_metadata.row_index AS row_index")
-    compacted.replace(_in_order(placed, *LOAD_ORDER, "row_index"))
+    compacted.replace(_in_order(placed, n_rows, *LOAD_ORDER, "row_index"))
     _confirm(compacted.read(n_rows), n_rows)
     return pack_components(compacted.read())
 
 
-def _in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Consecutive runs of rows per task, so that a large year is written by many."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _split_files(inputs: Inputs) -> DataFrame:
+    return csv_files.split_batches(spread(inputs.table("csv_batches"), "batch_id"))
+
+
+def _in_order(rows: DataFrame, n_per_year: dict[int, int], *order: str) -> DataFrame:
+    """Consecutive runs of about a file's worth of rows per task, however many rows there are."""
+    n_files = sum(n_per_year.values()) // ROWS_PER_FILE + 1
+    return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 
 def _confirm(stored: DataFrame, expected: dict[int, int]) -> None:

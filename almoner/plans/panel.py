@@ -5,21 +5,51 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import VALUES
 from almoner.errors import UnknownYearError, YearNotStoredError
-from almoner.operators.panel import build_panel, pack_components, sorted_by_year
+from almoner.operators.panel import KEY, build_panel, pack_components, sorted_by_year
 from almoner.operators.quality import cleaning_totals
+from almoner.plans.exchange import store_bundles, with_batch_records
 from almoner.plans.inputs import Inputs
-from almoner.reporting import report_rows
-from almoner.sources.panel_store import PanelStore
-from almoner.storage import output_folder
+from almoner.reporting import report, report_rows
+from almoner.sources.panel_store import MERGES_PER_SNAPSHOT, PanelStore
+from almoner.sources.yearly import count_by_year
+from almoner.storage import output_folder, save_table
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_panel(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Clean all stored filings into the panel, sorted by tax year.
 
     Placeholders are dropped, and where an organization filed a year more than once, each column
-    takes its last non-null value. Row counts before and after are logged.
+    takes its last non-null value. Row counts before and after are logged. With ``strict``, an
+    index year without stored filings is an error.
     """
-    return _cleaned(Inputs(spark, data_dir).table("filings"))
+    inputs = Inputs(spark, data_dir)
+    if strict:
+        _require_listed_years(inputs, inputs.table("filings"))
+    return _cleaned(inputs.table("filings"))
+
+
+def panel_from_bundles(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Bundle the CSV batches, and clean them together with the stored filings into one panel.
+
+    Within an index year, batch records amend stored filings, and a column that a batch lacks
+    erases nothing. With ``strict``, an index year with neither filings nor a bundle is an error.
+    The panel is stored in the subfolder ``panel_data``, which other jobs take as a data folder.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "panel_from_bundles")
+    filings, bundles = inputs.table("filings"), store_bundles(inputs, folder)
+    if strict:
+        _require_listed_years(inputs, filings, bundles)
+
+    rows = with_batch_records(filings, bundles).withColumn("is_batch", F.expr("source = 'batch'"))
+    order = ("index_year", "is_batch", "load_pos")
+    keyed = rows.dropna(subset=KEY)
+    panel = build_panel(keyed, [*VALUES, "index_year"], order=order, nullable=VALUES)
+    as_filings = panel.withColumn("entry_id", F.xxhash64(*KEY))
+    stored = save_table(as_filings, f"{folder}/panel_data", "filings")
+    report("cleaned filings", n_before=rows.count(), n_after=stored.count())
+    return sorted_by_year(pack_components(stored.selectExpr(*VALUES)))
 
 
 def load_panel_year(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
@@ -37,20 +67,26 @@ def load_panel_year(spark: SparkSession, data_dir: str, year: int = 2015) -> Dat
 def panel_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the newest index year into the stored panel without rebuilding it.
 
-    If ``output`` holds no panel yet, that of the earlier years is stored first. ``merge_action``
-    tells whether this merge "inserted", "updated" or "kept" a row.
+    Earlier years that the panel in ``output`` lacks are merged first. ``merge_action`` tells
+    whether the newest year "inserted", "updated" or "kept" a row.
     """
     filings = Inputs(spark, data_dir).table("filings")
     store = PanelStore(spark, f"{output_folder(spark, output, 'panel_upsert')}/panel")
     is_delivered = F.col("index_year") == filings.agg(F.max("index_year")).first()[0]
-    if store.is_new():
-        store.merge(filings.where(~is_delivered))
+    report("merged earlier years", years=store.catch_up(filings.where(~is_delivered)))
+    store.compact(MERGES_PER_SNAPSHOT)
     number = store.merge(filings.where(is_delivered))
     action = f"""CASE WHEN increment < {number} THEN 'kept'
                       WHEN was_stored THEN 'updated' ELSE 'inserted' END AS merge_action"""
     return pack_components(store.read().selectExpr(*VALUES, action))
 
 
+def _require_listed_years(inputs: Inputs, *stored: DataFrame) -> None:
+    listed = count_by_year(inputs.table("filing_index"))
+    if absent := sorted(set(listed).difference(*map(count_by_year, stored))):
+        raise YearNotStoredError(f"the index lists {absent}, but none of their filings is stored")
+
+
 def _cleaned(filings: DataFrame) -> DataFrame:
     report_rows("cleaned filings", cleaning_totals(filings))
     return sorted_by_year(pack_components(build_panel(filings)))

@@ -66,22 +66,26 @@ def split_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def read_batches(batches: DataFrame) -> DataFrame:
-    """One row per record: ``row_no`` within its year, its text, ``is_valid`` and its values.
+def read_batches(files: DataFrame) -> DataFrame:
+    """One row per record: ``row_no`` in its year, ``is_valid``, and its values or else its text.
 
     Columns are matched by header name and typed as the filings table declares them; absent
     columns and empty fields are null. A record with the wrong number of fields, an unclosed
     quote or an unfit number is invalid and has no values. EINs get their leading zeros back.
+
+    ``files`` come from ``split_batches`` and are best stored: their sizes alone are read to number
+    the records.
     """
-    ranges = quantile_range(batches, "batch_id")
-    placed = running_totals(split_batches(batches), ["n"], ["batch_id"], ranges, ["index_year"])
+    sizes = files.select("index_year", "batch_id", "n")
+    ranges = quantile_range(sizes, "batch_id")
+    offsets = running_totals(sizes, ["n"], ["batch_id"], ranges, ["index_year"])
     names = F.transform(_split_fields(F.col("header")), _unquote)
     places = F.transform(
         constant(VALUES, "array<string>"),
         lambda name: F.array_position("names", name).cast("int") - 1,
     )
     records = (
-        placed.where("n > 0")
+        files.where("n > 0")
         .withColumn("names", names)
         .withColumns({"places": places, "n_names": F.size("names")})
         .select("*", F.posexplode("records").alias("place", "record"))
@@ -97,14 +101,17 @@ def read_batches(batches: DataFrame) -> DataFrame:
     ein = F.col("ein")
     is_short = ein.rlike(r"\A\d+\z") & (F.length(ein) < _EIN_DIGITS)
     padded = F.when(is_short, F.lpad(ein, _EIN_DIGITS, "0")).otherwise(ein)
-    return typed.withColumn("ein", padded).selectExpr(
+    judged = typed.withColumn("ein", padded).selectExpr(
         "index_year",
-        "n_before + place AS row_no",
         "batch_id",
-        "record",
+        "place",
         "is_whole AND unfit_column IS NULL AS is_valid",
+        "IF(is_valid, NULL, record) AS record",
         *VALUES,
     )
+    return judged.join(offsets.select("batch_id", "n_before"), "batch_id", "left").selectExpr(
+        "index_year", "n_before + place AS row_no", "batch_id", "record", "is_valid", *VALUES
+    )
 
 
 def export_filings(filings: DataFrame, folder: str) -> None:

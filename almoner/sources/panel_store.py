@@ -5,12 +5,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner import storage
 from almoner.catalog import VALUE_TYPES, VALUES
 from almoner.operators.joins import with_keys_of, without_keys_of
 from almoner.operators.panel import KEY, NULLABLE, merge_stamped, stamp_filings, stamp_types
 from almoner.operators.ranking import first_per_key
 from almoner.sources.increments import Increments
 
+MERGES_PER_SNAPSHOT = 50
+
 
 class PanelStore:
     """A full snapshot of the panel, followed by the rows that each later write changed.
@@ -27,6 +30,7 @@ class PanelStore:
         columns: Sequence[str] = VALUES,
         nullable: Collection[str] = NULLABLE,
     ) -> None:
+        self._path = path
         self._values = [name for name in columns if name not in KEY]
         self._nullable = [name for name in self._values if name in nullable]
         types = {name: VALUE_TYPES[name] for name in (*KEY, *self._values)}
@@ -35,9 +39,18 @@ class PanelStore:
         self._snapshots = Increments(spark, f"{path}/snapshots", stored_types)
         self._changes = Increments(spark, f"{path}/changes", stored_types)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return self._snapshots.newest() is None
+    def catch_up(self, filings: DataFrame) -> list[int]:
+        """Merge the index years that the panel lacks, or whose entries have changed; name them."""
+        spark = filings.sparkSession
+        entries = filings.select("index_year", "entry_id").distinct()
+        editions = entries.groupBy("index_year").agg(F.hex(F.bit_xor(F.xxhash64("entry_id"))))
+        marks = {year: f"{self._path}/merged/{year}_{it}" for year, it in editions.collect()}
+        lacking = sorted(year for year, mark in marks.items() if not storage.exists(spark, mark))
+        if lacking:
+            self.merge(filings.where(F.col("index_year").isin(lacking)))
+        for year in lacking:
+            storage.touch(spark, marks[year])
+        return lacking
 
     def merge(self, filings: DataFrame, number: int | None = None) -> int:
         """Combine a delivery with the stored rows that it concerns, and ``put`` the result.

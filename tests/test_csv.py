@@ -95,7 +95,7 @@ def test_working_copy_stays_when_a_bundle_is_short(spark, batches_dir, monkeypat
     before = scratch_tables(spark)
     with pytest.raises(CountMismatchError):
         exchange.bundle_batches(spark, batches_dir)
-    assert len(scratch_tables(spark) - before) == 1
+    assert len(scratch_tables(spark) - before) == 2
 
 
 def test_export_reads_back_without_loss_and_a_rerun_replaces_it(spark, data, output):
