@@ -21,7 +21,7 @@ def ein_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the otherwise valid returns whose EIN is not the one in their index entry."""
     inputs = Inputs(spark, data_dir)
     filings = validation.validated_filings(
-        numbered_entries(inputs.index_files()), inputs.documents(), keep_missing=False
+        numbered_entries(inputs.index_files()), inputs.extracted_values(), keep_missing=False
     )
     return filings.where("status = 'ein_mismatch'").select(
         "index_year", "index_pos", "file_name", "index_ein", "document_ein"

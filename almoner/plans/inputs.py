@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.catalog import VALUES
 from almoner.functions.filings import category, highest_pay, mission_length
-from almoner.operators.joins import with_keys_of
+from almoner.operators.extraction import extract_values
 from almoner.operators.labels import is_informative
 from almoner.operators.panel import build_one_year_panel, build_panel, longest_missions
 from almoner.operators.sampling import assign_splits, year_draw
@@ -35,13 +35,9 @@ class Inputs:
         """The XML returns."""
         return spread(self.table("filing_xml"), "file_name")
 
-    def documents_of(self, entries: DataFrame, n_entries: int) -> DataFrame:
-        """Only the returns that some entries name, so that no other has to be parsed.
-
-        If there are too many names to broadcast, the bodies are shuffled. That still costs a
-        fraction of parsing them.
-        """
-        return with_keys_of(self.documents(), entries, ["file_name"], n_entries)
+    def extracted_values(self) -> DataFrame:
+        """The values of all XML returns, parsed where they are read."""
+        return extract_values(self.documents())
 
     def index_files(self, year: int | None = None) -> DataFrame:
         """The published index files, of all years or one."""

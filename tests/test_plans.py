@@ -11,10 +11,14 @@ import pytest
 from almoner import storage
 from almoner.operators import joins
 from almoner.operators.evaluation import least_certain
+from almoner.operators.extraction import extract_values
 from almoner.operators.validation import validated_filings
 from almoner.plans import audits, datasets, exchange, exploration, index, ingest, text
 from almoner.plans.inputs import Inputs
-from tests.support import document, tuples
+from almoner.sources import index_json
+from almoner.sources.increments import Increments
+from almoner.streaming.ingest import entries_naming
+from tests.support import document, entry, index_file, tuples
 
 
 def plan_of(frame) -> str:
@@ -64,7 +68,8 @@ def test_top_cases_are_cut_down_before_the_shuffle(spark, small_dir):
     [
         (ingest.board_sizes_from_xml, "MapInArrow", 1),
         (audits.document_gaps, "MapInArrow", 0),
-        (index.unreadable_index_files, "from_json(", 1),
+        (index.unreadable_index_files, "from_json(StructField(entries", 1),
+        (exchange.union_filings, "regexp_extract_all(body", 0),
         (exchange.union_filings, "regexp_extract_all(concat(record", 1),
         (text.encode_missions, "from_json(", 0),
     ],
@@ -92,13 +97,49 @@ def test_entries_that_share_a_name_are_split_among_tasks(spark, name, status):
     )
     documents = spark.createDataFrame([("hot.xml", document())], "file_name string, body string")
     with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
-        filings = validated_filings(entries, documents)
+        filings = validated_filings(entries, extract_values(documents))
         rows = filings.selectExpr("id", "status", "spark_partition_id() AS task").toPandas()
     assert sorted(rows.id) == list(range(60_000))
     assert set(rows.status[rows.id % 2 == 1]) == {status}
     assert rows.task.value_counts().max() < 60_000 / 4
 
 
+def test_unwanted_bodies_never_enter_an_exchange(spark, data, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    data.add("index_files", [index_file(1, 2015, *(entry(f"{n}.xml") for n in range(0, 8, 2)))])
+    data.add("filing_xml", [(f"{n}.xml", document()) for n in range(8)])
+    commit, plans = Increments.commit, []
+    monkeypatch.setattr(
+        Increments, "commit", lambda *given: (plans.append(plan_of(given[-1])), commit(*given))
+    )
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        assert ingest.ingest_year(spark, data.path, documents_per_pass=2).count() == 4
+    assert len(plans) == 2
+    for plan in plans:
+        from_selection_to_scan = plan.partition("LeftSemi")[2].partition("body:string")
+        assert from_selection_to_scan[1] and "Exchange" not in from_selection_to_scan[0]
+
+
+def test_a_batch_reads_its_range_of_the_index_and_does_not_shuffle_it(spark, output):
+    entries = spark.range(1000).selectExpr("id AS entry_id", "string(id) AS file_name")
+    by_name = storage.save_table(entries, output, "entries")
+    found = entries_naming(by_name, spark.range(500, 503).selectExpr("string(id) AS file_name"))
+    assert tuples(found, "entry_id") == [(500,), (501,), (502,)]
+    with settings(spark, maxMetadataStringLength="10000"):
+        down_to_scan, scan, _ = plan_of(found).partition("LessThanOrEqual(file_name,502)")
+    assert scan and "Exchange" not in down_to_scan
+
+
+def test_a_large_index_file_is_shared_by_many_tasks(spark, data, monkeypatch):
+    monkeypatch.setattr(index_json, "ENTRIES_PER_PART", 10)
+    data.add("index_files", [index_file(1, 2015, *(entry(f"{n}.xml") for n in range(400)))])
+    with settings(spark, adaptive_enabled="false"):
+        entries = index.numbered_entries(Inputs(spark, data.path).index_files())
+        rows = entries.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert list(rows.sort_values("index_pos").file_name) == [f"{n}.xml" for n in range(400)]
+    assert rows.task.value_counts().max() < 400 / 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

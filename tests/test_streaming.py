@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from almoner import storage
 from almoner.operators.panel import clean_filings
 from almoner.plans.classification import saved_classifier
-from almoner.plans.ingest import ingest_resume
 from almoner.plans.inputs import Inputs
 from almoner.sources.filing_store import FilingStore
 from almoner.sources.yearly import YearlyTable
@@ -18,6 +17,7 @@ from almoner.streaming import ingest, panel, scoring
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
+    board,
     document,
     entry,
     filing,
@@ -44,9 +44,8 @@ def shuffled_parts(data_dir, table, n_parts):
     [
         (panel.panel_stream, 1, True),
         (panel.panel_stream, 4, False),
-        (panel.board_histogram_stream, 3, False),
-        (panel.board_histogram_stream, 4, False),
-        (panel.board_histogram_stream, 7, True),
+        (panel.board_histogram_stream, 2, False),
+        (panel.board_histogram_stream, 3, True),
         (ingest.ingest_progress_stream, 2, False),
         (ingest.ingest_progress_stream, 2, True),
     ],
@@ -115,12 +114,17 @@ def test_stopped_ingest_stores_each_document_once(spark, small_dir, data, output
     )
 
 
-def test_document_that_came_before_its_entry_is_picked_up_by_a_resume(spark, data, output):
-    data.add("filing_xml", [("1.xml", document())])
-    ingest.ingest_stream(spark, data.path, output=data.path)
-    data.add("index_files", [index_file(1, 2015, entry("1.xml"))])
-    assert ingest.ingest_stream(spark, data.path, output=data.path).isEmpty()
-    assert tuples(ingest_resume(spark, data.path, output=output), "status") == [("ok",)]
+def test_changed_index_is_matched_anew_with_what_has_arrived(spark, data, output):
+    data.add("index_files", [index_file(5, 2015, entry("1.xml"), entry("4.xml"))])
+    bodies = {"1.xml": document(board(1)), "2.xml": document(board(2)), "4.xml": ""}
+    data.add("filing_xml", bodies.items())
+    ingest.ingest_stream(spark, data.path, output=output)
+
+    data.add("index_files", [index_file(1, 2015, entry("3.xml"), entry("2.xml"))])
+    data.add("filing_xml", [("3.xml", document(board(3)))])
+    result = ingest.ingest_stream(spark, data.path, output=output)
+    assert tuples(result, "index_pos", "n_board") == [(0, 3), (1, 2), (2, 1), (3, 0)]
+    assert tuples(FilingStore(spark, output).quarantine.read(), "file_name") == [("4.xml",)]
 
 
 def test_streamed_scores_are_those_of_the_saved_model(spark, odd_dir, data, output):
