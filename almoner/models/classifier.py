@@ -4,80 +4,131 @@
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.literals import constant
-from almoner.models.word_model import WordModel, WordVectors
+from almoner.models.descent import Measured, minimize
+from almoner.models.word_model import INTERCEPT_ID, WordModel, present_ids
 from almoner.operators import labels
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
-from almoner.session import concurrently, side_by_side
+from almoner.session import side_by_side
 
 N_IDS = 3_000
 SEQUENCE_LENGTH = 100
 
 EPOCHS = 5
-_STEPS_PER_EPOCH = 4
-_PENALTY = 0.01
+PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class Training:
-    """Which flag to learn, and for how many epochs."""
+    """Which flag to learn, and after which epoch to look at its model."""
 
     category: str
     epoch: int = EPOCHS
 
 
 def every_epoch(flag: str) -> list[Training]:
-    """The states of one flag's training after each epoch.
-
-    MLlib keeps only the last state of a fit. Its optimizer is deterministic, though, so a fit
-    that stops earlier ends at exactly the state that a longer one passes through.
-    """
+    """The states of one flag's training after each epoch."""
     return [Training(flag, epoch) for epoch in range(1, EPOCHS + 1)]
 
 
-def fit_encoder(examples: DataFrame) -> Encoder:
+def fit_encoder(examples: DataFrame, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH) -> Encoder:
     """The classifiers' vocabulary, learned without test rows."""
-    return Encoder.fit(examples.where("split != 'test'"), N_IDS, SEQUENCE_LENGTH)
+    return Encoder.fit(examples.where("split != 'test'"), n_ids, length)
 
 
-def train(examples: DataFrame, trainings: Sequence[Training]) -> dict[Training, WordModel]:
+def train(
+    examples: DataFrame,
+    trainings: Sequence[Training],
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+    steps_per_epoch: int | None = None,
+) -> dict[Training, WordModel]:
     """Fit one model per training on the "train" rows, with both classes of equal total weight.
 
+    Each flag is trained once, until it converges, and all flags share their passes over the rows.
+    An epoch is ``steps_per_epoch`` steps of that run, by default a fifth of it.
+
     A flag with one class only is always predicted as that class, and as 0 without any rows.
     """
-    spark = examples.sparkSession
     flags = list(dict.fromkeys(training.category for training in trainings))
-    rows = examples.where("split = 'train'").select("mission", *flags)
-    weighted = labels.with_weights(labels.count_classes(rows, flags))
-    encoder, counted = side_by_side(spark, lambda: fit_encoder(examples), weighted.collect)
-    classes = {row.category: row for row in counted}
-    for row in classes.values():
+    rows = examples.where("split = 'train'")
+    encoder, counted = side_by_side(
+        examples.sparkSession,
+        lambda: fit_encoder(examples, n_ids, length),
+        labels.with_weights(labels.count_classes(rows, flags)).collect,
+    )
+    for row in counted:
         report("class weights", **row.asDict())
-
-    vectors = WordVectors.of(rows, encoder)
-
-    def fit(training: Training) -> WordModel:
-        counts, label = classes[training.category], F.col(training.category)
-        if not (counts.n_negative and counts.n_positive):
-            return vectors.always(math.inf if counts.n_positive else -math.inf)
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=_PENALTY,
-            standardization=False,
-            maxIter=training.epoch * _STEPS_PER_EPOCH,
-        )
-        weight = F.when(label == 1, counts.weight_positive).otherwise(counts.weight_negative)
-        return vectors.fit(estimator, label=label, weight=weight)
-
-    return dict(zip(trainings, concurrently(spark, fit, trainings)))
+    sizes = {row.category: (row.n_negative, row.n_positive) for row in counted}
+    paths = _descend(rows, encoder, {flag: it for flag, it in sizes.items() if all(it)})
+
+    def model_after(training: Training) -> WordModel:
+        if not (path := paths.get(training.category)):
+            certainty = math.inf if sizes[training.category][1] else -math.inf
+            return WordModel(encoder, (0.0,) * encoder.n_ids, certainty)
+        n_steps = len(path) - 1
+        per_epoch = steps_per_epoch or math.ceil(n_steps / EPOCHS)
+        _, weights = path[min(training.epoch * per_epoch, n_steps)]
+        return WordModel.from_vector(encoder, weights)
+
+    return {training: model_after(training) for training in trainings}
+
+
+def _descend(
+    rows: DataFrame, encoder: Encoder, class_sizes: Mapping[str, tuple[int, int]]
+) -> dict[str, list[Measured]]:
+    """The path of each flag's training. A pass is a tree reduction over cached Arrow batches."""
+
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+            yield pa.record_batch({"stream": [stream]})
+
+    def measure(points: dict[str, np.ndarray]) -> dict[str, Measured]:
+        def of_block(block: tuple[bytes]) -> np.ndarray:
+            batch = pa.ipc.open_stream(block[0]).read_next_batch()
+            return np.array([_log_loss(batch, it, points[it], class_sizes[it]) for it in points])
+
+        measured = {}
+        for (flag, weights), total in zip(points.items(), blocks.map(of_block).treeReduce(add)):
+            of_words = weights * (np.arange(len(weights)) != INTERCEPT_ID)
+            loss = total[-1] + PENALTY / 2 * of_words @ of_words
+            measured[flag] = loss, total[:-1] + PENALTY * of_words
+        return measured
+
+    inputs = rows.select(present_ids(encoder).alias("ids"), *class_sizes)
+    blocks = inputs.mapInArrow(serialize, "stream binary").rdd.cache()
+    try:
+        paths = minimize(measure, {flag: np.zeros(encoder.n_ids) for flag in class_sizes})
+    finally:
+        blocks.unpersist()
+    for flag, path in paths.items():
+        report("converged", model=flag, n_steps=len(path) - 1, loss=float(path[-1][0]))
+    return paths
+
+
+def _log_loss(
+    batch: pa.RecordBatch, flag: str, weights: np.ndarray, class_sizes: tuple[int, int]
+) -> np.ndarray:
+    """What some rows add to the gradient of the balanced log loss, followed by the loss itself."""
+    ids, lengths = batch["ids"].flatten().to_numpy(), batch["ids"].value_lengths().to_numpy()
+    actual = batch[flag].to_numpy()
+    share = 0.5 / np.array(class_sizes)[actual]
+    log_odds = np.add.reduceat(weights[ids], np.cumsum(lengths) - lengths)
+    surprise = np.logaddexp(0, log_odds) - actual * log_odds
+    error = np.exp(-np.logaddexp(0, -log_odds)) - actual
+    gradient = np.bincount(ids, np.repeat(share * error, lengths), len(weights))
+    return np.append(gradient, share @ surprise)
 
 
 def score(examples: DataFrame, models: Mapping[Training, WordModel]) -> DataFrame:

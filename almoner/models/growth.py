@@ -1,18 +1,22 @@
 """Predict next year's growth from how an organization allocates its money this year."""
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from almoner.models.least_squares import LinearModel, Moments
+from almoner.models.least_squares import LinearModel
 from almoner.operators import features
 from almoner.operators.features import GROWTH_MEASURES, RATIO_WHOLES
+from almoner.reporting import report
+from almoner.session import concurrently
 
 PANEL_COLUMNS = tuple(dict.fromkeys([*features.ratio_inputs(RATIO_WHOLES), *GROWTH_MEASURES]))
 INPUTS = tuple(f"{part}_ratio" for part in RATIO_WHOLES)
 
-# An amount that goes unreported or changes its sign "grows" a hundred times more than is usual.
-# Growth is limited to this size while learning, so that those years do not decide the fit.
-_LARGEST_LEARNED_GROWTH = 0.5
 _PENALTY = 0.01
+_TOLERANCE = 1e-5
+_UNLIMITED_STEPS = 2**31 - 1
 
 
 def build_examples(panel: DataFrame) -> DataFrame:
@@ -21,11 +25,25 @@ def build_examples(panel: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> dict[str, LinearModel]:
-    """One ridge regression per measure of growth, all from the same pass over the examples."""
-    limit = _LARGEST_LEARNED_GROWTH
-    targets = {
-        measure: f"greatest(-{limit}, least({limit}, {measure}_growth))"
-        for measure in GROWTH_MEASURES
-    }
-    moments = Moments.measure(examples, INPUTS, list(targets.values()))
-    return {measure: moments.fit(target, _PENALTY) for measure, target in targets.items()}
+    """One robust linear regression per measure of growth; without examples they predict 0.
+
+    An amount that goes unreported or changes its sign "grows" a hundred times more than is usual.
+    Huber's loss lets those years count without letting them decide the fit.
+    """
+    if examples.isEmpty():
+        return dict.fromkeys(GROWTH_MEASURES, LinearModel(INPUTS, (0.0,) * len(INPUTS), 0.0))
+    vectors = examples.withColumn("features", array_to_vector(F.array(*INPUTS)))
+
+    def fit_measure(measure: str) -> LinearModel:
+        fitted = LinearRegression(
+            labelCol=f"{measure}_growth",
+            loss="huber",
+            regParam=_PENALTY,
+            tol=_TOLERANCE,
+            maxIter=_UNLIMITED_STEPS,
+        ).fit(vectors)
+        report("converged", model=f"growth of {measure}", n_steps=fitted.summary.totalIterations)
+        return LinearModel(INPUTS, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+
+    models = concurrently(examples.sparkSession, fit_measure, GROWTH_MEASURES)
+    return dict(zip(GROWTH_MEASURES, models))

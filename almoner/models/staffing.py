@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping
 from fractions import Fraction
-from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.catalog import AMOUNTS, OFFICERS, VALUES, of_kind
 from almoner.models.least_squares import LinearModel, Moments
-from almoner.models.word_model import WordModel, WordVectors
+from almoner.models.word_regression import WordMoments
 from almoner.operators.panel import one_per_organization
 from almoner.operators.sampling import assign_splits, year_draw
 from almoner.operators.vocabulary import Encoder
@@ -33,7 +31,6 @@ SEQUENCE_LENGTH = 100
 _NUMERIC_PENALTIES = (1e-2, 1e-4, 1e-1)
 _TEXT_PENALTIES = (2e-2, 2e-3)
 _RESIDUAL_PENALTIES = (2e-1, 2e-2)
-_TEXT_STEPS = 25
 
 # An amount of 0 mostly means "not reported", which is unlike a small amount, so each amount's
 # sign is an input of its own. Officer pay is the one amount that is not yet on a log scale.
@@ -59,12 +56,17 @@ def count_in_range(scaled: DataFrame, label_range: tuple[float, float] = LABEL_R
 def build_examples(scaled: DataFrame, label_range: tuple[float, float] = LABEL_RANGE) -> DataFrame:
     """One row per organization, drawn from its years within the range, with a ``split``.
 
-    The numeric inputs become doubles without nulls. The EIN is the key and never an input.
+    The EIN is the key and never an input.
     """
     in_range = scaled.where(F.col(LABEL).between(*label_range)).drop("organization_name")
-    numbers = [f"coalesce(double({name}), 0D) AS {name}" for name in NUMERIC_INPUTS]
     examples = assign_splits(one_per_organization(in_range, year_draw()), VALIDATION_SHARE)
-    return examples.selectExpr("ein", "split", LABEL, "mission", *numbers)
+    return with_numeric_inputs(examples, "ein", "split")
+
+
+def with_numeric_inputs(scaled: DataFrame, *keys: str) -> DataFrame:
+    """The keys, the label, the mission, and the numeric inputs as doubles without nulls."""
+    numbers = [f"coalesce(double({name}), 0D) AS {name}" for name in NUMERIC_INPUTS]
+    return scaled.selectExpr(*keys, LABEL, "mission", *numbers)
 
 
 def fit_baseline(examples: DataFrame) -> LinearModel:
@@ -72,7 +74,9 @@ def fit_baseline(examples: DataFrame) -> LinearModel:
     return Moments.measure(examples.where("split != 'test'"), NUMERIC_INPUTS, [LABEL]).fit(LABEL)
 
 
-def fit_contenders(examples: DataFrame) -> dict[str, Column]:
+def fit_contenders(
+    examples: DataFrame, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> dict[str, Column]:
     """Predictions of ridge regressions on "numeric" inputs, on "text", and on both "combined".
 
     Each learns from the train rows and takes the penalty that does best on the validation rows.
@@ -83,14 +87,15 @@ def fit_contenders(examples: DataFrame) -> dict[str, Column]:
     numeric, encoder = side_by_side(
         spark,
         lambda: _fit_numbers(train, validation).predict(),
-        lambda: Encoder.fit(examples.where("split != 'test'"), N_IDS, SEQUENCE_LENGTH),
+        lambda: Encoder.fit(examples.where("split != 'test'"), n_ids, length),
     )
 
     targets = (LABEL, (F.col(LABEL) - numeric).alias("residual"))
     trials = [_Trial("text", LABEL, penalty) for penalty in _TEXT_PENALTIES]
     trials += [_Trial("combined", "residual", penalty) for penalty in _RESIDUAL_PENALTIES]
-    vectors = WordVectors.of(train.select("mission", *targets), encoder)
-    fits = dict(zip(trials, concurrently(spark, partial(_fit_words, vectors), trials)))
+    moments = WordMoments.measure(train.select("mission", *targets), encoder, [LABEL, "residual"])
+    fitted = concurrently(spark, lambda trial: moments.fit(trial.target, trial.penalty), trials)
+    fits = dict(zip(trials, fitted))
     text, combined = _choose(
         validation.select(encoder.word_ids().alias("ids"), *targets),
         {trial: fit.predict(F.col("ids")) for trial, fit in fits.items()},
@@ -109,13 +114,6 @@ def _fit_numbers(train: DataFrame, validation: DataFrame) -> LinearModel:
     return fits[best]
 
 
-def _fit_words(vectors: WordVectors, trial: _Trial) -> WordModel:
-    estimator = LinearRegression(
-        solver="l-bfgs", regParam=trial.penalty, standardization=False, maxIter=_TEXT_STEPS
-    )
-    return vectors.fit(estimator, label=F.col(trial.target))
-
-
 def _choose(validation: DataFrame, predictions: Mapping[_Trial, Column]) -> list[_Trial]:
     """Each model's trial with the least validation error, which is reported."""
     misses = F.array(*(pred - F.col(trial.target) for trial, pred in predictions.items()))

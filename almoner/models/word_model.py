@@ -1,21 +1,27 @@
-"""Linear models on the words of a mission: trained by MLlib, applied as a column expression."""
+"""Linear models on the words of a mission, applied as a column expression."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from almoner import storage
 from almoner.functions.literals import constant
-from almoner.operators.vocabulary import Encoder
+from almoner.operators.vocabulary import PADDING_ID, Encoder
+
+# No word has the id of padding, so in training it stands for what every mission has.
+INTERCEPT_ID = PADDING_ID
 
 _SAVED_MARK = "_SAVED"
 _SAVED_SCHEMA = "tokens array<string>, length int, weights array<double>, intercept double"
 
 
+def present_ids(encoder: Encoder) -> Column:
+    """The inputs of a ``mission`` for training: the id of the intercept, and each word id once."""
+    return F.array_prepend(F.array_distinct(encoder.word_ids()), INTERCEPT_ID)
+
+
 @dataclass(frozen=True)
 class WordModel:
     """An intercept, and a weight for each id of the encoder that a mission contains."""
@@ -24,6 +30,13 @@ class WordModel:
     weights: tuple[float, ...]
     intercept: float
 
+    @classmethod
+    def from_vector(cls, encoder: Encoder, trained: np.ndarray) -> "WordModel":
+        """From a weight per id, in which ``INTERCEPT_ID`` holds the intercept."""
+        weights = trained.tolist()
+        intercept, weights[INTERCEPT_ID] = weights[INTERCEPT_ID], 0.0
+        return cls(encoder, tuple(weights), intercept)
+
     def predict(self, ids: Column | None = None) -> Column:
         """Score the column ``mission``, or word ``ids`` that several models share."""
         weights = constant(self.weights, "array<double>")
@@ -52,38 +65,3 @@ class WordModel:
     def load(cls, spark: SparkSession, path: str) -> "WordModel":
         row = spark.read.schema(_SAVED_SCHEMA).parquet(path).first()
         return cls(Encoder(tuple(row.tokens), row.length), tuple(row.weights), row.intercept)
-
-
-@dataclass(frozen=True)
-class WordVectors:
-    """Training rows whose missions have become sparse ``features``, ready for many fits."""
-
-    encoder: Encoder
-    rows: DataFrame
-    is_empty: bool
-
-    @classmethod
-    def of(cls, examples: DataFrame, encoder: Encoder) -> "WordVectors":
-        """Vectorize the missions once, into a stored table."""
-        # No SQL function builds a sparse vector, but Spark reads one from its JSON form.
-        sparse = F.expr(
-            f"""named_struct('vector', named_struct(
-                  'type', 0, 'size', {encoder.n_ids},
-                  'indices', ids, 'values', array_repeat(1, size(ids))))"""
-        )
-        vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()))["vector"]
-        encoded = examples.withColumn("ids", F.sort_array(F.array_distinct(encoder.word_ids())))
-        rows = storage.materialize(encoded.withColumn("features", vector).drop("mission", "ids"))
-        return cls(encoder, rows, rows.isEmpty())
-
-    def fit(self, estimator: Estimator, **columns: Column) -> WordModel:
-        """Fit a linear MLlib estimator; ``columns`` define its label and any weight."""
-        if self.is_empty:
-            return self.always(0.0)
-        fitted = estimator.fit(self.rows.withColumns(columns))
-        weights = tuple(fitted.coefficients.toArray().tolist())
-        return WordModel(self.encoder, weights, fitted.intercept)
-
-    def always(self, prediction: float) -> WordModel:
-        """The model that ignores the mission."""
-        return WordModel(self.encoder, (0.0,) * self.encoder.n_ids, prediction)

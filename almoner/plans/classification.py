@@ -1,4 +1,7 @@
-"""Jobs that learn flags from mission statements, and use that to find wrongly ticked boxes."""
+"""Jobs that learn flags from mission statements, and use that to find wrongly ticked boxes.
+
+A classifier sees the first ``length`` words of a mission, in a vocabulary of ``n_ids``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,18 +9,24 @@ from pyspark.sql import functions as F
 from almoner.catalog import FLAGS
 from almoner.functions.literals import constant
 from almoner.models import classifier
-from almoner.models.classifier import EPOCHS, Training
+from almoner.models.classifier import EPOCHS, N_IDS, SEQUENCE_LENGTH, Training
 from almoner.models.word_model import WordModel
 from almoner.operators import evaluation, labels
 from almoner.operators.panel import KEY
-from almoner.operators.sampling import assign_splits
+from almoner.operators.sampling import assign_splits, oversample
 from almoner.plans.inputs import CLASSIFIER_VALIDATION_SHARE, Inputs
 from almoner.reporting import report_rows, report_tables
 from almoner.storage import materialize, output_folder, table_path
 
 
 def mission_classifier(
-    spark: SparkSession, data_dir: str, flag: str = "is_school", *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    flag: str = "is_school",
+    *,
+    output: str | None = None,
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Learn a flag from missions and score the test organizations.
 
@@ -30,7 +39,7 @@ def mission_classifier(
     examples = assign_splits(
         doubted.select("ein", "mission", flag, "p_error"), CLASSIFIER_VALIDATION_SHARE
     )
-    models = classifier.train(examples, classifier.every_epoch(flag))
+    models = classifier.train(examples, classifier.every_epoch(flag), n_ids, length)
     pred = models[Training(flag)].probability()
     test = materialize(
         examples.where("split = 'test'").select(
@@ -57,23 +66,67 @@ def mission_classifier(
     return test.select("ein", "actual", "pred", "p_error")
 
 
-def flag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversampled_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    flag: str = "is_school",
+    *,
+    seed: str = "oversample",
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Learn a flag from train rows balanced by copies, and score the organizations of all splits.
+
+    ``n_rows`` counts an organization's row and its copies. The class balance before and after
+    oversampling and the test metrics are logged.
+    """
+    examples = Inputs(spark, data_dir).classifier_examples("mission", labels.known_flag(flag))
+    balanced = materialize(oversample(examples, flag, seed))
+    for when, rows in (("before", examples), ("after", balanced)):
+        counts = labels.count_classes(rows.where("split = 'train'"), [flag])
+        report_rows(f"class balance {when} oversampling", labels.with_percentages(counts))
+
+    # The classes are now of equal size, so the classifier gives every copy the same weight.
+    (model,) = classifier.train(balanced, [Training(flag)], n_ids, length).values()
+    outcome = [F.col(flag).alias("actual"), model.probability().alias("pred")]
+    scores = materialize(examples.select("ein", "split", *outcome))
+    test = scores.where("split = 'test'")
+    report_rows("test metrics", evaluation.classification_summary(test, ["split"]))
+    copies = balanced.groupBy("ein").agg(F.count("*").alias("n_rows"))
+    return scores.join(copies, "ein").select("ein", "split", "n_rows", "actual", "pred")
+
+
+def flag_classifiers(
+    spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Learn every flag from missions, to see which kinds of organization the text reveals.
 
     The test metrics of each flag are logged.
     """
     examples = Inputs(spark, data_dir).classifier_examples("mission", *FLAGS)
-    models = classifier.train(examples, [Training(flag) for flag in FLAGS])
+    models = classifier.train(examples, [Training(flag) for flag in FLAGS], n_ids, length)
     test = classifier.score(examples.where("split = 'test'"), models)
     scores = materialize(test.select("category", "ein", "actual", "pred"))
     report_rows("test metrics", evaluation.classification_summary(scores, ["category"]))
     return scores
 
 
-def training_curve(spark: SparkSession, data_dir: str, flag: str = "is_school") -> DataFrame:
-    """Track a classifier's train and validation metrics by epoch, beside its final test values."""
+def training_curve(
+    spark: SparkSession,
+    data_dir: str,
+    flag: str = "is_school",
+    *,
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+    steps_per_epoch: int | None = None,
+) -> DataFrame:
+    """Track a classifier's train and validation metrics by epoch, beside its final test values.
+
+    By default an epoch is a fifth of the steps that the training takes to converge.
+    """
     examples = Inputs(spark, data_dir).classifier_examples("mission", labels.known_flag(flag))
-    models = classifier.train(examples, classifier.every_epoch(flag))
+    epochs = classifier.every_epoch(flag)
+    models = classifier.train(examples, epochs, n_ids, length, steps_per_epoch)
     return _curve(classifier.score(examples, models))
 
 

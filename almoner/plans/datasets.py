@@ -8,8 +8,10 @@ from almoner.functions.scaling import signed_log
 from almoner.models import staffing
 from almoner.operators import features, labels, sampling
 from almoner.operators.panel import pack_components
+from almoner.plans.features import scaled_table
 from almoner.plans.inputs import Inputs
 from almoner.reporting import report_rows
+from almoner.storage import materialize
 
 MISSION_SAMPLE_SIZES = (5, 10, 30_000)
 
@@ -21,7 +23,7 @@ def random_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mission_sample(spark: SparkSession, data_dir: str, *, seed: str = "sample") -> DataFrame:
     """Draw samples of exactly 5, 10 and 30,000 missions, for reading and for word clouds."""
-    missions = Inputs(spark, data_dir).drawn_missions()
+    missions = materialize(Inputs(spark, data_dir).drawn_missions())
     return sampling.sample_sizes(missions, MISSION_SAMPLE_SIZES, ["ein"], seed)
 
 
@@ -67,20 +69,38 @@ def oversample_training(
     return balanced.select("ein", "copy_no", "split", "mission", flag)
 
 
-def regression_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scaled_dir: str | None = None,
+    min_log_staff: float = staffing.LABEL_RANGE[0],
+    max_log_staff: float = staffing.LABEL_RANGE[1],
+) -> DataFrame:
     """Prepare the staff-size data: scaled features, one year per mid-sized employer, and a split.
 
-    The rows that the employee range keeps and removes are counted in the log.
+    ``scaled_dir`` names an output of ``scaled_features`` to reuse. The rows that the range of
+    ln(1 + employees) keeps and removes are counted in the log.
     """
-    inputs = Inputs(spark, data_dir)
-    staff = inputs.panel("n_employees").withColumn("n_employees", signed_log("n_employees"))
-    report_rows("rows within the employee range", staffing.count_in_range(staff))
-    return pack_components(staffing.build_examples(features.scale_features(inputs.panel())))
-
-
-def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs, label_range = Inputs(spark, data_dir), (min_log_staff, max_log_staff)
+    staff = scaled = scaled_table(inputs, scaled_dir)
+    if not scaled_dir:
+        staff = inputs.panel("n_employees").withColumn("n_employees", signed_log("n_employees"))
+    report_rows("rows within the employee range", staffing.count_in_range(staff, label_range))
+    return pack_components(staffing.build_examples(scaled, label_range))
+
+
+def standardized_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scaled_dir: str | None = None,
+    min_log_staff: float = staffing.LABEL_RANGE[0],
+    max_log_staff: float = staffing.LABEL_RANGE[1],
+) -> DataFrame:
     """Standardize the staff-size inputs with means and deviations learned without test rows."""
-    examples = staffing.build_examples(features.scale_features(Inputs(spark, data_dir).panel()))
+    scaled = scaled_table(Inputs(spark, data_dir), scaled_dir)
+    examples = staffing.build_examples(scaled, (min_log_staff, max_log_staff))
     numeric = examples.drop(staffing.LABEL, "mission")
     scores = features.standardize(numeric, staffing.NUMERIC_INPUTS, F.col("split") != "test")
     return pack_components(scores)

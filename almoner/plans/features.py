@@ -8,7 +8,7 @@ from almoner.operators.features import GROWTH_MEASURES, RATIO_WHOLES
 from almoner.operators.panel import pack_components
 from almoner.operators.statistics import correlate
 from almoner.plans.inputs import Inputs
-from almoner.storage import output_folder, save_table
+from almoner.storage import output_folder, save_table, table_path
 
 
 def store_scaled_features(inputs: Inputs, folder: str, ratios: bool = False) -> DataFrame:
@@ -17,6 +17,13 @@ def store_scaled_features(inputs: Inputs, folder: str, ratios: bool = False) ->
     return save_table(features.scale_features(panel), folder, "scaled_features")
 
 
+def scaled_table(inputs: Inputs, stored_in: str | None) -> DataFrame:
+    """The table that ``scaled_features`` stored in a folder, or else the same from the filings."""
+    if stored_in:
+        return inputs.spark.read.parquet(table_path(stored_in, "scaled_features"))
+    return features.scale_features(inputs.panel())
+
+
 def scaled_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ratios: bool = False
 ) -> DataFrame:

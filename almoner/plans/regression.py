@@ -1,4 +1,9 @@
-"""Jobs that train and test models of staff size and of growth."""
+"""Jobs that train and test models of staff size and of growth.
+
+The staff models learn from organization-years with ``min_log_staff`` to ``max_log_staff`` as
+ln(1 + employees). ``scaled_dir`` names an output of ``scaled_features`` to reuse. Of a mission
+they see the first ``length`` words, in a vocabulary of ``n_ids``.
+"""
 
 from collections.abc import Mapping
 
@@ -7,18 +12,25 @@ from pyspark.sql import functions as F
 
 from almoner.models import growth, staffing
 from almoner.operators.evaluation import regression_errors
-from almoner.operators.features import scale_features
-from almoner.plans.features import store_scaled_features
+from almoner.operators.panel import KEY
+from almoner.plans.features import scaled_table, store_scaled_features
 from almoner.plans.inputs import Inputs
 from almoner.reporting import report_rows
 from almoner.session import side_by_side
 from almoner.storage import materialize, output_folder
 
 
-def employee_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_linear_regression(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scaled_dir: str | None = None,
+    min_log_staff: float = staffing.LABEL_RANGE[0],
+    max_log_staff: float = staffing.LABEL_RANGE[1],
+) -> DataFrame:
     """Fit log staff size on the numeric inputs, predict it for all, and log the test errors."""
-    scaled = scale_features(Inputs(spark, data_dir).panel())
-    examples = staffing.build_examples(scaled)
+    scaled = scaled_table(Inputs(spark, data_dir), scaled_dir)
+    examples = staffing.build_examples(scaled, (min_log_staff, max_log_staff))
     pred = staffing.fit_baseline(examples).predict()
     scores = examples.select("ein", "split", *_outcome(staffing.LABEL, pred))
     report_rows("linear model", regression_errors(scores.where("split = 'test'"), ["split"]))
@@ -26,18 +38,27 @@ def employee_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_model_comparison(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    scaled_dir: str | None = None,
+    min_log_staff: float = staffing.LABEL_RANGE[0],
+    max_log_staff: float = staffing.LABEL_RANGE[1],
+    n_ids: int = staffing.N_IDS,
+    length: int = staffing.SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Test a linear baseline of staff size against numeric, text and combined models.
 
     This shows how much a mission adds to the figures. The models learn from the stored scaled
     table; their validation and test errors are logged.
     """
-    folder = output_folder(spark, output, "employee_model_comparison")
-    scaled = store_scaled_features(Inputs(spark, data_dir), folder)
-    examples = staffing.build_examples(scaled)
+    scaled = _stored_scaled_table(Inputs(spark, data_dir), scaled_dir, output)
+    examples = staffing.build_examples(scaled, (min_log_staff, max_log_staff))
     baseline, contenders = side_by_side(
-        spark, lambda: staffing.fit_baseline(examples), lambda: staffing.fit_contenders(examples)
+        spark,
+        lambda: staffing.fit_baseline(examples),
+        lambda: staffing.fit_contenders(examples, n_ids, length),
     )
     predictions = {"linear": baseline.predict()} | contenders
     outcomes = {name: _outcome(staffing.LABEL, pred) for name, pred in predictions.items()}
@@ -47,6 +68,36 @@ def employee_model_comparison(
     return scores
 
 
+def staff_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    scaled_dir: str | None = None,
+    min_log_staff: float = staffing.LABEL_RANGE[0],
+    max_log_staff: float = staffing.LABEL_RANGE[1],
+    n_ids: int = staffing.N_IDS,
+    length: int = staffing.SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Estimate the log staff size of every organization-year from its figures and mission.
+
+    Years outside the range that the model learned from are estimated too, and marked. ``split``
+    is null for an organization with no year in the range. The test errors are logged.
+    """
+    label_range = (min_log_staff, max_log_staff)
+    scaled = _stored_scaled_table(Inputs(spark, data_dir), scaled_dir, output)
+    report_rows("rows within the employee range", staffing.count_in_range(scaled, label_range))
+    examples = staffing.build_examples(scaled, label_range)
+    outcome = _outcome(staffing.LABEL, staffing.fit_contenders(examples, n_ids, length)["combined"])
+    test = examples.where("split = 'test'").select("split", *outcome)
+    report_rows("test error", regression_errors(test, ["split"]))
+
+    estimates = staffing.with_numeric_inputs(scaled, *KEY).select(*KEY, *outcome)
+    in_range = F.col("actual").between(*label_range).alias("in_range")
+    with_split = estimates.join(examples.select("ein", "split"), "ein", "left")
+    return with_split.select(*KEY, "split", in_range, "actual", "pred")
+
+
 def growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict growth from financial ratios, learning on earlier years and testing on the latest.
 
@@ -64,6 +115,12 @@ def growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("ein", "measure", "tax_year", "actual", "pred")
 
 
+def _stored_scaled_table(inputs: Inputs, scaled_dir: str | None, output: str | None) -> DataFrame:
+    if scaled_dir:
+        return scaled_table(inputs, scaled_dir)
+    return store_scaled_features(inputs, output_folder(inputs.spark, output, "scaled_features"))
+
+
 def _outcome(label: str, pred: Column) -> list[Column]:
     return [F.col(label).alias("actual"), pred.alias("pred")]
 

@@ -7,9 +7,12 @@ import pytest
 from almoner.catalog import FLAGS
 from almoner.models import classifier, staffing
 from almoner.models.classifier import Training
+from almoner.models.descent import minimize
 from almoner.models.least_squares import Moments
 from almoner.models.word_model import WordModel
-from almoner.plans import classification, regression
+from almoner.models.word_regression import WordMoments
+from almoner.operators.vocabulary import Encoder
+from almoner.plans import classification, datasets, features, regression
 from almoner.plans.inputs import Inputs
 from tests.support import assert_same_rows, filing, load, sql_result, tuples
 
@@ -155,6 +158,78 @@ def test_a_handful_of_missions_without_words_still_gives_finite_predictions(spar
     assert staff.pred.between(*staffing.LABEL_RANGE).all()
 
 
+def test_descent_solves_several_problems_in_shared_passes():
+    curvatures, passes = {"round": np.ones(3), "narrow": np.array([0.01, 1, 300])}, []
+
+    def measure(points):
+        passes.append(set(points))
+        slopes = {name: curvatures[name] * (point - 2) for name, point in points.items()}
+        return {name: (1 + slopes[name] @ (points[name] - 2) / 2, slopes[name]) for name in points}
+
+    paths = minimize(measure, dict.fromkeys(curvatures, np.zeros(3)), tolerance=1e-12)
+    assert passes[0] == {"round", "narrow"} and passes[-1] == {"narrow"}
+    for path in paths.values():
+        losses = [loss for loss, _ in path]
+        assert losses == sorted(losses, reverse=True)
+        assert path[-1][1] == pytest.approx([2, 2, 2], abs=1e-3)
+
+
+def test_epochs_are_equal_stretches_of_one_run(spark, small_dir, reported):
+    examples = Inputs(spark, small_dir).classifier_examples("mission", "is_school")
+    epochs = classifier.every_epoch("is_school")
+    single, double = (classifier.train(examples, epochs, steps_per_epoch=n) for n in (1, 2))
+    assert len({model.intercept for model in single.values()}) == 5
+    assert single[epochs[3]].weights == pytest.approx(double[epochs[1]].weights)
+    assert [each["model"] for each in reported()["converged"]] == ["is_school"] * 2
+
+
+def test_word_regression_equals_the_dense_solution(spark):
+    random = np.random.default_rng(0)
+    present, labels = random.random((60, 5)) < 0.4, random.normal(size=60).round(6)
+    rows = [(" ".join(np.array(list("abcde"))[row]), float(y)) for row, y in zip(present, labels)]
+    examples = spark.createDataFrame(rows, "mission string, y double")
+    model = WordMoments.measure(examples, Encoder(tuple("abcdef"), 9), ["y"]).fit("y", 0.1, 1e-12)
+    design = np.column_stack([np.ones(60), present])
+    exact = np.linalg.solve(design.T @ design + np.diag([0] + [6] * 5), design.T @ labels)
+    assert [model.intercept, *model.weights[2:]] == pytest.approx([*exact, 0])
+
+
+def test_oversampled_classifier_scores_every_organization(spark, large_dir, reported):
+    scores = classification.oversampled_classifier(spark, large_dir).toPandas()
+    splits = sql_result(large_dir, "train_test_split")
+    assert_same_rows(scores[["ein", "split"]].to_dict("records"), splits)
+    train, test = (scores[scores.split == split] for split in ("train", "test"))
+    assert train.groupby("actual").n_rows.sum().nunique() == 1
+    assert set(scores.n_rows[scores.split != "train"]) == {1}
+    assert area_under_roc(test) >= 0.85
+    assert ((test.pred > 0.5) == test.actual).groupby(test.actual).mean().mean() >= 0.8
+    assert reported()["class balance after oversampling"][0]["pct_positive"] == 50
+
+
+def test_staff_estimates_come_from_the_stored_table_alone(spark, large_dir, data, output):
+    n_years = features.scaled_features(spark, large_dir, output=output).count()
+    rows = regression.staff_estimates(spark, data.path, scaled_dir=output).toPandas()
+    assert len(rows) == n_years and np.isfinite(rows.pred).all()
+    assert (rows.in_range == rows.actual.between(2, 7)).all()
+    assert (rows.split.notna() == rows.groupby("ein").in_range.transform("any")).all()
+    train, test = (rows[rows.in_range & (rows.split == split)] for split in ("train", "test"))
+    naive = test.actual - train.actual.mean()
+    assert (test.actual - test.pred).abs().median() <= 0.4 * naive.abs().median()
+
+    large = datasets.regression_dataset(spark, data.path, scaled_dir=output, min_log_staff=5.0)
+    assert 5 <= large.toPandas().n_employees.min() < 5.1
+
+
+def test_growth_of_the_test_year_influences_nothing(spark, small_dir, data):
+    filings = load(small_dir, "filings").to_pylist()
+    last_year = max(row["tax_year"] for row in filings)
+    grown = dict.fromkeys(("net_assets", "total_revenue", "n_employees", "program_expense"), 10**9)
+    data.add("filings", [row | grown if row["tax_year"] == last_year else row for row in filings])
+    changed, plain = (regression.growth_model(spark, folder) for folder in (data.path, small_dir))
+    assert tuples(changed, "actual") != tuples(plain, "actual")
+    assert_same_rows(changed.drop("actual"), plain.drop("actual"))
+
+
 def test_unknown_flag_is_refused(spark, data):
     with pytest.raises(ValueError, match="is_school"):
         classification.mission_classifier(spark, data.path, "is_zoo")
