@@ -9,7 +9,9 @@ from almoner.catalog import VALUES
 from almoner.functions.filings import cleaned_mission, is_placeholder, is_unnamed
 from almoner.functions.literals import constant
 from almoner.operators.features import EARLIEST_FOUNDING_YEAR, with_founding_consensus
+from almoner.operators.joins import with_keys_of
 from almoner.operators.panel import KEY, LOAD_ORDER
+from almoner.storage import materialize
 
 # 2**14 retained hashes give a standard error of 0.8%, and exact counts below that size.
 _SKETCH_SIZE_BITS = 14
@@ -82,17 +84,21 @@ def compare_amendments(filings: DataFrame) -> DataFrame:
     The last return is compared with the first; those in between are only counted.
     """
     returns = filings.where(~is_placeholder())
-    amended = (
+    place = F.struct(*LOAD_ORDER)
+    first_and_last = F.array(F.min(place), F.max(place))["entry_id"].alias("entry_ids")
+    amended = materialize(
         returns.select(*KEY, *LOAD_ORDER)
         .distinct()
         .groupBy(*KEY)
-        .agg(F.count("*").alias("n_filings"))
+        .agg(F.count("*").alias("n_filings"), first_and_last)
         .where("n_filings > 1")
     )
+    wanted = amended.select(F.explode("entry_ids").alias("entry_id"))
     compared = sorted(set(VALUES) - set(KEY))
     # Structs compare field by field, so the load order at the front decides.
     ends = (
-        returns.selectExpr(*KEY, f"struct({', '.join([*LOAD_ORDER, *compared])}) AS filing")
+        with_keys_of(returns, wanted, ["entry_id"])
+        .selectExpr(*KEY, f"struct({', '.join([*LOAD_ORDER, *compared])}) AS filing")
         .groupBy(*KEY)
         .agg(F.min("filing").alias("original"), F.max("filing").alias("latest"))
     )
