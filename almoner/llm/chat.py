@@ -45,7 +45,7 @@ _SUMMARY = pa.schema(
 
 @dataclass(frozen=True)
 class Segment:
-    """A part of a turn: text with the fields ``{role}`` and ``{text}``, and for whom it is learnt."""
+    """A part of a turn, with the fields ``{role}`` and ``{text}``, and for whom it is learnt."""
 
     pattern: str
     loss_roles: tuple[str, ...] = ()
@@ -203,7 +203,9 @@ def _literal(string: str) -> str:
 
 def _escape(field: str, template: ChatTemplate) -> Column:
     inside = [f"(?<={_literal(it[0])})(?={_literal(it[1:])})" for it in template.control_strings]
-    places = [*inside, f"(?={_literal(template.escape)})", *([r"(?=\s)"] if field == "role" else [])]
+    places = [*inside, f"(?={_literal(template.escape)})"]
+    if field == "role":
+        places.append(r"(?=\s)")
     return F.regexp_replace(field, "|".join(places), "\\" + template.escape)
 
 

@@ -63,7 +63,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def elements(array: Column, start: Column, n: Column | int) -> Column:
-    """``n`` elements from position ``start`` on. Inside a loop, ``slice`` copies the whole array."""
+    """``n`` elements from position ``start`` on. In a loop, ``slice`` copies the whole array."""
     return F.transform(F.array_repeat(start, n), lambda first, step: array[first + step])
 
 

@@ -187,7 +187,8 @@ def _with_targets(sized: DataFrame, weight: Column, share: float, max_epochs: in
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    tokens_left = share * F.sum("source_size").over(every) - F.zeroifnull(F.sum(supply).over(before))
+    n_wanted = share * F.sum("source_size").over(every)
+    tokens_left = n_wanted - F.zeroifnull(F.sum(supply).over(before))
     weight_left = F.sum(own_weight).over(every) - F.zeroifnull(F.sum(own_weight).over(before))
     levelled = sources.withColumn("level", F.try_divide(tokens_left, weight_left))
     level = F.zeroifnull(F.max(F.when(own_weight > 0, F.col("level"))).over(every))
@@ -278,7 +279,8 @@ def _draw_round(sources: pa.Table, n_shards: int, seed: int) -> pa.Table:
             left = owed - counts
             counts += np.minimum(random.multinomial(n_open, left / left.sum()), left)
         drawn = [next_draw, counts, np.full_like(owed, number * n_shards + shard)]
-        shards.append(pa.table([*described.columns, *drawn], sources.column_names).filter(counts > 0))
+        each_source = pa.table([*described.columns, *drawn], sources.column_names)
+        shards.append(each_source.filter(counts > 0))
         next_draw, owed = next_draw + counts, owed - counts
     return pa.concat_tables(shards)
 

@@ -124,7 +124,8 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: floa
     rule matched it. Instances that a rule matched vouch for patterns but are not returned.
     """
     with scratch_space() as keep:
-        edges = keep(mentions.select("instance", F.explode(_patterns()).alias("pattern")).distinct())
+        contexts = mentions.select("instance", F.explode(_patterns()).alias("pattern"))
+        edges = keep(contexts.distinct())
         sure = mentions.selectExpr("instance", "kind", "true AS by_rule")
         if seeds is not None:
             sure = sure.union(seeds.selectExpr("string(instance)", "string(kind)", "false"))
@@ -220,9 +221,10 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
     """Combine each element of an array with all before it, in a logarithmic number of passes."""
 
     def reach_back(so_far: Column, stride: Column) -> Column:
-        return F.transform(
-            so_far, lambda own, n: F.when(n < stride, own).otherwise(combine(so_far[n - stride], own))
-        )
+        def widen(own: Column, n: Column) -> Column:
+            return F.when(n < stride, own).otherwise(combine(so_far[n - stride], own))
+
+        return F.transform(so_far, widen)
 
     def in_passes(array: Column) -> Column:
         strides = F.filter(F.lit([1 << n for n in range(31)]), lambda it: it < F.size(array))

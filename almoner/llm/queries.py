@@ -18,9 +18,9 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``conversations`` and ``pages``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -29,8 +29,8 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(Path(folder, VOCABULARY_FILE))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_corpus_table(spark, folder, "documents"), "doc_id")
 
 
 def bpe_round_trip(

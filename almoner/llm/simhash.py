@@ -120,7 +120,7 @@ def _crowded_buckets(filed: DataFrame, bucket_size: int) -> DataFrame:
     sizes = filed.groupBy("segment", "bucket").count().where(F.col("count") > bucket_size)
     largest = sizes.orderBy(F.desc("count"), "segment", "bucket").limit(_DIVIDED_BUCKETS)
     cell_bits = F.least(F.ceil(F.log2(F.col("count") / bucket_size)), F.lit(_MAX_CELL_BITS))
-    return materialize(largest.select("segment", "bucket", cell_bits.cast("int").alias("cell_bits")))
+    return materialize(largest.withColumn("cell_bits", cell_bits.cast("int")).drop("count"))
 
 
 def _probes(filed: DataFrame, max_distance: int) -> DataFrame:

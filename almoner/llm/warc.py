@@ -12,13 +12,11 @@ an id ranks after all others. Repeated rows each get a record, of the same type.
 ignored, and an empty table gives an empty index and no archive.
 """
 
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,7 +29,7 @@ from almoner.llm.documents import nulls_last, portions, utf8
 from almoner.llm.warc_format import record_id, target_uri
 from almoner.operators.joins import balanced_join
 from almoner.session import shuffle_partitions
-from almoner.storage import materialize, table_path, working_copy
+from almoner.storage import as_uri, materialize, table_path, working_copy
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
@@ -81,7 +79,7 @@ def write_archives(
     stored, in a response record. The other pages get revisit records that refer to it.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    uri = _as_uri(folder)
+    uri = as_uri(folder)
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
@@ -158,10 +156,6 @@ def _end(request: dict) -> int:
     return request["offset"] + request["length"]
 
 
-def _as_uri(folder: str) -> str:
-    return folder if urlparse(folder).scheme else os.path.abspath(folder)
-
-
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     batch, n_bytes = [], 0
     for row in rows:
@@ -224,7 +218,7 @@ def _record_of(page: dict, date: str) -> tuple[dict, bytes]:
 
 def _fetch(requests: DataFrame, folder: str) -> DataFrame:
     """The records at some locations. ``on_behalf_of``, if given, replaces all but the payload."""
-    uri = _as_uri(folder)
+    uri = as_uri(folder)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (request for batch in batches for request in batch.to_pylist())

@@ -42,7 +42,8 @@ def prose(seed: object, n_words: int) -> str:
     """Distinct-looking words that depend only on the seed."""
     choose = random.Random(str(seed))
     syllables = ("an", "ble", "ré", "ing", "on", "tu", "sh", "ve", "lo", "mi", "ka", "zö")
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(n_words))
+    words = (choose.choices(syllables, k=choose.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:

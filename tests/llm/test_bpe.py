@@ -36,7 +36,9 @@ def vocabulary():
 
 def tokenizer(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     ranks = {row["bytes"]: row["token"] for row in vocabulary.tokens.to_pylist()}
-    return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_supplied_documents_encode_like_tiktoken_and_decode_again(spark, small_dir, vocabulary):
@@ -49,7 +51,8 @@ def test_supplied_documents_encode_like_tiktoken_and_decode_again(spark, small_d
 
 
 def test_awkward_and_very_long_texts_survive_separate_steps(spark, vocabulary):
-    rows = [*enumerate([*AWKWARD, prose("long", 400_000)]), (None, "no id"), (1, "twice"), (1, "twice")]
+    rows = list(enumerate([*AWKWARD, prose("long", 400_000)]))
+    rows += [(None, "no id"), (1, "twice"), (1, "twice")]
     encoded = bpe.encode(table(spark, rows), vocabulary)
     encode = tokenizer(vocabulary).encode_ordinary
     got = bag((row["doc_id"], tuple(row["token_ids"])) for row in records(encoded))
@@ -65,9 +68,10 @@ def test_leftmost_lowest_pair_goes_first_even_with_shuffled_ranks(spark, monkeyp
     merged = sorted({bytes(choose.choices(b"ab", k=choose.randint(2, 5))) for _ in range(50)})
     choose.shuffle(merged)
     shuffled = bpe.Vocabulary.from_ranks(BYTES | {it: 256 + n for n, it in enumerate(merged)})
-    texts = ["".join(choose.choices("ab", k=n)) for n in [*range(1, 40), 300, 900] for _ in range(6)]
+    texts = ["".join(choose.choices("ab", k=n)) for n in [*range(1, 40), 300, 900] * 6]
     got = records(bpe.encode(table(spark, list(enumerate(texts))), shuffled).orderBy("doc_id"))
-    assert [row["token_ids"] for row in got] == list(map(tokenizer(shuffled).encode_ordinary, texts))
+    expected = map(tokenizer(shuffled).encode_ordinary, texts)
+    assert [row["token_ids"] for row in got] == list(expected)
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark):

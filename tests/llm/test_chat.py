@@ -12,7 +12,7 @@ from almoner.llm import chat, queries
 from tests.llm.support import bag, prose, stored, table
 from tests.support import records
 
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURNS = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 HEADED = replace(
@@ -35,8 +35,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
         learnt = "".join(text for _, role, text in sorted(turns) if role == "assistant")
-        whole_digest, learnt_digest = (hashlib.sha256(it.encode()).hexdigest() for it in (whole, learnt))
-        result.append((conv_id, len(turns), whole_digest, len(learnt), learnt_digest))
+        digests = [hashlib.sha256(it.encode()).hexdigest() for it in (whole, learnt)]
+        result.append((conv_id, len(turns), digests[0], len(learnt), digests[1]))
     return result
 
 
@@ -62,13 +62,14 @@ def test_segments_carry_the_loss_and_no_injected_control_string(spark):
 @pytest.mark.parametrize("template", [chat.CHATML, HEADED])
 def test_hostile_texts_and_odd_rows_read_back_exactly(spark, template):
     choose = random.Random(5)
-    pieces = [*template.control_strings, template.escape, *"<|#[]\n\r $\\🙂", "|im_end|>", "assistant"]
+    pieces = [*template.control_strings, template.escape, *"<|#[]\n\r $\\🙂", "|im_end|>", "end]"]
 
     def hostile() -> str:
         return "".join(choose.choices(pieces, k=choose.randrange(7)))
 
     rows = [
-        (n // 5, n % 5, choose.choice(["user", "assistant", hostile()]), hostile()) for n in range(500)
+        (n // 5, n % 5, choose.choice(["user", "assistant", hostile()]), hostile())
+        for n in range(500)
     ]
     rows += [rows[0], (1, None, "user", "last"), (1, 2, None, None), (None, 0, "assistant", "a")]
     rows += [(None, 0, "assistant", "b"), (200, -3, "assistant", prose("long", 300_000))]
@@ -88,7 +89,11 @@ def test_machine_carries_its_state_across_blocks(spark, turns_per_block):
         "uasua": (False, True),
         "u?": (False, False),
     }
-    rows = [(n, 2 * k, names[it], "x") for n, roles in enumerate(expected) for k, it in enumerate(roles)]
+    rows = [
+        (conv_id, 2 * place, names[role], "x")
+        for conv_id, roles in enumerate(expected)
+        for place, role in enumerate(roles)
+    ]
     formatted = chat.format_turns(table(spark, rows, TURNS), turns_per_block=turns_per_block)
     audited = records(chat.audit_conversations(formatted).orderBy("conv_id"))
     assert [(row["in_order"], row["is_complete"]) for row in audited] == list(expected.values())

@@ -37,15 +37,17 @@ def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
 def test_dense_repeats_and_odd_rows(spark, min_run):
     choose = random.Random(min_run)
     lines = ["", " \t", "a", " a\r", *(f"line {n}" for n in range(40 // min_run**2 + 2))]
-    rows = [(n, "\n".join(choose.choices(lines, k=choose.randrange(30)))) for n in [*range(60), None]]
+    ids = [*range(60), None]
+    rows = [(n, "\n".join(choose.choices(lines, k=choose.randrange(30)))) for n in ids]
     rows += [*rows[:3], (70, None), (71, ""), (72, "\n\n\n"), (73, "same\n" * 20)]
     cleaned = remove_repeated_lines(table(spark, rows), min_run)
     assert bag(cleaned, *COLUMNS) == bag(brute_force(rows, min_run))
 
 
 def test_a_run_is_found_even_if_its_lines_first_occur_elsewhere(spark):
-    rows = [(1, "a\nx\nb\ny\nc\nz\nd"), (2, "a\nb\nc\nd"), (3, "top\n\na\nb\n\nc\nd\n\nend"), (4, "a\nb")]
-    first, second, third, fourth = records(remove_repeated_lines(table(spark, rows)).orderBy("doc_id"))
+    texts = ["a\nx\nb\ny\nc\nz\nd", "a\nb\nc\nd", "top\n\na\nb\n\nc\nd\n\nend", "a\nb"]
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))))
+    first, second, third, fourth = records(cleaned.orderBy("doc_id"))
     assert first["removed"] == second["removed"] == fourth["removed"] == []
     assert (third["text"], third["removed"]) == ("top\n\n\nend", [{"start": 2, "end": 7}])
 

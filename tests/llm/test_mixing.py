@@ -53,7 +53,8 @@ def odd_rows() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def mix(spark):
-    return mixing.plan_mix(table(spark, odd_rows()), mixing.cycling_weights(1, 2, 3), **SMALL_BLOCKS)
+    weights = mixing.cycling_weights(1, 2, 3)
+    return mixing.plan_mix(table(spark, odd_rows()), weights, **SMALL_BLOCKS)
 
 
 def test_supplied_documents(spark, small_dir):
@@ -67,7 +68,8 @@ def test_odd_rows_with_sources_that_run_out(mix):
 
 def test_blocks_are_full_and_shards_even(spark, mix):
     blocks = records(mix.blocks(table(spark, odd_rows())))
-    assert sum(len(block["tokens"]) for block in blocks) == sum(it.taken for it in mix.taken().collect())
+    n_taken = sum(row.taken for row in mix.taken().collect())
+    assert sum(len(block["tokens"]) for block in blocks) == n_taken
     assert all(len(block["tokens"]) <= 7 for block in blocks)
     assert max(Counter(it["source"] for it in blocks if len(it["tokens"]) < 7).values()) <= 3
     shards = Counter(block["shard"] for block in blocks)
@@ -81,7 +83,8 @@ def test_documents_hold_exactly_the_words_of_the_blocks(spark, mix):
     documents = table(spark, odd_rows())
     mixed = mix.documents(documents)
     assert mixed.columns == documents.columns
-    in_blocks = Counter(it.strip() for row in records(mix.blocks(documents)) for it in row["tokens"])
+    tokens = (token for block in records(mix.blocks(documents)) for token in block["tokens"])
+    in_blocks = Counter(map(str.strip, tokens))
     assert Counter(word for row in records(mixed) for word in words_of(row["text"])) == in_blocks
 
 
@@ -90,7 +93,8 @@ def test_reruns_agree_whatever_the_layout_but_not_the_seed(spark, mix):
     other.conf.set("spark.sql.shuffle.partitions", 3)
     reordered, weights = table(other, odd_rows()[::-1]), mixing.cycling_weights(1, 2, 3)
     assert bag(mixing.plan_mix(reordered, weights, **SMALL_BLOCKS).spans) == bag(mix.spans)
-    assert bag(mixing.plan_mix(reordered, weights, **SMALL_BLOCKS, seed=1).taken()) != bag(mix.taken())
+    reseeded = mixing.plan_mix(reordered, weights, **SMALL_BLOCKS, seed=1)
+    assert bag(reseeded.taken()) != bag(mix.taken())
 
 
 def test_named_weights_cut_a_very_long_document(spark):
@@ -101,7 +105,8 @@ def test_named_weights_cut_a_very_long_document(spark):
 
 
 def test_permutations_move_every_index_once(spark):
-    indexes = spark.sql("SELECT n, explode(sequence(0L, n - 1)) AS i FROM VALUES 1L, 2L, 97L, 1000L t(n)")
+    sizes = spark.sql("VALUES 1L, 2L, 97L, 1000L t(n)")
+    indexes = sizes.selectExpr("n", "explode(sequence(0L, n - 1)) AS i")
     moved = indexes.withColumn("to", mixing.permuted(F.col("i"), F.col("n"), F.lit(5)))
     assert bag(moved, "n", "to") == bag(indexes)
     assert moved.where("i = to").count() < 12

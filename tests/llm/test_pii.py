@@ -41,7 +41,8 @@ def brute_force(text: str | None) -> tuple:
 
 
 def spans_of(row: dict, learned: bool) -> tuple:
-    return tuple((it["kind"], it["start"], it["end"]) for it in row["spans"] if it["learned"] == learned)
+    spans = (span for span in row["spans"] if span["learned"] == learned)
+    return tuple((span["kind"], span["start"], span["end"]) for span in spans)
 
 
 def learned_from(spark, texts: list[str], seeds=None) -> set[tuple]:
@@ -70,7 +71,8 @@ def test_rules_on_scrambled_fragments_and_odd_rows(spark):
     fragments = [*"a@._-+ (🙂é\n1", "a@b.c", "1.2.", "255.", "256", "00007", "+1 202 555 0100"]
     fragments += ["4111 1111 1111 1111", "30569309025904"]
     rows = [(n, "".join(choose.choices(fragments, k=25))) for n in range(600)]
-    rows += [(600, "a@b.c_d@e.f"), (601, None), (602, ""), (None, "x@y.z"), (None, "1.1.1.1"), rows[0]]
+    rows += [(600, "a@b.c_d@e.f"), (601, None), (602, ""), rows[0]]
+    rows += [(None, "x@y.z"), (None, "1.1.1.1")]
     found = records(pii.find_personal_data(table(spark, rows)))
     got = bag((row["doc_id"], spans_of(row, learned=False)) for row in found)
     assert got == bag((doc_id, brute_force(text)) for doc_id, text in rows)
@@ -101,7 +103,8 @@ def test_copies_of_one_mention_do_not_make_a_pattern(spark):
 
 def test_own_seeds_teach_a_new_kind(spark):
     badges = [f"EMP-{n:05}" for n in range(11)]
-    seeds = spark.createDataFrame([(it, "badge") for it in badges[:10]], "instance string, kind string")
+    known = [(badge, "badge") for badge in badges[:10]]
+    seeds = spark.createDataFrame(known, "instance string, kind string")
     texts = [f"staff badge {badge}" for badge in badges]
     assert learned_from(spark, texts, seeds) == {("badge", badge) for badge in badges}
 

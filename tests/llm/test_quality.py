@@ -10,7 +10,7 @@ from almoner.llm.isolation_forest import IsolationForest
 from tests.llm.support import bag, prose, stored, table, words_of
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = ("doc_id", *quality.STATISTICS[:5], "base_failed")
 
 
 def brute_force(doc_id: int | None, text: str | None) -> tuple:
@@ -38,7 +38,8 @@ def test_statistics_of_the_supplied_documents(spark, small_dir):
 def test_without_labels_the_fixed_rules_decide_odd_rows(spark):
     twice = f"{prose('repeat', 15)} {prose('repeat', 15)}"
     rows = [
-        *[(1, None), (2, ""), (3, " \n \n"), (4, prose(4, 19)), (5, prose(5, 20)), (5, prose(5, 20))],
+        *[(1, None), (2, ""), (3, " \n \n"), (4, prose(4, 19))],
+        *[(5, prose(5, 20))] * 2,
         *[(6, f"{twice} {prose(6, 70)}"), (7, f"{twice} {prose(7, 69)}"), (8, "a " * 9)],
         *[(None, "x\ny\nx\r\nx\n <é> 🙂\x1c#\x0b|"), (9, prose("long", 200_000))],
     ]
@@ -81,4 +82,5 @@ def test_forest_notices_a_feature_that_never_varied():
 
 
 def test_empty_table(spark):
-    assert quality.drop_low_quality(table(spark, []), table(spark, [(1, 1)], LABELS)).collect() == []
+    labels = table(spark, [(1, 1)], LABELS)
+    assert quality.drop_low_quality(table(spark, []), labels).collect() == []

@@ -11,7 +11,7 @@ from tests.support import records
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    ranked = [(math.inf if doc_id is None else doc_id, doc_id, words_of(text)) for doc_id, text in rows]
+    ranked = [(math.inf if it is None else it, it, words_of(text)) for it, text in rows]
     first, result = {}, []
     for rank, doc_id, words in sorted(ranked, key=lambda row: row[0]):
         gone = set()

@@ -84,7 +84,8 @@ def test_index_points_at_whole_members_of_ordinary_archives(spark, folder):
 def test_nearby_ranges_share_a_read():
     ranges = [{"offset": offset, "length": 10} for offset in (0, 0, 10, 25, 41, 51, 61, 71, 81)]
     groups = warc.coalesce_ranges(ranges, max_gap=5, max_bytes=40)
-    assert [[it["offset"] for it in group] for group in groups] == [[0, 0, 10, 25], [41, 51, 61, 71], [81]]
+    offsets = [[it["offset"] for it in group] for group in groups]
+    assert offsets == [[0, 0, 10, 25], [41, 51, 61, 71], [81]]
 
 
 def test_leftovers_are_ignored_and_damage_is_noticed(spark, output):
