@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner import storage
 from almoner.functions.literals import constant
-from almoner.operators.vocabulary import PADDING_ID, Encoder
+from almoner.operators.vocabulary import PADDING_ID, UNKNOWN_ID, Encoder
 
 # No word has the id of padding, so in training it stands for what every mission has.
 INTERCEPT_ID = PADDING_ID
@@ -18,8 +18,12 @@ _SAVED_SCHEMA = "tokens array<string>, length int, weights array<double>, interc
 
 
 def present_ids(encoder: Encoder) -> Column:
-    """The inputs of a ``mission`` for training: the id of the intercept, and each word id once."""
-    return F.array_prepend(F.array_distinct(encoder.word_ids()), INTERCEPT_ID)
+    """The inputs of a ``mission`` for training: the id of the intercept, and each word id once.
+
+    The unknown id is left out. It mostly tells which missions the vocabulary was made from.
+    """
+    known = F.array_remove(F.array_distinct(encoder.word_ids()), UNKNOWN_ID)
+    return F.array_prepend(known, INTERCEPT_ID)
 
 
 @dataclass(frozen=True)
