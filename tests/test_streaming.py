@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from almoner import storage
 from almoner.operators.panel import clean_filings
@@ -67,6 +68,28 @@ def test_stopped_stream_ends_at_the_batch_result(
         assert_same_rows(job(spark, data.path, output=output, files_per_batch=1), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "counts"),
+    [
+        (panel.board_histogram_stream, "board_histogram"),
+        (ingest.ingest_progress_stream, "ingest_progress"),
+    ],
+)
+def test_a_batch_reads_no_table_but_the_last_counts(spark, data, output, monkeypatch, job, counts):
+    data.add("filing_index", [(n, 2015, None, None, None) for n in range(3)])
+    for n in range(3):
+        data.add("filings", [filing(n, n_board=n)])
+    read, paths = DataFrameReader.parquet, set()
+
+    def recording(reader, *given):
+        paths.update(given)
+        return read(reader, *given)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    job(spark, data.path, output=output, files_per_batch=1)
+    assert paths == {f"{output}/{counts}/increment={n}" for n in range(3)}
+
+
 def test_progress_lists_years_before_anything_arrives(spark, data):
     data.add("filing_index", [(1, 2015, None, None, None)])
     assert tuples(ingest.ingest_progress_stream(spark, data.path)) == [(2015, 1, 0, 0, False)]
