@@ -44,7 +44,9 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
         chained = let(F.col("matches"), lambda each: _chain(each, min_run))
         runs = materialize(per_document.select(*ROW_KEY, chained.alias("removed")))
 
-    marked = documents.select(doc_id(), *row_key(), text()).join(runs, ROW_KEY, "left")
+    # The runs grow with the corpus, and their compressed size says little about their real one.
+    texts = documents.select(doc_id(), *row_key(), text())
+    marked = texts.join(runs.hint("merge"), ROW_KEY, "left")
     removed, lines = F.coalesce("removed", F.array()), F.split("text", "\n")
     remaining = let(lines, lambda each: _without_runs(each, removed))
     n_removed = F.aggregate(removed, F.lit(0), lambda total, run: total + run.end - run.start)
