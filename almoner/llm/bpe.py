@@ -30,9 +30,9 @@ from almoner.llm.documents import portions, utf8
 # characters and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BYTES_AT_ONCE = 2 << 20
-_TOKENS_AT_ONCE = 1 << 20
-_REMEMBERED_WORDS = 500_000
+_BYTES_AT_ONCE = 512 << 10
+_TOKENS_AT_ONCE = 256 << 10
+_REMEMBERED_WORDS = 400_000
 
 # The query takes a round per contraction, which is quadratic in a word's length. Longer words,
 # such as a line of a thousand dashes, follow the same rule through a heap.
@@ -152,6 +152,9 @@ def _apply(rows: DataFrame, vocabulary: Vocabulary, results: str, work: Callable
             codec = _Codec(database, vocabulary)
             for part in portions(batches, source, size):
                 yield pa.record_batch([*part.columns[:-1], *work(codec, part[source])], names)
+        # The worker lives on for other tasks, and would keep the memory of this one.
+        del codec
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(work_on_partition, schema)
 
