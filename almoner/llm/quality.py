@@ -11,6 +11,7 @@ labelled both ways counts as bad. Without good or without bad labels, the fixed
 
 import string
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from operator import eq
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.documents import doc_id, per_text
+from almoner.llm.documents import doc_id, per_text, utf8
 from almoner.llm.isolation_forest import IsolationForest
 from almoner.reporting import report
 from almoner.storage import materialize, working_copy
@@ -81,12 +82,20 @@ class QualityModel:
     forest: IsolationForest | None
     threshold: float
 
+    def judge(self, counts: np.ndarray) -> pa.StructArray:
+        """For rows of ``STATISTICS``: ``anomaly``, which is null without a forest, and ``kept``."""
+        kept, anomaly = ~_fails_rules(_by_name(counts)), pa.nulls(len(counts), pa.float64())
+        if self.forest:
+            anomaly = self.forest.anomaly(_features(counts))
+            kept &= anomaly < self.threshold
+        return pa.StructArray.from_arrays([anomaly, kept], ["anomaly", "kept"])
+
 
 def judge_quality(
     documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """For every row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``anomaly`` and ``kept``."""
-    measured = materialize(measure(documents, doc_id()))
+    measured = materialize(measure(documents))
     return with_verdict(measured, fit_quality_model(measured, labels, sample_size))
 
 
@@ -94,9 +103,13 @@ def drop_low_quality(
     documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """The rows that are kept, with all their columns. Texts are measured twice and never moved."""
-    model = fit_quality_model(measure(documents, doc_id()), labels, sample_size)
-    judged = with_verdict(measure(documents, F.struct("*").alias("row")), model)
-    return judged.where("kept").select("row.*")
+    model = fit_quality_model(measure(documents), labels, sample_size)
+
+    def is_kept(texts: pa.Array) -> pa.Array:
+        counts = np.array([text_statistics(each.as_py()) for each in texts])
+        return model.judge(counts).field("kept")
+
+    return documents.where(F.arrow_udf(is_kept, "boolean")(utf8()))
 
 
 def text_statistics(text: bytes) -> tuple[int, ...]:
@@ -118,13 +131,11 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     )
 
 
-def measure(documents: DataFrame, *keep: Column) -> DataFrame:
-    """The columns to keep, the ``STATISTICS``, and ``base_failed``: too short or too repetitive."""
+def measure(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the ``STATISTICS``, and ``base_failed``: too short or too repetitive."""
     statistics = per_text(text_statistics, pa.struct(dict.fromkeys(STATISTICS, pa.int64())))
-    measured = documents.select(*keep, statistics.alias("statistics"))
-    n_words = F.col("n_words")
-    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return measured.select("*", "statistics.*").drop("statistics").withColumn("base_failed", failed)
+    measured = documents.select(doc_id(), statistics.alias("counts")).select("doc_id", "counts.*")
+    return measured.withColumn("base_failed", _fails_rules(measured))
 
 
 def fit_quality_model(
@@ -133,22 +144,30 @@ def fit_quality_model(
     """Learn from ``labels`` (doc_id, quality). At most ``sample_size`` rows are collected."""
     usable = labels.select(doc_id(), F.col("quality").cast("int")).where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
-    joined = measured.where("NOT base_failed").join(verdicts, "doc_id")
-    with working_copy(joined.select("doc_id", "is_good", _features().alias("point"))) as labelled:
-        drawn = labelled.where("is_good").orderBy(F.xxhash64("doc_id"), "point").limit(sample_size)
-        sample = [row.point for row in drawn.select("point").collect()]
+    with working_copy(measured.where("NOT base_failed").join(verdicts, "doc_id")) as labelled:
+        shuffled = labelled.where("is_good").orderBy(F.xxhash64("doc_id"), *STATISTICS)
+        sample = shuffled.limit(sample_size).select(*STATISTICS).collect()
         if not sample:
             return QualityModel(None, 1.0)
-        forest = IsolationForest.grow(np.array(sample))
-        return QualityModel(forest, _calibrate(labelled, forest))
+        forest = IsolationForest.grow(_features(np.array(sample)))
+        scored = with_verdict(labelled, QualityModel(forest, 1.0))
+        return QualityModel(forest, _calibrate(scored))
 
 
 def with_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``anomaly``, which is null without a forest, and ``kept``."""
-    anomaly = _anomaly(model.forest, _features()) if model.forest else F.lit(None).cast("double")
-    is_anomalous = F.coalesce(F.col("anomaly") >= model.threshold, F.lit(False))
-    scored = measured.withColumn("anomaly", anomaly)
-    return scored.withColumn("kept", ~F.col("base_failed") & ~is_anomalous)
+    """Add ``anomaly`` and ``kept`` to measured documents."""
+
+    def judge(counts: pa.Array) -> pa.Array:
+        return model.judge(counts.flatten().to_numpy().reshape(-1, len(STATISTICS)))
+
+    verdict = F.arrow_udf(judge, "anomaly double, kept boolean").asNondeterministic()
+    judged = measured.withColumn("judged", verdict(F.array(*STATISTICS)))
+    return judged.select(*measured.columns, "judged.*")
+
+
+def _fails_rules(counts: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
+    return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
 
 
 def _count_repeat_words(words: list[bytes]) -> int:
@@ -159,23 +178,19 @@ def _count_repeat_words(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(is_repeated, np.ones(REPEAT_WINDOW)))
 
 
-def _features() -> Column:
-    return F.array(
-        *(F.col(part) / F.greatest(whole, F.lit(1)) / unit for part, whole, unit in _FEATURES)
-    )
-
+def _by_name(counts: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(STATISTICS, counts.T))
 
-def _anomaly(forest: IsolationForest, point: Column) -> Column:
-    def score(points: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(points.flatten().to_numpy().reshape(-1, len(_FEATURES))))
 
-    return F.arrow_udf(score, "double").asNondeterministic()(point)
+def _features(counts: np.ndarray) -> np.ndarray:
+    named = _by_name(counts)
+    ratios = [named[part] / np.maximum(named[whole], 1) / unit for part, whole, unit in _FEATURES]
+    return np.column_stack(ratios)
 
 
-def _calibrate(labelled: DataFrame, forest: IsolationForest) -> float:
+def _calibrate(scored: DataFrame) -> float:
     """The middle one of the thresholds that make the fewest mistakes."""
-    step = F.floor(_anomaly(forest, F.col("point")) * _SCORE_STEPS).alias("step")
-    histogram = labelled.select("is_good", step).groupBy("is_good", "step").count()
+    histogram = scored.groupBy("is_good", F.floor(F.col("anomaly") * _SCORE_STEPS)).count()
     bad, good = counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for is_good, at, n in histogram.collect():
         counts[int(is_good), at] = n
