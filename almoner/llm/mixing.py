@@ -155,7 +155,8 @@ def plan_mix(
         offset, block_start = F.col("offset"), F.col("block") * block_tokens
         start = F.greatest(offset, block_start)
         end = F.least(offset + F.col("size"), block_start + F.coalesce("length", F.lit(0)))
-        spans = packed.join(slots, ["stream", "block"], "left").withColumns(
+        # Slots grow with the corpus, but Spark judges their size by the few rows they come from.
+        spans = packed.join(slots.hint("merge"), ["stream", "block"], "left").withColumns(
             {
                 "first_token": (start - offset).cast("int"),
                 "n_tokens": F.greatest(end - start, F.lit(0)).cast("int"),
@@ -246,7 +247,8 @@ def _draw_slots(
     )
 
     each_draw = F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))")
-    draws = counts.withColumn("draw", each_draw).selectExpr(
+    by_shard = counts.repartition(min(n_shards, shuffle_partitions(sources.sparkSession)), "shard")
+    draws = by_shard.withColumn("draw", each_draw).selectExpr(
         "*",
         "draw div n_blocks AS epoch",
         "draw % n_blocks AS index",
