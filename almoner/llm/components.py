@@ -48,8 +48,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             edges = edges.where("root != parent")
             if not (n_edges := edges.count()):
                 break
-            n_tasks = math.ceil(n_edges / edges_per_task)
-            dealt = edges.distinct().repartitionByRange(n_tasks, "parent", "root")
+            dealt = edges.repartition(math.ceil(n_edges / edges_per_task))
             stars = dealt.mapInArrow(partial(_contract_edges, level=len(levels)), _STARS)
 
         components = levels.pop().toDF("node", "component")
