@@ -17,9 +17,10 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from almoner.functions import draws
 from almoner.llm.documents import doc_id, per_text, utf8
 from almoner.llm.isolation_forest import IsolationForest
 from almoner.reporting import report
@@ -145,9 +146,7 @@ def fit_quality_model(
     usable = labels.select(doc_id(), F.col("quality").cast("int")).where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
     with working_copy(measured.where("NOT base_failed").join(verdicts, "doc_id")) as labelled:
-        shuffled = labelled.where("is_good").orderBy(F.xxhash64("doc_id"), *STATISTICS)
-        sample = shuffled.limit(sample_size).select(*STATISTICS).collect()
-        if not sample:
+        if not (sample := _draw(labelled.where("is_good"), sample_size)):
             return QualityModel(None, 1.0)
         forest = IsolationForest.grow(_features(np.array(sample)))
         scored = with_verdict(labelled, QualityModel(forest, 1.0))
@@ -165,6 +164,13 @@ def with_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
     return judged.select(*measured.columns, "judged.*")
 
 
+def _draw(measured: DataFrame, size: int) -> list[Row]:
+    """The statistics of ``size`` random rows. Tasks pass on about twice that many between them."""
+    draw = draws.uniform("forest", "doc_id")
+    likely = measured.where(draw * measured.count() < 2 * size)
+    return likely.orderBy(draw, *STATISTICS).limit(size).select(*STATISTICS).collect()
+
+
 def _fails_rules(counts: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
     n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
     return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
