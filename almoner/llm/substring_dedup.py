@@ -19,7 +19,6 @@ the same result. Repeats within one document stay unless an earlier document has
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import repeat
 
 import ahocorasick
@@ -54,6 +53,7 @@ _STRETCHES = pa.schema(
         "digest": pa.int64(),
     }
 )
+_WINDOWS = _STRETCHES.append(pa.field("starts", pa.list_(pa.int32())))
 _PASSAGES = pa.schema({"shard": pa.int32(), "rank": pa.int64(), "words": pa.binary()})
 _RESULT = pa.schema(
     {
@@ -88,8 +88,9 @@ def remove_repeated_passages(
 
     stretches = _recurring_stretches(texts, window)
     unsettled = stretches.where("earlier IS NULL AND has_variants").withColumn("shard", shard)
-    windows = per_shard(_single_windows, unsettled.drop("earlier"), _STRETCHES)
+    windows = per_shard(_single_windows, unsettled.drop("earlier"), _WINDOWS)
     windows = with_earlier(windows, ["anchor", "digest"], ["rank"])
+    windows = windows.withColumn("start", F.explode("starts")).drop("starts")
     repeats = stretches.drop("has_variants").unionByName(windows).where("earlier IS NOT NULL")
     passages = per_shard(_cut_passages, _passage_orders(repeats, shard), _PASSAGES)
     cleaned = per_shard(_search_shard, passages, _RESULT)
@@ -183,7 +184,7 @@ def _texts_with_orders(shard: pa.Table, orders: pa.Table) -> Iterator[tuple[byte
 
 
 def _single_windows(shard: pa.Table, stretches: pa.Table, window: int) -> pa.Table:
-    """Divide stretches into stretches of one window."""
+    """The distinct windows of each document within some stretches, with all their ``starts``."""
     parts = [np.empty((0, len(_STRETCHES)), np.int64)]
     for content, wanted in _texts_with_orders(shard, stretches):
         digests = _sliding(_word_hashes(content), window, _mix).view(np.int64).tolist()
@@ -193,7 +194,11 @@ def _single_windows(shard: pa.Table, stretches: pa.Table, window: int) -> pa.Tab
             for start in range(each["start"], each["start"] + each["n_windows"])
         ]
         parts.append(np.array(windows, np.int64))
-    return pa.table(list(np.vstack(parts).T), schema=_STRETCHES)
+    every = pa.table(list(np.vstack(parts).T), schema=_STRETCHES)
+    distinct = every.group_by(every.drop_columns("start").column_names, use_threads=False)
+    packed = distinct.aggregate([("start", "min"), ("start", "list")])
+    named = packed.rename_columns({"start_min": "start", "start_list": "starts"})
+    return named.select(_WINDOWS.names)
 
 
 def _cut_passages(shard: pa.Table, orders: pa.Table, window: int) -> pa.Table:
