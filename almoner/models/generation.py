@@ -20,14 +20,14 @@ def write_texts(
     Only real words are drawn, and a text ends early where the model offers none. A word outside
     the vocabulary gets no text. The model goes to the tasks, so nothing is shuffled or stored.
     """
-    shared = requests.sparkSession.sparkContext.broadcast(model)
+    factors = requests.sparkSession.sparkContext.broadcast(model.factors)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), POSITIONS_AT_ONCE):
                 part = batch.slice(first, POSITIONS_AT_ONCE)
                 chances = part["draws"].flatten().to_numpy().reshape(len(part), n_words)
-                ids = _continue(shared.value, part["start"].to_numpy(), chances)
+                ids = _continue(NextWordModel(factors.value), part["start"].to_numpy(), chances)
                 texts = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, n_words), ids.ravel())
                 yield part.select(["request_id", "word"]).append_column("ids", texts)
 

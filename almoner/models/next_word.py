@@ -61,7 +61,8 @@ class NextWordModel:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Per position: its ``target_id``, the ``predicted_id`` and the target's ``p_target``."""
-        model = encoded.sparkSession.sparkContext.broadcast(self)
+        # A broadcast object of this class could be read only where the package is installed.
+        factors = encoded.sparkSession.sparkContext.broadcast(self.factors)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -70,7 +71,7 @@ class NextWordModel:
                 predicted, chances = np.zeros(len(batch), np.int32), np.zeros(len(batch))
                 for start in range(0, len(batch), POSITIONS_AT_ONCE):
                     part = slice(start, start + POSITIONS_AT_ONCE)
-                    weights = model.value.weights(recent[part])
+                    weights = NextWordModel(factors.value).weights(recent[part])
                     predicted[part] = weights.argmax(axis=1)
                     of_target = weights[np.arange(len(weights)), targets[part]]
                     chances[part] = of_target / weights.sum(axis=1)
