@@ -129,16 +129,15 @@ def _passage_orders(repeats: DataFrame, shard: Column) -> DataFrame:
         shard.alias("for_shard"),
         (F.col("start") - F.col("earlier.start")).alias("shift"),
         "earlier.*",
-        "n_windows",
+        (F.col("earlier.start") + F.col("n_windows")).alias("end"),
     )
     alignment = ["later", "for_shard", *ROW_KEY, "shift"]
-    so_far = F.sum("n_windows").over(Window.partitionBy(*alignment).orderBy("start"))
-    # The number of windows skipped is the same all along an unbroken chain.
-    chained = aligned.withColumn("skipped", F.col("start") + F.col("n_windows") - so_far)
-    passages = chained.groupBy(*alignment, "skipped").agg(
-        F.min("start").alias("start"), F.sum("n_windows").alias("n_windows")
-    )
-    orders = passages.select("for_shard", *ROW_KEY, "start", "n_windows").distinct()
+    along = Window.partitionBy(*alignment).orderBy("start")
+    follows_gap = F.lag("end", default=-1).over(along) < F.col("start")
+    heads = aligned.withColumn("head", F.when(follows_gap, F.col("start")))
+    chained = heads.withColumn("start", F.max("head").over(along))
+    passages = chained.groupBy(*alignment, "start").agg(F.max("end").alias("end"))
+    orders = passages.select("for_shard", *ROW_KEY, "start", "end").distinct()
     return orders.withColumn("shard", shard)
 
 
@@ -206,8 +205,7 @@ def _cut_passages(shard: pa.Table, orders: pa.Table, window: int) -> pa.Table:
     for content, wanted in _texts_with_orders(shard, orders):
         words = content.split()
         for each in wanted:
-            end = each["start"] + each["n_windows"] + window - 1
-            passage = b" ".join(words[each["start"] : end])
+            passage = b" ".join(words[each["start"] : each["end"] + window - 1])
             passages.append({"shard": each["for_shard"], "rank": each["rank"], "words": passage})
     return pa.Table.from_pylist(passages, _PASSAGES)
 

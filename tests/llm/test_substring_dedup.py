@@ -53,6 +53,15 @@ def test_planted_passages_and_odd_rows(spark):
     assert bag(outcome(spark, rows, 50)) == bag(brute_force(rows, 50))
 
 
+def test_repeated_rows_lose_the_same_words_as_a_single_one(spark):
+    rows = []
+    for n, length in enumerate([50, 51, 52, 60, 75, 90, 130, 600, 1100] * 3):
+        passage = prose(("passage", n), length)
+        rows += [(n, f"{prose(('before', n), 20)} {passage} {prose(('after', n), 200)}")]
+        rows += [(100 + n, f"opening {passage} closing")] * (1 + n // 9)
+    assert bag(outcome(spark, rows, 50)) == bag(brute_force(rows, 50))
+
+
 def test_text_keeps_its_layout_around_the_gaps(spark):
     rows = [(1, "b c d"), (2, " ä\n b  c d\te\r\nb c d")]
     cleaned = remove_repeated_passages(table(spark, rows), 3)
