@@ -38,7 +38,7 @@ def nulls_last(number: Column) -> Column:
 
 def row_key() -> list[Column]:
     """``rank`` orders documents, and ``tag`` tells apart different texts that share an id."""
-    return [nulls_last(doc_id()).alias("rank"), F.hash(doc_id(), text()).alias("tag")]
+    return [nulls_last(doc_id()).alias("rank"), F.xxhash64(doc_id(), text()).alias("tag")]
 
 
 def whole_row(documents: DataFrame) -> list[Column]:

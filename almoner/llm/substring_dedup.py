@@ -46,7 +46,7 @@ _WINDOWS_PER_PATTERN = 512
 _STRETCHES = pa.schema(
     {
         "rank": pa.int64(),
-        "tag": pa.int32(),
+        "tag": pa.int64(),
         "start": pa.int32(),
         "n_windows": pa.int32(),
         "anchor": pa.int64(),
@@ -77,7 +77,7 @@ def remove_repeated_passages(
     n_bytes = documents.agg(F.sum(F.octet_length(text()))).first()[0] or 0
     n_tasks = shuffle_partitions(documents.sparkSession)
     n_shards = max(math.ceil(n_bytes / shard_bytes), _MIN_SHARDS_PER_TASK * n_tasks)
-    shard = F.pmod("tag", F.lit(n_shards))
+    shard = F.pmod("tag", F.lit(n_shards)).cast("int")
     texts = documents.select(doc_id(), *row_key(), utf8())
 
     def per_shard(work: Callable, orders: DataFrame, result: pa.Schema) -> DataFrame:
