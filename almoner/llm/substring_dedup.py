@@ -40,7 +40,8 @@ SHARD_BYTES = 2 << 20
 
 _MIN_SHARDS_PER_TASK = 4
 
-# Longer passages become several overlapping patterns, which keeps the automata shallow.
+# Longer passages become several overlapping patterns. An automaton is built and freed by
+# recursion, so a pattern of a million words would overflow the stack.
 _WINDOWS_PER_PATTERN = 512
 
 _STRETCHES = pa.schema(
@@ -137,8 +138,16 @@ def _passage_orders(repeats: DataFrame, shard: Column) -> DataFrame:
     heads = aligned.withColumn("head", F.when(follows_gap, F.col("start")))
     chained = heads.withColumn("start", F.max("head").over(along))
     passages = chained.groupBy(*alignment, "start").agg(F.max("end").alias("end"))
-    orders = passages.select("for_shard", *ROW_KEY, "start", "end").distinct()
-    return orders.withColumn("shard", shard)
+    return _in_patterns(passages).distinct().withColumn("shard", shard)
+
+
+def _in_patterns(passages: DataFrame) -> DataFrame:
+    """Divide passages at fixed places of their document, so that similar ones share patterns."""
+    size = _WINDOWS_PER_PATTERN
+    cuts = F.expr(f"explode(sequence(start - start % {size}, end - 1, {size}))")
+    return passages.withColumn("cut", cuts).selectExpr(
+        "for_shard", *ROW_KEY, "greatest(start, cut) AS start", f"least(end, cut + {size}) AS end"
+    )
 
 
 def _word_hashes(text: bytes) -> np.ndarray:

@@ -62,6 +62,13 @@ def test_repeated_rows_lose_the_same_words_as_a_single_one(spark):
     assert bag(outcome(spark, rows, 50)) == bag(brute_force(rows, 50))
 
 
+def test_a_copy_of_over_a_million_words_goes_whole(spark):
+    book = " ".join(map(str, range(1_100_000)))
+    cleaned = remove_repeated_passages(table(spark, [(1, book), (2, f"reprint {book}")]))
+    expected = [(1, 1_100_000, 0), (2, 1_100_001, 1_100_000)]
+    assert bag(cleaned, "doc_id", "n_words", "n_removed") == bag(expected)
+
+
 def test_text_keeps_its_layout_around_the_gaps(spark):
     rows = [(1, "b c d"), (2, " ä\n b  c d\te\r\nb c d")]
     cleaned = remove_repeated_passages(table(spark, rows), 3)
