@@ -26,22 +26,25 @@ _SUMMARY = pa.schema([("text_sha256", pa.string()), ("n", pa.int64())])
 
 def find_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    digests = materialize(documents.select(doc_id(), _digest()))
-    marked = _mark(digests.withColumn("tiebreak", F.lit(0)), heavy_groups(digests, counters))
+    # Once stored, these numbers tell repeated rows apart in the same way in every retry.
+    number = F.monotonically_increasing_id().alias("tiebreak")
+    digests = materialize(documents.select(doc_id(), _digest(), number))
+    marked = _mark(digests, heavy_groups(digests, counters))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that stay, with all their columns. Copies of frequent texts are never shuffled."""
-    with working_copy(documents.select(doc_id(), _digest())) as digests:
-        heavy = heavy_groups(digests, counters)
     rows = documents.select(doc_id(), _digest(), *whole_row(documents))
+    with working_copy(rows.drop("row")) as digests:
+        heavy = heavy_groups(digests, counters)
     return _mark(rows, heavy).where("kept").select("row.*")
 
 
 def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
-    """The exact ``keep_id`` and ``group_size`` of at most ``counters`` frequent digests.
+    """The exact ``group_size`` and winner of at most ``counters`` frequent digests.
 
+    The winner has the largest ``doc_id`` and then ``tiebreak``: ``keep_id`` and ``keep_tiebreak``.
     Added up, the summaries miss at most ``1 / counters`` of all rows for any digest. One with
     twice that share therefore ranks among the first ``counters``.
     """
@@ -55,10 +58,12 @@ def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.select("text_sha256").mapInArrow(summarize, "text_sha256 string, n long")
     estimates = summaries.groupBy("text_sha256").agg(F.sum("n").alias("n"))
     nominees = estimates.orderBy(F.desc("n"), "text_sha256").limit(counters)
+    contender = F.expr("struct(doc_id AS keep_id, tiebreak AS keep_tiebreak)")
     verified = (
         digests.join(F.broadcast(nominees), "text_sha256", "left_semi")
         .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(contender).alias("winner"), F.count("*").alias("group_size"))
+        .select("text_sha256", "group_size", "winner.*")
     )
     return materialize(verified.where("group_size > 1"))
 
@@ -80,10 +85,11 @@ def _absorb(summary: pa.Table, digests: pa.Array, counters: int) -> pa.Table:
 
 def _mark(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     looked_up = rows.join(F.broadcast(heavy), "text_sha256", "left")
-    is_beaten = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    wins = F.expr("doc_id <=> keep_id AND tiebreak <=> keep_tiebreak")
+    is_beaten = F.col("group_size").isNotNull() & ~wins
     settled = looked_up.where(is_beaten).withColumn("kept", F.lit(False))
 
-    best_first = Window.partitionBy("text_sha256").orderBy(F.desc("doc_id"), "tiebreak")
+    best_first = Window.partitionBy("text_sha256").orderBy(F.desc("doc_id"), F.desc("tiebreak"))
     group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shuffled = looked_up.where(~is_beaten).withColumns(
         {

@@ -45,7 +45,17 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
 def test_summaries_find_a_frequent_digest_among_many_rare_ones(spark):
     digest = F.expr("IF(id % 3 = 0, 'hot', string(id)) AS text_sha256")
     digests = spark.range(90_000, numPartitions=3).select(F.col("id").alias("doc_id"), digest)
-    assert bag(heavy_groups(digests, counters=8)) == bag([("hot", 89_997, 30_000)])
+    heavy = heavy_groups(digests.withColumn("tiebreak", F.lit(0)), counters=8)
+    assert bag(heavy, "text_sha256", "keep_id", "group_size") == bag([("hot", 89_997, 30_000)])
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_frequent_text_under_one_id_has_one_winner(spark, doc_id):
+    rows = [(doc_id, "hot")] * 3_000 + [(n, f"text {n}") for n in range(50)]
+    assert bag(find_copies(table(spark, rows), counters=8)) == bag(brute_force(rows))
+    kept = drop_copies(table(spark, rows), counters=8)
+    assert bag(kept, "doc_id", "text") == bag(set(rows))
+    assert "1, Partial" in final_plan(kept)
 
 
 def test_empty_table(spark):
