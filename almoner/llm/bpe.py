@@ -19,12 +19,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.llm.documents import portions, utf8
+from almoner.llm.splitting import Splitter, splitter_for
 
 # How the public byte-level vocabularies split texts: contractions, letters, digits, other
 # characters and white space.
@@ -75,7 +75,7 @@ class Vocabulary:
 
     tokens: pa.Table
     merges: pa.Table
-    pattern: str
+    splitter: Splitter
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -90,7 +90,7 @@ class Vocabulary:
         ]
         columns = list(np.array(merges, np.int32).reshape(-1, 3).T)
         tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-        return cls(tokens, pa.table(columns, ["token", "following", "rank"]), pattern)
+        return cls(tokens, pa.table(columns, ["token", "following", "rank"]), splitter_for(pattern))
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -164,7 +164,7 @@ class _Codec:
 
     def __init__(self, database: duckdb.DuckDBPyConnection, vocabulary: Vocabulary) -> None:
         self._database, self._tokens = database, vocabulary.tokens
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._splitter = vocabulary.splitter
         self._ranks = dict(zip(*self._tokens.select(["bytes", "token"]).to_pydict().values()))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         database.from_arrow(vocabulary.merges).create("merges")
@@ -172,9 +172,7 @@ class _Codec:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        split = [self._pattern.findall(text, concurrent=False) for text in decoded]
-        words = pa.array(split, pa.list_(pa.binary()))
+        words = self._splitter.split(texts.cast(pa.binary()))
         distinct = words.values.dictionary_encode()
         ids = self._look_up(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 
@@ -37,7 +39,7 @@ def vocabulary():
 def tokenizer(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     ranks = {row["bytes"]: row["token"] for row in vocabulary.tokens.to_pylist()}
     return tiktoken.Encoding(
-        "own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
 
@@ -61,6 +63,15 @@ def test_awkward_and_very_long_texts_survive_separate_steps(spark, vocabulary):
     assert decoded == bag((doc_id, (text or "").encode()) for doc_id, text in rows)
 
 
+def test_letters_of_any_unicode_edition_split_like_tiktoken(spark, vocabulary):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    letters = regex.findall(r"[\p{L}\p{N}]", everything)[::37]
+    rows = list(enumerate(f"{letter}'s 1{letter}'t" for letter in letters))
+    got = records(bpe.encode(table(spark, rows), vocabulary).orderBy("doc_id"))
+    encode = tokenizer(vocabulary).encode_ordinary
+    assert [row["token_ids"] for row in got] == [encode(text) for _, text in rows]
+
+
 def test_leftmost_lowest_pair_goes_first_even_with_shuffled_ranks(spark, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 20)
     monkeypatch.setattr(bpe, "_BYTES_AT_ONCE", 2_000)
