@@ -90,7 +90,8 @@ class Vocabulary:
         ]
         columns = list(np.array(merges, np.int32).reshape(-1, 3).T)
         tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-        return cls(tokens, pa.table(columns, ["token", "following", "rank"]), splitter_for(pattern))
+        merge_table = pa.table(columns, ["token", "following", "rank"])
+        return cls(tokens, merge_table, splitter_for(pattern))
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":

@@ -23,25 +23,28 @@ _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 class Splitter:
     """Finds the matches of a pattern, with the characters of the class ``unassigned`` masked."""
 
-    pattern: regex.Pattern
+    pattern: str
     unassigned: str
 
     def split(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The words of each text, both in UTF-8."""
-        needs_mask = pc.match_substring_regex(texts.view(pa.string()), self.unassigned)
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        words = list(map(self._words, decoded, needs_mask.to_pylist()))
-        return pa.array(words, pa.list_(pa.binary()))
+        pattern = regex.compile(self.pattern)
 
-    def _words(self, text: str, needs_mask: bool) -> list[str]:
-        if not needs_mask:
-            return self.pattern.findall(text, concurrent=False)
-        masked = regex.sub(self.unassigned, _NONCHARACTER, text)
-        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+        def words(encoded: bytes, needs_mask: bool) -> list[str]:
+            text = encoded.decode(errors="replace")
+            if not needs_mask:
+                return pattern.findall(text, concurrent=False)
+            masked = regex.sub(self.unassigned, _NONCHARACTER, text)
+            return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+        has_unassigned = pc.match_substring_regex(texts.view(pa.string()), self.unassigned)
+        split = list(map(words, texts.to_pylist(), has_unassigned.to_pylist()))
+        return pa.array(split, pa.list_(pa.binary()))
 
 
 def splitter_for(pattern: str) -> Splitter:
-    return Splitter(regex.compile(pattern), _newer_characters())
+    """A splitter that reads the pattern with the Unicode tables of the installed tiktoken."""
+    return Splitter(pattern, _newer_characters())
 
 
 @cache
