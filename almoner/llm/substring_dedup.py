@@ -43,6 +43,7 @@ _MIN_SHARDS_PER_TASK = 4
 # Longer passages become several overlapping patterns. An automaton is built and freed by
 # recursion, so a pattern of a million words would overflow the stack.
 _WINDOWS_PER_PATTERN = 512
+_SHARDS_PER_ORDER = 4096
 
 _STRETCHES = pa.schema(
     {
@@ -55,7 +56,7 @@ _STRETCHES = pa.schema(
     }
 )
 _WINDOWS = _STRETCHES.append(pa.field("starts", pa.list_(pa.int32())))
-_PASSAGES = pa.schema({"shard": pa.int32(), "rank": pa.int64(), "words": pa.binary()})
+_PASSAGES = pa.schema({"shards": pa.list_(pa.int32()), "rank": pa.int64(), "words": pa.binary()})
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -94,7 +95,8 @@ def remove_repeated_passages(
     windows = windows.withColumn("start", F.explode("starts")).drop("starts")
     repeats = stretches.drop("has_variants").unionByName(windows).where("earlier IS NOT NULL")
     passages = per_shard(_cut_passages, _passage_orders(repeats, shard), _PASSAGES)
-    cleaned = per_shard(_search_shard, passages, _RESULT)
+    delivered = passages.select(F.explode("shards").alias("shard"), "rank", "words")
+    cleaned = per_shard(_search_shard, delivered, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -124,7 +126,7 @@ def _recurring_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _passage_orders(repeats: DataFrame, shard: Column) -> DataFrame:
-    """Chain repeats that continue one another, and order each passage once for each shard."""
+    """Chain repeats that continue one another, and order each pattern once for its ``shards``."""
     aligned = repeats.select(
         F.struct(*ROW_KEY).alias("later"),
         shard.alias("for_shard"),
@@ -138,7 +140,10 @@ def _passage_orders(repeats: DataFrame, shard: Column) -> DataFrame:
     heads = aligned.withColumn("head", F.when(follows_gap, F.col("start")))
     chained = heads.withColumn("start", F.max("head").over(along))
     passages = chained.groupBy(*alignment, "start").agg(F.max("end").alias("end"))
-    return _in_patterns(passages).distinct().withColumn("shard", shard)
+    nearby = F.expr(f"for_shard div {_SHARDS_PER_ORDER} AS nearby")
+    together = _in_patterns(passages).groupBy(*ROW_KEY, "start", "end", nearby)
+    orders = together.agg(F.collect_set("for_shard").alias("shards")).drop("nearby")
+    return orders.withColumn("shard", shard)
 
 
 def _in_patterns(passages: DataFrame) -> DataFrame:
@@ -215,7 +220,7 @@ def _cut_passages(shard: pa.Table, orders: pa.Table, window: int) -> pa.Table:
         words = content.split()
         for each in wanted:
             passage = b" ".join(words[each["start"] : each["end"] + window - 1])
-            passages.append({"shard": each["for_shard"], "rank": each["rank"], "words": passage})
+            passages.append({"shards": each["shards"], "rank": each["rank"], "words": passage})
     return pa.Table.from_pylist(passages, _PASSAGES)
 
 
