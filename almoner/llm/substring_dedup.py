@@ -14,7 +14,8 @@ a smaller id. Windows are judged on the input, not on what is left.
 An automaton thus grows with its shard and not with the corpus, and texts are shuffled once.
 
 Rows that share an id, or lack one, do not count as earlier than each other, so repeated rows get
-the same result. Repeats within one document stay unless an earlier document has them too.
+the same result. Rows that agree in both id and text share a shard, so drop such repeats first if
+they are very many. Repeats within one document stay unless an earlier document has them too.
 """
 
 import math
