@@ -42,13 +42,22 @@ def _distinct_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None) ->
 
 
 def balanced_join(
-    rows: DataFrame, unique: DataFrame, key: str, how: str, keys: DataFrame | None = None
+    rows: DataFrame,
+    unique: DataFrame,
+    key: str,
+    how: str,
+    keys: DataFrame | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join on a text or integer ``key`` that very many ``rows`` share, or lack.
 
     A sketch of ``rows`` finds the frequent keys first. Their rows are salted, and only their
     partners in ``unique``, which has one row per key, are repeated for each salt. If ``keys``
-    holds the key column of ``rows`` in a cheaper form, the sketch reads that.
+    holds the key column of ``rows`` in a cheaper form, the sketch reads that. Partners must
+    agree in the columns ``also_on`` too.
+
+    A salt follows from the row and the partition it is read in. Identical rows are thus divided
+    as well, and a repeated task deals its rows alike in whatever order it gets them.
 
     Neither side is broadcast: Spark's size estimates are far too low for rows that were parsed
     out of compressed text.
@@ -61,7 +70,8 @@ def balanced_join(
 
     listed = constant(salts, "map<string, int>")[F.col(key).cast("string")]
     n_salts = F.when(F.col(key).isin(list(salts)), listed).otherwise(1)
-    salt = F.pmod(F.hash("*"), F.when(F.col(key).isNull(), n_shares).otherwise(n_salts))
+    draw = F.hash("*", F.spark_partition_id())
+    salt = F.pmod(draw, F.when(F.col(key).isNull(), n_shares).otherwise(n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     partners = unique.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(partners, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(partners, [key, *also_on, "_salt"], how).drop("_salt")
