@@ -15,11 +15,12 @@ def with_earlier(occurrences: DataFrame, key: Sequence[str], order: Sequence[str
 
     It is null for the first rows of a key. Rows are first compared among the documents of one
     salt, and only the firsts of the salts meet afterwards, so no task holds a frequent key whole.
+    Of rows that tie in ``order`` the lowest is named, so a repeated task makes the same choice.
     """
 
     def first_among(group: Column) -> Column:
         rivals = Window.partitionBy(*key, group).orderBy(*order)
-        first = F.first(F.struct("rank", "tag", "start")).over(rivals)
+        first = F.min(F.struct("rank", "tag", "start")).over(rivals)
         return F.when(F.rank().over(rivals) > 1, first)
 
     salt = F.pmod("tag", F.lit(_SALTS_PER_TASK * shuffle_partitions(occurrences.sparkSession)))
