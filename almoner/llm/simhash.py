@@ -5,7 +5,8 @@ distinct fingerprint is therefore filed under both halves, and looks up the smal
 around each of them. What it finds is verified on all 64 bits. No link is lost.
 
 A text without words has the fingerprint zero and is linked like any other. Repeated rows each
-get a result. A row without an id joins its group but never names it.
+get a result. A row without an id joins its group but never names it. A null text has no words,
+other columns play no part in a link, and an empty table gives an empty result.
 """
 
 from functools import partial
@@ -43,7 +44,8 @@ def find_near_copies(
 
     The last is the smallest id that a chain of links reaches, or null if there is none.
     """
-    grouped = _with_first_of_group(documents, shingle_words, max_distance)
+    members = _members(documents, shingle_words, max_distance)
+    grouped = balanced_join(members, _firsts(members), "component", "inner")
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -51,8 +53,7 @@ def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, the one with the smallest id, with all its columns."""
-    grouped = _with_first_of_group(documents, shingle_words, max_distance)
-    firsts = grouped.where("rank = first.rank AND tag = first.tag")
+    firsts = _firsts(_members(documents, shingle_words, max_distance)).select("first.*")
     rows = one_row_per(documents.select(*row_key(), *whole_row(documents)), ROW_KEY)
     return rows.join(firsts, ROW_KEY, "left_semi").select("row.*")
 
@@ -98,16 +99,18 @@ def hamming_links(
     return fetched.select("node", F.filter("members", is_close).alias("neighbours"))
 
 
-def _with_first_of_group(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     hashed = per_text(partial(fingerprint, shingle_words=shingle_words), pa.int64())
     rows = materialize(documents.select(doc_id(), *row_key(), hashed.alias("fingerprint")))
     with working_copy(rows.select("fingerprint").distinct()) as distinct:
         linked = connected_components(hamming_links(distinct, max_distance))
 
     labelled = balanced_join(rows, linked.toDF("fingerprint", "component"), "fingerprint", "left")
-    members = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = members.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"))
-    return balanced_join(members, firsts, "component", "inner")
+    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
+def _firsts(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"))
 
 
 def _ball(n_bits: int, radius: int) -> Column:
