@@ -8,7 +8,8 @@ matches are chained into whole runs. Occurrences are grouped, never compared in
 Lines end at ``\\n`` and are compared without the white space around them. Blank lines neither
 count nor break a run, and go only from the middle of one. "Before" means in a document with a
 smaller id, or from an earlier line of the same document on. Different texts that share an id, or
-lack one, are ordered by a hash. Repeated rows count once and get the same result.
+lack one, are ordered by a hash. Repeated rows count once and get the same result. A null text is
+empty, other columns are ignored, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,23 +31,24 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
     ``removed`` lists ranges of line numbers from 0, end exclusive. The empty text has one line.
     """
     with scratch_space() as keep:
-        hashed = keep(documents.select(*row_key(), _hashed_lines().alias("lines")))
-        hashed = hashed.where(F.size("lines") >= min_run)
+        every_row = keep(documents.select(*row_key(), _hashed_lines().alias("lines")))
+        hashed = every_row.where(F.size("lines") >= min_run)
         fingerprints = keep(hashed.select(*ROW_KEY, F.inline(_winnow(min_run))))
         recurring = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
         matched = balanced_join(fingerprints, recurring, "fingerprint", "inner")
         positions = matched.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions"))
 
-        extended = hashed.join(positions, ROW_KEY).select(*ROW_KEY, F.inline(_extend(min_run)))
+        located = hashed.dropDuplicates(ROW_KEY).join(positions, ROW_KEY)
+        extended = located.select(*ROW_KEY, F.inline(_extend(min_run)))
         later = with_earlier(extended, ["hashes"], [*ROW_KEY, "start"]).where("earlier IS NOT NULL")
         matches = F.sort_array(F.collect_set(F.struct("start", "first_line", "last_line")))
         per_document = later.groupBy(*ROW_KEY).agg(matches.alias("matches"))
         chained = let(F.col("matches"), lambda each: _chain(each, min_run))
         runs = materialize(per_document.select(*ROW_KEY, chained.alias("removed")))
 
-    # The runs grow with the corpus, and their compressed size says little about their real one.
-    texts = documents.select(doc_id(), *row_key(), text())
-    marked = texts.join(runs.hint("merge"), ROW_KEY, "left")
+        texts = documents.select(doc_id(), *row_key(), text())
+        marked = balanced_join(texts, runs, "tag", "left", keys=every_row, also_on=["rank"])
+
     removed, lines = F.coalesce("removed", F.array()), F.split("text", "\n")
     remaining = let(lines, lambda each: _without_runs(each, removed))
     n_removed = F.aggregate(removed, F.lit(0), lambda total, run: total + run.end - run.start)

@@ -9,7 +9,8 @@
 Planning moves ids and sizes only. Every random choice follows from the seed and the rows.
 
 Rows without a source are one source. Empty texts count for their source but are never taken.
-Repeated rows are separate documents, and rows without an id are mixed like any other.
+Repeated rows are separate documents, and rows without an id are mixed like any other. A null
+text is empty, other columns play no part in the plan, and an empty table gives an empty mix.
 """
 
 import math
@@ -33,6 +34,8 @@ from almoner.llm.documents import (
     text,
     whole_row,
 )
+from almoner.llm.repeats import number_repeats
+from almoner.operators.joins import balanced_join
 from almoner.operators.ranking import running_totals
 from almoner.session import shuffle_partitions
 from almoner.storage import materialize, scratch_space
@@ -121,9 +124,16 @@ class Mix:
 
     def _attach(self, rows: DataFrame, per: list[str], fields: list[str]) -> DataFrame:
         """Join documents with the sorted list of their drawn ``spans``."""
-        drawn = self.spans.where("n_tokens > 0").groupBy(*_DOCUMENT_KEY, "place", *per)
+        drawn = self.spans.where("n_tokens > 0").groupBy(*_DOCUMENT_KEY, "copy", "place", *per)
         lists = drawn.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
-        return one_row_per(rows, _DOCUMENT_KEY).join(lists, _DOCUMENT_KEY)
+        texts = one_row_per(rows, _DOCUMENT_KEY)
+        joined = texts.join(lists.where("copy IS NULL"), _DOCUMENT_KEY)
+        if (repeats := lists.where("copy IS NOT NULL")).isEmpty():
+            return joined
+        # Salting moves texts a second time, so it is kept to those of much repeated rows.
+        repeated = texts.join(repeats.select(*_DOCUMENT_KEY).distinct(), _DOCUMENT_KEY, "left_semi")
+        salted = balanced_join(repeats, repeated, "tag", "inner", also_on=["stream", "rank"])
+        return joined.unionByName(salted)
 
 
 def plan_mix(
@@ -150,7 +160,7 @@ def plan_mix(
         sized = keep(documents.select(*columns))
         sources = keep(_with_targets(sized, weight, share, max_epochs))
         slots = _draw_slots(sources, block_tokens, blocks_per_shard, seed)
-        packed = _pack(sized, sources, block_tokens, seed)
+        packed = _pack(number_repeats(sized), sources, block_tokens, seed)
 
         offset, block_start = F.col("offset"), F.col("block") * block_tokens
         start = F.greatest(offset, block_start)
@@ -200,13 +210,14 @@ def _with_targets(sized: DataFrame, weight: Column, share: float, max_epochs: in
 def _pack(sized: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """A row per document and ``block`` it reaches into, with its ``place`` and token ``offset``."""
     range_bits = shuffle_partitions(sized.sparkSession).bit_length() + 1
-    drawn = sized.withColumns({"draw": F.xxhash64(F.lit(seed), *ROW_KEY), "one": F.lit(1)})
+    draw = F.xxhash64(F.lit(seed), *ROW_KEY, "copy")
+    drawn = sized.withColumns({"draw": draw, "one": F.lit(1)})
     ranges = F.shiftright("draw", 64 - range_bits)
     laid_out = running_totals(drawn, ["size", "one"], ["draw", *ROW_KEY], ranges, ["stream"])
 
     # Salted, so that the documents of a large source meet its target in many tasks.
     salts = F.explode(F.sequence(F.lit(0), F.lit(2**range_bits - 1))).alias("salt")
-    salted = laid_out.withColumn("salt", F.pmod("tag", F.lit(2**range_bits)))
+    salted = laid_out.withColumn("salt", F.pmod("draw", F.lit(2**range_bits)))
     targeted = salted.join(sources.select("*", salts), ["stream", "salt"])
 
     first = F.expr(f"size_before div {block_tokens}")

@@ -7,7 +7,8 @@ distinct instances are known to be of one kind. Instances of trusted patterns be
 little less surely, and vouch for further patterns. A learned instance is marked wherever it occurs.
 
 All of it is DataFrame expressions. Offsets count code points from 0, end exclusive. Every row gets
-a result, with or without an id. Repeated rows and repeated mentions add no evidence.
+a result, with or without an id. Repeated rows and repeated mentions add no evidence. A null text
+has no spans, other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -114,7 +115,8 @@ def find_personal_data(
     named = balanced_join(unnamed, known, "instance", "inner")
     spans = F.collect_set(F.struct("kind", "start", "end", "confidence")).alias("learned")
     learned = named.groupBy(*ROW_KEY).agg(spans)
-    return found.join(learned, ROW_KEY, "left").select("doc_id", _all_spans().alias("spans"))
+    both = balanced_join(found.drop("candidates"), learned, "tag", "left", also_on=["rank"])
+    return both.select("doc_id", _all_spans().alias("spans"))
 
 
 def bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: float) -> DataFrame:

@@ -14,8 +14,9 @@ a smaller id. Windows are judged on the input, not on what is left.
 An automaton thus grows with its shard and not with the corpus, and texts are shuffled once.
 
 Rows that share an id, or lack one, do not count as earlier than each other, so repeated rows get
-the same result. Rows that agree in both id and text share a shard, so drop such repeats first if
-they are very many. Repeats within one document stay unless an earlier document has them too.
+the same result; if they are many, they are dealt among the shards. Repeats within one document
+stay unless an earlier document has them too. A null text has no words, other columns are ignored,
+and an empty table gives an empty result.
 """
 
 import math
@@ -30,8 +31,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from almoner.llm.documents import ROW_KEY, doc_id, row_key, text, utf8
+from almoner.llm.documents import ROW_KEY, doc_id, row_key, utf8
 from almoner.llm.occurrences import with_earlier
+from almoner.llm.repeats import number_repeats
 from almoner.operators.joins import balanced_join
 from almoner.session import shuffle_partitions
 from almoner.storage import materialize, working_copy
@@ -41,6 +43,9 @@ SHARD_BYTES = 2 << 20
 
 _MIN_SHARDS_PER_TASK = 4
 
+# What a row weighs besides its text, so that a shard of empty texts is bounded too.
+_ROW_BYTES = 32
+
 # Longer passages become several overlapping patterns. An automaton is built and freed by
 # recursion, so a pattern of a million words would overflow the stack.
 _WINDOWS_PER_PATTERN = 512
@@ -77,11 +82,14 @@ def remove_repeated_passages(
     ``removed`` lists ranges of word positions, end exclusive. A removed word takes the white
     space after it along; the rest of the text is unchanged.
     """
-    n_bytes = documents.agg(F.sum(F.octet_length(text()))).first()[0] or 0
+    rows = documents.select(doc_id(), *row_key(), utf8())
+    with working_copy(rows.select("tag", F.octet_length("text").alias("size"))) as sizes:
+        n_bytes = sizes.agg(F.sum("size") + F.count("*") * _ROW_BYTES).first()[0] or 0
+        texts = number_repeats(rows, sizes).withColumn("tag", F.xxhash64("tag", "copy"))
+    texts = texts.drop("copy")
     n_tasks = shuffle_partitions(documents.sparkSession)
     n_shards = max(math.ceil(n_bytes / shard_bytes), _MIN_SHARDS_PER_TASK * n_tasks)
     shard = F.pmod("tag", F.lit(n_shards)).cast("int")
-    texts = documents.select(doc_id(), *row_key(), utf8())
 
     def per_shard(work: Callable, orders: DataFrame, result: pa.Schema) -> DataFrame:
         sides = texts.withColumn("shard", shard).groupBy("shard").cogroup(orders.groupBy("shard"))

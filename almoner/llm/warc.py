@@ -229,7 +229,7 @@ def _fetch(requests: DataFrame, folder: str) -> DataFrame:
 
     # The hash divides the requests for a much revisited record among several tasks.
     n_tasks = shuffle_partitions(requests.sparkSession)
-    hashed = requests.withColumn("hash", F.hash("*"))
+    hashed = requests.withColumn("hash", F.hash("*", F.spark_partition_id()))
     dealt = hashed.repartitionByRange(n_tasks, "file", "offset", "hash")
     in_order = dealt.sortWithinPartitions("file", "offset")
     return in_order.mapInArrow(fetch_partition, from_arrow_schema(_RECORDS))
