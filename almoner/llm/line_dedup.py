@@ -1,4 +1,7 @@
-"""Delete runs of lines that occurred before, found by winnowing over line hashes.
+"""Delete lines that occurred before, found by winnowing over line hashes.
+
+By default every line is a fingerprint and every repeat goes, however short the line or its
+document. A caller who wants to spare repeats of a few lines can ask for a higher ``min_run``.
 
 The lowest hash of every ``min_run`` consecutive lines is a fingerprint, so two equal runs of that
 length are certain to share one. Only the positions of fingerprints that recur are followed up.
@@ -20,7 +23,7 @@ from almoner.llm.occurrences import with_earlier
 from almoner.operators.joins import balanced_join
 from almoner.storage import materialize, scratch_space
 
-MIN_RUN = 3
+MIN_RUN = 1
 
 _PADDING = " \t\v\f\r"
 

@@ -102,7 +102,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and return what is left."""
+    """Delete every non-blank line that occurred before, and return what is left."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
 
 

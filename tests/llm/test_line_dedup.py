@@ -7,7 +7,7 @@ import pytest
 
 from almoner.llm import queries
 from almoner.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import bag, stored, table
+from tests.llm.support import bag, prose, stored, table
 from tests.support import records
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
@@ -44,23 +44,41 @@ def test_dense_repeats_and_odd_rows(spark, min_run):
     assert bag(cleaned, *COLUMNS) == bag(brute_force(rows, min_run))
 
 
+def test_short_copies_and_lone_lines_go_whatever_their_length(spark):
+    long = prose("copied", 432)
+    texts_and_remains = [
+        (long, long),
+        (long, ""),
+        ("one\ntwo", "one\ntwo"),
+        ("one\n\ntwo", ""),
+        ("a\nAll rights reserved.\nb", "a\nAll rights reserved.\nb"),
+        ("c\nAll rights reserved.\nd", "c\nd"),
+        (f"e\n{long}\nf\none\ntwo\ng\ne", "e\nf\ng"),
+    ]
+    texts, remains = zip(*texts_and_remains)
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))))
+    assert bag(cleaned, "doc_id", "text") == bag(enumerate(remains))
+
+
 def test_a_run_is_found_even_if_its_lines_first_occur_elsewhere(spark):
     texts = ["a\nx\nb\ny\nc\nz\nd", "a\nb\nc\nd", "top\n\na\nb\n\nc\nd\n\nend", "a\nb"]
-    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))))
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))), min_run=3)
     first, second, third, fourth = records(cleaned.orderBy("doc_id"))
     assert first["removed"] == second["removed"] == fourth["removed"] == []
     assert (third["text"], third["removed"]) == ("top\n\n\nend", [{"start": 2, "end": 7}])
 
 
-def test_very_long_documents(spark):
+@pytest.mark.parametrize("min_run", [1, 3])
+def test_very_long_documents(spark, min_run):
     first = "\n".join(f"line {n}" for n in range(60_000))
     second = "\n".join(f"line {n}" if n % 5 else "other" for n in range(60_000))
     rows = [(1, first), (2, second)]
-    assert bag(remove_repeated_lines(table(spark, rows)), *COLUMNS) == bag(brute_force(rows, 3))
+    cleaned = remove_repeated_lines(table(spark, rows), min_run)
+    assert bag(cleaned, *COLUMNS) == bag(brute_force(rows, min_run))
 
 
 def test_supplied_documents(spark, small_dir):
-    expected = brute_force(stored(small_dir, "documents", "doc_id", "text"), 3)
+    expected = brute_force(stored(small_dir, "documents", "doc_id", "text"), 1)
     assert any(row[3] for row in expected)
     assert bag(queries.line_dedup(spark, small_dir), *COLUMNS) == bag(expected)
 
