@@ -66,7 +66,7 @@ def cycling_weights(*weights: float) -> Column:
 
 def words() -> Column:
     """The default tokens of a ``text``: its words, each with the white space after it."""
-    return F.regexp_extract_all(text(), F.lit(f"{WORD}{SPACE}*"), 0)
+    return _words_of(text())
 
 
 @dataclass(frozen=True)
@@ -80,29 +80,56 @@ class Mix:
 
     spans: DataFrame
 
-    def taken(self) -> DataFrame:
-        """For every row: its size, its source's size and target, and the tokens ``taken`` of it."""
+    def taken(self, blocks: DataFrame | None = None) -> DataFrame:
+        """For every row: its size, its source's size and target, and the tokens ``taken`` of it.
+
+        The tokens are counted in the filled ``blocks``. Without those they are the planned ones.
+        """
         described = ["doc_id", "size", "source_size", "target"]
         per_document = self.spans.groupBy("stream", "place", "source", *described)
         totals = per_document.agg(F.sum("n_tokens").alias("taken"))
-        return totals.select(*described, "taken", "source")
+        if blocks is not None:
+            parts = blocks.select(_stream(), F.inline(F.arrays_zip("places", "lengths")))
+            by_place = parts.groupBy("stream", F.col("places").alias("place"))
+            counted = by_place.agg(F.sum("lengths").alias("taken")).hint("merge")
+            totals = totals.drop("taken").join(counted, ["stream", "place"], "left")
+        return totals.select(*described, F.zeroifnull("taken").alias("taken"), "source")
 
     def blocks(self, documents: DataFrame, tokens: Column | None = None) -> DataFrame:
         """The mix for training: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``tokens``.
 
+        For each of the ``doc_ids``, ``lengths`` counts its tokens in the block, and ``places``
+        has its place in the source, which tells apart documents that share or lack an id.
         Only the last block of each of a source's epochs can be short.
         """
-        tokens = (words() if tokens is None else tokens).alias("tokens")
-        rows = documents.select(_stream(), *row_key(), tokens, F.lit(0).alias("tiebreak"))
+        # Words are shuffled as text, which is far smaller than an array of them.
+        as_text = tokens is None
+        content = (text() if as_text else tokens).alias("content")
+        rows = documents.select(_stream(), *row_key(), content, F.lit(0).alias("tiebreak"))
+
+        def pack(part: Column) -> Column:
+            return F.array_join(part, "") if as_text else part
+
+        def unpack(packed: Column) -> Column:
+            return _words_of(packed) if as_text else packed
 
-        def fill(span: Column) -> Column:
-            return span.withField("part", _part_of(F.col("tokens"), span))
+        def cut(whole: Column) -> Column:
+            return F.transform("spans", lambda it: it.withField("part", pack(_part_of(whole, it))))
 
-        fields = ["shard", "slot", "source", "place", "doc_id", "first_token", "n_tokens"]
-        parts = self._attach(rows, [], fields).select(F.inline(F.transform("spans", fill)))
+        def fill(parts: Column) -> Column:
+            lengths = F.transform(parts, lambda part: F.size(part))
+            return F.array(F.struct(F.flatten(parts).alias("tokens"), lengths.alias("lengths")))
+
+        block = ["shard", "slot", "source"]
+        joined = self._attach(rows, [], [*block, "place", "doc_id", "first_token", "n_tokens"])
+        parts = joined.select(F.inline(let(unpack(F.col("content")), cut)))
         in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "part")))
-        return parts.groupBy("shard", "slot", "source").agg(
-            in_order["doc_id"].alias("doc_ids"), F.flatten(in_order["part"]).alias("tokens")
+        gathered = parts.groupBy(*block).agg(in_order.alias("parts"))
+        return gathered.select(
+            *block,
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.inline(let(F.transform("parts.part", unpack), fill)),
+            F.col("parts.place").alias("places"),
         )
 
     def documents(self, documents: DataFrame) -> DataFrame:
@@ -175,6 +202,10 @@ def plan_mix(
         return Mix(materialize(spans.drop("offset", "length")))
 
 
+def _words_of(passage: Column) -> Column:
+    return F.regexp_extract_all(passage, F.lit(f"{WORD}{SPACE}*"), 0)
+
+
 def _part_of(tokens: Column, span: Column) -> Column:
     return elements(tokens, span.first_token, span.n_tokens)
 

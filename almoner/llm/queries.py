@@ -70,9 +70,10 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources with the weights 1, 2, 3 in turn; count the words taken of each document."""
-    weights = mixing.cycling_weights(*SOURCE_WEIGHTS)
-    return mixing.plan_mix(_documents(spark, data_dir), weights).taken()
+    """Fill blocks from sources weighted 1, 2, 3 in turn; count each document's words in them."""
+    documents = _documents(spark, data_dir)
+    mix = mixing.plan_mix(documents, mixing.cycling_weights(*SOURCE_WEIGHTS))
+    return mix.taken(mix.blocks(documents))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

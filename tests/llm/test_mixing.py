@@ -1,6 +1,7 @@
 """Source mixing against targets worked out by repeated resharing."""
 
 from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,35 @@ def test_odd_rows_with_sources_that_run_out(mix):
     assert_on_target(records(mix.taken()), odd_rows())
 
 
+def test_the_query_counts_what_the_blocks_hold(spark, small_dir, monkeypatch):
+    fill, held = mixing.Mix.blocks, []
+
+    def first_block_only(self, documents):
+        block = fill(self, documents).where("shard = 0 AND slot = 0")
+        held.extend(block.first().tokens)
+        return block
+
+    monkeypatch.setattr(mixing.Mix, "blocks", first_block_only)
+    taken = records(queries.source_mixing(spark, small_dir))
+    assert sum(row["taken"] for row in taken) == len(held) > 0
+
+
+@pytest.mark.parametrize("hashed", [False, True])
+def test_filled_blocks_hold_what_was_planned(spark, mix, hashed):
+    tokens = F.transform(mixing.words(), lambda word: F.hash(word)) if hashed else None
+    blocks = mix.blocks(table(spark, odd_rows()), tokens)
+    assert bag(mix.taken(blocks)) == bag(mix.taken())
+
+
+def test_lengths_divide_a_block_among_its_documents(spark, mix):
+    texts = {doc_id: text for doc_id, text, _ in odd_rows()}
+    for block in records(mix.blocks(table(spark, odd_rows()))):
+        assert sum(block["lengths"]) == len(block["tokens"])
+        tokens = iter(block["tokens"])
+        for doc_id, length in zip(block["doc_ids"], block["lengths"], strict=True):
+            assert "".join(islice(tokens, length)) in texts[doc_id]
+
+
 def test_blocks_are_full_and_shards_even(spark, mix):
     blocks = records(mix.blocks(table(spark, odd_rows())))
     n_taken = sum(row.taken for row in mix.taken().collect())
@@ -116,3 +146,4 @@ def test_empty_table(spark):
     empty = table(spark, [])
     mix = mixing.plan_mix(empty, mixing.cycling_weights(1, 2, 3))
     assert mix.taken().collect() == mix.documents(empty).collect() == []
+    assert mix.taken(mix.blocks(empty)).collect() == []
