@@ -10,9 +10,16 @@ from almoner.sources import folders
 from almoner.storage import output_folder, save_table
 
 
-def pack_xml_folder(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Pack single XML returns, malformed ones included, into the table ``filing_xml``."""
-    return _pack(folders.read_xml_folder(spark, data_dir), output, "filing_xml")
+def pack_xml_folder(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, names: str | None = None
+) -> DataFrame:
+    """Pack single XML returns, malformed ones included, into the table ``filing_xml``.
+
+    For a folder too large for one task to list, ``names`` is the path of a Parquet table with the
+    ``file_name`` of each return, relative to the folder.
+    """
+    named = None if names is None else spark.read.parquet(names)
+    return _pack(folders.read_xml_folder(spark, data_dir, named), output, "filing_xml")
 
 
 def pack_index_folder(

@@ -3,7 +3,13 @@
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+
 from almoner.plans import exchange, ingest, packing, panel
+from almoner.sources import folders
+from almoner.storage import materialize
 from almoner.streaming.panel import panel_stream
 from tests.support import assert_same_rows, board, document, entry, tuples
 
@@ -23,6 +29,37 @@ def test_packing_keeps_every_byte(spark, tmp_path):
     assert tuples(packed) == [("1.xml", 18, whole), ("2.xml", 4, "<cut")]
 
 
+def test_named_files_are_divided_among_tasks(spark, tmp_path, monkeypatch):
+    # Made-up files.
+    files = {f"{n}.xml": f"<a>{n}</a>" for n in range(200)}
+    raw, names, shares = write_files(tmp_path / "raw", files), str(tmp_path / "names"), []
+    spark.range(200, numPartitions=1).selectExpr("id || '.xml' AS file_name").write.parquet(names)
+
+    def count_shares(rows):
+        shares.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return materialize(rows)
+
+    monkeypatch.setattr(folders, "_FILES_PER_TASK", 10)
+    monkeypatch.setattr(folders, "materialize", count_shares)
+    packed = packing.pack_xml_folder(spark, raw, names=names)
+    assert sorted(tuples(packed, "file_name", "body")) == sorted(files.items())
+    assert sum(shares) == 200 and max(shares) <= 20
+
+
+def test_names_give_what_a_listing_gives_and_must_exist(spark, tmp_path):
+    # Made-up files; the second is deliberately cut off.
+    files = {"2015/1.xml": "<é/>", "2.xml": "<cut", "3.xml": "", "4.txt": "x", "_old/5.xml": "<a/>"}
+    raw = write_files(tmp_path / "raw", files)
+
+    def read(*names):
+        table = spark.createDataFrame([(name,) for name in names], "file_name string")
+        return folders.read_xml_folder(spark, raw, table)
+
+    assert_same_rows(read(*files, "2.xml", None), folders.read_xml_folder(spark, raw))
+    with pytest.raises(PythonException, match="FileNotFoundError.*lost.xml"):
+        read("2.xml", "lost.xml")
+
+
 def test_raw_files_become_a_panel_in_which_the_last_supplement_wins(spark, tmp_path, output):
     raw = write_files(
         tmp_path / "raw",
