@@ -6,11 +6,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import bpe, chat, mixing, pii, quality, simhash, warc
+from almoner.llm import bpe, chat, collocations, mixing, pii, quality, simhash, warc
 from almoner.llm.documents import SPACE
 from almoner.llm.exact_dedup import find_copies
 from almoner.llm.line_dedup import remove_repeated_lines
+from almoner.llm.search import rank_documents
 from almoner.llm.substring_dedup import remove_repeated_passages
+from almoner.llm.suffix_dedup import remove_repeated_bytes
 from almoner.sources.tables import spread
 from almoner.storage import output_folder, table_path
 
@@ -19,7 +21,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``conversations`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``conversations``, ``pages`` and ``benchmark``."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -118,3 +120,26 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
         "record_type",
         "refers_to",
     )
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the 20 documents that match each benchmark item best, to check them for leaks."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(_documents(spark, data_dir), items)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most strongly bound phrases of 2 to 5 words."""
+    found = collocations.find_collocations(_documents(spark, data_dir))
+    return collocations.best_per_language(found)
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all occurrences of repeated strings of 200 bytes; digest the bytes that are left."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
