@@ -19,3 +19,11 @@ class CountMismatchError(AlmonerError):
 
 class RejectedDocumentError(AlmonerError):
     """A strict ingest met a document that it would otherwise have quarantined."""
+
+
+class ModelTooLargeError(AlmonerError, ValueError):
+    """The requested sizes give a model that does not fit into a task."""
+
+
+class ModelNotSavedError(AlmonerError, FileNotFoundError):
+    """A folder of models has none of the requested name."""

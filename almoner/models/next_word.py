@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from almoner.models.limits import require_room
 from almoner.operators.vocabulary import PADDING_ID
 
 # What every seen continuation gives up for the unseen ones.
@@ -33,6 +34,7 @@ class NextWordModel:
         """Learn from all rows of padded ``ids``, looking back ``depth`` ids."""
         if depth < 1:
             raise ValueError("the model must look back at least one id")
+        require_room("the language model", depth * n_ids**2)
         pairs = _positions(encoded, depth).selectExpr("posexplode(recent)", "target_id")
         *cell, n = pairs.groupBy(*pairs.columns).count().toArrow().columns
         counts = np.zeros((depth, n_ids, n_ids), np.float32)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.catalog import AMOUNTS, COMPONENT_GROUPS, OFFICERS, in_group
+from almoner.functions.literals import quoted
 from almoner.functions.scaling import clipped_ratio, signed_log, z_score
 
 # Founding years outside these bounds are typing errors. Scaled years count centuries from the
@@ -38,12 +39,14 @@ def with_founding_consensus(panel: DataFrame) -> DataFrame:
     same_year = organization.orderBy(year).rangeBetween(Window.currentRow, Window.currentRow)
     is_usual = plausible & (F.col("votes") == F.max("votes").over(organization))
     consensus = F.avg(F.when(F.col("is_usual_year"), year)).over(organization)
+    # The EIN stays a column of its own, so that Spark still knows how the rows are divided.
+    unpacked = [name if name == "ein" else f"row.{quoted(name)}" for name in panel.columns]
     return (
         panel.select("ein", year, F.struct("*").alias("row"))
         .withColumn("votes", F.count_if(plausible).over(same_year))
         .withColumn("is_usual_year", is_usual)
         .withColumn("consensus_year", consensus)
-        .select("row.*", "is_usual_year", "consensus_year")
+        .selectExpr(*unpacked, "is_usual_year", "consensus_year")
     )
 
 
@@ -67,32 +70,40 @@ def with_ratios(panel: DataFrame, parts: Sequence[str] = tuple(RATIO_WHOLES)) ->
     )
 
 
-def with_growth(panel: DataFrame, measures: Sequence[str] = GROWTH_MEASURES) -> DataFrame:
+def with_growth(
+    panel: DataFrame, measures: Sequence[str] = GROWTH_MEASURES, *, keep_last_years: bool = False
+) -> DataFrame:
     """Keep rows that the very next tax year follows, and add ``<measure>_growth`` columns.
 
-    Growth is the change in signed logarithm, which is also defined for zeros and losses.
+    Growth is the change in signed logarithm, which is also defined for zeros and losses. With
+    ``keep_last_years`` the other rows stay too, and their growth is null.
     """
     history = Window.partitionBy("ein").orderBy("tax_year")
-    growth = {
-        f"{name}_growth": F.lead(signed_log(name)).over(history) - signed_log(name)
-        for name in measures
-    }
     is_followed = F.lead("tax_year").over(history) - 1 == F.col("tax_year")
-    measured = panel.withColumns(growth | {"is_followed": is_followed})
-    return measured.where("is_followed").drop("is_followed")
 
+    def growth_of(name: str) -> Column:
+        return F.when(is_followed, F.lead(signed_log(name)).over(history) - signed_log(name))
 
-def standardize(rows: DataFrame, columns: Sequence[str], learn_from: Column) -> DataFrame:
-    """Turn columns into z-scores, with mean and population deviation of the ``learn_from`` rows.
+    growth = {f"{name}_growth": growth_of(name) for name in measures}
+    measured = panel.withColumns(growth | {"is_wanted": is_followed | F.lit(keep_last_years)})
+    return measured.where("is_wanted").drop("is_wanted")
 
-    A column that does not vary among those rows becomes 0. ``rows`` is read twice.
-    """
+
+def measure_moments(rows: DataFrame, values: Sequence[str]) -> list[tuple[float, float]]:
+    """The mean and population deviation of some SQL expressions; both are 0 without rows."""
     measured = (
-        rows.where(learn_from)
-        .selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
         .groupBy("position")
         .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_pop(value), 0)"))
     )
-    moments = dict.fromkeys(columns, (0.0, 0.0))
-    moments |= {columns[position]: (mean, spread) for position, mean, spread in measured.collect()}
-    return rows.withColumns({name: z_score(name, *moments[name]) for name in columns})
+    moments = {position: (mean, spread) for position, mean, spread in measured.collect()}
+    return [moments.get(position, (0.0, 0.0)) for position in range(len(values))]
+
+
+def standardize(rows: DataFrame, columns: Sequence[str], learn_from: Column) -> DataFrame:
+    """Turn columns into z-scores, with mean and population deviation of the ``learn_from`` rows.
+
+    A column that does not vary among those rows becomes 0. ``rows`` is read twice.
+    """
+    moments = measure_moments(rows.where(learn_from), columns)
+    return rows.withColumns({name: z_score(name, *it) for name, it in zip(columns, moments)})

@@ -50,10 +50,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+    spark: SparkSession,
+    action: Callable[[T], R],
+    items: Iterable[T],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[R]:
     """Apply a function that runs Spark jobs to each item, overlapping the jobs."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

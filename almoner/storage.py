@@ -32,10 +32,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark's readers understand it, made absolute and with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same_path(spark: SparkSession, *paths: str) -> bool:
-    """Whether paths agree once they are absolute and name their file system."""
-    located = (_locate(spark, path) for path in paths)
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    return len({qualified(spark, path) for path in paths}) == 1
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:

@@ -2,15 +2,20 @@
 
 import itertools
 import json
+import re
+import threading
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.catalog import VALUE_TYPES
 from almoner.plans.sql import statement
@@ -18,6 +23,8 @@ from almoner.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
+_PRINTING = threading.Lock()
+
 PLACEHOLDER = {name: "0" if kind == "string" else 0 for name, kind in VALUE_TYPES.items()}
 
 
@@ -98,6 +105,46 @@ def files_in(folder: str, table: str) -> set[Path]:
     return set(Path(folder, table).rglob("part-*"))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The plan as it stands: the final one once the frame has been collected."""
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def shuffled_scans(plan: str, table: str) -> list[bool]:
+    """For each scan of the tables whose name starts so, whether an exchange lies above it."""
+    above, found = [], []
+    for line in filter(str.strip, plan.splitlines()):
+        depth = re.search(r"[^ :+-]", line).start()
+        above = [(level, step) for level, step in above if level < depth]
+        if re.search(rf"FileScan parquet spark_catalog\.\w+\.{table}", line):
+            found.append(any("Exchange" in step for _, step in above))
+        above.append((depth, line))
+    return found
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """SQL settings for the length of a block, named with underscores for dots."""
+    chosen = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    former = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def area_under_roc(scores: pd.DataFrame) -> float:
+    positive, negative = (scores.pred[scores.actual == label].to_numpy() for label in (1, 0))
+    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
+
+
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
