@@ -56,7 +56,7 @@ def train(
     """Fit one model per training on the "train" rows, with both classes of equal total weight.
 
     Each flag is trained once, until it converges, and all flags share their passes over the rows.
-    An epoch is ``steps_per_epoch`` steps of that run, by default a fifth of it.
+    An epoch is ``steps_per_epoch`` steps of that run, by default exactly a fifth of it.
 
     A flag with one class only is always predicted as that class, and as 0 without any rows.
     """
@@ -77,7 +77,7 @@ def train(
             certainty = math.inf if sizes[training.category][1] else -math.inf
             return WordModel(encoder, (0.0,) * encoder.n_ids, certainty)
         n_steps = len(path) - 1
-        per_epoch = steps_per_epoch or math.ceil(n_steps / EPOCHS)
+        per_epoch = steps_per_epoch or n_steps // EPOCHS
         _, weights = path[min(training.epoch * per_epoch, n_steps)]
         return WordModel.from_vector(encoder, weights)
 
@@ -109,7 +109,8 @@ def _descend(
     inputs = rows.select(present_ids(encoder).alias("ids"), *class_sizes)
     blocks = inputs.mapInArrow(serialize, "stream binary").rdd.cache()
     try:
-        paths = minimize(measure, {flag: np.zeros(encoder.n_ids) for flag in class_sizes})
+        starts = {flag: np.zeros(encoder.n_ids) for flag in class_sizes}
+        paths = minimize(measure, starts, n_rounds=EPOCHS)
     finally:
         blocks.unpersist()
     for flag, path in paths.items():

@@ -20,14 +20,16 @@ def minimize[K](
     measure: Callable[[dict[K, np.ndarray]], Mapping[K, Measured]],
     starts: Mapping[K, np.ndarray],
     tolerance: float = TOLERANCE,
+    n_rounds: int = 1,
 ) -> dict[K, list[Measured]]:
     """For each problem, the loss and point at the start and after each step.
 
     ``measure`` gives the loss and gradient at a point for each unfinished problem. A problem is
-    finished when a step gains less than ``tolerance`` of its loss; there is no limit on steps.
+    finished once a step has gained less than ``tolerance`` of its loss and its steps divide into
+    ``n_rounds`` of equal length. There is no limit on steps.
     """
     paths = {key: [] for key in starts}
-    searches = {key: _search(start, paths[key], tolerance) for key, start in starts.items()}
+    searches = {key: _search(starts[key], paths[key], tolerance, n_rounds) for key in starts}
     points = {key: next(search) for key, search in searches.items()}
     while points:
         for key, measured in measure(dict(points)).items():
@@ -39,25 +41,26 @@ def minimize[K](
 
 
 def _search(
-    point: np.ndarray, path: list[Measured], tolerance: float
+    point: np.ndarray, path: list[Measured], tolerance: float, n_rounds: int
 ) -> Generator[np.ndarray, Measured, None]:
     """Yields the points to measure, is sent their loss and gradient, and records its steps."""
     loss, gradient = yield point
     path.append((loss, point))
-    changes = deque(maxlen=_MEMORY)
-    while True:
+    changes, has_converged = deque(maxlen=_MEMORY), False
+    while not has_converged or (len(path) - 1) % n_rounds:
         step = _direction(gradient, changes)
         new_loss, new_gradient = yield point + step
         while new_loss > loss + _SUFFICIENT_DECREASE * (gradient @ step):
             step /= 2
             if -(gradient @ step) <= tolerance * loss:
-                return
-            new_loss, new_gradient = yield point + step
-        path.append((new_loss, point + step))
-        if loss - new_loss <= tolerance * loss:
-            return
-        changes.append((step, new_gradient - gradient))
+                step, new_loss, new_gradient = 0 * step, loss, gradient
+            else:
+                new_loss, new_gradient = yield point + step
+        has_converged |= loss - new_loss <= tolerance * loss
+        if step @ (new_gradient - gradient) > 0:
+            changes.append((step, new_gradient - gradient))
         point, loss, gradient = point + step, new_loss, new_gradient
+        path.append((loss, point))
 
 
 def _direction(gradient: np.ndarray, changes: deque) -> np.ndarray:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.literals import constant
 from almoner.functions.parsing import is_finite
 from almoner.operators.ranking import quantile_range, running_totals
 
@@ -62,6 +63,26 @@ def confusion(scores: DataFrame, by: Sequence[str], threshold: float = THRESHOLD
     )
 
 
+def confusion_by_epoch(scores: DataFrame, n_epochs: int) -> DataFrame:
+    """Confusion counts and ratios per epoch and split; the test rows only after the last epoch."""
+    points = [
+        {"epoch": epoch, "split": split}
+        for epoch in range(1, n_epochs + 1)
+        for split in ("train", "validation", "test")
+        if split != "test" or epoch == n_epochs
+    ]
+    grid = scores.sparkSession.tvf.inline(
+        constant(points, "array<struct<epoch: int, split: string>>")
+    )
+    measured = grid.join(confusion(scores, grid.columns), grid.columns, "left")
+    return measured.fillna(0).selectExpr(
+        *grid.columns,
+        "tp + fp + tn + fn AS n_rows",
+        "tp + fn AS n_positive",
+        *("tp", "fp", "tn", "fn", "accuracy", "precision_score", "recall_score"),
+    )
+
+
 def _count_per_score(scores: DataFrame, by: Sequence[str], score: Column) -> DataFrame:
     return (
         probabilities(scores)

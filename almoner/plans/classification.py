@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.catalog import FLAGS
-from almoner.functions.literals import constant
 from almoner.models import classifier
 from almoner.models.classifier import EPOCHS, N_IDS, SEQUENCE_LENGTH, Training
 from almoner.models.word_model import WordModel
@@ -58,7 +57,7 @@ def mission_classifier(
         class_balance=labels.with_percentages(labels.count_classes(examples, [flag])),
         test_metrics=evaluation.classification_summary(test, by),
         roc_curve=evaluation.roc_points(test, by),
-        training_curve=_curve(classifier.score(examples, models)),
+        training_curve=evaluation.confusion_by_epoch(classifier.score(examples, models), EPOCHS),
         most_mistaken=evaluation.most_mistaken(test, by, "ein"),
         least_certain=evaluation.least_certain(test, by, "ein"),
     )
@@ -122,12 +121,12 @@ def training_curve(
 ) -> DataFrame:
     """Track a classifier's train and validation metrics by epoch, beside its final test values.
 
-    By default an epoch is a fifth of the steps that the training takes to converge.
+    Epochs have equally many steps. By default they are the fewest with which five converge.
     """
     examples = Inputs(spark, data_dir).classifier_examples("mission", labels.known_flag(flag))
     epochs = classifier.every_epoch(flag)
     models = classifier.train(examples, epochs, n_ids, length, steps_per_epoch)
-    return _curve(classifier.score(examples, models))
+    return evaluation.confusion_by_epoch(classifier.score(examples, models), EPOCHS)
 
 
 def score_panel(
@@ -149,23 +148,3 @@ def saved_classifier(inputs: Inputs, flag: str, folder: str) -> WordModel:
         (model,) = classifier.train(examples, [Training(flag)]).values()
         model.save(inputs.spark, path)
     return WordModel.load(inputs.spark, path)
-
-
-def _curve(scores: DataFrame) -> DataFrame:
-    """Confusion counts and ratios per epoch and split; the test rows only after the last epoch."""
-    points = [
-        {"epoch": epoch, "split": split}
-        for epoch in range(1, EPOCHS + 1)
-        for split in ("train", "validation", "test")
-        if split != "test" or epoch == EPOCHS
-    ]
-    grid = scores.sparkSession.tvf.inline(
-        constant(points, "array<struct<epoch: int, split: string>>")
-    )
-    measured = grid.join(evaluation.confusion(scores, grid.columns), grid.columns, "left")
-    return measured.fillna(0).selectExpr(
-        *grid.columns,
-        "tp + fp + tn + fn AS n_rows",
-        "tp + fn AS n_positive",
-        *("tp", "fp", "tn", "fn", "accuracy", "precision_score", "recall_score"),
-    )
