@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.models.least_squares import LinearModel
@@ -24,6 +24,11 @@ def build_examples(panel: DataFrame) -> DataFrame:
     return features.with_ratios(features.with_growth(panel)).drop(*PANEL_COLUMNS)
 
 
+def is_test(examples: DataFrame) -> Column:
+    """Whether a row is of the latest tax year among the examples."""
+    return F.col("tax_year") == examples.agg(F.max("tax_year")).first()[0]
+
+
 def fit(examples: DataFrame) -> dict[str, LinearModel]:
     """One robust linear regression per measure of growth; without examples they predict 0.
 

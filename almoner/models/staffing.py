@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import AMOUNTS, OFFICERS, VALUES, of_kind
 from almoner.models.least_squares import LinearModel, Moments
-from almoner.models.word_regression import WordMoments
+from almoner.models.word_model import WordModel
+from almoner.models.word_regression import fit_ridges
 from almoner.operators.panel import one_per_organization
 from almoner.operators.sampling import assign_splits, year_draw
+from almoner.operators.tallies import Tally
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
-from almoner.session import concurrently, side_by_side
+from almoner.session import side_by_side
 
 LABEL = "n_employees"
 NUMERIC_INPUTS = tuple(name for name in VALUES if name not in (*of_kind("str"), "tax_year", LABEL))
@@ -47,19 +49,28 @@ class _Trial(NamedTuple):
     penalty: float
 
 
-def count_in_range(scaled: DataFrame, label_range: tuple[float, float] = LABEL_RANGE) -> DataFrame:
-    """One row: how many rows the range of the scaled label keeps and removes."""
-    kept = F.col(LABEL).between(*label_range)
-    return scaled.agg(F.count_if(kept).alias("n_kept"), F.count_if(~kept).alias("n_removed"))
+class Contenders(NamedTuple):
+    """Ridge regressions on figures, on words, and on words for what the figures leave over."""
+
+    numeric: LinearModel
+    text: WordModel
+    residual: WordModel
+
+    def predictions(self) -> dict[str, Column]:
+        numeric = self.numeric.predict()
+        combined = numeric + self.residual.predict()
+        return {"numeric": numeric, "text": self.text.predict(), "combined": combined}
 
 
 def build_examples(scaled: DataFrame, label_range: tuple[float, float] = LABEL_RANGE) -> DataFrame:
     """One row per organization, drawn from its years within the range, with a ``split``.
 
-    The EIN is the key and never an input.
+    The EIN is the key and never an input. The same pass counts what the range keeps and removes.
     """
-    in_range = scaled.where(F.col(LABEL).between(*label_range)).drop("organization_name")
+    tally = Tally("rows within the employee range")
+    in_range = tally.where(scaled.drop("organization_name"), F.col(LABEL).between(*label_range))
     examples = assign_splits(one_per_organization(in_range, year_draw()), VALIDATION_SHARE)
+    tally.report()
     return with_numeric_inputs(examples, "ein", "split")
 
 
@@ -76,35 +87,26 @@ def fit_baseline(examples: DataFrame) -> LinearModel:
 
 def fit_contenders(
     examples: DataFrame, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
-) -> dict[str, Column]:
-    """Predictions of ridge regressions on "numeric" inputs, on "text", and on both "combined".
-
-    Each learns from the train rows and takes the penalty that does best on the validation rows.
-    The combined model lets the words explain what the numeric model leaves unexplained.
-    """
+) -> Contenders:
+    """Fit each model on the train rows, with the penalty that does best on the validation rows."""
     spark = examples.sparkSession
     train, validation = examples.where("split = 'train'"), examples.where("split = 'validation'")
     numeric, encoder = side_by_side(
         spark,
-        lambda: _fit_numbers(train, validation).predict(),
+        lambda: _fit_numbers(train, validation),
         lambda: Encoder.fit(examples.where("split != 'test'"), n_ids, length),
     )
 
-    targets = (LABEL, (F.col(LABEL) - numeric).alias("residual"))
+    targets = (LABEL, (F.col(LABEL) - numeric.predict()).alias("residual"))
     trials = [_Trial("text", LABEL, penalty) for penalty in _TEXT_PENALTIES]
     trials += [_Trial("combined", "residual", penalty) for penalty in _RESIDUAL_PENALTIES]
-    moments = WordMoments.measure(train.select("mission", *targets), encoder, [LABEL, "residual"])
-    fitted = concurrently(spark, lambda trial: moments.fit(trial.target, trial.penalty), trials)
-    fits = dict(zip(trials, fitted))
+    problems = [(trial.target, trial.penalty) for trial in trials]
+    fits = dict(zip(trials, fit_ridges(train.select("mission", *targets), encoder, problems)))
     text, combined = _choose(
         validation.select(encoder.word_ids().alias("ids"), *targets),
         {trial: fit.predict(F.col("ids")) for trial, fit in fits.items()},
     )
-    return {
-        "numeric": numeric,
-        "text": fits[text].predict(),
-        "combined": numeric + fits[combined].predict(),
-    }
+    return Contenders(numeric, fits[text], fits[combined])
 
 
 def _fit_numbers(train: DataFrame, validation: DataFrame) -> LinearModel:

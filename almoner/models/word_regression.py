@@ -1,84 +1,67 @@
-"""Ridge regression on the words of a mission, for any targets and penalties, from one pass.
+"""Ridge regression on the words of a mission, for any targets and penalties in shared passes.
 
-Spark counts how often two word ids occur together. That table is bounded by the vocabulary, and
-every fit is solved from it by conjugate gradients.
+All fits are solved within one small space of directions. Each pass over the missions adds to it
+what every unfinished fit still lacks, so the fits also profit from one another's progress.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.models.word_matrix import WordMatrix, new_directions, word_matrix
 from almoner.models.word_model import INTERCEPT_ID, WordModel, present_ids
 from almoner.operators.vocabulary import Encoder
 from almoner.reporting import report
-from almoner.session import side_by_side
 
-TOLERANCE = 1e-5
+TOLERANCE = 1e-3
 
+# The commonest ids are the most entangled. Starting with a direction for each saves passes.
+_STARTING_IDS = 48
 
-@dataclass(frozen=True)
-class WordMoments:
-    """The sparse matrix of co-occurrences, row by row, and each target's sum per id."""
 
-    encoder: Encoder
-    row_starts: np.ndarray
-    columns: np.ndarray
-    together: np.ndarray
-    sums: dict[str, np.ndarray]
+def fit_ridges(
+    examples: DataFrame,
+    encoder: Encoder,
+    trials: Sequence[tuple[str, float]],
+    tolerance: float = TOLERANCE,
+) -> list[WordModel]:
+    """For each (target, penalty), minimize mean squared error plus penalty times squared weights.
 
-    @classmethod
-    def measure(
-        cls, examples: DataFrame, encoder: Encoder, targets: Sequence[str]
-    ) -> "WordMoments":
-        n_ids = encoder.n_ids
-        present = examples.withColumn("ids", F.sort_array(present_ids(encoder))).selectExpr(
-            "*", "posexplode_outer(ids) AS (place, id)"
-        )
-        pairs = present.selectExpr("id", "explode(slice(ids, place + 1, size(ids))) AS other")
-        # Decimals add up exactly, so a fit does not depend on how the rows are divided.
-        totals = [F.expr(f"double(sum(CAST({it} AS decimal(18, 6)))) AS {it}") for it in targets]
-        counted, summed = side_by_side(
-            examples.sparkSession,
-            pairs.groupBy(F.col("id").cast("bigint") * n_ids + F.col("other")).count().toArrow,
-            present.groupBy("id").agg(*totals).toArrow,
-        )
-        ids = summed["id"].to_numpy()
-        sums = {name: np.bincount(ids, summed[name].to_numpy(), n_ids) for name in targets}
+    The intercept is not penalized. Without examples, all models predict 0.
+    """
+    targets, penalties = zip(*trials)
+    missions = examples.withColumn("ids", present_ids(encoder))
+    # Decimals add up exactly, so a fit does not depend on how the rows are divided.
+    totals = [F.expr(f"double(sum(CAST({it} AS decimal(18, 6))))") for it in ("1", *targets)]
+    summed = missions.withColumn("id", F.explode_outer("ids")).groupBy("id").agg(*totals)
+    ids, *columns = summed.toDF(*map(str, range(len(totals) + 1))).toArrow().columns
+    n_with_id, *sums = (np.bincount(ids, column, encoder.n_ids) for column in columns)
 
-        # Spark counted one triangle. Zeros on the diagonal leave no row of the matrix empty.
-        (low, high), counts = np.divmod(counted[0].to_numpy(), n_ids), counted[1].to_numpy()
-        mirrored, diagonal = low < high, np.arange(n_ids)
-        rows = np.concatenate([low, high[mirrored], diagonal])
-        columns = np.concatenate([high, low[mirrored], diagonal])
-        together = np.concatenate([counts, counts[mirrored], np.zeros(n_ids)])
-        order = np.argsort(rows * n_ids + columns, kind="stable")
-        row_starts = np.searchsorted(rows[order], diagonal)
-        return cls(encoder, row_starts, columns[order], together[order], sums)
+    is_word = np.arange(encoder.n_ids) != INTERCEPT_ID
+    ridges = np.outer(is_word, penalties) * n_with_id[INTERCEPT_ID]
+    with word_matrix(missions) as matrix:
+        weights = _solve(matrix, n_with_id, ridges, np.column_stack(sums), tolerance)
+    return [WordModel.from_vector(encoder, column) for column in weights.T]
 
-    def fit(self, target: str, penalty: float, tolerance: float = TOLERANCE) -> WordModel:
-        """Minimize mean squared error plus ``penalty`` times the squared weights of the words."""
-        is_word = np.arange(self.encoder.n_ids) != INTERCEPT_ID
-        n_with_id = self._times(~is_word)
-        ridge = penalty * n_with_id[INTERCEPT_ID] * is_word
-        scale = 1 / np.maximum(n_with_id + ridge, 1e-12)
 
-        weights, residual = np.zeros(self.encoder.n_ids), self.sums[target].astype(float)
-        direction = scale * residual
-        size = first_size = residual @ direction
-        n_steps = 0
-        while size > tolerance**2 * first_size:
-            effect = self._times(direction) + ridge * direction
-            length = size / (direction @ effect)
-            weights += length * direction
-            residual -= length * effect
-            last_size, size = size, residual @ (scale * residual)
-            direction = scale * residual + size / last_size * direction
-            n_steps += 1
-        report("converged", model=f"words for {target}", penalty=penalty, n_steps=n_steps)
-        return WordModel.from_vector(self.encoder, weights)
-
-    def _times(self, vector: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.together * vector.take(self.columns), self.row_starts)
+def _solve(
+    matrix: WordMatrix, diagonal: np.ndarray, ridges: np.ndarray, sums: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """The columns of weights for which co-occurrences plus a ridge times weights give the sums."""
+    scales = 1 / np.maximum(diagonal[:, None] + ridges, 1e-12)
+    good_enough = tolerance**2 * (scales * sums**2).sum(axis=0)
+    weights, basis = np.zeros(sums.shape), np.zeros((len(sums), 0))
+    effects, n_passes = basis, 0
+    wanted = np.hstack([np.eye(len(sums), _STARTING_IDS) * diagonal[:, None], scales * sums])
+    while (added := new_directions(wanted, basis)).size:
+        basis, effects = np.hstack([basis, added]), np.hstack([effects, matrix.gram_times(added)])
+        systems = [basis.T @ (effects + ridge[:, None] * basis) for ridge in ridges.T]
+        mixes = np.column_stack(list(map(np.linalg.solve, systems, sums.T @ basis)))
+        weights = basis @ mixes
+        residuals = sums - effects @ mixes - ridges * weights
+        wanted = (scales * residuals)[:, (scales * residuals**2).sum(axis=0) > good_enough]
+        n_passes += 1
+    report("converged", model="ridge regressions on words", n_steps=n_passes)
+    return weights

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.catalog import FLAGS
-from almoner.functions.scaling import signed_log
 from almoner.models import staffing
 from almoner.operators import features, labels, sampling
-from almoner.operators.panel import pack_components
+from almoner.operators.panel import longest_missions, pack_components
+from almoner.operators.tallies import Tally
 from almoner.plans.features import scaled_table
 from almoner.plans.inputs import Inputs
-from almoner.reporting import report_rows
 from almoner.storage import materialize
 
 MISSION_SAMPLE_SIZES = (5, 10, 30_000)
@@ -32,15 +31,12 @@ def longest_mission(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Organizations whose longest mission is under 40 characters are dropped and counted in the log.
     """
-    inputs = Inputs(spark, data_dir)
-    longest = (
-        inputs.panel("mission_length")
-        .groupBy("ein")
-        .agg(F.bool_or(labels.is_informative()).alias("kept"))
-    )
-    counts = longest.selectExpr("count_if(kept) AS n_kept", "count_if(NOT kept) AS n_dropped")
-    report_rows("organizations with an informative mission", counts)
-    return inputs.informative_years("mission", *FLAGS)
+    panel = Inputs(spark, data_dir).panel("mission_length", "mission", *FLAGS)
+    tally = Tally("organizations with an informative mission")
+    kept = tally.where(longest_missions(panel), labels.is_informative(), rest="n_dropped")
+    stored = materialize(kept.drop("mission_length"))
+    tally.report()
+    return stored
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +78,8 @@ def regression_dataset(
     ``scaled_dir`` names an output of ``scaled_features`` to reuse. The rows that the range of
     ln(1 + employees) keeps and removes are counted in the log.
     """
-    inputs, label_range = Inputs(spark, data_dir), (min_log_staff, max_log_staff)
-    staff = scaled = scaled_table(inputs, scaled_dir)
-    if not scaled_dir:
-        staff = inputs.panel("n_employees").withColumn("n_employees", signed_log("n_employees"))
-    report_rows("rows within the employee range", staffing.count_in_range(staff, label_range))
-    return pack_components(staffing.build_examples(scaled, label_range))
+    scaled = scaled_table(Inputs(spark, data_dir), scaled_dir)
+    return pack_components(staffing.build_examples(scaled, (min_log_staff, max_log_staff)))
 
 
 def standardized_features(

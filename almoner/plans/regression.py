@@ -60,7 +60,7 @@ def employee_model_comparison(
         lambda: staffing.fit_baseline(examples),
         lambda: staffing.fit_contenders(examples, n_ids, length),
     )
-    predictions = {"linear": baseline.predict()} | contenders
+    predictions = {"linear": baseline.predict()} | contenders.predictions()
     outcomes = {name: _outcome(staffing.LABEL, pred) for name, pred in predictions.items()}
     test = examples.where("split = 'test'").select("ein", _row_each("model", outcomes))
     scores = materialize(test.select("model", "ein", "actual", "pred"))
@@ -86,9 +86,9 @@ def staff_estimates(
     """
     label_range = (min_log_staff, max_log_staff)
     scaled = _stored_scaled_table(Inputs(spark, data_dir), scaled_dir, output)
-    report_rows("rows within the employee range", staffing.count_in_range(scaled, label_range))
     examples = staffing.build_examples(scaled, label_range)
-    outcome = _outcome(staffing.LABEL, staffing.fit_contenders(examples, n_ids, length)["combined"])
+    contenders = staffing.fit_contenders(examples, n_ids, length)
+    outcome = _outcome(staffing.LABEL, contenders.predictions()["combined"])
     test = examples.where("split = 'test'").select("split", *outcome)
     report_rows("test error", regression_errors(test, ["split"]))
 
@@ -105,7 +105,7 @@ def growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel = Inputs(spark, data_dir).panel(*growth.PANEL_COLUMNS)
     examples = materialize(growth.build_examples(panel))
-    is_test = F.col("tax_year") == examples.agg(F.max("tax_year")).first()[0]
+    is_test = growth.is_test(examples)
     outcomes = {
         measure: _outcome(f"{measure}_growth", model.predict())
         for measure, model in growth.fit(examples.where(~is_test)).items()

@@ -10,16 +10,11 @@ from almoner.models.classifier import Training
 from almoner.models.descent import minimize
 from almoner.models.least_squares import Moments
 from almoner.models.word_model import WordModel
-from almoner.models.word_regression import WordMoments
+from almoner.models.word_regression import fit_ridges
 from almoner.operators.vocabulary import Encoder
 from almoner.plans import classification, datasets, features, regression
 from almoner.plans.inputs import Inputs
-from tests.support import assert_same_rows, filing, load, sql_result, tuples
-
-
-def area_under_roc(scores: pd.DataFrame) -> float:
-    positive, negative = (scores.pred[scores.actual == label].to_numpy() for label in (1, 0))
-    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
+from tests.support import area_under_roc, assert_same_rows, filing, load, sql_result, tuples
 
 
 def smallest_squared_error(inputs: np.ndarray, labels: np.ndarray) -> float:
@@ -183,15 +178,25 @@ def test_epochs_are_equal_stretches_of_one_run(spark, small_dir, reported):
     assert [each["model"] for each in reported()["converged"]] == ["is_school"] * 2
 
 
-def test_word_regression_equals_the_dense_solution(spark):
-    random = np.random.default_rng(0)
-    present, labels = random.random((60, 5)) < 0.4, random.normal(size=60).round(6)
-    rows = [(" ".join(np.array(list("abcde"))[row]), float(y)) for row, y in zip(present, labels)]
-    examples = spark.createDataFrame(rows, "mission string, y double")
-    model = WordMoments.measure(examples, Encoder(tuple("abcdef"), 9), ["y"]).fit("y", 0.1, 1e-12)
-    design = np.column_stack([np.ones(60), present])
-    exact = np.linalg.solve(design.T @ design + np.diag([0] + [6] * 5), design.T @ labels)
-    assert [model.intercept, *model.weights[2:]] == pytest.approx([*exact, 0])
+def test_default_epochs_are_equally_long_for_every_flag(spark, small_dir, reported):
+    examples = Inputs(spark, small_dir).classifier_examples("mission", *FLAGS)
+    classifier.train(examples, [Training(flag) for flag in FLAGS])
+    steps = [each["n_steps"] for each in reported()["converged"]]
+    assert len(steps) > 10 and all(n and n % classifier.EPOCHS == 0 for n in steps)
+
+
+def test_word_regressions_equal_the_dense_solutions(spark):
+    random, words = np.random.default_rng(0), np.array([f"w{n}" for n in range(90)])
+    present, labels = random.random((200, 90)) < 0.1, random.normal(size=(200, 2)).round(6)
+    rows = [(" ".join(words[row]), *targets) for row, targets in zip(present, labels.tolist())]
+    examples = spark.createDataFrame(rows, "mission string, y double, z double")
+    trials = [("y", 0.1), ("y", 0.001), ("z", 0.1)]
+    models = fit_ridges(examples, Encoder((*words.tolist(), "unused"), 99), trials, 1e-9)
+    design = np.column_stack([np.ones(200), present])
+    for model, (target, penalty) in zip(models, trials):
+        ridge = np.diag([0] + [200 * penalty] * 90)
+        exact = np.linalg.solve(design.T @ design + ridge, design.T @ labels[:, "yz".index(target)])
+        assert [model.intercept, *model.weights[2:]] == pytest.approx([*exact, 0], abs=1e-7)
 
 
 def test_oversampled_classifier_scores_every_organization(spark, large_dir, reported):
