@@ -6,8 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.models.limits import require_room
 from almoner.models.next_word import NextWordModel
 from almoner.operators.vocabulary import PADDING_ID
+from almoner.storage import materialize
+
+# The weight of the plain word frequencies in the smoothed chain.
+_SMOOTHING = 0.1
 
 
 def count_pairs(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +33,7 @@ def transitions(encoded: DataFrame) -> DataFrame:
 
 def chain(encoded: DataFrame, n_ids: int) -> NextWordModel:
     """The model in which the next id depends on the last alone, in proportion to their count."""
+    require_room("the chain of words", n_ids**2)
     src, dst, n = map(np.asarray, count_pairs(encoded).toArrow().columns)
     counts = np.zeros((1, n_ids, n_ids), np.float32)
     counts[0, src, dst] = n
@@ -40,18 +46,9 @@ def evaluate(encoded: DataFrame) -> DataFrame:
     Pairs that start at padding are left out. The work is done on counts of distinct pairs, so
     no occurrence is joined to anything.
     """
-    pairs = (
-        count_pairs(encoded, by=["split"])
-        .where(F.col("src") != PADDING_ID)
-        .groupBy("src", "dst")
-        .agg(
-            F.expr("sum(IF(split = 'train', n, 0)) AS train"),
-            F.expr("sum(IF(split = 'test', n, 0)) AS test"),
-        )
-    )
     successors = Window.partitionBy("src")
     is_first = F.row_number().over(successors.orderBy(F.desc("train"), "dst")) == 1
-    judged = pairs.withColumns(
+    judged = _pairs_by_split(encoded).withColumns(
         {
             "surprise": -F.ln(F.try_divide("train", F.sum("train").over(successors))),
             "is_likeliest": is_first & (F.col("train") > 0),
@@ -67,3 +64,29 @@ def evaluate(encoded: DataFrame) -> DataFrame:
         for n in ("train", "test")
     ]
     return judged.selectExpr(f"array({', '.join(measures)}) AS splits").selectExpr("inline(splits)")
+
+
+def smoothed_cross_entropy(encoded: DataFrame, n_ids: int) -> float | None:
+    """The loss on the "test" rows of the "train" rows' chain, mixed with their word frequencies.
+
+    Each id's frequency is raised by 1, so that no pair is impossible. This is the baseline for
+    models that look further back.
+    """
+    pairs = materialize(_pairs_by_split(encoded))
+    n_train = pairs.agg(F.sum("train")).first()[0] or 0
+    chained = F.zeroifnull(F.try_divide("train", F.sum("train").over(Window.partitionBy("src"))))
+    frequency = (F.sum("train").over(Window.partitionBy("dst")) + 1) / (n_train + n_ids)
+    mixed = pairs.withColumn("p", (1 - _SMOOTHING) * chained + _SMOOTHING * frequency)
+    return mixed.selectExpr("try_divide(sum(-test * ln(p)), sum(test))").first()[0]
+
+
+def _pairs_by_split(encoded: DataFrame) -> DataFrame:
+    return (
+        count_pairs(encoded, by=["split"])
+        .where(F.col("src") != PADDING_ID)
+        .groupBy("src", "dst")
+        .agg(
+            F.expr("sum(IF(split = 'train', n, 0)) AS train"),
+            F.expr("sum(IF(split = 'test', n, 0)) AS test"),
+        )
+    )

@@ -3,15 +3,18 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.models import markov
 from almoner.models.generation import write_texts
+from almoner.models.kneser_ney import KneserNey
 from almoner.models.next_word import NextWordModel
 from almoner.operators import sampling
 from almoner.operators.vocabulary import Encoder, with_next_ids
 from almoner.plans.inputs import Inputs
 from almoner.plans.text import N_IDS, SEQUENCE_LENGTH
 from almoner.reporting import report_rows
+from almoner.session import side_by_side
 from almoner.sources.tables import spread
 from almoner.storage import materialize
 
@@ -72,15 +75,34 @@ def next_word_model(
     encoded = _encoded(spread(missions, "ein"), encoder)
     model = NextWordModel.fit(encoded.where("split = 'train'"), encoder.n_ids, depth)
     scores = materialize(model.score(encoded))
-    on_training_rows = scores.where("split = 'train'").selectExpr(
-        "count(*) AS n_positions",
-        "avg(-ln(p_target)) AS cross_entropy",
-        "avg(int(predicted_id = target_id)) AS accuracy",
-    )
+    on_training_rows = _quality(scores.where("split = 'train'"))
     report_rows("language model on its training missions", on_training_rows)
     return scores.where("split = 'test'").drop("split")
 
 
+def long_context_model(
+    spark: SparkSession, data_dir: str, *, n_ids: int = N_IDS, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Train a language model on the whole beginnings of missions, and score held-out ones.
+
+    The model is a table, so any vocabulary fits. Its cross-entropy and accuracy are logged for
+    the training missions, and for the held-out ones beside the loss of word transitions.
+    """
+    missions, encoder = _split_corpus(Inputs(spark, data_dir), n_ids, length)
+    encoded = materialize(_encoded(spread(missions, "ein"), encoder))
+    model, baseline = side_by_side(
+        spark,
+        lambda: KneserNey.fit(encoded.where("split = 'train'"), encoder.n_ids),
+        lambda: markov.smoothed_cross_entropy(encoded, encoder.n_ids),
+    )
+    scores = materialize(model.score(encoded))
+    train, test = scores.where("split = 'train'"), scores.where("split = 'test'")
+    report_rows("language model on its training missions", _quality(train))
+    compared = _quality(test).withColumn("baseline_cross_entropy", F.lit(baseline))
+    report_rows("language model on held-out missions", compared)
+    return test.drop("split")
+
+
 def learned_mission_texts(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +123,14 @@ def learned_mission_texts(
     return write_texts(_requests(inputs), model, encoder, n_words, seed)
 
 
+def _quality(scores: DataFrame) -> DataFrame:
+    return scores.selectExpr(
+        "count(*) AS n_positions",
+        "avg(-ln(p_target)) AS cross_entropy",
+        "avg(int(predicted_id = target_id)) AS accuracy",
+    )
+
+
 def _requests(inputs: Inputs) -> DataFrame:
     return spread(inputs.table("start_words"), "request_id")
 
