@@ -1,5 +1,8 @@
 """The published yearly indexes: JSON lists that say which returns exist and where."""
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +20,15 @@ _ENTRY_IDS_PER_YEAR = 10**14
 ENTRIES_PER_PART = 50_000
 
 _ENTRY = "struct<EIN: string, TaxPeriod: string, FormType: string, URL: string>"
-_ENTRY_LIST = f"entries array<{_ENTRY}>, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A word that no delivered file can contain.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 
 def index_year() -> Column:
     """The year of a file named exactly index_YYYY.json, and null for any other name."""
@@ -33,35 +38,37 @@ def index_year() -> Column:
 def parse_index_files(files: DataFrame) -> DataFrame:
     """One row per file with its ``index_year`` and ``entries``, which is null if unreadable.
 
-    A body is an array of entries, either bare or under the key Filings<year>.
+    A body is an array of entries, either bare or under the key Filings<year>. The years are read
+    off the names first, so that each body is parsed once, straight into its entries.
     """
-    body, key = F.col("body"), F.format_string("$.Filings%04d", "index_year")
-    named = files.withColumn("index_year", index_year())
-    value = F.when(body.rlike(r"\A\s*\["), body).otherwise(_json_at(body, key))
-    is_readable = F.col("index_year").isNotNull() & _is_one_json_value(body)
-    found = with_computed(named, value=F.when(is_readable, value))
-
-    # A string under the key also comes back as bare text, but it has no first element.
-    has_element = _json_at(body, F.concat(key, F.lit("[0]"))).isNotNull()
-    is_list = (F.col("value") == body) | (F.col("value") == "[]") | has_element
-    enclosed = F.when(is_list, F.format_string('{"entries":%s}', "value"))
-    parsed = with_computed(found, json=F.from_json(enclosed, _ENTRY_LIST, _STRICT_JSON))
-    entries = "IF(json.broken IS NULL, json.entries, NULL) AS entries"
-    return parsed.selectExpr("file_id", "file_name", "index_year", entries)
-
-
-def _json_at(text: Column, path: Column) -> Column:
-    return F.call_function("get_json_object", text, path)
+    body, named = F.col("body"), files.withColumn("index_year", index_year())
+    years = named.agg(F.collect_set("index_year")).first()[0]
+    is_bare = F.col("index_year").isNotNull() & body.rlike(r"\A\s*\[")
+    entries = F.when(is_bare, _entries_of(body, None))
+    for year in sorted(years):
+        entries = entries.when(F.col("index_year") == year, _entries_of(body, f"Filings{year:04}"))
+    parsed = with_computed(named, entries=entries)
+    return parsed.select("file_id", "file_name", "index_year", "entries")
 
 
-def _is_one_json_value(text: Column) -> Column:
-    """Spark's JSON functions ignore whatever follows the first value.
+def _entries_of(body: Column, key: str | None) -> Column:
+    """The entries of a text that is exactly one JSON value: an array, or an object with that key.
 
-    So the text is read as the start of an array that ends with the text's own digest, which it
-    cannot contain. Only a single whole value makes that digest the second element.
+    Spark's JSON functions ignore whatever follows the first value. So the text is read as the
+    first of two elements, and only a single whole value makes ``_SEAL`` turn up in the second.
     """
-    enclosed = F.format_string('[%s,"%s"]', text, F.md5(text))
-    return F.get(F.from_json(enclosed, "array<string>", _STRICT_JSON), 1) == F.md5(text)
+    element, seal = f"array<{_ENTRY}>", [{"URL": _SEAL}]
+    if key:
+        element, seal = f"struct<{key}: {element}>", {key: seal}
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{json.dumps(seal)}]}}"))
+    parsed = F.from_json(enclosed, f"{_SEAL} array<{element}>, broken string", _STRICT_JSON)
+
+    def if_whole(value: Column) -> Column:
+        both = value[_SEAL][key] if key else value[_SEAL]
+        is_sealed = F.get(F.get(both, 1), 0)["URL"] == _SEAL
+        return F.when(value["broken"].isNull() & is_sealed, both[0])
+
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
