@@ -25,7 +25,11 @@ _PARSERS = {
 
 
 def extract_values(
-    documents: DataFrame, fields: Sequence[Field] = FIELDS, *, fill_absent: bool = True
+    documents: DataFrame,
+    fields: Sequence[Field] = FIELDS,
+    *,
+    fill_absent: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document with a column per field and the five highest officer salaries.
 
@@ -34,6 +38,7 @@ def extract_values(
 
     ``status`` is "ok", or the first of "malformed", "no_version" and "bad_number" that applies.
     A document that is not "ok" has no values, and ``detail`` says what is wrong with it.
+    ``carry`` names further columns of the documents to pass on.
     """
     filler = F.lit(ABSENT if fill_absent else None).cast("string")
     may_be_empty = constant([field.kind == "float" for field in fields], "array<boolean>")
@@ -54,7 +59,7 @@ def extract_values(
     highest_pay = F.slice(padded, 1, len(OFFICERS))
 
     cells = (
-        matching_texts(documents, [*fields, OFFICER_PAY])
+        matching_texts(documents, [*fields, OFFICER_PAY], carry)
         .withColumn("cells", F.concat(first_texts, highest_pay))
         .drop("matches")
     )
@@ -62,6 +67,7 @@ def extract_values(
     typed = cast_cells(cells, parsers | dict.fromkeys(OFFICERS, parsing.integer))
     return typed.selectExpr(
         "file_name",
+        *carry,
         """CASE WHEN parse_error IS NOT NULL THEN 'malformed'
                 WHEN version_year IS NULL THEN 'no_version'
                 WHEN unfit_column IS NOT NULL THEN 'bad_number'

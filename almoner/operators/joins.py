@@ -18,27 +18,26 @@ _SALTS_PER_TASK = 4
 _MIN_ROWS_PER_SALT = 1_000
 
 
-def with_keys_of(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int | None = None
-) -> DataFrame:
-    """The rows whose keys occur in ``others``. Give ``n_others`` if that count is known."""
-    return rows.join(_distinct_keys(others, keys, n_others), list(keys), "left_semi")
-
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, for plain tables; stored ones are bucketed instead.
 
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``."""
-    return rows.join(_distinct_keys(others, keys, None), list(keys), "left_anti")
+    The keys are broadcast if their count allows it. Left to itself, Spark often learns that one
+    side of a join is small only after it has shuffled the other.
+    """
+    distinct = others.select(*keys).distinct()
+    is_small = others.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(distinct) if is_small else distinct, list(keys), "left_semi")
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None) -> DataFrame:
-    """The keys, broadcast if the row count allows it and otherwise left to a shuffled join.
+def frequent_keys(rows: DataFrame, key: str, n_shares: int) -> dict[str | int, int]:
+    """The keys with more rows than one of so many equal shares, and how many shares each fills.
 
-    Left to itself, Spark often learns that one side of a join is small only after it has
-    shuffled the other.
+    A sketch finds them in one pass, and there are at most ``_FREQUENT_KEYS``.
     """
-    distinct = rows.select(*keys).distinct()
-    n_rows = rows.count() if n_rows is None else n_rows
-    return F.broadcast(distinct) if n_rows <= MAX_BROADCAST_KEYS else distinct
+    sketch = f"approx_top_k({key}, {_FREQUENT_KEYS}, {_TRACKED_KEYS})"
+    n_rows, frequent = rows.selectExpr("count(*)", sketch).first()
+    share = max(n_rows // n_shares, _MIN_ROWS_PER_SALT)
+    return {name: n // share + 1 for name, n in frequent if name is not None and n > share}
 
 
 def balanced_join(
@@ -63,10 +62,7 @@ def balanced_join(
     out of compressed text.
     """
     n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sketch = f"approx_top_k({key}, {_FREQUENT_KEYS}, {_TRACKED_KEYS})"
-    n_rows, frequent = (rows if keys is None else keys).selectExpr("count(*)", sketch).first()
-    per_salt = max(n_rows // n_shares, _MIN_ROWS_PER_SALT)
-    salts = {name: n // per_salt + 1 for name, n in frequent if name is not None and n > per_salt}
+    salts = frequent_keys(rows if keys is None else keys, key, n_shares)
 
     listed = constant(salts, "map<string, int>")[F.col(key).cast("string")]
     n_salts = F.when(F.col(key).isin(list(salts)), listed).otherwise(1)

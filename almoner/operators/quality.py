@@ -17,18 +17,6 @@ from almoner.storage import materialize
 _SKETCH_SIZE_BITS = 14
 
 
-def cleaning_totals(filings: DataFrame) -> DataFrame:
-    """One row: filings before and after cleaning, and real filings without a name."""
-    per_key = filings.groupBy(*KEY).agg(
-        F.count("*").alias("n_rows"), F.count_if(is_unnamed() & ~is_placeholder()).alias("unnamed")
-    )
-    return per_key.agg(
-        F.expr("coalesce(sum(n_rows), 0) AS n_before"),
-        F.count_if(~is_placeholder()).alias("n_after"),
-        F.expr("coalesce(sum(unnamed), 0) AS n_unnamed"),
-    )
-
-
 def cleaning_by_year(filings: DataFrame) -> DataFrame:
     """Per index year, how many rows cleaning drops, keeps or finds wanting.
 

@@ -13,7 +13,7 @@ from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from almoner.catalog import LAYOUTS, Field, layout_of
 
@@ -31,11 +31,13 @@ def versions(documents: DataFrame) -> DataFrame:
     return matching_texts(documents, fields=[]).drop("matches")
 
 
-def matching_texts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def matching_texts(
+    documents: DataFrame, fields: Sequence[Field], carry: Sequence[str] = ()
+) -> DataFrame:
     """``versions`` plus ``matches``: for each field, the texts at its path in document order.
 
     Paths match in the root's default namespace, or in none if it declares none. An element that
-    is empty or has child elements has the text "".
+    is empty or has child elements has the text "". The columns to ``carry`` are passed on.
     """
     paths = {layout: [field.path(layout) for field in fields] for layout in LAYOUTS}
     trees = {}
@@ -48,7 +50,7 @@ def matching_texts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
         _follow(root, trees[layout, namespace], found)
         return found
 
-    return _scan(documents, read, pa.field("matches", pa.list_(pa.list_(pa.string()))))
+    return _scan(documents, read, pa.field("matches", pa.list_(pa.list_(pa.string()))), carry)
 
 
 def leaf_counts(documents: DataFrame) -> DataFrame:
@@ -111,12 +113,15 @@ def _count_leaves(body: str, root: Element, version_year: int) -> list[tuple[str
 
 
 def _scan(
-    documents: DataFrame, read: Callable[[str, Element, int], object], content: pa.Field
+    documents: DataFrame,
+    read: Callable[[str, Element, int], object],
+    content: pa.Field,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Parse each body once and apply ``read`` to those that are well formed and versioned."""
-    schema = pa.schema(
-        [("file_name", "string"), ("parse_error", "string"), ("version_year", "int32"), content]
-    )
+    bodies = documents.select("file_name", *carry, "body")
+    *passed_on, _ = to_arrow_schema(bodies.schema)
+    schema = pa.schema([*passed_on, ("parse_error", "string"), ("version_year", "int32"), content])
 
     def parse(body: str | None) -> tuple:
         try:
@@ -133,7 +138,6 @@ def _scan(
             for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 part = batch.slice(start, _DOCUMENTS_AT_ONCE)
                 parsed = zip(*map(parse, part["body"].to_pylist()))
-                yield pa.record_batch([part["file_name"], *map(list, parsed)], schema=schema)
+                yield pa.record_batch([*part.columns[:-1], *map(list, parsed)], schema=schema)
 
-    bodies = documents.select("file_name", "body")
     return bodies.mapInArrow(parse_batches, from_arrow_schema(schema))

@@ -2,28 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.catalog import in_group
+from almoner.catalog import AMOUNTS, VALUE_TYPES, in_group
 from almoner.operators import features
 from almoner.operators.features import GROWTH_MEASURES, RATIO_WHOLES
-from almoner.operators.panel import pack_components
+from almoner.operators.panel import KEY, pack_components
 from almoner.operators.statistics import correlate
 from almoner.plans.inputs import Inputs
-from almoner.storage import output_folder, save_table, table_path
+from almoner.sources.bucketed import BucketedTable
+from almoner.storage import output_folder, table_path
+
+_SCALED_TYPES = VALUE_TYPES | dict.fromkeys(["founded_year", *AMOUNTS], "double")
 
 
 def store_scaled_features(inputs: Inputs, folder: str, ratios: bool = False) -> DataFrame:
-    """Write the table ``scaled_features`` and read it back."""
+    """Write the table ``scaled_features`` in buckets by EIN, and read it back."""
     panel = features.with_ratios(inputs.panel()) if ratios else inputs.panel()
-    return save_table(features.scale_features(panel), folder, "scaled_features")
+    table = _stored_in(inputs.spark, folder, dict(panel.dtypes) | _SCALED_TYPES)
+    # One shuffle by EIN serves both the agreed founding years and the buckets.
+    return table.write(features.scale_features(table.align(panel)))
 
 
 def scaled_table(inputs: Inputs, stored_in: str | None) -> DataFrame:
     """The table that ``scaled_features`` stored in a folder, or else the same from the filings."""
     if stored_in:
-        return inputs.spark.read.parquet(table_path(stored_in, "scaled_features"))
+        return _stored_in(inputs.spark, stored_in, _SCALED_TYPES).read()
     return features.scale_features(inputs.panel())
 
 
+def _stored_in(spark: SparkSession, folder: str, columns: dict[str, str]) -> BucketedTable:
+    return BucketedTable(spark, table_path(folder, "scaled_features"), columns, KEY)
+
+
 def scaled_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None, ratios: bool = False
 ) -> DataFrame:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from almoner.catalog import VALUES
 from almoner.errors import UnknownYearError, YearNotStoredError
+from almoner.functions.filings import is_placeholder, is_unnamed
+from almoner.operators.features import GROWTH_MEASURES, with_founding_consensus, with_growth
 from almoner.operators.panel import KEY, build_panel, pack_components, sorted_by_year
-from almoner.operators.quality import cleaning_totals
+from almoner.operators.tallies import Tally
 from almoner.plans.exchange import store_bundles, with_batch_records
 from almoner.plans.inputs import Inputs
-from almoner.reporting import report, report_rows
+from almoner.reporting import report
 from almoner.sources.panel_store import MERGES_PER_SNAPSHOT, PanelStore
 from almoner.sources.yearly import count_by_year
-from almoner.storage import output_folder, save_table
+from almoner.storage import materialize, output_folder, save_table
 
 
 def load_panel(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -76,11 +78,26 @@ def panel_upsert(spark: SparkSession, data_dir: str, *, output: str | None = Non
     report("merged earlier years", years=store.catch_up(filings.where(~is_delivered)))
     store.compact(MERGES_PER_SNAPSHOT)
     number = store.merge(filings.where(is_delivered))
-    action = f"""CASE WHEN increment < {number} THEN 'kept'
+    action = f"""CASE WHEN write_no < {number} THEN 'kept'
                       WHEN was_stored THEN 'updated' ELSE 'inserted' END AS merge_action"""
     return pack_components(store.read().selectExpr(*VALUES, action))
 
 
+def organization_histories(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Bring the stored panel up to date, and give each row's agreed founding year and growth.
+
+    The panel is that of ``panel_upsert`` in the same ``output``. It lies in buckets by EIN, so
+    only new filings are shuffled. Growth is null where the next tax year is missing.
+    """
+    store = PanelStore(spark, f"{output_folder(spark, output, 'organization_histories')}/panel")
+    report("merged years", years=store.catch_up(Inputs(spark, data_dir).table("filings")))
+    panel = store.read().select(*KEY, "founded_year", *GROWTH_MEASURES)
+    histories = with_founding_consensus(with_growth(panel, keep_last_years=True))
+    return histories.drop(*GROWTH_MEASURES, "is_usual_year")
+
+
 def _require_listed_years(inputs: Inputs, *stored: DataFrame) -> None:
     listed = count_by_year(inputs.table("filing_index"))
     if absent := sorted(set(listed).difference(*map(count_by_year, stored))):
@@ -88,5 +105,9 @@ def _require_listed_years(inputs: Inputs, *stored: DataFrame) -> None:
 
 
 def _cleaned(filings: DataFrame) -> DataFrame:
-    report_rows("cleaned filings", cleaning_totals(filings))
-    return sorted_by_year(pack_components(build_panel(filings)))
+    """The sorted panel, from one scan of the filings that also counts them."""
+    tally, every = Tally("cleaned filings"), F.lit(True)
+    counted = tally.count(filings, n_before=every, n_unnamed=is_unnamed() & ~is_placeholder())
+    panel = materialize(tally.count(build_panel(counted), n_after=every))
+    tally.report()
+    return sorted_by_year(pack_components(panel))

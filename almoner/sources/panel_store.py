@@ -1,4 +1,4 @@
-"""A stored panel that takes in new filings without being rebuilt."""
+"""A stored panel that takes in new filings without being rebuilt, or even moved."""
 
 from collections.abc import Collection, Sequence
 
@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from almoner import storage
 from almoner.catalog import VALUE_TYPES, VALUES
-from almoner.operators.joins import with_keys_of, without_keys_of
 from almoner.operators.panel import KEY, NULLABLE, merge_stamped, stamp_filings, stamp_types
-from almoner.operators.ranking import first_per_key
-from almoner.sources.increments import Increments
+from almoner.sources.bucketed import BucketedIncrements
 
 MERGES_PER_SNAPSHOT = 50
 
 
 class PanelStore:
-    """A full snapshot of the panel, followed by the rows that each later write changed.
+    """The rows that each write delivered, bucketed by EIN and merged bucket by bucket on reading.
 
     A write holds only the organization-years in its delivery and never alters a committed file,
     so a reader sees the panel either before or after it. Rows remember which filing each value
-    came from: deliveries may arrive in any order, or twice.
+    came from: deliveries may arrive in any order, or twice. Nothing stored is ever shuffled,
+    neither by a merge nor by work on one organization's years.
+
+    Write n is increment 2n of the table. Increment 2n + 1, if any, is a snapshot of all up to it.
     """
 
     def __init__(
@@ -34,17 +35,15 @@ class PanelStore:
         self._values = [name for name in columns if name not in KEY]
         self._nullable = [name for name in self._values if name in nullable]
         types = {name: VALUE_TYPES[name] for name in (*KEY, *self._values)}
-        self._stamped_types = types | stamp_types(self._nullable)
-        stored_types = self._stamped_types | {"was_stored": "boolean"}
-        self._snapshots = Increments(spark, f"{path}/snapshots", stored_types)
-        self._changes = Increments(spark, f"{path}/changes", stored_types)
+        types |= stamp_types(self._nullable) | {"was_stored": "boolean", "write_no": "bigint"}
+        self._rows = BucketedIncrements(spark, f"{path}/rows", types, KEY)
 
     def catch_up(self, filings: DataFrame) -> list[int]:
         """Merge the index years that the panel lacks, or whose entries have changed; name them."""
         spark = filings.sparkSession
         entries = filings.select("index_year", "entry_id").distinct()
         editions = entries.groupBy("index_year").agg(F.hex(F.bit_xor(F.xxhash64("entry_id"))))
-        marks = {year: f"{self._path}/merged/{year}_{it}" for year, it in editions.collect()}
+        marks = {year: f"{self._path}/years/{year}_{it}" for year, it in editions.collect()}
         lacking = sorted(year for year, mark in marks.items() if not storage.exists(spark, mark))
         if lacking:
             self.merge(filings.where(F.col("index_year").isin(lacking)))
@@ -52,72 +51,62 @@ class PanelStore:
             storage.touch(spark, marks[year])
         return lacking
 
-    def merge(self, filings: DataFrame, number: int | None = None) -> int:
-        """Combine a delivery with the stored rows that it concerns, and ``put`` the result.
+    def merge(self, filings: DataFrame) -> int:
+        """``put`` a delivery as the next write, and return the number of that write.
 
-        Returns the number of the write. Its rows say in ``was_stored`` if their key was known.
+        Its rows say in ``was_stored`` if their key was known. Only the stored keys are read.
         """
-        snapshot, changes = self._current(number)
-        rows = self._stamp(filings).withColumn("was_stored", F.lit(False))
-        if snapshot:
-            # Superseded rows among these lose to their successors in the merge.
-            stored = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
-            known = with_keys_of(stored, filings, KEY)
-            rows = rows.unionByName(known.selectExpr(*self._stamped_types, "true AS was_stored"))
-        if number is None:
-            number = max([*snapshot, *changes], default=-1) + 1
-        was_stored = F.bool_or("was_stored").alias("was_stored")
-        self.put(merge_stamped(rows, self._values, self._nullable, was_stored), number)
+        newest = self._rows.newest()
+        rows, number = self.rows_from(filings), 0 if newest is None else newest // 2 + 1
+        if number:
+            stored = self._rows.read(self._current()).groupBy("ein")
+            known = stored.agg(F.collect_set("tax_year").alias("years")).hint("merge")
+            rows = self._rows.table.align(rows).join(known, "ein", "left")
+        was_stored = "coalesce(array_contains(years, tax_year), false)" if number else "false"
+        self.put(rows.withColumn("was_stored", F.expr(was_stored)), number)
         return number
 
     def rows_from(self, filings: DataFrame) -> DataFrame:
-        """The rows to ``put`` for keys whose filings are all given, as in a stream's state."""
+        """Filings reduced to one row per key, so that no organization can crowd a bucket."""
         unknown = F.lit(None).cast("boolean").alias("was_stored")
-        return merge_stamped(self._stamp(filings), self._values, self._nullable, unknown)
+        stamped = stamp_filings(filings, self._values, self._nullable)
+        return merge_stamped(stamped, self._values, self._nullable, unknown)
 
     def put(self, rows: DataFrame, number: int) -> None:
-        """Make rows the current ones for their keys, unless that write is committed already."""
-        self._table_of(number).commit(number, rows)
+        """Add the result of ``rows_from`` as a write, unless that is committed already."""
+        self._rows.commit(2 * number, rows.withColumn("write_no", F.lit(number).cast("bigint")))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The panel now, or as it stood before a write.
-
-        ``increment`` is the number of the write that a row comes from. Only the changes are
-        deduplicated; the snapshot merely loses the keys that they replace.
-        """
-        snapshot, changes = self._current(before)
-        base = self._snapshots.read(snapshot)
-        if not changes:
-            return base
-        changed = self._changes.read(changes)
-        untouched = without_keys_of(base, changed, KEY)
-        if len(changes) > 1:
-            changed = first_per_key(changed, KEY, -F.col("increment"))
-        return untouched.unionByName(changed)
+        """The panel now, or as it stood before a write. ``write_no`` last touched a row."""
+        parts = self._current(before)
+        stored = self._rows.read(parts)
+        if len(parts) < 2:
+            return stored
+        last = [F.max_by(name, "write_no").alias(name) for name in ("was_stored", "write_no")]
+        return merge_stamped(stored, self._values, self._nullable, *last)
 
     def written_by(self, number: int) -> DataFrame:
-        """The rows that one write inserted or updated."""
-        return self._table_of(number).read([number])
+        """The rows that one write delivered."""
+        return self._rows.read([2 * number])
+
+    def replaced_by(self, number: int) -> DataFrame:
+        """The panel rows that one write met, as they were before it."""
+        touched = self.written_by(number).selectExpr("ein AS its_ein", "array(tax_year) AS years")
+        # Spark would shuffle both sides for an equality on a column beyond the buckets' key.
+        is_same = F.expr("ein = its_ein AND array_contains(years, tax_year)")
+        return self.read(before=number).join(touched.hint("merge"), is_same, "left_semi")
 
     def compact(self, min_changes: int = 1) -> None:
-        """Fold the changes into a new snapshot if there are that many, to keep reads cheap.
+        """Fold all writes into a snapshot if that many came since the last, to keep reads cheap.
 
-        Older snapshots and changes stay, since a reader may still be using them.
+        What it replaces stays, since a reader may still be using it.
         """
-        _, changes = self._current(None)
-        if len(changes) >= max(min_changes, 1):
-            self._snapshots.commit(changes[-1], self.read())
-
-    def _stamp(self, filings: DataFrame) -> DataFrame:
-        return stamp_filings(filings, self._values, self._nullable)
-
-    def _table_of(self, number: int) -> Increments:
-        """The first write is a snapshot, and all later ones are changes."""
-        return self._snapshots if self._snapshots.newest(before=number) is None else self._changes
-
-    def _current(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes made after it."""
-        snapshot = self._snapshots.newest(before)
-        if snapshot is None:
-            return [], []
-        return [snapshot], [number for number in self._changes.numbers(before) if number > snapshot]
+        parts = self._current()
+        if len(parts) > max(min_changes, 1):
+            self._rows.commit(parts[-1] + 1, self.read())
+
+    def _current(self, before: int | None = None) -> list[int]:
+        """The increments from the newest snapshot on."""
+        numbers = self._rows.numbers(None if before is None else 2 * before)
+        snapshot = max((number for number in numbers if number % 2), default=0)
+        return [number for number in numbers if number >= snapshot]

@@ -71,6 +71,12 @@ def stream_table(
     )
 
 
+def edition_of(table: DataFrame) -> str:
+    """A name for a table's content, whatever the order of its rows. Any change gives another."""
+    checksum = "coalesce(sum(CAST(xxhash64(*) AS decimal(38, 0))), 0)"
+    return table.selectExpr(f"md5(count(*) || ' ' || {checksum})").first()[0]
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Divide a freshly read table among all cores if it has too few files to occupy them.
 

@@ -1,16 +1,11 @@
 """Keep the panel and its headline statistic current while filings and amendments arrive."""
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from almoner.catalog import VALUES
 from almoner.operators.histograms import count_bins
-from almoner.operators.panel import KEY, LOAD_ORDER, clean_filings, pack_components
+from almoner.operators.panel import pack_components
 from almoner.operators.statistics import board_sizes
 from almoner.sources.increments import Increments
 from almoner.sources.panel_store import MERGES_PER_SNAPSHOT, PanelStore
@@ -18,8 +13,6 @@ from almoner.sources.tables import stream_table
 from almoner.storage import output_folder
 from almoner.streaming.runner import FILES_PER_BATCH, run_batches
 
-_BOARD_COLUMNS = ("tax_year", *LOAD_ORDER, "n_board")
-
 
 def panel_stream(
     spark: SparkSession,
@@ -56,49 +49,24 @@ def board_histogram_stream(
 ) -> DataFrame:
     """Keep the board-size histogram current, moving a count when a return is amended.
 
-    The stream's state holds each organization's latest board sizes. A batch takes those that it
-    replaces out of the histogram and puts the new ones in; no stored table is read again.
+    The stream's state holds each organization-year's latest board. A batch stores the boards that
+    it touches, takes their former sizes out of the histogram and puts the new ones in. Those come
+    from a bucketed store of that one value, which is read but never shuffled.
     """
     folder = output_folder(spark, output, "board_histogram_stream")
+    boards = PanelStore(spark, f"{folder}/boards", ["n_board"])
     histogram = Increments(spark, f"{folder}/board_histogram", {"board_size": "int", "n": "bigint"})
-    no_boards = spark.range(0).selectExpr("id AS n_board")
-    empty = count_bins(no_boards, [board_sizes()]).selectExpr("bin AS board_size", "n")
-
-    def update(moves: DataFrame, number: int) -> None:
-        net = moves.groupBy("n_board").agg(F.sum("change").alias("change"))
-        former = histogram.latest(before=number) if number else empty
-        both = former.join(net, F.col("board_size") == F.col("n_board"), "left")
-        histogram.commit(number, both.withColumn("n", F.expr("n + coalesce(change, 0)")))
 
-    filings = clean_filings(stream_table(spark, data_dir, "filings", files_per_batch))
-    boards = filings.select("ein", *_BOARD_COLUMNS)
-    moves = boards.mapInPandas(_latest_only, boards.schema).groupBy("ein").applyInPandasWithState(
-        _move_boards,
-        outputStructType="n_board bigint, change bigint",
-        stateStructType="boards array<array<bigint>>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    run_batches(moves, update, f"{folder}/progress/boards", poll_seconds)
-    return histogram.latest() if histogram.numbers() else empty
+    def counted(rows: DataFrame, sign: str = "+") -> DataFrame:
+        return count_bins(rows, [board_sizes()]).selectExpr("bin AS board_size", f"{sign}n AS n")
 
+    def update(touched: DataFrame, number: int) -> None:
+        boards.put(touched, number)
+        moves = counted(boards.written_by(number)).union(counted(boards.replaced_by(number), "-"))
+        sizes = histogram.latest(before=number).union(moves).groupBy("board_size")
+        histogram.commit(number, sizes.agg(F.sum("n").alias("n")))
+        boards.compact(MERGES_PER_SNAPSHOT)
 
-def _latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop superseded filings ahead of the shuffle, so that a frequent filer sends few rows."""
-    for filings in batches:
-        yield filings.sort_values(list(LOAD_ORDER)).drop_duplicates(list(KEY), keep="last")
-
-
-def _move_boards(
-    ein: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one organization's boards, and say by how much each size's count changes."""
-    former = state.get[0] if state.exists else []
-    latest = {board[0]: board for board in former}
-    for filings in batches:
-        for board in map(list, zip(*(filings[name].tolist() for name in _BOARD_COLUMNS))):
-            latest[board[0]] = max(board, latest.get(board[0], board))
-    state.update((list(latest.values()),))
-    changes = Counter(board[-1] for board in latest.values())
-    changes.subtract(board[-1] for board in former)
-    yield pd.DataFrame({"n_board": list(changes), "change": list(changes.values())})
+    filings = stream_table(spark, data_dir, "filings", files_per_batch)
+    run_batches(boards.rows_from(filings), update, f"{folder}/progress/boards", poll_seconds)
+    return histogram.latest() if histogram.numbers() else counted(boards.read())

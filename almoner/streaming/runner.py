@@ -1,9 +1,10 @@
 """Run a stream in micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.session import default_settings
 
@@ -49,13 +50,11 @@ def run_batches(
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per key, in the micro-batch in which the key first appears.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
-    before the shuffle, and tells a new key by its having been seen at one batch time only.
+    Copies are thinned out where they are read, so those of a frequent row do not crowd one task.
     """
-    stamped = stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
-    return (
-        stamped.groupBy(key)
-        .agg(F.first("row").alias("row"), F.expr("min(seen) = max(seen) AS is_new"))
-        .where("is_new")
-        .select("row.*")
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -1,9 +1,6 @@
 """The properties of physical plans that let the jobs run on a large cluster."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
 from types import SimpleNamespace
 
 import pytest
@@ -17,27 +14,7 @@ from almoner.plans import audits, datasets, exchange, exploration, index, ingest
 from almoner.plans.inputs import Inputs
 from almoner.sources import index_json
 from almoner.sources.increments import Increments
-from almoner.streaming.ingest import entries_naming
-from tests.support import document, entry, index_file, tuples
-
-
-def plan_of(frame) -> str:
-    """The plan as it stands: the final one once the frame has been collected."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, **values: str) -> Iterator[None]:
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in names:
-            spark.conf.unset(name)
+from tests.support import document, entry, index_file, plan_of, settings, tuples
 
 
 def columns_read(spark, job, data_dir) -> set[str]:
@@ -68,7 +45,6 @@ def test_top_cases_are_cut_down_before_the_shuffle(spark, small_dir):
     [
         (ingest.board_sizes_from_xml, "MapInArrow", 1),
         (audits.document_gaps, "MapInArrow", 0),
-        (index.unreadable_index_files, "from_json(StructField(entries", 1),
         (exchange.union_filings, "regexp_extract_all(body", 0),
         (exchange.union_filings, "regexp_extract_all(concat(record", 1),
         (text.encode_missions, "from_json(", 0),
@@ -105,7 +81,6 @@ def test_entries_that_share_a_name_are_split_among_tasks(spark, name, status):
 
 
 def test_unwanted_bodies_never_enter_an_exchange(spark, data, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     data.add("index_files", [index_file(1, 2015, *(entry(f"{n}.xml") for n in range(0, 8, 2)))])
     data.add("filing_xml", [(f"{n}.xml", document()) for n in range(8)])
     commit, plans = Increments.commit, []
@@ -116,18 +91,17 @@ def test_unwanted_bodies_never_enter_an_exchange(spark, data, monkeypatch):
         assert ingest.ingest_year(spark, data.path, documents_per_pass=2).count() == 4
     assert len(plans) == 2
     for plan in plans:
-        from_selection_to_scan = plan.partition("LeftSemi")[2].partition("body:string")
+        from_selection_to_scan = plan.partition("BroadcastHashJoin")[2].partition("body:string")
         assert from_selection_to_scan[1] and "Exchange" not in from_selection_to_scan[0]
 
 
-def test_a_batch_reads_its_range_of_the_index_and_does_not_shuffle_it(spark, output):
-    entries = spark.range(1000).selectExpr("id AS entry_id", "string(id) AS file_name")
-    by_name = storage.save_table(entries, output, "entries")
-    found = entries_naming(by_name, spark.range(500, 503).selectExpr("string(id) AS file_name"))
-    assert tuples(found, "entry_id") == [(500,), (501,), (502,)]
+def test_an_index_body_meets_one_parser(spark, data):
+    data.add("index_files", [index_file(1, 2015), index_file(2, 2015)])
     with settings(spark, maxMetadataStringLength="10000"):
-        down_to_scan, scan, _ = plan_of(found).partition("LessThanOrEqual(file_name,502)")
-    assert scan and "Exchange" not in down_to_scan
+        plan = plan_of(index.unreadable_index_files(spark, data.path))
+    for_bare_body, for_wrapped_body = plan.split("from_json(")[1:]
+    assert "Filings2015" not in for_bare_body and "Filings2015" in for_wrapped_body
+    assert "get_json_object" not in plan
 
 
 def test_a_large_index_file_is_shared_by_many_tasks(spark, data, monkeypatch):

@@ -3,16 +3,17 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
 from almoner import storage
 from almoner.operators.panel import clean_filings
 from almoner.plans.classification import saved_classifier
 from almoner.plans.inputs import Inputs
 from almoner.sources.filing_store import FilingStore
+from almoner.sources.increments import Increments
 from almoner.sources.yearly import YearlyTable
 from almoner.streaming import ingest, panel, scoring
 from tests import brute_force
@@ -24,6 +25,8 @@ from tests.support import (
     filing,
     index_file,
     load,
+    plan_of,
+    shuffled_scans,
     sql_result,
     stop_at,
     tuples,
@@ -68,26 +71,32 @@ def test_stopped_stream_ends_at_the_batch_result(
         assert_same_rows(job(spark, data.path, output=output, files_per_batch=1), expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "counts"),
-    [
-        (panel.board_histogram_stream, "board_histogram"),
-        (ingest.ingest_progress_stream, "ingest_progress"),
-    ],
-)
-def test_a_batch_reads_no_table_but_the_last_counts(spark, data, output, monkeypatch, job, counts):
-    data.add("filing_index", [(n, 2015, None, None, None) for n in range(3)])
+def test_progress_is_right_after_every_batch_and_moves_no_stored_entry(
+    spark, data, output, monkeypatch
+):
     for n in range(3):
-        data.add("filings", [filing(n, n_board=n)])
-    read, paths = DataFrameReader.parquet, set()
-
-    def recording(reader, *given):
-        paths.update(given)
-        return read(reader, *given)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", recording)
-    job(spark, data.path, output=output, files_per_batch=1)
-    assert paths == {f"{output}/{counts}/increment={n}" for n in range(3)}
+        data.add("filing_index", [(n, 2015, None, None, None)])
+    for entry_ids in ([0, 0], [0, 1, 9], [2]):
+        data.add("filings", [filing(n, "0" if n == 1 else "7") for n in entry_ids])
+    commit, plans = Increments.commit, []
+
+    def recording(*given):
+        commit(*given)
+        plans.extend(plan_of(query) for query in spark.streams.active)
+
+    monkeypatch.setattr(Increments, "commit", recording)
+    ingest.ingest_progress_stream(spark, data.path, output=output, files_per_batch=1)
+    (stored,) = Path(output).glob("*/ingest_progress")
+    assert tuples(spark.read.parquet(str(stored))) == [
+        (2015, 3, 1, 0, False, 0),
+        (2015, 3, 2, 1, False, 1),
+        (2015, 3, 3, 1, True, 2),
+    ]
+    assert [shuffled_scans(plan, "almoner_") for plan in plans] == [[False]] * 3
+
+    data.add("filing_index", [(9, 2016, None, None, None)])
+    result = ingest.ingest_progress_stream(spark, data.path, output=output)
+    assert tuples(result) == [(2015, 3, 3, 1, True), (2016, 1, 1, 0, True)]
 
 
 def test_progress_lists_years_before_anything_arrives(spark, data):
@@ -137,6 +146,36 @@ def test_stopped_ingest_stores_each_document_once(spark, small_dir, data, output
     )
 
 
+def test_single_files_are_ingested_once_across_stops(spark, data, output):
+    def deliver(bodies: dict[str, str]) -> None:
+        for name, body in bodies.items():
+            file = Path(data.path, "xml", name)
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(body, "utf-8")
+
+    def run():
+        stored = ingest.ingest_xml_folder(spark, data.path, output=output, files_per_batch=3)
+        return tuples(stored, "index_pos", "status", "n_board", "run_no")
+
+    listed = ["1.xml", "2 b.xml", "3.xml", "4.xml", "1.xml", "5.xml", "6.xml"]
+    data.add("index_files", [index_file(1, 2015, *map(entry, listed))])
+    assert run() == []
+
+    # Made-up files; one is empty and one is deliberately cut off.
+    deliver({"1.xml": "\N{BOM}" + document(board(1)), "4.xml": "", "5.txt": document()})
+    assert run() == (early := [(0, "ok", 1, 2), (4, "ok", 1, 2)])
+
+    deliver({"more/2 b.xml": document(board(2)), "3.xml": "<cut", "unlisted.xml": document()})
+    with stop_at(YearlyTable, "put_batch", call=2), stream_stopped():
+        run()
+    deliver({"6.xml": document(board(6)), "1.xml": document(board(9))})
+    expected = sorted([*early, (1, "ok", 2, 4), (2, "malformed", 0, 4), (6, "ok", 6, 4)])
+    assert run() == run() == expected
+    assert tuples(FilingStore(spark, output).quarantine.read(), "file_name") == [("3.xml",)]
+    awaited = spark.read.parquet(f"{output}/awaited_entries.parquet")
+    assert tuples(awaited, "file_name") == [("4.xml",), ("5.xml",)]
+
+
 def test_changed_index_is_matched_anew_with_what_has_arrived(spark, data, output):
     data.add("index_files", [index_file(5, 2015, entry("1.xml"), entry("4.xml"))])
     bodies = {"1.xml": document(board(1)), "2.xml": document(board(2)), "4.xml": ""}
