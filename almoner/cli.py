@@ -20,6 +20,7 @@ from almoner.plans import (
     classification,
     datasets,
     documents,
+    embeddings,
     evaluation,
     exchange,
     exploration,
@@ -27,9 +28,11 @@ from almoner.plans import (
     index,
     ingest,
     language,
+    networks,
     packing,
     panel,
     regression,
+    serving,
     text,
 )
 from almoner.reporting import log
@@ -51,8 +54,11 @@ _JOB_MODULES = (
     datasets,
     text,
     language,
+    embeddings,
     regression,
     classification,
+    networks,
+    serving,
     evaluation,
     streamed_ingest,
     streamed_panel,
