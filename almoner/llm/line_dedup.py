@@ -1,56 +1,84 @@
-"""Delete lines that occurred before, found by winnowing over line hashes.
-
-By default every line is a fingerprint and every repeat goes, however short the line or its
-document. A caller who wants to spare repeats of a few lines can ask for a higher ``min_run``.
+"""Delete runs of lines that occurred before, found by winnowing over line hashes.
 
 The lowest hash of every ``min_run`` consecutive lines is a fingerprint, so two equal runs of that
 length are certain to share one. Only the positions of fingerprints that recur are followed up.
 From there matches are extended to both sides, ``min_run`` lines at a time, and overlapping
-matches are chained into whole runs. Occurrences are grouped, never compared in pairs.
+matches are chained into whole runs. Occurrences are grouped, never compared in pairs, and two
+lines match only if they agree in 128 bits of hashes.
+
+Fewer lines, such as a closing brace or a "Yes", recur by chance and stay, with three exceptions
+that ``Rules`` sets: a long line, a line of boilerplate, and a whole short document.
 
 Lines end at ``\\n`` and are compared without the white space around them. Blank lines neither
 count nor break a run, and go only from the middle of one. "Before" means in a document with a
 smaller id, or from an earlier line of the same document on. Different texts that share an id, or
-lack one, are ordered by a hash. Repeated rows count once and get the same result. A null text is
-empty, other columns are ignored, and an empty table gives an empty result.
+lack one, are ordered by a hash. Repeated rows get the same result and are not before one another,
+though each adds to a line's frequency. A null text is empty, other columns are ignored, and an
+empty table gives an empty result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.documents import ROW_KEY, doc_id, elements, let, row_key, text
 from almoner.llm.occurrences import with_earlier
 from almoner.operators.joins import balanced_join
+from almoner.operators.tallies import Tally
 from almoner.storage import materialize, scratch_space
 
-MIN_RUN = 1
-
 _PADDING = " \t\v\f\r"
 
+# What a fingerprint stands for.
+_RUN, _LINE, _DOCUMENT = range(3)
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Which repeats go besides runs of ``min_run`` lines and copies of shorter whole documents.
+
+    A single line goes if it has ``long_words`` words, or if it has ``boilerplate_words`` and occurs
+    ``boilerplate_count`` times in the corpus. Only words with a letter count.
+    """
+
+    min_run: int = 3
+    long_words: int = 8
+    boilerplate_words: int = 3
+    boilerplate_count: int = 10
+
+    def __post_init__(self) -> None:
+        if self.min_run < 1 or not 1 <= self.boilerplate_words <= self.long_words:
+            raise ValueError("a run needs a line, and a long line no fewer words than boilerplate")
+
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``, ``removed``.
 
     ``removed`` lists ranges of line numbers from 0, end exclusive. The empty text has one line.
     """
     with scratch_space() as keep:
-        every_row = keep(documents.select(*row_key(), _hashed_lines().alias("lines")))
-        hashed = every_row.where(F.size("lines") >= min_run)
-        fingerprints = keep(hashed.select(*ROW_KEY, F.inline(_winnow(min_run))))
-        recurring = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
+        hashed = keep(documents.select(*row_key(), _hashed_lines(rules).alias("lines")))
+        tally, is_winnowed = Tally("line fingerprints"), F.col("unit") == _RUN
+        selected = hashed.select(*ROW_KEY, F.inline(_fingerprints(rules.min_run)))
+        fingerprints = keep(tally.count(selected, n_of_runs=is_winnowed, n_others=~is_winnowed))
+        tally.report()
+
+        recurs = F.expr("count(*) >= min(needed) AS recurs")
+        recurring = fingerprints.groupBy("fingerprint").agg(recurs).where("recurs").drop("recurs")
         matched = balanced_join(fingerprints, recurring, "fingerprint", "inner")
-        positions = matched.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions"))
+        places = F.collect_set(F.struct("unit", "position"))
+        seeds = matched.groupBy(*ROW_KEY).agg(places.alias("seeds"))
 
-        located = hashed.dropDuplicates(ROW_KEY).join(positions, ROW_KEY)
-        extended = located.select(*ROW_KEY, F.inline(_extend(min_run)))
-        later = with_earlier(extended, ["hashes"], [*ROW_KEY, "start"]).where("earlier IS NOT NULL")
-        matches = F.sort_array(F.collect_set(F.struct("start", "first_line", "last_line")))
-        per_document = later.groupBy(*ROW_KEY).agg(matches.alias("matches"))
-        chained = let(F.col("matches"), lambda each: _chain(each, min_run))
-        runs = materialize(per_document.select(*ROW_KEY, chained.alias("removed")))
+        located = hashed.dropDuplicates(ROW_KEY).join(seeds, ROW_KEY)
+        extended = located.select(*ROW_KEY, F.inline(_extend(rules.min_run)))
+        linked = with_earlier(extended, ["unit", "hashes"], [*ROW_KEY, "start"])
+        later = linked.where("earlier IS NOT NULL").select(*ROW_KEY, F.explode("covered"))
+        covered = later.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("col")).alias("covered"))
+        runs = materialize(covered.select(*ROW_KEY, let(F.col("covered"), _chain).alias("removed")))
 
         texts = documents.select(doc_id(), *row_key(), text())
-        marked = balanced_join(texts, runs, "tag", "left", keys=every_row, also_on=["rank"])
+        marked = balanced_join(texts, runs, "tag", "left", keys=hashed, also_on=["rank"])
 
     removed, lines = F.coalesce("removed", F.array()), F.split("text", "\n")
     remaining = let(lines, lambda each: _without_runs(each, removed))
@@ -64,63 +92,89 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
     )
 
 
-def _hashed_lines() -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+def _hashed_lines(rules: Rules) -> Column:
+    """Each non-blank line's ``number``, two hashes, and the count ``needed`` to go alone."""
+
+    def has_words(line: Column, n: int) -> Column:
+        return line.rlike(rf"\A(?:\P{{L}}*+\p{{L}}\S*+){{{n}}}")
 
     def describe(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        needed = F.when(has_words(line, rules.long_words), 2).when(
+            has_words(line, rules.boilerplate_words), rules.boilerplate_count
+        )
+        hashes = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")
+        return F.when(line != "", F.struct(number.alias("number"), *hashes, needed.alias("needed")))
 
     trimmed = F.transform(F.split(text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     return F.array_compact(F.transform(trimmed, describe))
 
 
+def _fingerprints(min_run: int) -> Column:
+    """A document's window minima, or its first line if it has no window, and its wordy lines."""
+    lines, n_lines = F.col("lines"), F.size("lines")
+
+    def describe(unit: int, at: Column, needed: Column) -> Column:
+        fingerprint = (lines[at]["hash"].bitwiseXOR(unit)).alias("fingerprint")
+        place = F.lit(unit).alias("unit"), at.alias("position")
+        return F.struct(*place, fingerprint, needed.alias("needed"))
+
+    of_runs = F.transform(_winnow(min_run), lambda at: describe(_RUN, at, F.lit(2)))
+    of_document = F.transform(F.slice(lines, 1, 1), lambda _, at: describe(_DOCUMENT, at, F.lit(2)))
+    of_lines = F.transform(lines, lambda line, at: describe(_LINE, at, line.needed))
+    return F.concat(
+        F.when(n_lines >= min_run, of_runs).otherwise(of_document),
+        F.filter(of_lines, lambda line: line.needed.isNotNull()),
+    )
+
+
 def _winnow(width: int) -> Column:
-    """The ``position`` and ``fingerprint`` of each line that is the first minimum of a window."""
+    """The position of each line that is the first minimum of a window."""
     lines = F.col("lines")
 
     def minimum(start: Column) -> Column:
         window = elements(lines, start, width)["hash"]
         return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
-    minima = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(lines) - width), minimum))
-    return F.transform(
-        minima, lambda at: F.struct(at.alias("position"), lines[at]["hash"].alias("fingerprint"))
-    )
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(lines) - width), minimum))
 
 
-def _extend(width: int) -> Column:
-    """Every way to extend a matched position to ``width`` lines, backward and forward."""
-    lines = F.col("lines")
+def _extend(min_run: int) -> Column:
+    """Every way to extend a matched position to its unit's lines, backward and forward."""
+    lines, n_lines = F.col("lines"), F.size("lines")
+
+    def width(unit: Column) -> Column:
+        return F.when(unit == _LINE, 1).otherwise(F.least(n_lines, F.lit(min_run)))
 
-    def starts_around(position: Column) -> Column:
-        earliest = F.greatest(position - width + 1, F.lit(0))
-        return F.sequence(earliest, F.least(position, F.size(lines) - width))
+    def around(seed: Column) -> Column:
+        earliest = F.greatest(seed.position - width(seed.unit) + 1, F.lit(0))
+        starts = F.sequence(earliest, F.least(seed.position, n_lines - width(seed.unit)))
+        # As one number, since distinct structs would be found by comparing all pairs.
+        return F.transform(starts, lambda start: F.shiftleft(start.cast("bigint"), 2) + seed.unit)
 
-    def window(start: Column) -> Column:
-        return F.struct(
-            start.alias("start"),
-            elements(lines, start, width)["hash"].alias("hashes"),
-            lines[start]["number"].alias("first_line"),
-            lines[start + width - 1]["number"].alias("last_line"),
+    def window(packed: Column) -> Column:
+        start, unit = F.shiftright(packed, 2).cast("int"), (packed % 4).cast("int")
+        own = elements(lines, start, width(unit))
+        covered = F.transform(
+            own, lambda line, n: F.struct((start + n).alias("at"), line.number.alias("number"))
         )
+        hashes = F.concat(own["hash"], own["check"]).alias("hashes")
+        return F.struct(unit.alias("unit"), start.alias("start"), hashes, covered.alias("covered"))
 
-    return F.transform(F.array_distinct(F.flatten(F.transform("positions", starts_around))), window)
+    return F.transform(F.array_distinct(F.flatten(F.transform("seeds", around))), window)
 
 
-def _chain(matches: Column, width: int) -> Column:
-    """Merge sorted matches that overlap or touch into ranges of line numbers."""
+def _chain(covered: Column) -> Column:
+    """Merge sorted lines that only blank ones separate into ranges of line numbers."""
 
-    def is_apart(match: Column, neighbour: Column) -> Column:
-        return F.coalesce(F.abs(match.start - F.get(matches, neighbour).start) > width, F.lit(True))
+    def is_apart(line: Column, neighbour: Column) -> Column:
+        return F.coalesce(F.abs(line.at - F.get(covered, neighbour).at) > 1, F.lit(True))
 
-    heads = F.filter(matches, lambda match, n: is_apart(match, n - 1))
-    tails = F.filter(matches, lambda match, n: is_apart(match, n + 1))
+    heads = F.filter(covered, lambda line, n: is_apart(line, n - 1))
+    tails = F.filter(covered, lambda line, n: is_apart(line, n + 1))
     return F.zip_with(
         heads,
         tails,
-        lambda head, tail: F.struct(
-            head.first_line.alias("start"), (tail.last_line + 1).alias("end")
-        ),
+        lambda head, tail: F.struct(head.number.alias("start"), (tail.number + 1).alias("end")),
     )
 
 

@@ -2,28 +2,39 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from almoner.llm import queries
-from almoner.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import bag, prose, stored, table
+from almoner.llm.line_dedup import Rules, remove_repeated_lines
+from tests.llm.support import bag, prose, stored, table, words_of
 from tests.support import records
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 
 
-def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_run: int = 3) -> list[tuple]:
+    def bare_lines(text: str | None) -> list[str]:
+        return [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
+
+    def goes_alone(line: str) -> bool:
+        n_words = sum(any(map(str.isalpha, word)) for word in words_of(line))
+        return n_words >= 8 or (n_words >= 3 and frequency[line] >= 10)
+
     seen, results = set(), {}
+    frequency = Counter(line for _, text in rows for line in bare_lines(text))
     for doc_id, text in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines = (text or "").split("\n")
-        filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\v\f\r"))]
+        filled = [(n, line) for n, line in enumerate(bare_lines(text)) if line]
+        units = [("run", at, min_run) for at in range(len(filled) - min_run + 1)]
+        units += [("line", at, 1) for at, (_, line) in enumerate(filled) if goes_alone(line)]
         covered = set()
-        for start in range(len(filled) - min_run + 1):
-            run = tuple(line for _, line in filled[start : start + min_run])
-            if run in seen:
-                covered.update(range(start, start + min_run))
-            seen.add(run)
+        for kind, start, width in [*units, ("document", 0, len(filled))]:
+            unit = kind, *(line for _, line in filled[start : start + width])
+            if unit in seen:
+                covered.update(range(start, start + width))
+            seen.add(unit)
         gone = {filled[place][0] for place in covered}
         for place in covered:
             if place + 1 in covered:
@@ -40,29 +51,48 @@ def test_dense_repeats_and_odd_rows(spark, min_run):
     ids = [*range(60), None]
     rows = [(n, "\n".join(choose.choices(lines, k=choose.randrange(30)))) for n in ids]
     rows += [*rows[:3], (70, None), (71, ""), (72, "\n\n\n"), (73, "same\n" * 20)]
-    cleaned = remove_repeated_lines(table(spark, rows), min_run)
+    cleaned = remove_repeated_lines(table(spark, rows), Rules(min_run))
     assert bag(cleaned, *COLUMNS) == bag(brute_force(rows, min_run))
 
 
-def test_short_copies_and_lone_lines_go_whatever_their_length(spark):
-    long = prose("copied", 432)
+def test_long_lines_boilerplate_and_short_copies_go_but_chance_repeats_stay(spark):
+    long, notice = prose("copied", 432), "All rights reserved."
+    code = "if (a) {\n  go();\n}\nif (b) {\n  stop();\n}\n" + "".join(f"{n}\n}}\n" for n in range(9))
+    form = "".join(f"Question {n}?\nYes\n" for n in range(12))
     texts_and_remains = [
-        (long, long),
+        *[(text, text) for text in (long, "one\ntwo", f"a\n{notice}\nb", code, form)],
         (long, ""),
-        ("one\ntwo", "one\ntwo"),
         ("one\n\ntwo", ""),
-        ("a\nAll rights reserved.\nb", "a\nAll rights reserved.\nb"),
-        ("c\nAll rights reserved.\nd", "c\nd"),
-        (f"e\n{long}\nf\none\ntwo\ng\ne", "e\nf\ng"),
+        *[(f"c{n}\n{notice}\nd", f"c{n}\nd") for n in range(9)],
+        (f"Said just twice\n{long}\none\ntwo", "Said just twice\none\ntwo"),
+        ("Said just twice\nYes", "Said just twice\nYes"),
     ]
     texts, remains = zip(*texts_and_remains)
     cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))))
     assert bag(cleaned, "doc_id", "text") == bag(enumerate(remains))
 
 
+def test_query_extends_few_fingerprints_both_ways(spark, tmp_path, reported):
+    runs = ["\n".join(f"item {n}.{line}" for line in range(3)) for n in range(20)]
+    texts = [*runs, *(f"top {n}\n{run}\nend {n}" for n, run in enumerate(runs))]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    remains = [*runs, *(f"top {n}\nend {n}" for n in range(20))]
+    assert bag(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == bag(enumerate(remains))
+    # An original has one fingerprint, on any of its three lines, and a copy has three at most.
+    (counts,) = reported()["line fingerprints"]
+    assert counts["n_others"] == 0 and counts["n_of_runs"] <= 20 * 4 < 20 * 8
+
+
+def test_of_different_texts_under_one_id_exactly_one_keeps_a_run(spark):
+    rows = [(doc_id, f"{doc_id}\nb\nc\n{end}") for doc_id in (1, None) for end in "xyz"]
+    cleaned = remove_repeated_lines(table(spark, rows))
+    kept = [row["doc_id"] for row in records(cleaned) if row["text"].startswith(("1", "None"))]
+    assert Counter(kept) == {1: 1, None: 1}
+
+
 def test_a_run_is_found_even_if_its_lines_first_occur_elsewhere(spark):
     texts = ["a\nx\nb\ny\nc\nz\nd", "a\nb\nc\nd", "top\n\na\nb\n\nc\nd\n\nend", "a\nb"]
-    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))), min_run=3)
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(texts))))
     first, second, third, fourth = records(cleaned.orderBy("doc_id"))
     assert first["removed"] == second["removed"] == fourth["removed"] == []
     assert (third["text"], third["removed"]) == ("top\n\n\nend", [{"start": 2, "end": 7}])
@@ -73,12 +103,12 @@ def test_very_long_documents(spark, min_run):
     first = "\n".join(f"line {n}" for n in range(60_000))
     second = "\n".join(f"line {n}" if n % 5 else "other" for n in range(60_000))
     rows = [(1, first), (2, second)]
-    cleaned = remove_repeated_lines(table(spark, rows), min_run)
+    cleaned = remove_repeated_lines(table(spark, rows), Rules(min_run))
     assert bag(cleaned, *COLUMNS) == bag(brute_force(rows, min_run))
 
 
 def test_supplied_documents(spark, small_dir):
-    expected = brute_force(stored(small_dir, "documents", "doc_id", "text"), 1)
+    expected = brute_force(stored(small_dir, "documents", "doc_id", "text"))
     assert any(row[3] for row in expected)
     assert bag(queries.line_dedup(spark, small_dir), *COLUMNS) == bag(expected)
 
