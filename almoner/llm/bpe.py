@@ -11,6 +11,7 @@ and missing ids need no care. A null text has no tokens, and null ids decode to
 import base64
 import hashlib
 import heapq
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -35,8 +36,8 @@ _TOKENS_AT_ONCE = 256 << 10
 _REMEMBERED_WORDS = 400_000
 
 # The query takes a round per contraction, which is quadratic in a word's length. Longer words,
-# such as a line of a thousand dashes, follow the same rule through a heap.
-_LONG_WORD_BYTES = 256
+# such as a line of a thousand dashes, by default follow the same rule through a heap.
+LONGEST_QUERIED_WORD = 256
 
 # A row holds a token and the one that follows it. A contraction drops the row of the pair's left
 # token, puts the merged token in the row of the right one, and closes the gap in the positions.
@@ -71,11 +72,16 @@ _IDS = pa.list_(pa.int32())
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens and the pairs that merge into them. Its size does not depend on the corpus."""
+    """Tokens and the pairs that merge into them. Its size does not depend on the corpus.
+
+    Words of up to ``longest_queried_word`` bytes are contracted by the query, and with None all
+    are. That choice changes no id.
+    """
 
     tokens: pa.Table
     merges: pa.Table
     splitter: Splitter
+    longest_queried_word: int | None = LONGEST_QUERIED_WORD
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -166,6 +172,7 @@ class _Codec:
     def __init__(self, database: duckdb.DuckDBPyConnection, vocabulary: Vocabulary) -> None:
         self._database, self._tokens = database, vocabulary.tokens
         self._splitter = vocabulary.splitter
+        self._longest_queried = vocabulary.longest_queried_word or math.inf
         self._ranks = dict(zip(*self._tokens.select(["bytes", "token"]).to_pydict().values()))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         database.from_arrow(vocabulary.merges).create("merges")
@@ -204,7 +211,7 @@ class _Codec:
         known, known_ids = self._words.filter(is_wanted), self._ids.filter(is_wanted)
 
         new = words.filter(pc.invert(pc.is_in(words, known)))
-        is_long = pc.greater(pc.binary_length(new), _LONG_WORD_BYTES)
+        is_long = pc.greater(pc.binary_length(new), self._longest_queried)
         short, long = new.filter(pc.invert(is_long)), new.filter(is_long)
         long_ids = [_contract_by_heap(word, self._ranks) for word in long.to_pylist()]
         new_ids = [self._contract(short), pa.array(long_ids, _IDS)]

@@ -6,7 +6,6 @@ package may know a later one than tiktoken. Characters added since then count as
 
 import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,9 @@ import tiktoken
 _NONCHARACTER = "\uffff"
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
+# Filled on first use. A function under ``functools.cache`` could not travel with a task.
+_NEWER_CHARACTERS: list[str] = []
+
 
 @dataclass(frozen=True)
 class Splitter:
@@ -44,10 +46,11 @@ class Splitter:
 
 def splitter_for(pattern: str) -> Splitter:
     """A splitter that reads the pattern with the Unicode tables of the installed tiktoken."""
-    return Splitter(pattern, _newer_characters())
+    if not _NEWER_CHARACTERS:
+        _NEWER_CHARACTERS.append(_newer_characters())
+    return Splitter(pattern, _NEWER_CHARACTERS[0])
 
 
-@cache
 def _newer_characters() -> str:
     """A character class of the letters and digits that tiktoken does not know as such."""
     everything = "".join(map(chr, range(sys.maxunicode + 1)))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 import sys
+from dataclasses import replace
 
 import pytest
 import regex
@@ -85,6 +86,14 @@ def test_leftmost_lowest_pair_goes_first_even_with_shuffled_ranks(spark, monkeyp
     assert [row["token_ids"] for row in got] == list(expected)
 
 
+def test_long_words_get_the_same_ids_from_the_query(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_contract_by_heap", None)
+    texts = ["-" * 700, "".join(random.Random(1).choices("acgt", k=900))]
+    only_query = replace(vocabulary, longest_queried_word=None)
+    got = records(bpe.encode(table(spark, list(enumerate(texts))), only_query).orderBy("doc_id"))
+    assert [row["token_ids"] for row in got] == tokenizer(vocabulary).encode_ordinary_batch(texts)
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark):
     plain = bpe.Vocabulary.from_ranks(BYTES)
     ids = spark.sql("VALUES (1, NULL), (2, array(104, 105)), (3, array(999)) t(doc_id, token_ids)")
