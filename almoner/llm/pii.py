@@ -1,10 +1,14 @@
 """Find personal data by fixed rules, and more of it by bootstrapping from what they find.
 
-What the rules match are the seeds. Every seed and every other identifier-like string is an
-instance, and the words around its mentions are patterns, such as "call us on _". Spark then
-scores the graph of patterns and instances in rounds. A pattern is trusted if nearly all of its
-distinct instances are known to be of one kind. Instances of trusted patterns become known, a
-little less surely, and vouch for further patterns. A learned instance is marked wherever it occurs.
+The seeds are what the rules match, keys that are assigned in plain sight, and any that the caller
+gives. An instance is a seed, a word or group of words with a digit or an at sign, or a string in
+the shape of a given seed, such as two capitalized words for a name. None is limited in length.
+The two words on either side of a mention are patterns, such as "call us on _".
+
+Spark scores the graph of patterns and instances in rounds. A pattern is trusted if nearly all of
+its distinct instances are known to be of one kind. Instances of trusted patterns become known, a
+little less surely, and vouch for further patterns. A learned instance is marked wherever it
+occurs, so one that mostly stands in other contexts, like the number 2, is not learned.
 
 All of it is DataFrame expressions. Offsets count code points from 0, end exclusive. Every row gets
 a result, with or without an id. Repeated rows and repeated mentions add no evidence. A null text
@@ -23,6 +27,10 @@ from almoner.reporting import report
 from almoner.storage import materialize, scratch_space
 
 MIN_CONFIDENCE = 0.7
+MIN_TRUSTED_SHARE = 0.05
+
+# Each shape of a seed is a search of its own, so more of them are refused.
+MAX_SHAPES = 64
 
 # A pattern is scored as if it also had this many unknown instances, so that a few chance
 # meetings with seeds do not make it trusted.
@@ -32,7 +40,11 @@ _DOUBT = 2
 # and the rounds end by themselves.
 _DECAY = 0.95
 
-_CONTEXT_CHARS = 40
+# Up to two words of the same line, with whatever stands before each.
+_TWO_WORDS = r"(?:[^\p{L}\n]*+\p{L}++){0,2}"
+
+# A shape has one of these classes for each run of its characters.
+_LETTERS_AND_DIGITS = {"0": r"\p{N}", "A": r"\p{Lu}", "a": r"[\p{L}&&\P{Lu}]"}
 
 
 def _digits(value: Column) -> Column:
@@ -85,31 +97,38 @@ KINDS = tuple(_RULES)
 
 # What could be an identifier: groups of digits, or a token with a digit or an at sign.
 _IDENTIFIER = _Rule(
-    r"(?<![\w.@+%-])(?:[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,24}+(?![\w@])"
+    r"(?<![\w.@+%-])(?:[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++(?![\w@])"
     r"|(?=[A-Za-z_.+%-]*+[0-9@])\w++(?:[.@+%-]\w++)*+)",
     "[0-9@]",
-    lambda value: F.length(value) >= 6,
+    lambda value: F.lit(True),
 )
 
+# A candidate that is surely a secret: at least 128 bits in hex, quoted and assigned to a name.
+_ASSIGNED_KEY = r"""instance RLIKE '^[0-9a-f]{32,}$' AND before RLIKE '[=:] *["\']$'"""
+
 
 def find_personal_data(
-    documents: DataFrame, seeds: DataFrame | None = None, min_confidence: float = MIN_CONFIDENCE
+    documents: DataFrame,
+    seeds: DataFrame | None = None,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_trusted_share: float = MIN_TRUSTED_SHARE,
 ) -> DataFrame:
     """For every row: ``doc_id`` and its ``spans`` (kind, start, end, learned, confidence).
 
-    Spans are ordered by start, then by ``KINDS``. Those of the rules may overlap one another;
-    learned ones never overlap any. ``seeds`` (instance, kind) are further known identifiers,
-    which may be of new kinds.
+    Spans are ordered by start, then by ``KINDS``. All but those of the rules count as learned; such
+    a span never touches one of the rules or lies inside another. ``seeds`` (instance, kind) are
+    further known identifiers, which may be of new kinds. An instance is learned only if
+    ``min_trusted_share`` of its patterns are trusted.
     """
     by_rule = F.concat(*(_mentions(rule, kind) for kind, rule in _RULES.items()))
-    candidates = _mentions(_IDENTIFIER, None)
+    candidates = F.concat(_mentions(_IDENTIFIER, None), *map(_shaped_like, _shapes(seeds)))
     found = materialize(
         documents.select(
             doc_id(), *row_key(), by_rule.alias("by_rule"), candidates.alias("candidates")
         )
     )
     mentions = found.select(F.inline(F.concat("by_rule", "candidates")))
-    known = bootstrap(mentions, seeds, min_confidence)
+    known = bootstrap(mentions, seeds, min_confidence, min_trusted_share)
 
     unnamed = found.select(*ROW_KEY, F.inline("candidates")).drop("kind", "before", "after")
     named = balanced_join(unnamed, known, "instance", "inner")
@@ -119,7 +138,9 @@ def find_personal_data(
     return both.select("doc_id", _all_spans().alias("spans"))
 
 
-def bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: float) -> DataFrame:
+def bootstrap(
+    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, min_trusted_share: float
+) -> DataFrame:
     """The (instance, kind, confidence) of the ``seeds`` and of all that the patterns discover.
 
     ``mentions`` have an ``instance``, the text ``before`` and ``after`` it, and a ``kind`` if a
@@ -128,7 +149,8 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: floa
     with scratch_space() as keep:
         contexts = mentions.select("instance", F.explode(_patterns()).alias("pattern"))
         edges = keep(contexts.distinct())
-        sure = mentions.selectExpr("instance", "kind", "true AS by_rule")
+        kind = f"coalesce(kind, IF({_ASSIGNED_KEY}, 'secret', NULL)) AS kind"
+        sure = mentions.selectExpr("instance", kind, "kind IS NOT NULL AS by_rule")
         if seeds is not None:
             sure = sure.union(seeds.selectExpr("string(instance)", "string(kind)", "false"))
         known = keep(
@@ -140,11 +162,14 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: floa
         while True:
             scored = keep(balanced_join(edges, known.drop("by_rule"), "instance", "left"))
             trusted = keep(_score_patterns(scored).where(F.col("confidence") >= min_confidence))
-            if trusted.isEmpty():
-                return materialize(known.where("NOT by_rule").drop("by_rule"))
-            discovered = keep(_score_instances(scored, trusted))
-            report("identifiers learned", n_patterns=trusted.count(), n_new=discovered.count())
+            if not (n_patterns := trusted.count()):
+                break
+            discovered = keep(_score_instances(scored, trusted, min_trusted_share))
+            if not (n_new := discovered.count()):
+                break
+            report("identifiers learned", n_patterns=n_patterns, n_new=n_new)
             known = known.unionByName(discovered.withColumn("by_rule", F.lit(False)))
+        return materialize(known.where("NOT by_rule").drop("by_rule"))
 
 
 def _score_patterns(edges: DataFrame) -> DataFrame:
@@ -163,12 +188,14 @@ def _score_patterns(edges: DataFrame) -> DataFrame:
     )
 
 
-def _score_instances(edges: DataFrame, trusted: DataFrame) -> DataFrame:
+def _score_instances(edges: DataFrame, trusted: DataFrame, min_share: float) -> DataFrame:
     unknown = edges.where("kind IS NULL").select("instance", "pattern")
-    vouched = balanced_join(unknown, trusted, "pattern", "inner").groupBy("instance")
-    best = vouched.agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    vouched = balanced_join(unknown, trusted, "pattern", "left").groupBy("instance")
+    share = (F.count("kind") / F.count("*")).alias("share")
+    best = vouched.agg(F.max(F.struct("confidence", "kind")).alias("best"), share)
     confidence = F.col("best.confidence") * _DECAY
-    return best.select("instance", "best.kind", confidence.alias("confidence"))
+    usual = best.where((F.col("share") > 0) & (F.col("share") >= min_share))
+    return usual.select("instance", "best.kind", confidence.alias("confidence"))
 
 
 def _patterns() -> Column:
@@ -197,16 +224,9 @@ def _mentions(rule: _Rule, kind: str | None) -> Column:
 
     def describe(matches: Column, gaps: Column) -> Column:
         def mention(end: Column, n: Column) -> Column:
-            before = F.right(gaps[n], F.lit(_CONTEXT_CHARS))
-            after = F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS))
-            return F.struct(
-                F.lit(kind).cast("string").alias("kind"),
-                (end - F.length(matches[n])).alias("start"),
-                end.alias("end"),
-                matches[n].alias("instance"),
-                F.substring_index(before, "\n", -1).alias("before"),
-                F.substring_index(after, "\n", 1).alias("after"),
-            )
+            before = F.reverse(F.regexp_extract(F.reverse(gaps[n]), _TWO_WORDS, 0))
+            after = F.regexp_extract(gaps[n + 1], _TWO_WORDS, 0)
+            return _mention(kind, end - F.length(matches[n]), matches[n], before, after)
 
         steps = F.transform(matches, lambda match, n: F.length(gaps[n]) + F.length(match))
         return F.transform(_scan(steps, lambda left, right: left + right), mention)
@@ -219,6 +239,58 @@ def _mentions(rule: _Rule, kind: str | None) -> Column:
     return F.when(content.rlike(rule.clue), accepted).otherwise(F.array())
 
 
+def _mention(
+    kind: str | None, start: Column, instance: Column, before: Column, after: Column
+) -> Column:
+    return F.struct(
+        F.lit(kind).cast("string").alias("kind"),
+        start.alias("start"),
+        (start + F.length(instance)).alias("end"),
+        instance.alias("instance"),
+        before.alias("before"),
+        after.alias("after"),
+    )
+
+
+def _shapes(seeds: DataFrame | None) -> list[str]:
+    """The distinct shapes of some seeds, such as "Aa Aa" for "Ada Lovelace"."""
+    if seeds is None:
+        return []
+    shape = F.col("instance").cast("string")
+    for symbol, members in _LETTERS_AND_DIGITS.items():
+        shape = F.regexp_replace(shape, f"{members}+", symbol)
+    distinct = seeds.select(shape.alias("shape")).where("shape != ''").distinct()
+    if len(found := distinct.take(MAX_SHAPES + 1)) > MAX_SHAPES:
+        raise ValueError(f"the seeds have more than {MAX_SHAPES} shapes; give them in several runs")
+    return sorted(row.shape for row in found)
+
+
+def _shaped_like(shape: str) -> Column:
+    """All mentions in the ``text`` that have a shape, also those that overlap.
+
+    A match takes up one character and looks ahead for the rest. The words before it are found by
+    the same search in the reversed text.
+    """
+
+    def search(symbols: str) -> str:
+        runs = {symbol: f"{members}++" for symbol, members in _LETTERS_AND_DIGITS.items()}
+        body = "".join(runs.get(symbol, rf"\x{{{ord(symbol):x}}}") for symbol in symbols)
+        return rf"(?<![\p{{L}}\p{{N}}])(?=({body})(?![\p{{L}}\p{{N}}])({_TWO_WORDS}))(?s:.)"
+
+    content, forward, backward = text(), search(shape), search(shape[::-1])
+    steps = F.transform(F.split(content, forward), lambda gap: F.length(gap) + 1)
+    found = F.arrays_zip(
+        _scan(steps, lambda left, right: left + right).alias("reached"),
+        F.regexp_extract_all(content, F.lit(forward), 1).alias("instance"),
+        F.reverse(F.regexp_extract_all(F.reverse(content), F.lit(backward), 2)).alias("before"),
+        F.regexp_extract_all(content, F.lit(forward), 2).alias("after"),
+    )
+    return F.transform(
+        F.filter(found, lambda it: it.instance.isNotNull()),
+        lambda it: _mention(None, it.reached - 1, it.instance, F.reverse(it.before), it.after),
+    )
+
+
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each element of an array with all before it, in a logarithmic number of passes."""
 
@@ -236,7 +308,7 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
 
 
 def _all_spans() -> Column:
-    """The spans of the rules, and those learned spans that touch none of them."""
+    """The spans of the rules, and the outermost learned spans that touch none of them."""
 
     def sortable(span: Column, learned: bool) -> Column:
         return F.struct(
@@ -248,18 +320,35 @@ def _all_spans() -> Column:
             (span.confidence if learned else F.lit(1.0)).alias("confidence"),
         )
 
-    def without_overlaps(spans: Column, reach: Column) -> Column:
-        def stays(span: Column, n: Column) -> Column:
-            overlaps = (F.get(reach, n - 1) > span.start) | (F.get(spans, n + 1).start < span.end)
-            return ~span.learned | ~F.coalesce(overlaps, F.lit(False))
+    def outermost(spans: Column) -> Column:
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, n: span.end > F.zeroifnull(F.get(reach, n - 1)))
+
+        return let(_scan(spans["end"], F.greatest), beyond)
+
+    def without_overlaps(spans: Column) -> Column:
+        def of_rules(field: str) -> Column:
+            return F.transform(spans, lambda span: F.when(~span.learned, span[field]))
+
+        def stays(it: Column) -> Column:
+            overlaps = (it.last_end > it.span.start) | (it.next_start < it.span.end)
+            return ~it.span.learned | ~F.coalesce(overlaps, F.lit(False))
+
+        last_end = _scan(of_rules("end"), F.greatest)
+        next_start = F.reverse(_scan(F.reverse(of_rules("start")), F.least))
+        placed = F.zip_with(
+            spans, last_end, lambda span, end: F.struct(span.alias("span"), end.alias("last_end"))
+        )
+        between = F.zip_with(placed, next_start, lambda it, at: it.withField("next_start", at))
+        return F.filter(between, stays)["span"]
 
-        return F.filter(spans, stays)
+    def longest_first(span: Column) -> Column:
+        return F.struct(span.start, (-span.end).alias("order"), sortable(span, True).alias("span"))
 
     ruled = F.transform("by_rule", lambda span: sortable(span, False))
-    learned = F.transform(F.coalesce("learned", F.array()), lambda span: sortable(span, True))
-    kept = let(
-        F.sort_array(F.concat(ruled, learned)),
-        lambda spans: let(_scan(spans["end"], F.greatest), lambda it: without_overlaps(spans, it)),
+    learned = F.sort_array(F.transform(F.coalesce("learned", F.array()), longest_first))["span"]
+    kept = F.when(F.col("learned").isNull(), F.sort_array(ruled)).otherwise(
+        let(F.sort_array(F.concat(ruled, let(learned, outermost))), without_overlaps)
     )
     fields = ("kind", "start", "end", "learned", "confidence")
     return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in fields)))

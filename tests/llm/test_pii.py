@@ -22,6 +22,8 @@ def is_ip(value: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
 
 
+SURNAMES = ("Alder", "Birch", "Cedar", "Elm", "Fir", "Hazel")
+
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", is_ip),
@@ -109,5 +111,32 @@ def test_own_seeds_teach_a_new_kind(spark):
     assert learned_from(spark, texts, seeds) == {("badge", badge) for badge in badges}
 
 
+def test_identifiers_of_any_length_are_learned_but_not_a_common_number(spark):
+    cue = f"{'telephone' * 9} number"
+    texts = [f"{cue} +1 202 555 {n:04}" for n in range(60)]
+    texts += [f"{cue} 55501", f"{cue} {' '.join('1' * 29)}", f"{cue} 2"]
+    texts += [f"{prose(n, 2)} 2 {prose(-n, 2)}" for n in range(1, 60)]
+    assert learned_from(spark, texts) == {("phone", "55501"), ("phone", " ".join("1" * 29))}
+
+
+def test_seeded_names_are_found_and_lead_to_others_of_their_shape(spark):
+    *known, unseen = [f"{first} {last}" for first in ("Ann", "Émile", "Bo") for last in SURNAMES]
+    seeds = spark.createDataFrame([(it, "name") for it in [*known, "Ann"]], ["instance", "kind"])
+    texts = [f"🙂 Dear Patient {name}, welcome" for name in [*known, unseen]]
+    texts += [f"Then {unseen} Left For New York", f"x{unseen}"]
+    found = records(pii.find_personal_data(table(spark, list(enumerate(texts))), seeds))
+    spans = {row["doc_id"]: spans_of(row, learned=True) for row in found}
+    expected = [(("name", 15, 15 + len(name)),) for name in [*known, unseen]]
+    assert spans == dict(enumerate([*expected, (("name", 5, 5 + len(unseen)),), ()]))
+
+
+def test_assigned_keys_teach_the_other_secrets_of_the_supplied_documents(spark, large_dir):
+    rows = [row for row in stored(large_dir, "documents", "text") if re.search("[0-9]", row[0])]
+    texts = [text for (text,) in rows]
+    planted = {key for text in texts for key in re.findall(r'"([0-9a-fA-F]{40})"', text)}
+    assert any(key != key.lower() for key in planted)
+    assert learned_from(spark, texts) == {("secret", key) for key in planted}
+
+
 def test_empty_table(spark):
     assert pii.find_personal_data(table(spark, [])).collect() == []
