@@ -8,8 +8,8 @@ succeed. A file of a failed or repeated task is therefore never read. The folder
 Arrow's file systems reach from every executor, such as a mount, HDFS, S3 or GCS.
 
 A null ``html`` is an empty payload and a null ``url`` is recorded as "about:blank". A page without
-an id ranks after all others. Repeated rows each get a record, of the same type. Other columns are
-ignored, and an empty table gives an empty index and no archive.
+an id ranks after all others. Repeated rows each get a record of the same type, with a record id
+of its own. Other columns are ignored, and an empty table gives an empty index and no archive.
 """
 
 import uuid
@@ -29,7 +29,7 @@ from almoner.llm.documents import nulls_last, portions, utf8
 from almoner.llm.warc_format import record_id, target_uri
 from almoner.operators.joins import balanced_join
 from almoner.session import shuffle_partitions
-from almoner.storage import as_uri, materialize, table_path, working_copy
+from almoner.storage import as_uri, materialize, scratch_space, table_path
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
@@ -95,18 +95,28 @@ def write_archives(
             entries = _write_archive(chain([page], unwritten), uri, date, archive_bytes)
             yield from _in_batches(entries, _INDEX)
 
-    rank = nulls_last(F.col("page_id")).alias("rank")
-    with working_copy(rows.drop("payload")) as digests:
-        large = digests.where(F.col("payload_bytes") >= min_revisit_bytes)
-        groups = large.groupBy("payload_digest").agg(
-            F.min(F.struct(rank, "page_id", "url")).alias("original"), F.count("*").alias("n")
+    def write(planned: DataFrame) -> DataFrame:
+        return planned.mapInArrow(write_partition, from_arrow_schema(_INDEX))
+
+    rank = nulls_last(F.col("page_id"))
+    is_large = F.col("payload_bytes") >= min_revisit_bytes
+    with scratch_space() as keep:
+        digests = keep(rows.drop("payload"))
+        ranks = digests.where(is_large).groupBy("payload_digest").agg(
+            F.min(rank).alias("first"), F.max(rank).alias("last")
+        )
+        revisited = keep(ranks.where("first < last").drop("last"))
+        matched = balanced_join(rows, revisited, "payload_digest", "left", keys=digests)
+        index = keep(write(matched.where(rank == F.coalesce("first", rank))))
+
+        # Revisits come second, so that they can name one record even among repeated rows.
+        stored = index.groupBy("payload_digest").agg(
+            F.min(F.struct("record_id", "page_id", "url")).alias("original")
         )
-        originals = groups.where("n > 1").drop("n")
-        matched = balanced_join(rows, originals, "payload_digest", "left", keys=digests)
-        revisited = F.when(F.col("original.rank") < rank, F.col("original"))
-        planned = matched.withColumn("original", revisited)
-        index = planned.mapInArrow(write_partition, from_arrow_schema(_INDEX))
-        index.write.parquet(table_path(folder, "index"))
+        originals = stored.join(revisited, "payload_digest")
+        later = balanced_join(digests, originals, "payload_digest", "inner")
+        revisits = write(later.where(rank > F.col("first")).withColumn("payload", F.lit(b"")))
+        index.union(revisits).write.parquet(table_path(folder, "index"))
     return read_index(pages.sparkSession, folder)
 
 
@@ -183,7 +193,7 @@ def _write_archive(pages: Iterator[dict], uri: str, date: str, max_bytes: int) -
     with file_system.open_output_stream(f"{folder}/{name}.open", None, _BYTES_AT_ONCE) as archive:
         offset = archive.write(warc_format.pack_record(about, b"software: almoner\r\n"))
         for page in pages:
-            headers, block = _record_of(page, date)
+            headers, block = _record_of(page, record_id(name, offset), date)
             length = archive.write(warc_format.pack_record(headers, block))
             named = {"record_id": headers["WARC-Record-ID"], "record_type": headers["WARC-Type"]}
             yield page | named | {"file": name, "offset": offset, "length": length}
@@ -193,23 +203,23 @@ def _write_archive(pages: Iterator[dict], uri: str, date: str, max_bytes: int) -
     file_system.move(f"{folder}/{name}.open", f"{folder}/{name}")
 
 
-def _record_of(page: dict, date: str) -> tuple[dict, bytes]:
+def _record_of(page: dict, own_id: str, date: str) -> tuple[dict, bytes]:
     digest, head = page["payload_digest"], warc_format.http_head(page["payload_bytes"])
     headers = {
         "WARC-Type": "response",
-        "WARC-Record-ID": record_id(page["page_id"], page["url"], digest, date),
+        "WARC-Record-ID": own_id,
         "WARC-Date": date,
         "WARC-Target-URI": target_uri(page["url"]),
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    if not (original := page["original"]):
+    if not (original := page.get("original")):
         return headers, head + page["payload"]
     return headers | {
         "WARC-Type": "revisit",
         "WARC-Profile": warc_format.IDENTICAL_PAYLOAD,
-        "WARC-Refers-To": record_id(original["page_id"], original["url"], digest, date),
+        "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": target_uri(original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],

@@ -15,7 +15,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 
 def record_id(*identity: object) -> str:
-    """An id that is the same in every run, so that a revisit can name a record not yet written."""
+    """The id of the record that some values, such as its file and offset, tell from all others."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity))}>"
 
 

@@ -1,6 +1,7 @@
 """WARC archives by exact round trips, and against a sequential reader."""
 
 import gzip
+import hashlib
 import shutil
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from almoner.llm import warc
+from almoner.llm import queries, warc
 from tests.llm.support import bag, prose, table
 from tests.support import records
 
@@ -55,6 +56,17 @@ def test_all_pages_read_back_with_revisits_resolved(spark, folder):
     assert bag(read, "page_id", "record_type", "refers_to", "payload") == bag(expected)
 
 
+def test_query_digests_every_payload_and_names_its_response(spark, tmp_path):
+    table(spark, ROWS[:-1], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in ROWS[:-1]:
+        payload = (html or "").encode()
+        first = min(it for it, _, same in ROWS if (same or "") == (html or "") and it is not None)
+        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert bag(queries.warc_round_trip(spark, str(tmp_path))) == bag(expected)
+
+
 def test_a_selection_reads_only_its_records_and_what_they_refer_to(spark, folder):
     selected = warc.read_index(spark, folder).where("page_id IN (30, 102, 105)")
     assert bag(warc.read_records(selected, folder), "page_id", "url", "payload") == bag(
@@ -73,6 +85,8 @@ def test_index_points_at_whole_members_of_ordinary_archives(spark, folder):
     scanned = [scan(gzip.decompress(content)) for content in files.values()]
     assert all(archive[0][0]["WARC-Type"] == "warcinfo" for archive in scanned)
     assert sum(map(len, scanned)) == len(ROWS) + len(files)
+    own_ids = [headers["WARC-Record-ID"] for archive in scanned for headers, _ in archive]
+    assert len(set(own_ids)) == len(own_ids)
     for entry in index:
         member = files[entry["file"]][entry["offset"] : entry["offset"] + entry["length"]]
         ((headers, block),) = scan(gzip.decompress(member))
