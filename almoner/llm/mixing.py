@@ -135,7 +135,8 @@ class Mix:
     def documents(self, documents: DataFrame) -> DataFrame:
         """A mix of words as documents, with all their columns: a row per document and epoch.
 
-        A text that an epoch takes whole is unchanged. Any other is cut down to the words taken.
+        A text that an epoch takes whole is unchanged. Of any other, the parts in drawn blocks are
+        joined in their order, so words may come to stand together that were apart.
         """
         rows = documents.select(_stream(), *row_key(), *whole_row(documents))
         joined = self._attach(rows, ["epoch", "size"], ["first_token", "n_tokens"])
@@ -277,13 +278,7 @@ def _draw_slots(
     )
     n_shards = math.ceil((needed.agg(F.sum("quota")).first()[0] or 1) / blocks_per_shard)
     n_rounds = math.ceil(n_shards / _SHARDS_PER_ROUND)
-    rounds = needed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(n_rounds - 1))))
-    owed = rounds.selectExpr(
-        "*",
-        f"quota * round div {n_rounds} AS first_draw",
-        f"quota * (round + 1) div {n_rounds} - first_draw AS n_draws",
-        "0L AS shard",
-    )
+    owed = _owed_per_round(needed, n_rounds, seed)
     counts = owed.groupBy("round").applyInArrow(
         lambda table: _draw_round(table, math.ceil(n_shards / n_rounds), seed), owed.schema
     )
@@ -310,6 +305,24 @@ def _draw_slots(
     )
 
 
+def _owed_per_round(sources: DataFrame, n_rounds: int, seed: int) -> DataFrame:
+    """A row for each ``round`` in which a source draws, with its ``first_draw`` and ``n_draws``.
+
+    A source with a smaller ``quota`` than there are rounds draws in evenly spaced ones, from a
+    random one on. There are thus never more rows than blocks.
+    """
+    dealt = sources.repartition(shuffle_partitions(sources.sparkSession), "stream")
+    turns = dealt.where("quota > 0").withColumn("n_turns", F.least("quota", F.lit(n_rounds)))
+    first_round = f"pmod(xxhash64({seed}, stream), {n_rounds})"
+    return turns.withColumn("turn", F.expr("explode(sequence(0, n_turns - 1))")).selectExpr(
+        *sources.columns,
+        f"({first_round} + turn * {n_rounds} div n_turns) % {n_rounds} AS round",
+        "quota * turn div n_turns AS first_draw",
+        "quota * (turn + 1) div n_turns - first_draw AS n_draws",
+        "0L AS shard",
+    )
+
+
 def _draw_round(sources: pa.Table, n_shards: int, seed: int) -> pa.Table:
     """Divide a round's draws from each source among its shards, which get equal numbers."""
     sources = sources.sort_by("stream")

@@ -67,6 +67,23 @@ def test_odd_rows_with_sources_that_run_out(mix):
     assert_on_target(records(mix.taken()), odd_rows())
 
 
+def test_a_source_gets_a_row_only_for_the_rounds_that_it_draws_in(spark):
+    sources = spark.range(300).selectExpr("string(id) AS stream", "IF(id = 0, 5000, id % 4) AS quota")
+    owed = mixing._owed_per_round(sources, n_rounds=100, seed=0).toPandas()
+    assert len(owed) == 100 + 75 * (1 + 2 + 3) and not owed.duplicated(["stream", "round"]).any()
+    assert owed.groupby("round").size().max() < 20
+    for _, own in owed.sort_values("first_draw").groupby("stream"):
+        assert [*own.first_draw, own.quota.max()] == [0, *own.n_draws.cumsum()]
+
+
+def test_blocks_of_a_very_long_text_hold_each_word_once(spark):
+    words = [f"w{n}" for n in range(200_000)]
+    documents = table(spark, [(1, " ".join(words), "web")])
+    blocks = records(mixing.plan_mix(documents, F.lit(1)).blocks(documents))
+    expected = [words[first : first + 1024] for first in range(0, len(words), 1024)]
+    assert sorted(list(map(str.strip, block["tokens"])) for block in blocks) == sorted(expected)
+
+
 def test_the_query_counts_what_the_blocks_hold(spark, small_dir, monkeypatch):
     fill, held = mixing.Mix.blocks, []
 
