@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.llm import queries
 from almoner.llm.exact_dedup import drop_copies, find_copies, heavy_groups
 from tests.llm.support import bag, final_plan, prose, table
 
@@ -34,6 +35,11 @@ def test_result_does_not_depend_on_the_split(spark, counters):
     assert bag(find_copies(table(spark, ROWS), counters)) == bag(brute_force(ROWS))
 
 
+def test_query_groups_a_stored_table_with_repeats(spark, tmp_path):
+    table(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.exact_dedup(spark, str(tmp_path))) == bag(brute_force(ROWS))
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     documents = table(spark, ROWS)
     kept = drop_copies(documents, counters=8)

@@ -1,10 +1,12 @@
 """Substring dedup against a dictionary of all windows."""
 
+import hashlib
 import math
 import random
 
 import pytest
 
+from almoner.llm import queries
 from almoner.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import bag, final_plan, prose, table, words_of
 from tests.support import records
@@ -39,6 +41,15 @@ def test_dense_overlaps_in_a_tiny_vocabulary(spark, window):
     assert bag(outcome(spark, rows, window)) == bag(brute_force(rows, window))
 
 
+def test_query_digests_the_words_that_are_left(spark, tmp_path):
+    passage = prose("passage", 55)
+    rows = [(n, f" {prose(n, 9)}\r\n{passage}\t\t{prose(-n, n)} ") for n in range(4)]
+    rows += [rows[2], (7, None), (8, passage)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*it, hashlib.sha256(kept.encode()).hexdigest()) for *it, kept in brute_force(rows, 50)]
+    assert bag(queries.substring_dedup(spark, str(tmp_path))) == bag(expected)
+
+
 def test_planted_passages_and_odd_rows(spark):
     passage, long = prose("passage", 60), prose("long", 150_000)
     rows = [(n, f"{prose(n, n % 40)}\n{passage}\t{prose(-n, 30)}") for n in range(1, 200)]
