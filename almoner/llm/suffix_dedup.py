@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from almoner.llm.documents import doc_id, nulls_last, portions, text, utf8
 from almoner.operators.joins import balanced_join
 from almoner.reporting import report
-from almoner.session import shuffle_partitions
+from almoner.session import default_settings, shuffle_partitions
 from almoner.storage import materialize, scratch_space
 
 THRESHOLD = 200
@@ -46,6 +46,9 @@ _DIGIT_BYTES = 8
 # 2 ** 64 divided by the golden ratio, the usual factor of multiplicative hashing.
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
+# Every pass ends in a table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _KEY = ["digest", "rank"]
 _RANGE = "digest bigint, rank bigint, start int, end int"
 
@@ -61,7 +64,7 @@ def remove_repeated_bytes(documents: DataFrame, threshold: int = THRESHOLD) -> D
     texts = documents.select(digest, rank, doc_id(), utf8())
     lengths = _anchor_lengths(threshold)
 
-    with scratch_space() as keep:
+    with default_settings(documents.sparkSession, _FREE_SHUFFLES), scratch_space() as keep:
         digests = keep(texts.select("digest"))
 
         def with_texts(ranges: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def remove_repeated_bytes(documents: DataFrame, threshold: int = THRESHOLD) -> D
 
 def _anchor_lengths(threshold: int) -> list[int]:
     """The length of the anchor in each pass. The last is the whole window."""
-    slacks = [threshold - max(threshold // 6, 1)]
+    slacks = [threshold - max(threshold // 3, 1)]
     while slacks[-1]:
         slacks.append(slacks[-1] // _SHORTER_RUNS_PER_PASS)
     return [threshold - slack for slack in slacks]
