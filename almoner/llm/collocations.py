@@ -17,6 +17,9 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 N_BEST = 2_000
 
+# The final ranking of a language gets the best phrases of at most this many shares.
+_MAX_SHARES = 256
+
 # Decimals keep the products exact beyond 64 bits.
 _SCORE = "(CAST(a AS decimal(38, 0)) * n * 1000) div (CAST(l AS decimal(38, 0)) * r)"
 
@@ -60,7 +63,8 @@ def best_per_language(collocations: DataFrame, n_best: int = N_BEST) -> DataFram
         ranked = rows.withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= n_best)
 
-    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(collocations.sparkSession)))
+    n_shares = min(shuffle_partitions(collocations.sparkSession), _MAX_SHARES)
+    share = F.pmod(F.xxhash64("phrase"), F.lit(n_shares))
     leading = first_of_each(collocations.withColumn("share", share), "lang", "share")
     return first_of_each(leading, "lang").select(
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"

@@ -113,10 +113,8 @@ def _search_block(texts: DataFrame, items: Sequence[Row], k: int, scoring: Bm25)
         weights = np.zeros(len(numbers), np.int64)
         for term, n_holders in holders:
             weights[term] = scoring.weight(n_holders, sizes[0])
-        vectors = [
-            (np.array(list(it), np.int64), weights[list(it)] * np.array(list(it.values()), np.int64))
-            for it in repeats
-        ]
+        pairs = (np.array(list(each.items()), np.int64).reshape(-1, 2).T for each in repeats)
+        vectors = [(terms, weights[terms] * n_times) for terms, n_times in pairs]
         item_ids = pa.array([item.item_id for item in items], pa.int64())
         shared = spark.sparkContext.broadcast((item_ids, vectors, weights))
 

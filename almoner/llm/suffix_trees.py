@@ -71,7 +71,7 @@ class Partitioning:
 def count_phrases(
     documents: DataFrame, max_words: int, min_count: int, budget: int = SUFFIXES_PER_GROUP
 ) -> DataFrame:
-    """Per ``lang``, each ``phrase`` of up to ``max_words`` with a ``count`` of ``min_count`` or more.
+    """Per ``lang``, each ``phrase`` of up to ``max_words`` whose ``count`` reaches a minimum.
 
     Texts are lower-cased in ASCII and cut into pieces at punctuation and line breaks. A phrase is
     consecutive words of one piece, joined by spaces, and overlapping occurrences count. The empty

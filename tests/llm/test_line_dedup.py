@@ -57,7 +57,8 @@ def test_dense_repeats_and_odd_rows(spark, min_run):
 
 def test_long_lines_boilerplate_and_short_copies_go_but_chance_repeats_stay(spark):
     long, notice = prose("copied", 432), "All rights reserved."
-    code = "if (a) {\n  go();\n}\nif (b) {\n  stop();\n}\n" + "".join(f"{n}\n}}\n" for n in range(9))
+    code = "if (a) {\n  go();\n}\nif (b) {\n  stop();\n}\n"
+    code += "".join(f"{n}\n}}\n" for n in range(9))
     form = "".join(f"Question {n}?\nYes\n" for n in range(12))
     texts_and_remains = [
         *[(text, text) for text in (long, "one\ntwo", f"a\n{notice}\nb", code, form)],
@@ -77,7 +78,8 @@ def test_query_extends_few_fingerprints_both_ways(spark, tmp_path, reported):
     texts = [*runs, *(f"top {n}\n{run}\nend {n}" for n, run in enumerate(runs))]
     table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     remains = [*runs, *(f"top {n}\nend {n}" for n in range(20))]
-    assert bag(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == bag(enumerate(remains))
+    cleaned = queries.line_dedup(spark, str(tmp_path))
+    assert bag(cleaned, "doc_id", "text") == bag(enumerate(remains))
     # An original has one fingerprint, on any of its three lines, and a copy has three at most.
     (counts,) = reported()["line fingerprints"]
     assert counts["n_others"] == 0 and counts["n_of_runs"] <= 20 * 4 < 20 * 8

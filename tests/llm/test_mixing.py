@@ -68,7 +68,8 @@ def test_odd_rows_with_sources_that_run_out(mix):
 
 
 def test_a_source_gets_a_row_only_for_the_rounds_that_it_draws_in(spark):
-    sources = spark.range(300).selectExpr("string(id) AS stream", "IF(id = 0, 5000, id % 4) AS quota")
+    quota = "IF(id = 0, 5000, id % 4) AS quota"
+    sources = spark.range(300).selectExpr("string(id) AS stream", quota)
     owed = mixing._owed_per_round(sources, n_rounds=100, seed=0).toPandas()
     assert len(owed) == 100 + 75 * (1 + 2 + 3) and not owed.duplicated(["stream", "round"]).any()
     assert owed.groupby("round").size().max() < 20

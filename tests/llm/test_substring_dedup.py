@@ -46,7 +46,8 @@ def test_query_digests_the_words_that_are_left(spark, tmp_path):
     rows = [(n, f" {prose(n, 9)}\r\n{passage}\t\t{prose(-n, n)} ") for n in range(4)]
     rows += [rows[2], (7, None), (8, passage)]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    expected = [(*it, hashlib.sha256(kept.encode()).hexdigest()) for *it, kept in brute_force(rows, 50)]
+    cleaned = brute_force(rows, 50)
+    expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in cleaned]
     assert bag(queries.substring_dedup(spark, str(tmp_path))) == bag(expected)
 
 

@@ -62,7 +62,8 @@ def test_query_digests_every_payload_and_names_its_response(spark, tmp_path):
     for page_id, _, html in ROWS[:-1]:
         payload = (html or "").encode()
         first = min(it for it, _, same in ROWS if (same or "") == (html or "") and it is not None)
-        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        is_revisit = len(payload) >= 100 and page_id != first
+        kind = ("revisit", first) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     assert bag(queries.warc_round_trip(spark, str(tmp_path))) == bag(expected)
 
