@@ -77,7 +77,8 @@ class NetworkLearner(_NetworkStage, Estimator, HasLabelCol):
             self.value("isClassifier", False),
         )
         columns = [F.struct(*self.value("keyCols")), *self._inputs(), self.getLabelCol()]
-        rows = dataset.where("split = 'train'").select(columns).toDF("key", "numbers", "ids", "label")
+        chosen = dataset.where("split = 'train'").select(columns)
+        rows = chosen.toDF("key", "numbers", "ids", "label")
         model = self._copyValues(NetworkModel(shape=asdict(shape)))
         model.history = train(rows, shape, Schedule(**self.value("schedule"))).history
         return model
@@ -97,11 +98,11 @@ def network_pipeline(
     """
     stages = []
     if numbers:
-        stages.append(Standardizer(inputCols=list(numbers), outputCol="numbers"))
+        stages += [Standardizer(inputCols=list(numbers), outputCol="numbers")]
         settings |= {"numbersCol": "numbers"}
     if words:
         n_ids, length, n_dimensions = words
-        stages.append(MissionEncoder(inputCol="mission", outputCol="ids", nIds=n_ids, length=length))
+        stages += [MissionEncoder(inputCol="mission", outputCol="ids", nIds=n_ids, length=length)]
         settings |= {"idsCol": "ids", "nDimensions": n_dimensions}
     return Pipeline(stages=[*stages, NetworkLearner(schedule=asdict(schedule), **settings)])
 

@@ -29,7 +29,8 @@ class ModelStore:
 
     def versions(self, name: str) -> list[int]:
         """The whole versions of a model, oldest first."""
-        return [it for it in self._folders(name) if storage.exists(self.spark, self._mark(name, it))]
+        begun = self._folders(name)
+        return [each for each in begun if storage.exists(self.spark, self._mark(name, each))]
 
     def load(self, name: str, version: int | None = None) -> PipelineModel:
         """One version of a model, by default the newest."""

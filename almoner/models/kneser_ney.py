@@ -74,7 +74,8 @@ class KneserNey:
         matched = balanced_join(cases.select("*", chain), self.contexts, "context", "left")
         share = F.coalesce(F.try_element_at("shares", "target_id"), F.lit(0.0))
         link = F.struct("level", share.alias("share"), "backoff", "best")
-        links = F.sort_array(F.collect_list(F.when(F.col("backoff").isNotNull(), link)))
+        # Taken ahead of the aggregate, which would otherwise sort rows with their whole maps.
+        links = matched.select(*cases.columns, F.when(F.isnotnull("backoff"), link).alias("link"))
 
         def lengthen(so_far: Column, context: Column) -> Column:
             inherited = so_far.best.withField("p", context.backoff * so_far.best.p)
@@ -84,8 +85,8 @@ class KneserNey:
 
         even = f"{1 / self.n_ids!r}D"
         start = F.expr(f"struct({even} AS p_target, struct({even} AS p, 0 AS id) AS best)")
-        result = F.aggregate(links, start, lengthen).alias("result")
-        return matched.groupBy(*cases.columns).agg(result).selectExpr(
+        result = F.aggregate(F.sort_array(F.collect_list("link")), start, lengthen).alias("result")
+        return links.groupBy(*cases.columns).agg(result).selectExpr(
             *cases.columns,
             "result.best.id AS predicted_id",
             "result.p_target AS p_target",
@@ -111,7 +112,7 @@ def _contexts(history: Column, reaches: Sequence[int]) -> Column:
 
 
 def _adjusted_counts(cases: DataFrame, reaches: Sequence[int]) -> DataFrame:
-    """``n`` per context and target: occurrences for a whole beginning, longer contexts for others."""
+    """``n`` per context and target: occurrences for a whole beginning, else longer contexts."""
     own, level = F.col("chain"), F.col("level")
     chains = cases.select("target_id", _contexts(F.col("history"), reaches).alias("chain"))
     linked = chains.select("*", F.posexplode("chain").alias("level", "context")).select(

@@ -57,8 +57,8 @@ def word_matrix(missions: DataFrame) -> Iterator[WordMatrix]:
         for batch in batches:
             for first in range(0, len(batch), _MISSIONS_PER_BLOCK):
                 lists = batch["ids"].slice(first, _MISSIONS_PER_BLOCK)
-                parts = [[it.to_numpy().tobytes()] for it in (lists.flatten(), lists.value_lengths())]
-                yield pa.record_batch(parts, ["ids", "lengths"])
+                parts = {"ids": lists.flatten(), "lengths": lists.value_lengths()}
+                yield pa.record_batch({it: [parts[it].to_numpy().tobytes()] for it in parts})
 
     blocks = missions.select("ids").mapInArrow(pack, "ids binary, lengths binary").rdd.cache()
     try:

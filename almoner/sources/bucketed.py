@@ -8,6 +8,7 @@ A table keeps the number of buckets that it was first written with, which is the
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -52,8 +53,8 @@ class BucketedTable:
         writer = self.align(rows.selectExpr(*map(quoted, self.columns))).write
         writer = writer.bucketBy(n_buckets, self.order[0]).sortBy(*self.order)
         # The catalog would take a relative path to lie in its warehouse.
-        options = {"path": storage.qualified(self.spark, folder), "maxRecordsPerFile": rows_per_file}
-        writer.saveAsTable(name, "parquet", "overwrite", **options)
+        path = storage.qualified(self.spark, folder)
+        writer.saveAsTable(name, "parquet", "overwrite", path=path, maxRecordsPerFile=rows_per_file)
         self.spark.sql(f"DROP TABLE {name}")
         storage.touch(self.spark, f"{self.path}/{_LAYOUT}={n_buckets}")
 
@@ -70,7 +71,7 @@ class BucketedTable:
     def declare(self, partitioned_by: Mapping[str, str] | None = None) -> str:
         """Make the files known to the session's catalog, and return the name they have there."""
         folders = f"PARTITIONED BY ({ddl(partitioned_by)})" if partitioned_by else ""
-        location = storage.qualified(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+        location = re.sub(r"[\\']", r"\\\g<0>", storage.qualified(self.spark, self.path))
         definition = f"""({ddl(self.columns)}) USING parquet {folders}
             CLUSTERED BY ({self.order[0]}) SORTED BY ({", ".join(self.order)})
             INTO {self.n_buckets} BUCKETS LOCATION '{location}'"""

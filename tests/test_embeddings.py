@@ -70,11 +70,8 @@ def test_missions_of_test_rows_influence_no_word_vector(spark, small_dir, data):
         if row["ein"] in held_out and len(row["mission"] or "") >= 40:
             row["mission"] = "quite other words " * 9
     data.add("filings", filings)
-    altered, plain = (
-        tuples(embeddings.mission_embeddings(spark, folder).where("kind = 'word'"), "item", "vector")
-        for folder in (data.path, small_dir)
-    )
-    assert altered == plain
+    altered, plain = (embeddings.mission_embeddings(spark, it) for it in (data.path, small_dir))
+    assert tuples(altered.where("kind = 'word'")) == tuples(plain.where("kind = 'word'"))
 
 
 @pytest.mark.parametrize("mission", ["!" * 40, "lonely" * 9, "two words " * 9])

@@ -15,12 +15,12 @@ from almoner.plans import language
 from tests.support import sql_result
 
 N_IDS, REACHES = 8, (1, 2, 4)
-DISCOUNTS = [[0.5, 1.0, 1.5], [0.75, 1.25, 2.0], [0.25, 0.5, 0.75], [1.0, 1.0, 1.0], [0.5, 2.0, 2.5]]
+DISCOUNTS = [[0.5, 1, 1.5], [0.75, 1.25, 2], [0.25, 0.5, 0.75], [1, 1, 1], [0.5, 2, 2.5]]
 
 
 def sequences(n: int, seed: int) -> list[list[int]]:
-    chance = random.Random(seed)
-    texts = [chance.choices(range(1, 6), (2, 19, 5, 1, 1), k=chance.randrange(11)) for _ in range(n)]
+    chance, weights = random.Random(seed), (2, 19, 5, 1, 1)
+    texts = [chance.choices(range(1, 6), weights, k=chance.randrange(11)) for _ in range(n)]
     return [(text + [0] * 9)[:9] for text in texts]
 
 
@@ -53,7 +53,8 @@ def distribution(train: list[list[int]], beginning: list[int]) -> np.ndarray:
 def test_scores_and_likeliest_ids_match_the_recursion(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "_discounts", lambda counts, n_levels: DISCOUNTS)
     train, test = sequences(60, seed=1), [*sequences(40, seed=2), [7] * 9]
-    rows = KneserNey.fit(encoded(spark, train), N_IDS, REACHES).score(encoded(spark, test)).collect()
+    model = KneserNey.fit(encoded(spark, train), N_IDS, REACHES)
+    rows = model.score(encoded(spark, test)).collect()
     assert len(rows) == sum(np.count_nonzero(ids[:-1]) for ids in test)
     for row in rows:
         chances = distribution(train, test[row.ein][: row.pos])

@@ -27,8 +27,8 @@ def test_gradients_equal_finite_differences(is_classifier):
     inputs = random.normal(size=(7, 3)), random.integers(0, 5, (7, 4))
 
     def loss(at: np.ndarray) -> float:
-        pred = shape.estimate(at, *inputs)
-        return np.mean(-np.log(1 - abs(pred - labels)) if is_classifier else (pred - labels) ** 2 / 2)
+        misses = abs(shape.estimate(at, *inputs) - labels)
+        return np.mean(-np.log(1 - misses) if is_classifier else misses**2 / 2)
 
     nudges = np.eye(len(weights)) * 1e-6
     measured = shape.layers(np.array([loss(weights + it) - loss(weights - it) for it in nudges]))
@@ -53,7 +53,8 @@ def test_regressor_recovers_an_interaction_that_ridge_misses(spark):
         "IF(is_clinic = 1, size, -size) AS label",
     )
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    pipeline = network_pipeline(Schedule(4, 32, 0.3), numbers=["size"], words=(9, 5, 8), keyCols=["id"])
+    schedule = Schedule(epochs=4, batch_size=32, dropout=0.3)
+    pipeline = network_pipeline(schedule, numbers=["size"], words=(9, 5, 8), keyCols=["id"])
     ridge = Moments.measure(train, ["size", "is_clinic"], ["label"]).fit("label", 0.01)
     scores = pipeline.fit(train).transform(test).withColumn("ridge", ridge.predict()).toPandas()
     assert ((scores.ridge - scores.label) ** 2).mean() > 0.95 * scores.label.var()

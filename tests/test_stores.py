@@ -85,8 +85,8 @@ def test_a_name_with_a_third_of_the_entries_crowds_no_bucket(spark, output):
     name = "CASE id % 3 WHEN 0 THEN 'hot.xml' WHEN 1 THEN string(id) END AS file_name"
     by_name = MembershipIndex(spark, output, ENTRY_COLUMNS, "file_name")
     by_name.build(spark.range(30_000).selectExpr("id AS entry_id", name))
-    found = by_name.matching(names(spark, "hot.xml", "4")).withColumn("task", F.spark_partition_id())
-    rows = found.toPandas()
+    found = by_name.matching(names(spark, "hot.xml", "4"))
+    rows = found.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(rows.entry_id) == sorted([4, *range(0, 30_000, 3)])
     assert rows.task.value_counts().max() < 10_000 / 3
     assert tuples(by_name.matching(names(spark, "4"))) == [(4, "4")]
@@ -109,19 +109,21 @@ def test_a_tally_counts_what_a_filter_keeps_and_removes(spark):
     assert tally.report() == {"n_kept": 3, "n_removed": 7} and kept.count() == 3
 
 
+def test_a_range_that_keeps_no_row_is_counted_too(spark, data, reported):
+    data.add("filings", [filing(1), filing(2, "7")])
+    assert datasets.regression_dataset(spark, data.path).isEmpty()
+    assert reported()["rows within the employee range"] == [{"n_kept": 0, "n_removed": 2}]
+
+
 @pytest.mark.parametrize(
-    ("job", "subject", "counts"),
+    ("job", "counts"),
     [
-        (panel.load_panel, "cleaned filings", {"n_before": 4, "n_after": 3, "n_unnamed": 0}),
-        (datasets.regression_dataset, "rows within the employee range", {"n_kept": 1, "n_removed": 2}),
-        (
-            datasets.longest_mission,
-            "organizations with an informative mission",
-            {"n_kept": 0, "n_dropped": 2},
-        ),
+        (panel.load_panel, {"n_before": 4, "n_after": 3, "n_unnamed": 0}),
+        (datasets.regression_dataset, {"n_kept": 1, "n_removed": 2}),
+        (datasets.longest_mission, {"n_kept": 0, "n_dropped": 2}),
     ],
 )
-def test_rows_and_counts_come_from_one_scan(spark, data, monkeypatch, reported, job, subject, counts):
+def test_rows_and_counts_come_from_one_scan(spark, data, monkeypatch, reported, job, counts):
     rows = [filing(1), filing(2, n_employees=50), filing(3, tax_year=2011), filing(4, "7")]
     data.add("filings", rows)
     n_read, filings = spark.sparkContext.accumulator(0), Inputs(spark, data.path).table("filings")
@@ -133,4 +135,4 @@ def test_rows_and_counts_come_from_one_scan(spark, data, monkeypatch, reported,
 
     monkeypatch.setattr(Inputs, "table", lambda *_: filings.mapInArrow(counting, filings.schema))
     job(spark, data.path).collect()
-    assert n_read.value == len(rows) and reported()[subject] == [counts]
+    assert n_read.value == len(rows) and list(reported().values()) == [[counts]]

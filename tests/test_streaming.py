@@ -151,7 +151,7 @@ def test_single_files_are_ingested_once_across_stops(spark, data, output):
         for name, body in bodies.items():
             file = Path(data.path, "xml", name)
             file.parent.mkdir(parents=True, exist_ok=True)
-            file.write_text(body, "utf-8")
+            file.write_text(body, "utf-8", "surrogateescape")
 
     def run():
         stored = ingest.ingest_xml_folder(spark, data.path, output=output, files_per_batch=3)
@@ -161,11 +161,11 @@ def test_single_files_are_ingested_once_across_stops(spark, data, output):
     data.add("index_files", [index_file(1, 2015, *map(entry, listed))])
     assert run() == []
 
-    # Made-up files; one is empty and one is deliberately cut off.
+    # Made-up files; one is empty and one is deliberately corrupted.
     deliver({"1.xml": "\N{BOM}" + document(board(1)), "4.xml": "", "5.txt": document()})
     assert run() == (early := [(0, "ok", 1, 2), (4, "ok", 1, 2)])
 
-    deliver({"more/2 b.xml": document(board(2)), "3.xml": "<cut", "unlisted.xml": document()})
+    deliver({"more/2 b.xml": document(board(2)), "3.xml": "<\udcff", "unlisted.xml": document()})
     with stop_at(YearlyTable, "put_batch", call=2), stream_stopped():
         run()
     deliver({"6.xml": document(board(6)), "1.xml": document(board(9))})
