@@ -36,7 +36,7 @@ from almoner.llm.documents import (
 )
 from almoner.llm.repeats import number_repeats
 from almoner.operators.joins import balanced_join
-from almoner.operators.ranking import running_totals
+from almoner.operators.ranking import positions, quantile_range, running_totals
 from almoner.session import shuffle_partitions
 from almoner.storage import materialize, scratch_space
 
@@ -60,8 +60,7 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Column:
 
 def cycling_weights(*weights: float) -> Column:
     """The given weights over and over, for the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[place % len(weights)]
+    return F.lit(list(weights))[(F.col("position") % len(weights)).cast("int")]
 
 
 def words() -> Column:
@@ -177,16 +176,17 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times all tokens, divided among the sources by ``weight``.
 
-    ``weight`` is an expression over the distinct values of ``source``, and ``size`` counts a
-    document's tokens, by default its words. No source is taken more than ``max_epochs`` times;
-    what it cannot supply is shared among the others by weight.
+    ``weight`` is an expression over a ``source`` and its ``position`` among all in code point
+    order, and ``size`` counts a document's tokens, by default its words. No source is taken more
+    than ``max_epochs`` times; what it cannot supply is shared among the others by weight.
     """
     size = F.regexp_count(text(), F.lit(WORD)) if size is None else F.coalesce(size, F.lit(0))
     source = F.col("source").cast("string").alias("source")
     columns = [doc_id(), *row_key(), source, _stream(), size.cast("bigint").alias("size")]
     with scratch_space() as keep:
         sized = keep(documents.select(*columns))
-        sources = keep(_with_targets(sized, weight, share, max_epochs))
+        sizes = keep(sized.groupBy("stream", "source").agg(F.sum("size").alias("source_size")))
+        sources = _with_targets(keep(_weighed(sizes, weight)), share, max_epochs)
         slots = _draw_slots(sources, block_tokens, blocks_per_shard, seed)
         packed = _pack(number_repeats(sized), sources, block_tokens, seed)
 
@@ -217,26 +217,32 @@ def _stream() -> Column:
     return F.coalesce(named, F.lit("")).alias("stream")
 
 
-def _with_targets(sized: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
+def _weighed(sources: DataFrame, weight: Column) -> DataFrame:
+    """Add each source's ``weight``. Sources are ranked in ranges of their first six bytes."""
+    initials = "bigint(conv(rpad(hex(source), 12, '0'), 16, 10))"
+    keyed = sources.withColumn("initials", F.expr(f"coalesce({initials}, {1 << 48})"))
+    placed = positions(keyed, [F.asc_nulls_last("source")], quantile_range(keyed, "initials"))
+    return placed.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+
+
+def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """A row per source, with its ``source_size`` and ``target``.
 
     Sources run out in the order of their supply per weight. Supposing that all before one have
     run out gives a number of tokens per weight for the rest, and the highest of these holds.
     """
-    sizes = sized.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
-    sources = sizes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    supply, own_weight = max_epochs * F.col("source_size"), F.col("weight")
-    order = Window.orderBy(F.try_divide(supply, own_weight).asc_nulls_last(), "stream")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    n_wanted = share * F.sum("source_size").over(every)
-    tokens_left = n_wanted - F.zeroifnull(F.sum(supply).over(before))
-    weight_left = F.sum(own_weight).over(every) - F.zeroifnull(F.sum(own_weight).over(before))
-    levelled = sources.withColumn("level", F.try_divide(tokens_left, weight_left))
-    level = F.zeroifnull(F.max(F.when(own_weight > 0, F.col("level"))).over(every))
-    target = F.least(supply, level * own_weight)
-    return levelled.select("stream", "source_size", target.alias("target"))
+    supply = max_epochs * F.col("source_size")
+    drawn = sources.where("weight > 0").withColumns(
+        {"supply": supply, "reach": supply / F.col("weight")}
+    )
+    ranges = quantile_range(drawn, "reach")
+    ordered = running_totals(drawn, ["supply", "weight"], ["reach", "stream"], ranges)
+
+    n_wanted = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    levels = F.try_divide(n_wanted - F.col("supply_before"), F.expr("weight_total - weight_before"))
+    level = ordered.agg(F.max(levels)).first()[0] or 0.0
+    target = F.least(supply, level * F.col("weight"))
+    return sources.select("stream", "source_size", target.alias("target"))
 
 
 def _pack(sized: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
