@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from almoner.functions import draws
 from almoner.llm.documents import doc_id, per_text, utf8
 from almoner.llm.isolation_forest import IsolationForest
+from almoner.operators.joins import balanced_join
 from almoner.reporting import report
 from almoner.storage import materialize, working_copy
 
@@ -75,6 +76,9 @@ _FEATURES = (
 
 _SCORE_STEPS = 1000
 
+# The size of the bitmap that spares unlabelled texts from being measured for the fit.
+_LABEL_WORDS = 1 << 16
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -103,8 +107,9 @@ def judge_quality(
 def drop_low_quality(
     documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """The rows that are kept, with all their columns. Texts are measured twice and never moved."""
-    model = fit_quality_model(measure(documents), labels, sample_size)
+    """The rows that are kept, with all their columns. No text is moved."""
+    with working_copy(measure(_possibly_labelled(documents, labels))) as measured:
+        model = fit_quality_model(measured, labels, sample_size)
 
     def is_kept(texts: pa.Array) -> pa.Array:
         counts = np.array([text_statistics(each.as_py()) for each in texts])
@@ -142,10 +147,14 @@ def measure(documents: DataFrame) -> DataFrame:
 def fit_quality_model(
     measured: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality). At most ``sample_size`` rows are collected."""
+    """Learn from stored ``measured`` rows and ``labels`` (doc_id, quality).
+
+    At most ``sample_size`` rows are collected.
+    """
     usable = labels.select(doc_id(), F.col("quality").cast("int")).where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
-    with working_copy(measured.where("NOT base_failed").join(verdicts, "doc_id")) as labelled:
+    passing = measured.where("NOT base_failed")
+    with working_copy(balanced_join(passing, verdicts, "doc_id", "inner")) as labelled:
         if not (sample := _draw(labelled.where("is_good"), sample_size)):
             return QualityModel(None, 1.0)
         forest = IsolationForest.grow(_features(np.array(sample)))
@@ -164,6 +173,18 @@ def with_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
     return judged.select(*measured.columns, "judged.*")
 
 
+def _possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents, and the others that share a bit with one in a bitmap of the ids."""
+    place = {
+        "word": F.pmod(F.xxhash64("doc_id"), F.lit(_LABEL_WORDS)),
+        "bit": F.expr("shiftleft(1L, pmod(hash(doc_id), 64))"),
+    }
+    marks = labels.select(doc_id()).withColumns(place)
+    bitmap = F.broadcast(marks.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    texts = documents.select(doc_id(), "text").withColumns(place)
+    return texts.join(bitmap, "word").where("bits & bit != 0")
+
+
 def _draw(measured: DataFrame, size: int) -> list[Row]:
     """The statistics of ``size`` random rows. Tasks pass on about twice that many between them."""
     draw = draws.uniform("forest", "doc_id")
