@@ -5,6 +5,7 @@ never made: a pass multiplies by the matrix and then by its transpose, in time l
 of each mission, and only a few vectors as long as the vocabulary travel.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from almoner.models.limits import require_room
 
 _MISSIONS_PER_BLOCK = 1_000
+_SUMS_PER_TASK = 64
 
 # Multiples of this add up without rounding, so products do not depend on how rows are divided.
 _GRID = 2.0**-24
@@ -46,7 +48,8 @@ class WordMatrix:
                     product += np.bincount(ids, per_mission[missions], len(vector))
             yield total.T
 
-        return self.blocks.mapPartitions(of_partition).treeReduce(add)
+        depth = math.ceil(math.log(self.blocks.getNumPartitions() + 1, _SUMS_PER_TASK))
+        return self.blocks.mapPartitions(of_partition).treeReduce(add, depth)
 
 
 @contextmanager
