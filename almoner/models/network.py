@@ -29,6 +29,9 @@ _STEPS_PER_PEER = 8
 # Beyond this many steps in an epoch, they shrink with the square root of their number.
 _FULL_STEPS = 200
 
+# Standardized inputs are clipped here, so that one absurd amount gives no absurd estimate.
+_MAX_DEVIATIONS = 10
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -60,7 +63,8 @@ class Network:
         shape, history = self.shape, spark.sparkContext.broadcast(self.history)
 
         def estimate(numbers: pa.Array, ids: pa.Array) -> pa.Array:
-            each = [shape.estimate(it, _matrix(numbers), _matrix(ids)) for it in history.value]
+            inputs = _inputs(numbers, ids)
+            each = [shape.estimate(weights, *inputs) for weights in history.value]
             # Single precision hides the last digits, which vary with a row's place in its batch.
             values = np.column_stack(each).astype(np.float32).astype(float).ravel()
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(each)), values)
@@ -153,8 +157,7 @@ def _descend(
         if not descent:
             shard = batch["shard"][0].as_py()
             descent = Descent(shape, start.value, schedule.dropout, schedule.random(epoch, shard))
-        inputs = _matrix(batch["numbers"]), _matrix(batch["ids"])
-        descent.step(*inputs, batch["label"].to_numpy(), rate)
+        descent.step(*_inputs(batch["numbers"], batch["ids"]), batch["label"].to_numpy(), rate)
         n_rows += len(batch)
     if descent:
         parts = [part.tobytes() for part in np.array_split(descent.weights, n_parts)]
@@ -182,6 +185,10 @@ def _mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
     yield from filter(len, left_over)
 
 
+def _inputs(numbers: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _matrix(numbers).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS), _matrix(ids)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     values = lists.flatten().to_numpy()
     return values.reshape(len(lists), len(values) // max(len(lists), 1))

@@ -56,10 +56,14 @@ def test_regressor_recovers_an_interaction_that_ridge_misses(spark):
     schedule = Schedule(epochs=4, batch_size=32, dropout=0.3)
     pipeline = network_pipeline(schedule, numbers=["size"], words=(9, 5, 8), keyCols=["id"])
     ridge = Moments.measure(train, ["size", "is_clinic"], ["label"]).fit("label", 0.01)
-    scores = pipeline.fit(train).transform(test).withColumn("ridge", ridge.predict()).toPandas()
+    fitted = pipeline.fit(train)
+    scores = fitted.transform(test).withColumn("ridge", ridge.predict()).toPandas()
     assert ((scores.ridge - scores.label) ** 2).mean() > 0.95 * scores.label.var()
     assert ((scores.prediction - scores.label) ** 2).mean() < 0.05 * scores.label.var()
 
+    absurd = test.selectExpr("1e12 AS size", "mission")
+    assert fitted.transform(absurd).toPandas().prediction.abs().max() < 10
+
 
 def test_classifier_learns_either_of_two_words_but_not_both(spark, data):
     # Made-up missions: a school has exactly one of the two words.
