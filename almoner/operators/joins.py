@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.literals import constant
+from almoner.functions.literals import constant, quoted
 from almoner.session import shuffle_partitions
 
-MAX_BROADCAST_KEYS = 2_000_000
+# A filter of this many 64-bit words lets under 1% of other rows pass, up to ten million keys.
+FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
 
 # Any key beyond this many of the most frequent has under half a percent of the rows.
 _FREQUENT_KEYS = 200
@@ -18,15 +20,20 @@ _SALTS_PER_TASK = 4
 _MIN_ROWS_PER_SALT = 1_000
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``, for plain tables; stored ones are bucketed instead.
+def possibly_among(
+    rows: DataFrame, others: DataFrame, key: str, n_words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose ``key`` occurs in ``others``, and some more, which a later join must drop.
 
-    The keys are broadcast if their count allows it. Left to itself, Spark often learns that one
-    side of a join is small only after it has shuffled the other.
+    The keys are folded into a Bloom filter of at most ``n_words`` rows, and that is broadcast. So
+    ``rows`` is never shuffled, and more keys only let more rows through.
     """
-    distinct = others.select(*keys).distinct()
-    is_small = others.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(distinct) if is_small else distinct, list(keys), "left_semi")
+    code = f"xxhash64(CAST({quoted(key)} AS {dict(rows.dtypes)[key]}))"
+    word = f"pmod({code} >> {6 * _BITS_PER_KEY}, {n_words})"
+    bits = " | ".join(f"(1L << int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    words = others.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def frequent_keys(rows: DataFrame, key: str, n_shares: int) -> dict[str | int, int]:

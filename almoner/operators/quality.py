@@ -9,7 +9,7 @@ from almoner.catalog import VALUES
 from almoner.functions.filings import cleaned_mission, is_placeholder, is_unnamed
 from almoner.functions.literals import constant
 from almoner.operators.features import EARLIEST_FOUNDING_YEAR, with_founding_consensus
-from almoner.operators.joins import with_keys_of
+from almoner.operators.joins import possibly_among
 from almoner.operators.panel import KEY, LOAD_ORDER
 from almoner.storage import materialize
 
@@ -69,7 +69,8 @@ def doubtful_founding_years(panel: DataFrame, latest_possible: int) -> DataFrame
 def compare_amendments(filings: DataFrame) -> DataFrame:
     """For each organization-year filed more than once, what its last return changed.
 
-    The last return is compared with the first; those in between are only counted.
+    The last return is compared with the first; those in between are only counted. Both are found
+    from the keys alone, so that the values of other returns can stay out of the shuffle.
     """
     returns = filings.where(~is_placeholder())
     place = F.struct(*LOAD_ORDER)
@@ -85,7 +86,7 @@ def compare_amendments(filings: DataFrame) -> DataFrame:
     compared = sorted(set(VALUES) - set(KEY))
     # Structs compare field by field, so the load order at the front decides.
     ends = (
-        with_keys_of(returns, wanted, ["entry_id"])
+        possibly_among(returns, wanted, "entry_id")
         .selectExpr(*KEY, f"struct({', '.join([*LOAD_ORDER, *compared])}) AS filing")
         .groupBy(*KEY)
         .agg(F.min("filing").alias("original"), F.max("filing").alias("latest"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.catalog import FLAGS
 from almoner.functions.filings import mission_length
 from almoner.operators import evaluation, labels
-from almoner.operators.joins import with_keys_of
+from almoner.operators.joins import possibly_among
 from almoner.operators.panel import build_panel
 from almoner.plans.inputs import Inputs
 from almoner.storage import materialize
@@ -65,7 +65,7 @@ def ambiguous_predictions(spark: SparkSession, data_dir: str, *, n: int = 20) ->
 def _with_background(cases: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``p_error`` and ``mission``, building the panel only for the organizations concerned."""
     cases = materialize(cases)
-    panel = build_panel(with_keys_of(inputs.table("filings"), cases, ["ein"]), ["mission", *FLAGS])
+    panel = build_panel(possibly_among(inputs.table("filings"), cases, "ein"), ["mission", *FLAGS])
     histories = labels.flag_histories(panel.withColumn("mission_length", mission_length()))
     explained = labels.with_error_chance(cases.join(histories, "ein", "left"))
     return explained.select(*cases.columns, "p_error", "mission")

@@ -1,16 +1,17 @@
 """The properties of physical plans that let the jobs run on a large cluster."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from almoner import storage
-from almoner.operators import joins
+from almoner.operators import joins, quality
 from almoner.operators.evaluation import least_certain
 from almoner.operators.extraction import extract_values
 from almoner.operators.validation import validated_filings
-from almoner.plans import audits, datasets, exchange, exploration, index, ingest, text
+from almoner.plans import audits, datasets, evaluation, exchange, exploration, index, ingest, text
 from almoner.plans.inputs import Inputs
 from almoner.sources import index_json
 from almoner.sources.increments import Increments
@@ -54,13 +55,26 @@ def test_costly_steps_are_not_repeated(spark, small_dir, job, step, times):
     assert plan_of(job(spark, small_dir)).count(step) == times
 
 
-def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+@pytest.mark.parametrize(("n_keys", "n_others"), [(0, 0), (5_000, 1_000), (90_000, 10_000)])
+def test_one_bounded_filter_serves_any_number_of_keys(spark, n_keys, n_others):
+    wanted = spark.range(n_keys).selectExpr("int(id) AS id")
     with settings(spark, autoBroadcastJoinThreshold="-1"):
-        for n_keys in (3, 4):
-            kept = joins.with_keys_of(spark.range(10), spark.range(n_keys), ["id"])
-            assert ("Broadcast" in plan_of(kept)) == (n_keys == 3)
-            assert tuples(kept) == [(key,) for key in range(n_keys)]
+        kept = joins.possibly_among(spark.range(100_000), wanted, "id", n_words=1_050)
+        of_rows, _ = plan_of(kept).split("BroadcastExchange")
+        ids = kept.toArrow()["id"].to_pylist()
+    assert "Exchange" not in of_rows
+    assert sorted(ids)[:n_keys] == list(range(n_keys))
+    assert len(ids) <= n_keys + n_others
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(quality, audits.amendment_changes), (evaluation, evaluation.worst_predictions)],
+)
+def test_a_full_filter_changes_no_result(spark, small_dir, monkeypatch, module, job):
+    expected = sorted(map(repr, job(spark, small_dir).collect()))
+    monkeypatch.setattr(module, "possibly_among", partial(joins.possibly_among, n_words=1))
+    assert sorted(map(repr, job(spark, small_dir).collect())) == expected != []
 
 
 @pytest.mark.parametrize(("name", "status"), [("'hot.xml'", "ok"), ("NULL", "missing")])
