@@ -105,7 +105,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete every non-blank line that occurred before, and return what is left."""
+    """Delete later repeats of runs of lines, long lines and boilerplate; return what is left."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
 
 
