@@ -2,8 +2,15 @@
 
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 
 
 def param(name: str, doc: str) -> Param:
@@ -22,3 +29,34 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def value(self, name: str, default: Any = None) -> Any:
         return self.getOrDefault(name) if self.isDefined(name) else default
+
+
+class WeightedStage(Stage):
+    """A stage that also has a ``history``: a row of weights for each epoch that it remembers."""
+
+    history: np.ndarray
+
+    def write(self) -> "_WeightsWriter":
+        return _WeightsWriter(self)
+
+    @classmethod
+    def read(cls) -> "_WeightsReader":
+        return _WeightsReader(cls)
+
+
+class _WeightsWriter(DefaultParamsWriter):
+    """The weights are too many for JSON, and go into a table next to the parameters."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        states = [weights.astype("<f4").tobytes() for weights in self.instance.history]
+        table = pa.table({"epoch": range(len(states)), "weights": states})
+        self.sparkSession.createDataFrame(table).write.parquet(f"{path}/data")
+
+
+class _WeightsReader(DefaultParamsReader):
+    def load(self, path: str) -> WeightedStage:
+        model = super().load(path)
+        table = self.sparkSession.read.parquet(f"{path}/data").toArrow().sort_by("epoch")
+        model.history = np.array([np.frombuffer(it, "<f4") for it in table["weights"].to_pylist()])
+        return model

@@ -55,8 +55,11 @@ class MissionEncoderModel(Stage, Model, HasInputCol, HasOutputCol):
     length = param("length", "the number of ids per text")
     tokens = param("tokens", "the known words, commonest first")
 
+    def encoder(self) -> Encoder:
+        return Encoder(tuple(self.value("tokens")), self.value("length"))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoder = Encoder(tuple(self.value("tokens")), self.value("length"))
+        encoder = self.encoder()
         ids = encoder.encode(self.getInputCol())
         return dataset.select("*", ids.alias(self.getOutputCol(), metadata={"size": encoder.n_ids}))
 

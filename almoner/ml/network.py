@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.ml.base import Stage, param
+from almoner.ml.base import Stage, WeightedStage, param
 from almoner.ml.features import MissionEncoder, Standardizer
+from almoner.models.epochs import Schedule
 from almoner.models.layers import Shape
-from almoner.models.network import Network, Schedule, train
+from almoner.models.network import Network, train
 
 N_HIDDEN = 256
 
@@ -28,11 +26,10 @@ class _NetworkStage(Stage, HasPredictionCol):
         return [F.expr(self.value(name, "array()")).cast(kind) for name, kind in types.items()]
 
 
-class NetworkModel(_NetworkStage, Model):
+class NetworkModel(_NetworkStage, WeightedStage, Model):
     """Adds the prediction, and ``epoch_predictions`` with one for each epoch that it remembers."""
 
     shape = param("shape", "the sizes of the layers")
-    history: np.ndarray
 
     def final(self) -> "NetworkModel":
         """The same model without its earlier epochs, which is all that serving needs."""
@@ -40,13 +37,6 @@ class NetworkModel(_NetworkStage, Model):
         model.history = self.history[-1:]
         return model
 
-    def write(self) -> "_WeightsWriter":
-        return _WeightsWriter(self)
-
-    @classmethod
-    def read(cls) -> "_WeightsReader":
-        return _WeightsReader(cls)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         network = Network(Shape(**self.value("shape")), self.history)
         estimates = network.estimates(dataset.sparkSession, *self._inputs())
@@ -111,21 +101,3 @@ def final_state(fitted: PipelineModel) -> PipelineModel:
     """A fitted network pipeline as it stands after its last epoch."""
     *preparation, network = fitted.stages
     return PipelineModel([*preparation, network.final()])
-
-
-class _WeightsWriter(DefaultParamsWriter):
-    """The weights are too many for JSON, and go into a table next to the parameters."""
-
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        states = [weights.astype("<f4").tobytes() for weights in self.instance.history]
-        table = pa.table({"epoch": range(len(states)), "weights": states})
-        self.sparkSession.createDataFrame(table).write.parquet(f"{path}/data")
-
-
-class _WeightsReader(DefaultParamsReader):
-    def load(self, path: str) -> NetworkModel:
-        model = super().load(path)
-        table = self.sparkSession.read.parquet(f"{path}/data").toArrow().sort_by("epoch")
-        model.history = np.array([np.frombuffer(it, "<f4") for it in table["weights"].to_pylist()])
-        return model

@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import draws
+from almoner.models.lstm import Lstm
 from almoner.models.next_word import POSITIONS_AT_ONCE, NextWordModel
 from almoner.operators.vocabulary import FIRST_WORD_ID, PADDING_ID, Encoder
 
+LanguageModel = NextWordModel | Lstm
+
 
 def write_texts(
-    requests: DataFrame, model: NextWordModel, encoder: Encoder, n_words: int, seed: str
+    requests: DataFrame, model: LanguageModel, encoder: Encoder, n_words: int, seed: str
 ) -> DataFrame:
     """Add ``is_known`` and a ``mission_text`` that starts with each request's ``word``.
 
     Only real words are drawn, and a text ends early where the model offers none. A word outside
     the vocabulary gets no text. The model goes to the tasks, so nothing is shuffled or stored.
     """
-    factors = requests.sparkSession.sparkContext.broadcast(model.factors)
+    # A broadcast object of the class could be read only where the package is installed.
+    kind, arrays = type(model), requests.sparkSession.sparkContext.broadcast(vars(model))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), POSITIONS_AT_ONCE):
                 part = batch.slice(first, POSITIONS_AT_ONCE)
                 chances = part["draws"].flatten().to_numpy().reshape(len(part), n_words)
-                ids = _continue(NextWordModel(factors.value), part["start"].to_numpy(), chances)
+                ids = _continue(kind(**arrays.value), part["start"].to_numpy(), chances)
                 texts = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, n_words), ids.ravel())
                 yield part.select(["request_id", "word"]).append_column("ids", texts)
 
@@ -44,15 +48,14 @@ def write_texts(
     )
 
 
-def _continue(model: NextWordModel, starts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def _continue(model: LanguageModel, starts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Advance some texts together, each by its own draws from [0, 1)."""
-    n_texts, n_words = chances.shape
-    ids = np.full((n_texts, model.depth + n_words), PADDING_ID, np.int32)
-    ids[:, model.depth] = starts
-    for step in range(1, n_words):
-        recent = ids[:, step : step + model.depth][:, ::-1]
-        bounds = model.weights(recent)[:, FIRST_WORD_ID:].cumsum(axis=1, dtype=float)
+    ids, state = np.full(chances.shape, PADDING_ID, np.int32), None
+    ids[:, 0] = starts
+    for step in range(1, chances.shape[1]):
+        weights, state = model.after(ids[:, step - 1], state)
+        bounds = weights[:, FIRST_WORD_ID:].cumsum(axis=1, dtype=float)
         is_beyond = bounds > chances[:, [step]] * bounds[:, -1:]
         drawn = FIRST_WORD_ID + is_beyond.argmax(axis=1)
-        ids[:, model.depth + step] = np.where(is_beyond[:, -1], drawn, PADDING_ID)
-    return ids[:, model.depth :]
+        ids[:, step] = np.where(is_beyond[:, -1], drawn, PADDING_ID)
+    return ids

@@ -106,14 +106,13 @@ class Shape:
 
 
 class Descent:
-    """Mini-batch descent by Adam, with dropout. A step touches only the vectors of its words."""
+    """Changes weights in place by Adam, with dropout. A step touches only its words' vectors."""
 
     def __init__(
         self, shape: Shape, weights: np.ndarray, dropout: float, random: np.random.Generator
     ) -> None:
-        self.weights = weights.copy()
         self._shape, self._dropout, self._random = shape, dropout, random
-        self._layers = shape.layers(self.weights)
+        self._layers = shape.layers(weights)
         self._means = shape.layers(np.zeros_like(weights))
         self._squares = shape.layers(np.zeros_like(weights))
         self._n_steps = 0

@@ -61,6 +61,13 @@ class NextWordModel:
             weights *= self.factors[back][recent[:, back]]
         return weights
 
+    def after(self, ids: np.ndarray, recent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``weights`` after one more id of each text, and the recent ids to go on from."""
+        if recent is None:
+            recent = np.full((len(ids), self.depth), PADDING_ID)
+        recent = np.column_stack([ids, recent[:, :-1]])
+        return self.weights(recent), recent
+
     def score(self, encoded: DataFrame) -> DataFrame:
         """Per position: its ``target_id``, the ``predicted_id`` and the target's ``p_target``."""
         # A broadcast object of this class could be read only where the package is installed.

@@ -1,11 +1,17 @@
 """Jobs that model which word of a mission comes next, and write new missions that way."""
 
+from dataclasses import asdict, replace
 from fractions import Fraction
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.models import markov
+from almoner.ml.features import MissionEncoder
+from almoner.ml.recurrent import RecurrentLearner
+from almoner.ml.store import ModelStore
+from almoner.models import markov, recurrent
+from almoner.models.epochs import Schedule
 from almoner.models.generation import write_texts
 from almoner.models.kneser_ney import KneserNey
 from almoner.models.next_word import NextWordModel
@@ -18,6 +24,10 @@ from almoner.session import side_by_side
 from almoner.sources.tables import spread
 from almoner.storage import materialize
 
+RECURRENT_SCHEDULE = Schedule(epochs=5, batch_size=64, dropout=0, rate=recurrent.RATE)
+
+_RECURRENT_MODEL = "recurrent_words"
+
 
 def training_batches(
     spark: SparkSession, data_dir: str, *, batch_size: int = 64, seed: str = "batches"
@@ -95,12 +105,7 @@ def long_context_model(
         lambda: KneserNey.fit(encoded.where("split = 'train'"), encoder.n_ids),
         lambda: markov.smoothed_cross_entropy(encoded, encoder.n_ids),
     )
-    scores = materialize(model.score(encoded))
-    train, test = scores.where("split = 'train'"), scores.where("split = 'test'")
-    report_rows("language model on its training missions", _quality(train))
-    compared = _quality(test).withColumn("baseline_cross_entropy", F.lit(baseline))
-    report_rows("language model on held-out missions", compared)
-    return test.drop("split")
+    return _held_out(model.score(encoded), baseline)
 
 
 def learned_mission_texts(
@@ -123,6 +128,79 @@ def learned_mission_texts(
     return write_texts(_requests(inputs), model, encoder, n_words, seed)
 
 
+def recurrent_word_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    epochs: int = RECURRENT_SCHEDULE.epochs,
+    batch_size: int = RECURRENT_SCHEDULE.batch_size,
+    n_units: int = recurrent.N_UNITS,
+    seed: int = 0,
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Train a recurrent network on the missions, epoch by epoch, and score held-out ones.
+
+    Rows and logged figures are those of ``long_context_model``, without ``p_predicted``. With
+    ``models_dir`` the model and its vocabulary are saved there, as ``recurrent_words``.
+    """
+    missions = _split_missions(Inputs(spark, data_dir))
+    schedule = replace(RECURRENT_SCHEDULE, epochs=epochs, batch_size=batch_size, seed=seed)
+    fitted = _fit_recurrent(missions, schedule, n_units, n_ids, length)
+    if models_dir:
+        ModelStore(spark, models_dir).save(_RECURRENT_MODEL, fitted)
+    vocabulary, model = fitted.stages
+    encoded = _encoded(spread(missions, "ein"), vocabulary.encoder())
+    baseline = markov.smoothed_cross_entropy(encoded, vocabulary.encoder().n_ids)
+    return _held_out(model.transform(encoded), baseline)
+
+
+def recurrent_mission_texts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_words: int = 200,
+    seed: str = "recurrent",
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Write a mission for every row of ``start_words`` by drawing from the recurrent network.
+
+    Each word is drawn in the light of all before it. The model is the one that
+    ``recurrent_word_model`` saved in ``models_dir``, or without that folder one of all missions.
+    """
+    inputs = Inputs(spark, data_dir)
+    if models_dir:
+        fitted = ModelStore(spark, models_dir).load(_RECURRENT_MODEL)
+    else:
+        missions = materialize(inputs.drawn_missions())
+        fitted = _fit_recurrent(missions.withColumn("split", F.lit("train")))
+    vocabulary, model = fitted.stages
+    return write_texts(_requests(inputs), model.lstm(), vocabulary.encoder(), n_words, seed)
+
+
+def _fit_recurrent(
+    missions: DataFrame,
+    schedule: Schedule = RECURRENT_SCHEDULE,
+    n_units: int = recurrent.N_UNITS,
+    n_ids: int = N_IDS,
+    length: int = SEQUENCE_LENGTH,
+) -> PipelineModel:
+    encoder = MissionEncoder(inputCol="mission", outputCol="ids", nIds=n_ids, length=length)
+    learner = RecurrentLearner(keyCols=["ein"], nUnits=n_units, schedule=asdict(schedule))
+    return Pipeline(stages=[encoder, learner]).fit(missions)
+
+
+def _held_out(scored: DataFrame, baseline: float | None) -> DataFrame:
+    """The scores of the test rows. The quality of both splits is logged, beside a baseline's."""
+    scores = materialize(scored)
+    train, test = scores.where("split = 'train'"), scores.where("split = 'test'")
+    report_rows("language model on its training missions", _quality(train))
+    compared = _quality(test).withColumn("baseline_cross_entropy", F.lit(baseline))
+    report_rows("language model on held-out missions", compared)
+    return test.drop("split")
+
+
 def _quality(scores: DataFrame) -> DataFrame:
     return scores.selectExpr(
         "count(*) AS n_positions",
@@ -142,8 +220,12 @@ def _corpus(
     return missions, Encoder.fit(missions, n_ids, length)
 
 
+def _split_missions(inputs: Inputs) -> DataFrame:
+    return sampling.assign_splits(inputs.drawn_missions(), validation=Fraction(0))
+
+
 def _split_corpus(inputs: Inputs, n_ids: int, length: int) -> tuple[DataFrame, Encoder]:
-    missions = sampling.assign_splits(inputs.drawn_missions(), validation=Fraction(0))
+    missions = _split_missions(inputs)
     return missions, Encoder.fit(missions, n_ids, length)
 
 

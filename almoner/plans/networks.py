@@ -14,7 +14,7 @@ from almoner.ml.features import FeatureScaler
 from almoner.ml.network import final_state, network_pipeline
 from almoner.ml.store import ModelStore
 from almoner.models import classifier, staffing
-from almoner.models.network import Schedule
+from almoner.models.epochs import Schedule
 from almoner.operators import evaluation
 from almoner.operators.labels import known_flag
 from almoner.operators.sampling import oversample

@@ -10,10 +10,10 @@ import pytest
 from almoner.errors import ModelTooLargeError
 from almoner.ml.network import network_pipeline
 from almoner.ml.store import ModelStore
-from almoner.models import network
+from almoner.models import epochs, network
+from almoner.models.epochs import Schedule
 from almoner.models.layers import Shape
 from almoner.models.least_squares import Moments
-from almoner.models.network import Schedule
 from almoner.plans import networks
 from almoner.plans.inputs import Inputs
 from almoner.session import default_settings
@@ -39,7 +39,7 @@ def test_gradients_equal_finite_differences(is_classifier):
 
 def test_mini_batches_hold_every_row_once_whatever_they_arrive_in():
     arriving = [pa.record_batch({"n": part}) for part in np.split(np.arange(23), [2, 3, 15])]
-    batches = [batch["n"].to_pylist() for batch in network._mini_batches(arriving, 5)]
+    batches = [batch["n"].to_pylist() for batch in epochs._mini_batches(arriving, 5)]
     assert batches == [list(range(first, min(first + 5, 23))) for first in range(0, 23, 5)]
 
 
