@@ -22,6 +22,7 @@ from almoner.functions.literals import constant
 from almoner.llm.components import connected_components
 from almoner.llm.documents import ROW_KEY, doc_id, let, one_row_per, per_text, row_key, whole_row
 from almoner.operators.joins import balanced_join
+from almoner.sources.tables import spread
 from almoner.storage import materialize, working_copy
 
 SHINGLE_WORDS = 3
@@ -103,7 +104,8 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     hashed = per_text(partial(fingerprint, shingle_words=shingle_words), pa.int64())
     rows = materialize(documents.select(doc_id(), *row_key(), hashed.alias("fingerprint")))
     with working_copy(rows.select("fingerprint").distinct()) as distinct:
-        linked = connected_components(hamming_links(distinct, max_distance))
+        # A fingerprint is 8 bytes but makes dozens of probes, so its files understate the work.
+        linked = connected_components(hamming_links(spread(distinct, "fingerprint"), max_distance))
 
     labelled = balanced_join(rows, linked.toDF("fingerprint", "component"), "fingerprint", "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
