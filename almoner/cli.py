@@ -34,6 +34,7 @@ from almoner.plans import (
     regression,
     serving,
     text,
+    trees,
 )
 from almoner.reporting import log
 from almoner.session import start_session
@@ -58,6 +59,7 @@ _JOB_MODULES = (
     regression,
     classification,
     networks,
+    trees,
     serving,
     evaluation,
     streamed_ingest,

@@ -31,8 +31,8 @@ def score_new_returns(
 
     The models "staff" and "growth" are loaded from ``models_dir``, by default a subfolder of the
     output. One that is not there yet is first trained on the stored filings and saved.
-    ``staff_model`` may also name a network that ``staff_network`` has saved. The estimates are
-    stored as a table, and their errors are logged where the delivery tells the truth.
+    ``staff_model`` may also name a model that ``staff_network`` or ``staff_trees`` has saved. The
+    estimates are stored as a table, and their errors are logged where the delivery tells the truth.
     """
     folder = output_folder(spark, output, "score_new_returns")
     models = ModelStore(spark, models_dir or f"{folder}/models")
