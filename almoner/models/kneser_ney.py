@@ -1,28 +1,37 @@
-"""A language model of a mission's whole beginning, kept as a table and applied by one join.
+"""A language model of a mission's whole beginning, kept in tables and applied by joins and windows.
 
 It is an interpolated, modified Kneser-Ney model (Chen and Goodman, 1998). Each context gives its
 seen continuations a discounted share, and backs off with the rest to the next shorter context. A
 context that does not reach the start counts a continuation once per longer context it occurs in.
 
-The table has a row per context that occurs, so it grows with the missions and is never collected.
-A context is text: its ids from the latest back, and last the padding id for the start.
+A context is text: its ids from the latest back, and last the padding id for the start. Short
+contexts are shared by many beginnings, and have a row each. Long ones are mostly unique, so their
+counts ride on the rows of the beginnings. All long contexts of a beginning extend the shortest of
+them, its stem, so one shuffle by stem serves them all. The tables are never collected.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.literals import constant
 from almoner.operators.joins import balanced_join
 from almoner.operators.vocabulary import PADDING_ID
+from almoner.session import shuffle_partitions
 from almoner.storage import materialize, scratch_space
 
 # The lengths of the contexts between none at all and the whole beginning.
 REACHES = (1, 2, 3, 4, 8)
 
+# So many of these lengths count as short. They have too few contexts to divide the rows evenly.
+_N_SHORT_REACHES = 2
+
+# About as many rows as a task sorts without spilling.
+_ROWS_PER_TASK = 400_000
+
 # Counts of 1, of 2, and of 3 or more each have a discount of their own.
 _N_DISCOUNTS = 3
 _USUAL_DISCOUNT, _LEAST_DISCOUNT = 0.75, 0.1
@@ -30,9 +39,15 @@ _USUAL_DISCOUNT, _LEAST_DISCOUNT = 0.75, 0.1
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``contexts`` has each ``context`` with its ``shares``, ``backoff`` and ``best`` seen id."""
+    """``contexts`` has each short ``context`` with its ``shares``, ``backoff`` and ``best`` id.
+
+    ``beginnings`` has each ``history`` and ``target_id`` that occur together, and for each long
+    level a count such as ``n_3``. Of the rows that share a context and a target, one holds it.
+    """
 
     contexts: DataFrame
+    beginnings: DataFrame
+    discounts: list[list[float]]
     n_ids: int
     reaches: Sequence[int] = REACHES
 
@@ -41,10 +56,16 @@ class KneserNey:
         """Learn from all rows of padded ``ids``. Without rows, all ids are equally likely."""
         if list(reaches) != sorted(set(reaches)) or min(reaches, default=1) < 1:
             raise ValueError("the lengths of contexts must be positive and ascending")
+        cases, levels = positions(encoded.select("ids")), _long_levels(reaches)
+        beginnings = materialize(_count_beginnings(cases, reaches))
+        by_level = ", ".join(f"{level}, n_{level}" for level in levels)
+        long_counts = beginnings.selectExpr(f"stack({len(levels)}, {by_level}) AS (level, n)")
+
         with scratch_space() as keep:
-            counts = keep(_adjusted_counts(positions(encoded.select("ids")), reaches))
-            discounts = constant(_discounts(counts, len(reaches) + 2), "array<array<double>>")
-            discount = discounts[F.col("level")][F.least("n", F.lit(_N_DISCOUNTS)).cast("int") - 1]
+            up_to_stems = _adjusted_counts(_cut_to_stems(cases, reaches), reaches)
+            counts = keep(up_to_stems.where(F.col("level") < levels.start))
+            discounts = _discounts(counts.select("level", "n").union(long_counts), levels.stop)
+            discount = _discount(discounts, F.col("level"), F.col("n"))
             kept = F.map_from_entries(F.collect_list(F.struct("target_id", F.col("n") - discount)))
             grouped = counts.groupBy("context").agg(
                 kept.alias("kept"), F.sum(discount).alias("spare"), F.sum("n").alias("total")
@@ -54,11 +75,12 @@ class KneserNey:
 
             unranked = table.withColumn("best", F.lit(None).cast("struct<p: double, id: int>"))
             seen = counts.selectExpr("context AS history", "target_id")
-            scored = cls(unranked, n_ids, reaches).predict(seen)
+            scored = cls(unranked, beginnings, discounts, n_ids, reaches)._after_short(seen)
             best = scored.groupBy(F.col("history").alias("context")).agg(
-                F.expr("max(struct(p_target AS p, target_id AS id)) AS best")
+                F.expr("max(struct(result.p_target AS p, target_id AS id)) AS best")
             )
-            return cls(materialize(table.join(best, "context")), n_ids, reaches)
+            contexts = materialize(table.join(best, "context"))
+        return cls(contexts, beginnings, discounts, n_ids, reaches)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """``predict`` for every position of some rows, whose other columns must tell them apart."""
@@ -70,28 +92,65 @@ class KneserNey:
         A case has a ``history`` and a ``target_id``. The likeliest id after a context was either
         seen after it or is the likeliest after the next shorter one, so it is found exactly.
         """
-        chain = F.posexplode(_contexts(F.col("history"), self.reaches)).alias("level", "context")
+        others = [name for name in cases.columns if name not in ("history", "target_id")]
+        asked = cases.select("history", "target_id", F.struct(*others).alias("asked"))
+        rows = self.beginnings.unionByName(asked, allowMissingColumns=True)
+        stems = self._after_short(materialize(_cut_to_stems(rows, self.reaches).distinct()))
+        together = rows.unionByName(stems, allowMissingColumns=True)
+        scored = self._after_long(_by_stem(together, self.reaches, rows.count()))
+        answers = scored.where("asked IS NOT NULL").selectExpr(
+            "asked.*",
+            "history",
+            "target_id",
+            "result.best.id AS predicted_id",
+            "result.p_target AS p_target",
+            "result.best.p AS p_predicted",
+        )
+        return answers.select(*cases.columns, "predicted_id", "p_target", "p_predicted")
+
+    def _after_short(self, cases: DataFrame) -> DataFrame:
+        """Add to distinct cases the ``result`` that their short contexts give."""
+        short = F.slice(_contexts(self.reaches), 1, _long_levels(self.reaches).start)
+        chain = F.posexplode(short).alias("level", "context")
         matched = balanced_join(cases.select("*", chain), self.contexts, "context", "left")
         share = F.coalesce(F.try_element_at("shares", "target_id"), F.lit(0.0))
         link = F.struct("level", share.alias("share"), "backoff", "best")
         # Taken ahead of the aggregate, which would otherwise sort rows with their whole maps.
         links = matched.select(*cases.columns, F.when(F.isnotnull("backoff"), link).alias("link"))
 
-        def lengthen(so_far: Column, context: Column) -> Column:
-            inherited = so_far.best.withField("p", context.backoff * so_far.best.p)
-            best = F.when(context.best.p >= inherited.p, context.best).otherwise(inherited)
-            p_target = context.share + context.backoff * so_far.p_target
-            return F.struct(p_target.alias("p_target"), best.alias("best"))
-
         even = f"{1 / self.n_ids!r}D"
         start = F.expr(f"struct({even} AS p_target, struct({even} AS p, 0 AS id) AS best)")
-        result = F.aggregate(F.sort_array(F.collect_list("link")), start, lengthen).alias("result")
-        return links.groupBy(*cases.columns).agg(result).selectExpr(
-            *cases.columns,
-            "result.best.id AS predicted_id",
-            "result.p_target AS p_target",
-            "result.best.p AS p_predicted",
+        result = F.aggregate(F.sort_array(F.collect_list("link")), start, _lengthen)
+        return links.groupBy(*cases.columns).agg(result.alias("result"))
+
+    def _after_long(self, rows: DataFrame) -> DataFrame:
+        """Carry the ``result`` of each stem and target on through the long contexts of its rows."""
+        levels = _long_levels(self.reaches)
+        keys = [f"context_{level}" for level in levels]
+
+        # Each sort serves all the windows after it, whose keys are prefixes of its own.
+        rows = rows.sortWithinPartitions("stem", "target_id", *keys).withColumn(
+            "result", F.first("result", True).over(Window.partitionBy("stem", "target_id"))
         )
+        for depth, level in enumerate(levels, 1):
+            pair = Window.partitionBy("stem", "target_id", *keys[:depth])
+            rows = rows.withColumn(f"seen_{level}", F.max(f"n_{level}").over(pair))
+
+        rows = rows.sortWithinPartitions("stem", *keys)
+        for depth, level in enumerate(levels, 1):
+            context = Window.partitionBy("stem", *keys[:depth])
+            n, seen, total = F.col(f"n_{level}"), F.col(f"seen_{level}"), F.col("total")
+            spare = F.sum(_discount(self.discounts, level, n)).over(context)
+            rows = rows.withColumns({"total": F.sum(n).over(context), "spare": spare})
+
+            share = F.coalesce((seen - _discount(self.discounts, level, seen)) / total, F.lit(0.0))
+            rows = rows.withColumns({"share": share, "backoff": F.col("spare") / total})
+            chance = F.expr("struct(share + backoff * result.p_target AS p, target_id AS id)")
+            rows = rows.withColumn("best", F.max(F.when(n.isNotNull(), chance)).over(context))
+
+            longer = _lengthen(F.col("result"), F.struct("share", "backoff", "best"))
+            rows = rows.withColumn("result", F.when(total > 0, longer).otherwise(F.col("result")))
+        return rows
 
 
 def positions(encoded: DataFrame) -> DataFrame:
@@ -105,16 +164,70 @@ def positions(encoded: DataFrame) -> DataFrame:
     )
 
 
-def _contexts(history: Column, reaches: Sequence[int]) -> Column:
-    """The contexts that a history backs off through, from the empty one up to itself."""
-    cut = [F.substring_index(history, " ", reach) for reach in (0, *reaches)]
-    return F.array_distinct(F.array(*cut, history))
+def _contexts(reaches: Sequence[int]) -> Column:
+    """The contexts that a ``history`` backs off through, from the empty one up to itself."""
+    cut = [F.substring_index("history", " ", reach) for reach in (0, *reaches)]
+    return F.array_distinct(F.array(*cut, "history"))
+
+
+def _long_levels(reaches: Sequence[int]) -> range:
+    """The places of the long contexts among ``_contexts``."""
+    return range(min(len(reaches), _N_SHORT_REACHES) + 1, len(reaches) + 2)
+
+
+def _stem(reaches: Sequence[int]) -> Column:
+    """The shortest long context of a ``history``, or all of it if it has none."""
+    long = reaches[_N_SHORT_REACHES:]
+    return F.substring_index("history", " ", long[0]) if long else F.col("history")
+
+
+def _cut_to_stems(cases: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    return cases.select(_stem(reaches).alias("history"), "target_id")
+
+
+def _by_stem(rows: DataFrame, reaches: Sequence[int], n_rows: int) -> DataFrame:
+    """Divide rows by ``stem``, and add their long contexts, which are null beyond the start."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), n_rows // _ROWS_PER_TASK)
+    dealt = rows.withColumn("stem", _stem(reaches)).repartition(n_tasks, "stem")
+    contexts = {f"context_{level}": F.get("chain", level) for level in _long_levels(reaches)}
+    return dealt.withColumn("chain", _contexts(reaches)).withColumns(contexts).drop("chain")
+
+
+def _count_beginnings(cases: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    """The distinct cases, with what ``_adjusted_counts`` would give for their long contexts."""
+    levels = _long_levels(reaches)
+    keys = ["stem", "target_id", *(f"context_{level}" for level in levels)]
+    dealt = _by_stem(cases, reaches, cases.count())
+    rows = dealt.groupBy(*keys, "history").count().sortWithinPartitions(*keys)
+
+    witness = F.lit(None)
+    for level in reversed(levels):
+        pair, own = Window.partitionBy(*keys), F.col(keys.pop())
+        votes = F.when(own == F.col("history"), F.col("count")).when(witness.isNotNull(), 1)
+        rows = rows.withColumns({"n": F.sum(votes).over(pair), "one": F.min("history").over(pair)})
+        rows = rows.withColumn(f"n_{level}", F.expr("IF(history = one, n, NULL)"))
+        witness = F.col(f"n_{level}")
+    return rows.select("history", "target_id", *(f"n_{level}" for level in levels))
+
+
+def _lengthen(so_far: Column, context: Column) -> Column:
+    """The target's chance and the likeliest id after a context, from those of the next shorter."""
+    inherited = so_far.best.withField("p", context.backoff * so_far.best.p)
+    best = F.when(context.best.p >= inherited.p, context.best).otherwise(inherited)
+    p_target = context.share + context.backoff * so_far.p_target
+    return F.struct(p_target.alias("p_target"), best.alias("best"))
+
+
+def _discount(discounts: list[list[float]], level: Column | int, n: Column) -> Column:
+    """What a count gives up at a level; null without a count."""
+    of_level = constant(discounts, "array<array<double>>")[level]
+    return F.when(n > 0, of_level[F.least(n, F.lit(_N_DISCOUNTS)).cast("int") - 1])
 
 
 def _adjusted_counts(cases: DataFrame, reaches: Sequence[int]) -> DataFrame:
     """``n`` per context and target: occurrences for a whole beginning, else longer contexts."""
     own, level = F.col("chain"), F.col("level")
-    chains = cases.select("target_id", _contexts(F.col("history"), reaches).alias("chain"))
+    chains = cases.select("target_id", _contexts(reaches).alias("chain"))
     linked = chains.select("*", F.posexplode("chain").alias("level", "context")).select(
         "level",
         "context",

@@ -12,7 +12,7 @@ from almoner.models import kneser_ney, markov
 from almoner.models.kneser_ney import KneserNey
 from almoner.models.next_word import NextWordModel
 from almoner.plans import language
-from tests.support import sql_result
+from tests.support import plan_of, sql_result
 
 N_IDS, REACHES = 8, (1, 2, 4)
 DISCOUNTS = [[0.5, 1, 1.5], [0.75, 1.25, 2], [0.25, 0.5, 0.75], [1, 1, 1], [0.5, 2, 2.5]]
@@ -64,6 +64,30 @@ def test_scores_and_likeliest_ids_match_the_recursion(spark, monkeypatch):
         assert row.p_target <= row.p_predicted
 
 
+@pytest.mark.parametrize("reaches", [(), (2,), kneser_ney.REACHES])
+def test_any_number_of_context_lengths_matches_the_recursion(spark, monkeypatch, reaches):
+    train = [[*ids[:1], *ids] for ids in sequences(50, seed=3) + sequences(10, seed=3)]
+    test = train[:10] + [[*ids[:1], *ids] for ids in sequences(20, seed=4)]
+    model = KneserNey.fit(encoded(spark, train), N_IDS, reaches)
+    monkeypatch.setitem(globals(), "REACHES", reaches)
+    monkeypatch.setitem(globals(), "DISCOUNTS", model.discounts)
+    rows = model.score(encoded(spark, test)).collect()
+    assert len(rows) == sum(np.count_nonzero(ids[:-1]) for ids in test)
+    for row in rows:
+        chances = distribution(train, test[row.ein][: row.pos])
+        assert row.p_target == pytest.approx(chances[row.target_id])
+        assert [row.p_predicted, chances[row.predicted_id]] == pytest.approx([chances.max()] * 2)
+
+
+def test_long_contexts_get_no_rows_or_shuffles_of_their_own(spark):
+    texts = encoded(spark, np.random.default_rng(0).integers(1, N_IDS, (50, 21)).tolist())
+    model = KneserNey.fit(texts, N_IDS)
+    assert model.contexts.count() <= 1 + N_IDS + N_IDS**2
+    assert model.beginnings.count() <= 50 * 20
+    after_shuffle, before_shuffle = plan_of(model.score(texts)).split("Exchange", 1)
+    assert after_shuffle.count("- Sort ") == 2 and "Window" not in before_shuffle
+
+
 def test_the_first_word_decides_twelve_places_later_and_chances_add_up(spark):
     middle = [4] * 11
     model = KneserNey.fit(encoded(spark, [[2, *middle, 5], [3, *middle, 6]] * 20), N_IDS)
