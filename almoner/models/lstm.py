@@ -14,6 +14,10 @@ import numpy as np
 
 from almoner.operators.vocabulary import PADDING_ID
 
+# Products of matrices are fastest on many rows, and the steps after them on few that stay in cache.
+_CHANCES_PER_PRODUCT = 4_000_000
+_ROWS_IN_CACHE = 32
+
 
 class Sizes(NamedTuple):
     n_ids: int
@@ -40,6 +44,10 @@ class State(NamedTuple):
     trace: tuple[np.ndarray, ...] = ()
 
 
+# A place, the texts that have a word there, and their state after it.
+Reading = tuple[int, np.ndarray, State]
+
+
 @dataclass(frozen=True)
 class Lstm:
     """The weights. A unit's gates say how much it admits, keeps and emits, and what it admits."""
@@ -59,32 +67,57 @@ class Lstm:
     def after(self, ids: np.ndarray, state: State | None) -> tuple[np.ndarray, State]:
         """The chances of all ids after one more id of each text, and the state to go on from."""
         state = self._advance(ids, state)
-        return self._chances(state), state
+        return self._chances(state.output), state
 
     def judge(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place but the last: the likeliest next id, and the chance of the true one."""
         predicted, of_targets = np.zeros_like(ids[:, 1:]), np.zeros(ids[:, 1:].shape)
         for place, texts, state in self._read(ids):
-            chances = self._chances(state)
+            chances = self._chances(state.output)
             predicted[texts, place] = chances.argmax(axis=1)
             of_targets[texts, place] = chances[np.arange(len(texts)), ids[texts, place + 1]]
         return predicted, of_targets
 
     def back_propagate(self, ids: np.ndarray, slopes: "Lstm") -> None:
         """Add the gradients of the texts' mean cross-entropy to ``slopes``."""
-        steps, n_dimensions = list(self._read(ids)), self.vectors.shape[1]
+        steps = list(self._read(ids))[::-1]
+        if steps:
+            from_chances = self._through_output(ids, steps, slopes)
+            self._through_units(ids, steps, from_chances, slopes)
+
+    def _through_output(
+        self, ids: np.ndarray, steps: list[Reading], slopes: "Lstm"
+    ) -> list[np.ndarray]:
+        """Add the output layer's gradients to ``slopes``, and give those of each step's output.
+
+        No place depends on another here, so many share one pass over the largest matrix.
+        """
         n_targets = sum(len(texts) for _, texts, _ in steps)
-        from_later = np.zeros((2, len(ids), len(self.output)), self.output.dtype)
-        for place, texts, state in reversed(steps):
-            errors = self._chances(state)
-            errors[np.arange(len(texts)), ids[texts, place + 1]] -= 1
-            errors /= n_targets
-            slopes.output[:] += np.dot(state.output.T, errors)
-            slopes.output_bias[:] += errors.sum(axis=0)
-
-            inputs, former, admit, keep, emit, content, shown = state.trace
+        of_weights, of_outputs = np.empty_like(self.output), []
+        for run in _runs(steps, _CHANCES_PER_PRODUCT // len(self.vectors)):
+            outputs = [state.output for _, _, state in run]
+            targets = np.concatenate([ids[texts, place + 1] for place, texts, _ in run])
+            errors = self._chances(np.vstack(outputs))
+            errors[np.arange(len(targets)), targets] -= 1
+            cuts = np.cumsum(list(map(len, outputs)))[:-1]
+            for output, own_errors in zip(outputs, np.split(errors, cuts)):
+                own_errors /= n_targets
+                slopes.output_bias[:] += own_errors.sum(axis=0)
+                slopes.output[:] += np.dot(output.T, own_errors, out=of_weights)
+            of_outputs += np.split(errors @ self.output.T, cuts)
+        return of_outputs
+
+    def _through_units(
+        self, ids: np.ndarray, steps: list[Reading], from_chances: list[np.ndarray], slopes: "Lstm"
+    ) -> None:
+        """Add the gradients of gates and word vectors to ``slopes``, from the last place back."""
+        n_dimensions, n_units = self.vectors.shape[1], len(self.output)
+        from_later = np.zeros((2, len(ids), n_units), self.output.dtype)
+        backwards, of_all_sums, of_vectors = np.ascontiguousarray(self.gates.T), [], []
+        for (_, texts, state), from_own in zip(steps, from_chances):
+            _, former, admit, keep, emit, content, shown = state.trace
             of_output, of_memory = from_later[:, : len(texts)]
-            of_output += errors @ self.output.T
+            of_output += from_own
             of_memory += of_output * emit * (1 - shown**2)
             of_sums = np.hstack(
                 [
@@ -94,14 +127,23 @@ class Lstm:
                     of_memory * admit * (1 - content**2),
                 ]
             )
-            slopes.gates[:] += np.dot(inputs.T, of_sums)
-            slopes.gate_bias[:] += of_sums.sum(axis=0)
-            of_inputs = of_sums @ self.gates.T
-            np.add.at(slopes.vectors, ids[texts, place], of_inputs[:, :n_dimensions])
+            of_inputs = of_sums @ (backwards if len(texts) > 1 else self.gates.T)
             of_output[:] = of_inputs[:, n_dimensions:]
             of_memory *= keep
+            of_all_sums.append(of_sums)
+            of_vectors.append(of_inputs[:, :n_dimensions])
+
+        of_weights = np.empty_like(self.gates)
+        for (_, _, state), of_sums in zip(steps, of_all_sums):
+            slopes.gates[:] += np.dot(state.trace[0].T, of_sums, out=of_weights)
+            slopes.gate_bias[:] += of_sums.sum(axis=0)
+
+        # Adding at repeated places is fast only in one dimension.
+        words = np.concatenate([ids[texts, place] for place, texts, _ in steps], dtype=int)
+        cells = words[:, None] * n_dimensions + np.arange(n_dimensions)
+        np.add.at(slopes.vectors.reshape(-1), cells.ravel(), np.vstack(of_vectors).ravel())
 
-    def _read(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, State]]:
+    def _read(self, ids: np.ndarray) -> Iterator[Reading]:
         """Each place, the texts that have a word there, longest first, and their state after it."""
         texts, state = np.argsort((ids == PADDING_ID).sum(axis=1), kind="stable"), None
         for place in range(ids.shape[1] - 1):
@@ -114,17 +156,39 @@ class Lstm:
         """Go on with as many of the texts as there are ids. Without a state, texts begin."""
         state = state or State(*np.zeros((2, len(ids), len(self.output)), self.output.dtype))
         inputs = np.hstack([self.vectors[ids], state.output[: len(ids)]])
-        *gates, content = np.split(inputs @ self.gates + self.gate_bias, 4, axis=1)
-        admit, keep, emit = ((1 + np.tanh(gate / 2)) / 2 for gate in gates)
-        former, content = state.memory[: len(ids)], np.tanh(content)
+        sums = inputs @ self.gates
+        sums += self.gate_bias
+        parts = np.ascontiguousarray(sums.reshape(len(ids), 4, len(self.output)).swapaxes(0, 1))
+        # The three gates become (1 + tanh(sum / 2)) / 2, and the content tanh(sum).
+        parts[:3] *= 0.5
+        np.tanh(parts, out=parts)
+        parts[:3] += 1
+        parts[:3] *= 0.5
+        (admit, keep, emit, content), former = parts, state.memory[: len(ids)]
         memory = keep * former + admit * content
         shown = np.tanh(memory)
         return State(emit * shown, memory, (inputs, former, admit, keep, emit, content, shown))
 
-    def _chances(self, state: State) -> np.ndarray:
-        scores = state.output @ self.output + self.output_bias
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def _chances(self, outputs: np.ndarray) -> np.ndarray:
+        chances = outputs @ self.output
+        for first in range(0, len(chances), _ROWS_IN_CACHE):
+            rows = chances[first : first + _ROWS_IN_CACHE]
+            rows += self.output_bias
+            rows -= rows.max(axis=1, keepdims=True)
+            np.exp(rows, out=rows)
+            rows /= rows.sum(axis=1, keepdims=True)
+        return chances
+
+
+def _runs(steps: list[Reading], enough_rows: int) -> Iterator[list[Reading]]:
+    """Group steps of ever more texts for one product each. A lone text's row stays a vector."""
+    run, n_rows = [], 0
+    for step in steps:
+        run.append(step)
+        n_rows += len(step[1])
+        if n_rows == 1 or n_rows >= enough_rows or step is steps[-1]:
+            yield run
+            run, n_rows = [], 0
 
 
 def initial_weights(sizes: Sizes, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:

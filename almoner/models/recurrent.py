@@ -53,15 +53,21 @@ def train(encoded: DataFrame, sizes: Sizes, schedule: Schedule) -> np.ndarray:
 
 
 def _stepper(sizes: Sizes, weights: np.ndarray, _: np.random.Generator) -> Step:
-    slopes, means, squares = np.zeros((3, len(weights)), weights.dtype)
+    slopes, means, squares, spare = np.zeros((4, len(weights)), weights.dtype)
     model, numbers = Lstm.within(weights, sizes), count(1)
 
+    def follow(running: np.ndarray, latest: np.ndarray, memory: float, number: int) -> None:
+        change = np.subtract(latest, running, out=spare)
+        change *= (1 - memory) / (1 - memory**number)
+        running += change
+
     def step(batch: pa.RecordBatch, rate: float) -> None:
         slopes[:], number = 0, next(numbers)
         model.back_propagate(as_matrix(batch["ids"]), Lstm.within(slopes, sizes))
-        means[:] += (1 - _MOMENTUM) / (1 - _MOMENTUM**number) * (slopes - means)
-        squares[:] += (1 - _SCALE_MEMORY) / (1 - _SCALE_MEMORY**number) * (slopes**2 - squares)
-        weights[:] -= rate * means / (np.sqrt(squares) + _SMALLEST_SCALE)
+        follow(means, slopes, _MOMENTUM, number)
+        follow(squares, np.square(slopes, out=slopes), _SCALE_MEMORY, number)
+        scales = np.add(np.sqrt(squares, out=spare), _SMALLEST_SCALE, out=spare)
+        weights[:] -= np.divide(np.multiply(means, rate, out=slopes), scales, out=slopes)
 
     return step
 

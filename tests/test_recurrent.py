@@ -6,7 +6,7 @@ import pytest
 
 from almoner.errors import ModelNotSavedError, ModelTooLargeError
 from almoner.ml.store import ModelStore
-from almoner.models import recurrent
+from almoner.models import lstm, recurrent
 from almoner.models.epochs import Schedule
 from almoner.models.generation import write_texts
 from almoner.models.lstm import Lstm, Sizes
@@ -50,6 +50,19 @@ def plain_scores(model: Lstm, texts: list[list[int]]) -> list[dict]:
     ]
 
 
+@pytest.fixture
+def output_passes(monkeypatch) -> list[int]:
+    """The number of rows in each pass through the output layer."""
+    chances, sizes = Lstm._chances, []
+
+    def counted(*arguments) -> np.ndarray:
+        sizes.append(len(found := chances(*arguments)))
+        return found
+
+    monkeypatch.setattr(Lstm, "_chances", counted)
+    return sizes
+
+
 def test_gradients_equal_finite_differences():
     def loss(weights: np.ndarray) -> float:
         scores = plain_scores(Lstm.within(weights, SIZES), TEXTS)
@@ -61,6 +74,20 @@ def test_gradients_equal_finite_differences():
     np.testing.assert_allclose(slopes, measured, atol=1e-7)
 
 
+def test_places_share_their_passes_through_the_output_layer(output_passes, monkeypatch):
+    monkeypatch.setitem(vars(lstm), "_CHANCES_PER_PRODUCT", 300 * SIZES.n_ids)
+    random = np.random.default_rng(2)
+    lengths = np.array([0, 41, *random.integers(1, 40, 40)])
+    ids = random.integers(1, SIZES.n_ids, (42, 42)) * (np.arange(42) < lengths[:, None])
+    together, *apart = np.zeros((1 + len(ids), len(WEIGHTS)))
+    MODEL.back_propagate(ids, Lstm.within(together, SIZES))
+    assert sum(output_passes) == lengths.sum() and len(output_passes) < 10
+
+    for text, slopes in zip(ids, apart):
+        MODEL.back_propagate(text[None], Lstm.within(slopes, SIZES))
+    np.testing.assert_allclose(together, np.average(apart, axis=0, weights=lengths), atol=1e-12)
+
+
 def test_scores_equal_those_of_one_beginning_at_a_time(spark):
     expected = pd.DataFrame(plain_scores(MODEL, TEXTS * 60))
     scores = recurrent.score(encoded(spark, TEXTS * 60).coalesce(1), MODEL).toPandas()
