@@ -12,6 +12,7 @@ from almoner import storage
 from almoner.operators.panel import clean_filings
 from almoner.plans.classification import saved_classifier
 from almoner.plans.inputs import Inputs
+from almoner.session import default_settings, side_by_side
 from almoner.sources.filing_store import FilingStore
 from almoner.sources.increments import Increments
 from almoner.sources.yearly import YearlyTable
@@ -176,6 +177,40 @@ def test_single_files_are_ingested_once_across_stops(spark, data, output):
     assert tuples(awaited, "file_name") == [("4.xml",), ("5.xml",)]
 
 
+def test_many_single_files_share_few_tasks(spark, data, output, monkeypatch):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    names = [f"{number}.xml" for number in range(200 * cores)]
+    data.add("index_files", [index_file(1, 2015, *map(entry, names))])
+    Path(data.path, "xml").mkdir()
+    # Made-up files.
+    for number, name in enumerate(names):
+        Path(data.path, "xml", name).write_text(document(board(number)))
+
+    commit, widths = Increments.commit, []
+
+    def commit_and_count_tasks(*arguments):
+        commit(*arguments)
+        (query,) = spark.streams.active
+        for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId)):
+            widths.extend(tracker.getStageInfo(stage).numTasks for stage in job.stageIds)
+
+    monkeypatch.setattr(Increments, "commit", commit_and_count_tasks)
+    stored = ingest.ingest_xml_folder(spark, data.path, output=output)
+    assert tuples(stored, "index_pos", "n_board") == [(n, n) for n in range(len(names))]
+    assert max(widths) <= 2 * cores
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_default_settings_last_while_any_block_needs_them(spark):
+    name = "spark.sql.files.openCostInBytes"
+    first, second = (default_settings(spark, {name: "1k"}) for _ in range(2))
+    with first:
+        second.__enter__()
+    assert spark.conf.get(name, None) == "1k"
+    side_by_side(spark, lambda: second.__exit__(None, None, None))
+    assert spark.conf.get(name, None) is None
+
+
 def test_changed_index_is_matched_anew_with_what_has_arrived(spark, data, output):
     data.add("index_files", [index_file(5, 2015, entry("1.xml"), entry("4.xml"))])
     bodies = {"1.xml": document(board(1)), "2.xml": document(board(2)), "4.xml": ""}
