@@ -70,12 +70,18 @@ class Lstm:
         return self._chances(state.output), state
 
     def judge(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each place but the last: the likeliest next id, and the chance of the true one."""
+        """For each place but the last: the likeliest next id, and the chance of the true one.
+
+        Texts that begin alike share their chances for as long as they agree.
+        """
         predicted, of_targets = np.zeros_like(ids[:, 1:]), np.zeros(ids[:, 1:].shape)
+        beginnings = np.zeros(len(ids), int)
         for place, texts, state in self._read(ids):
-            chances = self._chances(state.output)
-            predicted[texts, place] = chances.argmax(axis=1)
-            of_targets[texts, place] = chances[np.arange(len(texts)), ids[texts, place + 1]]
+            longer = beginnings[texts] * len(self.vectors) + ids[texts, place]
+            _, firsts, numbers = np.unique(longer, return_index=True, return_inverse=True)
+            chances, beginnings[texts] = self._chances(state.output[firsts]), numbers
+            predicted[texts, place] = chances.argmax(axis=1)[numbers]
+            of_targets[texts, place] = chances[numbers, ids[texts, place + 1]]
         return predicted, of_targets
 
     def back_propagate(self, ids: np.ndarray, slopes: "Lstm") -> None:

@@ -82,8 +82,11 @@ def score(encoded: DataFrame, model: Lstm) -> DataFrame:
 
     def judge(lists: pa.Array) -> pa.Array:
         ids = as_matrix(lists)
-        parts = np.split(ids, range(POSITIONS_AT_ONCE, len(ids), POSITIONS_AT_ONCE))
-        predicted, chances = map(np.vstack, zip(*map(Lstm(**arrays.value).judge, parts)))
+        # Sorting brings texts that begin alike into the same part.
+        order = np.lexsort(ids.T[::-1])
+        parts = np.split(ids[order], range(POSITIONS_AT_ONCE, len(ids), POSITIONS_AT_ONCE))
+        judged = zip(*map(Lstm(**arrays.value).judge, parts))
+        predicted, chances = (np.vstack(each)[order.argsort()] for each in judged)
         has_word = ids[:, :-1] != PADDING_ID
         found = {
             "target_id": ids[:, 1:][has_word],

@@ -94,6 +94,16 @@ def test_scores_equal_those_of_one_beginning_at_a_time(spark):
     pd.testing.assert_frame_equal(scores, expected, check_dtype=False, rtol=1e-6)
 
 
+def test_equal_beginnings_are_judged_once(output_passes):
+    ids = np.array(TEXTS * 3)
+    predicted, chances = MODEL.judge(ids)
+    expected = plain_scores(MODEL, ids.tolist())
+    assert sum(output_passes) == len({tuple(ids[row["key"], : row["pos"]]) for row in expected})
+    for row in expected:
+        assert predicted[row["key"], row["pos"] - 1] == row["predicted_id"]
+        assert chances[row["key"], row["pos"] - 1] == pytest.approx(row["p_target"])
+
+
 def test_words_are_drawn_in_the_light_of_the_whole_beginning(spark):
     requests = spark.range(20_000).selectExpr("id AS request_id", "'a' AS word")
     texts = write_texts(requests, MODEL, ENCODER, 4, "seed").toPandas().mission_text
