panel_from_bundles: merge complete filings under one stamp

Symptom: Merging amendments held far more per task than it read, because each of 76 values carried its own load-order stamp through a sort on both sides of the shuffle.
Evidence: On 0.08 GB the two merge stages peaked at 202 and 219 MB per task, and the job shuffled 571 MB and took 828 CPU seconds per GB.
Fix: A filing without gaps passes its values on under one stamp. Only rows with gaps get a stamp per value, after the first sort. Rows are still combined before the shuffle.
Effect: at 1 GB of input CPU 1230 -> 992 s, shuffle 5.61 -> 2.92 GB, spill 1.60 -> 0.00 GB, read 2.92 -> 2.85 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 910 -> 344 MB; at 6 GB of input CPU 4420 -> 3998 s, shuffle 33.72 -> 17.55 GB, spill 13.04 -> 0.00 GB, read 17.89 -> 17.89 GB, longest task 61 -> 36 s, peak JVM execution memory of a task 1820 -> 973 MB; with hot keys, at 1 GB of input CPU 1188 -> 1077 s, shuffle 5.61 -> 2.92 GB, spill 1.60 -> 0.00 GB, read 2.92 -> 2.84 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 910 -> 344 MB.

@@ -41,9 +41,13 @@ def build_panel(
     with nulls elsewhere, such as CSV batches that lack columns, pass ``nullable=VALUES``.
     """
     values = [name for name in columns if name not in KEY]
-    sparse = [name for name in values if name in nullable]
-    merged = merge_stamped(stamp_filings(filings, values, sparse, order), values, sparse)
-    return _with_key(merged, columns)
+    sparse = [name for name in values if name in nullable and name in NULLABLE]
+    # A cleaned mission is never null, so it always comes from the last filing.
+    dense = [name for name in values if name in nullable and name not in (*NULLABLE, "mission")]
+    stamped = stamp_filings(filings, values, sparse, order)
+    if dense:
+        return _with_key(_merge_with_gaps(stamped, values, sparse, dense), columns)
+    return _with_key(merge_stamped(stamped, values, sparse), columns)
 
 
 def stamp_types(nullable: Sequence[str]) -> dict[str, str]:
@@ -139,6 +143,31 @@ def pack_components(rows: DataFrame, has_values: str = "true") -> DataFrame:
     return rows.selectExpr(*shown)
 
 
+def _merge_with_gaps(
+    stamped: DataFrame, values: Sequence[str], sparse: Sequence[str], dense: Sequence[str]
+) -> DataFrame:
+    """``merge_stamped`` where some rows lack ``dense`` values, which an ingest always fills.
+
+    A stamp is several times as large as a number, and the aggregate sorts its rows on both sides
+    of the shuffle. So a row that has all dense values passes them on under one stamp. Only rows
+    with gaps get a stamp per value, and only inside the aggregate, after the first sort.
+    """
+    has_gaps = F.array_contains(F.array(*map(F.isnull, dense)), True)
+    whole = f"max(IF(_has_gaps, NULL, {_struct('loaded_at', *dense)})) AS _whole"
+    single = [
+        f"max(IF(_has_gaps AND {name} IS NOT NULL, struct(loaded_at, {name}), NULL)) AS _{name}"
+        for name in dense
+    ]
+    others = [name for name in values if name not in dense]
+    marked = stamped.withColumn("_has_gaps", has_gaps)
+    merged = merge_stamped(marked, others, sparse, *map(F.expr, [whole, *single]))
+    latest = [
+        f"greatest(_{name}, struct(_whole.loaded_at, _whole.{name})).{name} AS {name}"
+        for name in dense
+    ]
+    return merged.selectExpr(*KEY, *others, *latest)
+
+
 def _struct(*expressions: str) -> str:
     return f"struct({', '.join(expressions)})"
 

@@ -112,6 +112,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """The size, before compression, of all rows that computing a table shuffles."""
+
+    def below(step) -> int:
+        inputs = step.children()
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(inputs.apply(n)) for n in range(inputs.size()))
+
+    with settings(frame.sparkSession, **{"adaptive.enabled": "false"}):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        return below(execution.executedPlan())
+
+
 def shuffled_scans(plan: str, table: str) -> list[bool]:
     """For each scan of the tables whose name starts so, whether an exchange lies above it."""
     above, found = [], []
