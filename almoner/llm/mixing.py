source_mixing: shuffle texts once to fill the blocks

Symptom: Filling the blocks of a mix shuffled 2.42 times the input, because each text moved once to meet its spans and again to meet its block.
Evidence: On 0.51 GB those two shuffles wrote 567 and 589 MB of the 1234 MB written and read, and their tasks held up to 51 MB.
Fix: A text goes straight to the task that fills its run of blocks, found in a broadcast table of bounds whose size has a fixed limit. The join and the grouping share that partitioning, and lengths are summed in a later stage.
Effect: at 0.6 GB of input CPU 573 -> 561 s, shuffle 1.52 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 136 -> 71 MB; at 6 GB of input CPU 2215 -> 2229 s, shuffle 15.11 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 12.67 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 237 -> 144 MB; with hot keys, at 0.6 GB of input CPU 390 -> 466 s, shuffle 0.48 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 110 -> 69 MB.

@@ -6,7 +6,8 @@
 3. A source's draws pass through a pseudorandom permutation of its blocks, a new one per epoch.
 4. The drawn block indexes are joined with the documents that fill them.
 
-Planning moves ids and sizes only. Every random choice follows from the seed and the rows.
+Planning moves ids and sizes only. Every random choice follows from the seed and the rows. To fill
+the blocks, a text goes straight to the task that has its section: a run of consecutive blocks.
 
 Rows without a source are one source. Empty texts count for their source but are never taken.
 Repeated rows are separate documents, and rows without an id are mixed like any other. A null
@@ -34,7 +35,7 @@ from almoner.llm.documents import (
     text,
     whole_row,
 )
-from almoner.llm.repeats import number_repeats
+from almoner.llm.repeats import may_have_copies, number_repeats
 from almoner.operators.joins import balanced_join
 from almoner.operators.ranking import positions, quantile_range, running_totals
 from almoner.session import shuffle_partitions
@@ -49,6 +50,10 @@ MAX_EPOCHS = 3
 _SHARDS_PER_ROUND = 16
 _SWAP_ROUNDS = 48
 
+# Many sections per task keep the tasks even. Their bounds are broadcast, hence the fixed limit.
+_SECTIONS_PER_TASK = 64
+_MAX_SECTIONS = 1 << 17
+
 _DOCUMENT_KEY = ["stream", *ROW_KEY]
 
 
@@ -78,6 +83,8 @@ class Mix:
     """
 
     spans: DataFrame
+    block_tokens: int
+    seed: int
 
     def taken(self, blocks: DataFrame | None = None) -> DataFrame:
         """For every row: its size, its source's size and target, and the tokens ``taken`` of it.
@@ -85,13 +92,16 @@ class Mix:
         The tokens are counted in the filled ``blocks``. Without those they are the planned ones.
         """
         described = ["doc_id", "size", "source_size", "target"]
-        per_document = self.spans.groupBy("stream", "place", "source", *described)
-        totals = per_document.agg(F.sum("n_tokens").alias("taken"))
-        if blocks is not None:
+        if blocks is None:
+            per_document = self.spans.groupBy("stream", "place", "source", *described)
+            totals = per_document.agg(F.sum("n_tokens").alias("taken"))
+        else:
+            # Summed after the join, the lengths take no memory in the tasks that hold the texts.
             parts = blocks.select(_stream(), F.inline(F.arrays_zip("places", "lengths")))
-            by_place = parts.groupBy("stream", F.col("places").alias("place"))
-            counted = by_place.agg(F.sum("lengths").alias("taken")).hint("merge")
-            totals = totals.drop("taken").join(counted, ["stream", "place"], "left")
+            placed = parts.withColumnRenamed("places", "place").hint("merge")
+            joined = self._first_spans().join(placed, ["stream", "place"], "left")
+            kept = [F.first(name).alias(name) for name in ("source", *described)]
+            totals = joined.groupBy("stream", "place").agg(*kept, F.sum("lengths").alias("taken"))
         return totals.select(*described, F.zeroifnull("taken").alias("taken"), "source")
 
     def blocks(self, documents: DataFrame, tokens: Column | None = None) -> DataFrame:
@@ -104,7 +114,9 @@ class Mix:
         # Words are shuffled as text, which is far smaller than an array of them.
         as_text = tokens is None
         content = (text() if as_text else tokens).alias("content")
-        rows = documents.select(_stream(), *row_key(), content, F.lit(0).alias("tiebreak"))
+        # Empty documents fill no block, and any number of them could lie in one section.
+        filled = documents.where(text().rlike(WORD) | (F.size(words() if as_text else tokens) > 0))
+        rows = filled.select(_stream(), *row_key(), content, F.lit(0).alias("tiebreak"))
 
         def pack(part: Column) -> Column:
             return F.array_join(part, "") if as_text else part
@@ -120,10 +132,11 @@ class Mix:
             return F.array(F.struct(F.flatten(parts).alias("tokens"), lengths.alias("lengths")))
 
         block = ["shard", "slot", "source"]
-        joined = self._attach(rows, [], [*block, "place", "doc_id", "first_token", "n_tokens"])
-        parts = joined.select(F.inline(let(unpack(F.col("content")), cut)))
+        fields = [*block, "place", "doc_id", "first_token", "n_tokens"]
+        joined = self._attach(rows, [], fields, by_section=True)
+        parts = joined.select("task", F.inline(let(unpack(F.col("content")), cut)))
         in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "part")))
-        gathered = parts.groupBy(*block).agg(in_order.alias("parts"))
+        gathered = parts.groupBy("task", *block).agg(in_order.alias("parts"))
         return gathered.select(
             *block,
             F.col("parts.doc_id").alias("doc_ids"),
@@ -149,11 +162,26 @@ class Mix:
         with_text = joined.withColumn("text", F.col("row.text").cast("string"))
         return with_text.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
-    def _attach(self, rows: DataFrame, per: list[str], fields: list[str]) -> DataFrame:
-        """Join documents with the sorted list of their drawn ``spans``."""
-        drawn = self.spans.where("n_tokens > 0").groupBy(*_DOCUMENT_KEY, "copy", "place", *per)
-        lists = drawn.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
-        texts = one_row_per(rows, _DOCUMENT_KEY)
+    def _first_spans(self) -> DataFrame:
+        """One span of each document, whether it is drawn in several epochs or in none."""
+        return self.spans.where("first_token = 0 AND zeroifnull(epoch) = 0")
+
+    def _attach(
+        self, rows: DataFrame, per: list[str], fields: list[str], *, by_section: bool = False
+    ) -> DataFrame:
+        """Join documents with the sorted list of their drawn ``spans``.
+
+        With ``by_section``, all spans of a block have one ``task``, and lie in its partition.
+        """
+        drawn, key = self.spans.where("n_tokens > 0"), _DOCUMENT_KEY
+        if by_section:
+            rows, drawn = self._deal_sections(rows)
+            key = ["task", *key]
+        per_document = drawn.groupBy(*key, "copy", "place", *per)
+        lists = per_document.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
+        texts = one_row_per(rows, key)
+        if by_section:
+            return texts.join(lists, key)
         joined = texts.join(lists.where("copy IS NULL"), _DOCUMENT_KEY)
         if (repeats := lists.where("copy IS NOT NULL")).isEmpty():
             return joined
@@ -162,6 +190,40 @@ class Mix:
         salted = balanced_join(repeats, repeated, "tag", "inner", also_on=["stream", "rank"])
         return joined.unionByName(salted)
 
+    def _deal_sections(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Documents and drawn spans, partitioned alike by the ``task`` that fills their blocks.
+
+        A source's sections go to the tasks in turn, so a large source is divided evenly.
+        """
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        task = F.pmod(F.hash("stream") + F.col("section"), F.lit(n_tasks)).cast("int")
+        spans = self._in_sections(min(_SECTIONS_PER_TASK * n_tasks, _MAX_SECTIONS))
+        drawn = spans.where("n_tokens > 0").withColumn("task", task)
+        dealt = _find_sections(rows, spans, self.seed).select(*rows.columns, task.alias("task"))
+        if (is_repeated := may_have_copies(spans)) is not None:
+            # Only the plan knows where numbered copies lie, so their texts are joined with it.
+            wanted = drawn.where(is_repeated).select(*_DOCUMENT_KEY, "task").distinct()
+            repeated = one_row_per(rows.where(is_repeated), _DOCUMENT_KEY)
+            salted = balanced_join(wanted, repeated, "tag", "inner", also_on=["stream", "rank"])
+            dealt = dealt.where(~is_repeated).unionByName(salted, allowMissingColumns=True)
+        return dealt.repartitionById(n_tasks, "task"), drawn.repartitionById(n_tasks, "task")
+
+    def _in_sections(self, n_wanted: int) -> DataFrame:
+        """The spans with their ``section``, and the ``n_sections`` that their source has.
+
+        A text is sent whole to each section it reaches into. Sections are at least as long as the
+        text that an average token stands in, so that this adds about the corpus once at worst.
+        """
+        weighted_mean = "try_divide(sum(double(size) * size), sum(size))"
+        n_tokens, usual_size = self._first_spans().selectExpr("sum(size)", weighted_mean).first()
+        length = max(n_tokens / n_wanted, usual_size) if n_tokens else 1
+        n_blocks = math.ceil(length / self.block_tokens)
+        return self.spans.selectExpr(
+            "*",
+            f"block div {n_blocks} AS section",
+            f"(source_size - 1) div {n_blocks * self.block_tokens} + 1 AS n_sections",
+        )
+
 
 def plan_mix(
     documents: DataFrame,
@@ -200,7 +262,7 @@ def plan_mix(
                 "n_tokens": F.greatest(end - start, F.lit(0)).cast("int"),
             }
         )
-        return Mix(materialize(spans.drop("offset", "length")))
+        return Mix(materialize(spans.drop("offset", "length")), block_tokens, seed)
 
 
 def _words_of(passage: Column) -> Column:
@@ -217,6 +279,33 @@ def _stream() -> Column:
     return F.coalesce(named, F.lit("")).alias("stream")
 
 
+def _draw(seed: int, copy: Column) -> Column:
+    """The pseudorandom number that orders the documents of a source."""
+    return F.xxhash64(F.lit(seed), *ROW_KEY, copy)
+
+
+def _find_sections(rows: DataFrame, spans: DataFrame, seed: int) -> DataFrame:
+    """Each document once per ``section`` that may need it, found without moving the document.
+
+    Documents lie in the order of their draws, so a section is known by its lowest and highest.
+    Draws are cut into about as many cells as the source has sections, which makes the lookup an
+    equi-join. A source of a single section needs no entry, however many such sources there are.
+    """
+    taken = F.when(F.col("n_tokens") > 0, _draw(seed, F.col("copy")))
+    width = F.expr(f"{2**63 - 1} div n_sections * 2 AS width")
+    divided = spans.where("n_sections > 1").groupBy("stream", width, "section")
+    bounds = materialize(divided.agg(F.min(taken).alias("low"), F.max(taken).alias("high")))
+    cells = bounds.withColumn("cell", F.expr("explode(sequence(low div width, high div width))"))
+    return (
+        rows.withColumn("draw", _draw(seed, F.lit(None)))
+        .join(F.broadcast(bounds.select("stream", "width").distinct()), "stream", "left")
+        .withColumn("cell", F.expr("draw div width"))
+        .join(F.broadcast(cells.drop("width")), ["stream", "cell"], "left")
+        .where("width IS NULL OR draw BETWEEN low AND high")
+        .withColumn("section", F.zeroifnull("section"))
+    )
+
+
 def _weighed(sources: DataFrame, weight: Column) -> DataFrame:
     """Add each source's ``weight``. Sources are ranked in ranges of their first six bytes."""
     initials = "bigint(conv(rpad(hex(source), 12, '0'), 16, 10))"
@@ -248,8 +337,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 def _pack(sized: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """A row per document and ``block`` it reaches into, with its ``place`` and token ``offset``."""
     range_bits = shuffle_partitions(sized.sparkSession).bit_length() + 1
-    draw = F.xxhash64(F.lit(seed), *ROW_KEY, "copy")
-    drawn = sized.withColumns({"draw": draw, "one": F.lit(1)})
+    drawn = sized.withColumns({"draw": _draw(seed, F.col("copy")), "one": F.lit(1)})
     ranges = F.shiftright("draw", 64 - range_bits)
     laid_out = running_totals(drawn, ["size", "one"], ["draw", *ROW_KEY], ranges, ["stream"])
 

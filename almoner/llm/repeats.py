@@ -1,6 +1,6 @@
 """Tell apart rows that repeat one id and text very often, so that a hash can spread them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.session import shuffle_partitions
@@ -32,3 +32,10 @@ def number_repeats(rows: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     copies = dealt.select(*rows.columns, each_copy.alias("copy"))
     numbered = copies.withColumn("copy", F.nullifzero("copy"))
     return rows.where(~is_crowded).unionByName(numbered, allowMissingColumns=True)
+
+
+def may_have_copies(numbered: DataFrame) -> Column | None:
+    """A condition met by every ``tag`` with numbered copies, and by some more. None if none has."""
+    bucket = F.pmod("tag", F.lit(_BUCKETS))
+    crowded = numbered.where("copy IS NOT NULL").agg(F.collect_set(bucket)).first()[0]
+    return bucket.isin(crowded) if crowded else None

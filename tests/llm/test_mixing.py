@@ -1,14 +1,15 @@
 """Source mixing against targets worked out by repeated resharing."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm import mixing, queries
+from almoner.storage import materialize
 from tests.llm.support import bag, stored, table, words_of
-from tests.support import records
+from tests.support import records, settings, shuffled_bytes
 
 SMALL_BLOCKS = {"block_tokens": 7, "blocks_per_shard": 5}
 
@@ -105,6 +106,43 @@ def test_filled_blocks_hold_what_was_planned(spark, mix, hashed):
     assert bag(mix.taken(blocks)) == bag(mix.taken())
 
 
+@pytest.mark.parametrize("n_tasks", ["1", "7"])
+def test_blocks_hold_the_planned_words_of_odd_and_repeated_rows(spark, n_tasks):
+    rows = odd_rows() + [(60, "again and again", "hot")] * 40 + [(61, "", "hot")] * 20
+    rows += [(60, "again and again", None), (60, "same id", "hot"), (None, "no id", "hot")]
+    rows += [(62, " ".join(map(str, range(900))), "a"), (None, None, None)]
+    words = {(doc_id, len(words_of(text))): words_of(text) for doc_id, text, _ in rows}
+    documents, weights = table(spark, rows), mixing.cycling_weights(1, 0, 3)
+    with settings(spark, shuffle_partitions=n_tasks):
+        planned = mixing.plan_mix(documents, weights, **SMALL_BLOCKS, seed=3)
+        blocks = records(planned.blocks(documents))
+    expected = defaultdict(list)
+    for span in planned.spans.where("n_tokens > 0").orderBy("place").collect():
+        own = words[span.doc_id, span.size]
+        expected[span.shard, span.slot] += own[span.first_token :][: span.n_tokens]
+    filled = [((it["shard"], it["slot"]), list(map(str.strip, it["tokens"]))) for it in blocks]
+    assert sorted(filled) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("doc_id", "source"),
+    [("id", "'web'"), ("id", "string(id)"), ("IF(id % 5 = 0, 0, id)", "'web'")],
+    ids=["one source", "a source per document", "a much repeated row"],
+)
+def test_filling_blocks_shuffles_texts_once_and_evenly(spark, doc_id, source):
+    rows = spark.range(4000).selectExpr(
+        f"{doc_id} AS doc_id",
+        "repeat(md5(string(doc_id)) || ' ', 100) AS text",
+        f"{source} AS source",
+    )
+    documents = materialize(rows)
+    blocks = mixing.plan_mix(documents, F.lit(1)).blocks(documents)
+    n_bytes = documents.agg(F.sum(F.length("text"))).first()[0]
+    assert shuffled_bytes(blocks) < 1.4 * n_bytes
+    per_task = records(blocks.groupBy(F.spark_partition_id()).agg(F.expr("sum(size(tokens)) AS n")))
+    assert len(per_task) == 8 and max(it["n"] for it in per_task) < 1.2 * 4000 * 100 / 8
+
+
 def test_lengths_divide_a_block_among_its_documents(spark, mix):
     texts = {doc_id: text for doc_id, text, _ in odd_rows()}
     for block in records(mix.blocks(table(spark, odd_rows()))):
